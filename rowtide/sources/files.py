@@ -1,0 +1,49 @@
+"""Folder operations on whichever file system a path names: HDFS, an object store or local."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def make(self, child: str = "") -> None:
+        """Create the folder, or a child of it, with any missing parents."""
+        self._system.mkdirs(self._at(child))
+
+    def make_temporary(self, child: str) -> str:
+        """Create a new child folder that is removed when the application ends."""
+        self.make(child)
+        self._system.deleteOnExit(self._at(child))
+        return f"{self.path}/{child}"
+
+    def remove(self, child: str) -> None:
+        """Remove a child folder that the caller created."""
+        self._system.delete(self._at(child), True)
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._system.isFile(self._at(""))
+
+    def size(self) -> int:
+        """The bytes stored at or below the path."""
+        return self._system.getContentSummary(self._at("")).getLength()
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths that match a glob, relative to the folder and sorted."""
+        statuses = self._system.globStatus(self._at(pattern))
+        if not statuses:
+            return []
+        # Joined in the JVM: one call, not several for each of possibly many thousand matches.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        root = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return sorted(f",{listing[1:-1]}".split(f",{root}/")[1:])
+
+    def _at(self, child: str):
+        return self._hadoop_path(f"{self.path}/{child}")

@@ -1,0 +1,48 @@
+"""Intermediate results that survive the loss of executors."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from rowtide.sources.files import Folder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder in the cluster's shared checkpoint folder; it lasts as long as the application."""
+    return Folder(spark, _shared_folder(spark)).make_temporary(f"rowtide-{uuid.uuid4().hex}")
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them from there.
+
+    This cuts the lineage, and later plans can prune the table's columns and see its real size.
+    """
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors while several outputs are written from them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
+    return context.getCheckpointDir()
