@@ -82,7 +82,7 @@ def write_daily_snapshots(
     days = (first_day + timedelta(days) for days in range((last_day - first_day).days + 1))
     folders = ["day", "sink_table"]
     snapshots = Dataset(messages.sparkSession, path, rows.schema, by=folders, part_depth=1)
-    snapshots.replace_parts(rows.hint("rebalance", *folders), also=[f"by_day={day}" for day in days])
+    snapshots.replace_parts(rows, also=[f"by_day={day}" for day in days])
     return snapshots.read()
 
 
@@ -90,7 +90,12 @@ def export_envelopes(messages: DataFrame, rules: DataFrame, path: str) -> DataFr
     """Write routed changes as JSON lines by sink table, and as a table that adds their positions."""
     envelopes = write_table(enriched_envelopes(messages, rules), f"{path}/index")
     lines = Dataset(
-        messages.sparkSession, f"{path}/lines", "value string", by=["sink_table"], file_format="text"
+        messages.sparkSession,
+        f"{path}/lines",
+        "value string",
+        by=["sink_table"],
+        file_format="text",
+        gather=False,
     )
     lines.replace(envelopes)
     return envelopes

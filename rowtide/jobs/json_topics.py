@@ -31,5 +31,4 @@ def materialize_changelog(messages: DataFrame, changelog: Changelog, path: str)
 
 def compact_changelog(messages: DataFrame, path: str, tombstone_seconds: int = DAY) -> DataFrame:
     """Write a compacted copy of a stored keyed changelog, by partition."""
-    kept = compact(messages, tombstone_seconds).hint("rebalance", "msg_partition")
-    return write_table(kept, path, ["msg_partition"])
+    return write_table(compact(messages, tombstone_seconds), path, ["msg_partition"])

@@ -55,7 +55,8 @@ class Dataset:
     ``by`` names the columns that split each commit into sub-folders, such as
     ``by_sink_table=dim_brand``. The columns also stay in the files, because a folder name cannot
     hold every text. The first ``part_depth`` levels, by default all, make up a *part*: the unit
-    that ``replace_parts`` exchanges.
+    that ``replace_parts`` exchanges. Each folder's rows are first gathered into files of a good
+    size, which ``gather=False`` leaves out to save the shuffle.
 
     A write whose ``token`` is already committed is skipped, which makes replays harmless.
     """
@@ -69,6 +70,7 @@ class Dataset:
         by: Sequence[str] = (),
         part_depth: int | None = None,
         file_format: str = "parquet",
+        gather: bool = True,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -76,6 +78,7 @@ class Dataset:
         self._by = tuple(by)
         self._part_depth = part_depth or len(by)
         self._format = file_format
+        self._gather = gather
         self._made_here: list[Commit] = []
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
@@ -165,6 +168,9 @@ class Dataset:
         for part in empty_parts:
             self._folder.make(f"{commit.folder}/{part}")
         labels = {f"by_{name}": _label(rows, name) for name in self._by}
+        if self._by and self._gather:
+            # Adaptive execution splits a large folder's rows over many tasks again.
+            rows = rows.hint("rebalance", *self._by)
         (
             rows.withColumns(labels)
             .select(*map(quoted, self.schema.names), *labels)

@@ -37,7 +37,7 @@ class LogArchive(MicroBatchJob):
         with cached(decoded.select(*LOG_COLUMNS, *FOLDERS, "malformed")) as rows:
             malformed = rows.where("malformed").withColumn("reason", F.lit("malformed"))
             self.set_aside.append(malformed, token)
-            self.events.append(_in_few_files(rows.where(~F.col("malformed"))), token)
+            self.events.append(rows.where(~F.col("malformed")), token)
         recent = self.events.commits()[-self._compact_after :]
         if sum(commit.kind == ADD for commit in recent) == self._compact_after:
             self.compact()
@@ -50,8 +50,7 @@ class LogArchive(MicroBatchJob):
         """Rewrite the folders that more than one write has contributed to; leave the others."""
         scattered = {part for part, commits in self.events.parts().items() if len(commits) > 1}
         if scattered:
-            events = without_repeats(self.events.read(parts=scattered))
-            self.events.replace_parts(_in_few_files(events))
+            self.events.replace_parts(without_repeats(self.events.read(parts=scattered)))
 
     def inventory(self) -> DataFrame:
         """What each folder holds."""
@@ -65,8 +64,3 @@ class LogArchive(MicroBatchJob):
                 F.sum(F.octet_length("envelope")).alias("envelope_bytes"),
             )
         )
-
-
-def _in_few_files(events: DataFrame) -> DataFrame:
-    """Bring each folder's events together; adaptive execution splits the large folders again."""
-    return events.hint("rebalance", *FOLDERS)

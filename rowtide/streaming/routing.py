@@ -42,7 +42,12 @@ class DimensionRouter(MicroBatchJob):
         self._rules = rules
         self._tables = tables
         self._output = Dataset(
-            spark, f"{path}/changes", _OUTPUT_SCHEMA, by=["outcome", "sink_table"], part_depth=1
+            spark,
+            f"{path}/changes",
+            _OUTPUT_SCHEMA,
+            by=["outcome", "sink_table"],
+            part_depth=1,
+            gather=False,
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
