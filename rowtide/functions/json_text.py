@@ -1,11 +1,11 @@
 """Read JSON objects as text, parsing each once and losing no digits; write compact JSON."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
+from rowtide.functions.names import quoted
+
 # Ways to read a nested object: every member as text, every member with its JSON type, or no
 # member at all, which still tells whether the object is there. See also ``members``.
 WHOLE = MapType(StringType(), StringType())
@@ -24,8 +24,6 @@ _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd
 # escapes emoji inside nested values. This finds the few texts to which either can happen: a very
 # large, small or long fraction, or a character beyond the basic plane, escaped or not.
 _FRAGILE = r"[.\\\x{10000}-\x{10FFFF}](?:(?<=\d{8}\.)\d|000|\d{9}|u[dD]|(?<![.\\]))"
-_REWRITTEN = r"\dE-?\d|\\uD"
-_LONG_FRACTION = r"\.\d{9}"
 
 
 def members(*names: str) -> StructType:
@@ -61,53 +59,49 @@ def set_members(value: Column, **replacements: Column) -> Column:
 
 
 def with_object(
-    rows: DataFrame, name: str, text: Column, schema: StructType, *, exact: bool = True
+    rows: DataFrame, name: str, source: str, payload: StructType, header: StructType = UNREAD
 ) -> DataFrame:
-    """Add the struct column ``name``: ``text`` read with ``schema``, or null if it is malformed.
+    """Add the struct column ``name``: the JSON in the column ``source``, or null if malformed.
 
-    A text is malformed unless it is one JSON object in which every member declared as an object
-    is an object, null or absent. ``exact`` may be switched off, which saves a scan of the text,
-    when no member that is read can hold a fraction or a nested value.
+    A value is malformed unless it is valid UTF-8 and one JSON object in which every member declared
+    as an object is an object, null or absent. Members of the ``payload`` keep their exact text.
+    Those of the ``header`` are names and whole numbers, which need no such care.
 
     The parser sits inside a generator because Catalyst copies a plain projection into every filter
     it pushes down, which would parse each text several times.
     """
-    source = F.col("_json_text")
-
-    def finish(parsed: Column) -> Column:
-        value = parsed
-        if exact:
-            reread = F.try_variant_get(F.try_parse_json(source), "$", _ddl(read_schema))
-            restored = _let(reread, lambda truth: _restore(parsed, truth, read_schema))
-            value = F.when(source.rlike(_FRAGILE), restored).otherwise(parsed)
-        return F.struct(F.when(parsed[_CORRUPT].isNull(), value).alias(name))
-
-    read_schema = StructType([*schema, *members(_CORRUPT)])
-    once = F.array(F.from_json(source, read_schema, _READ_OPTIONS))
-    with_text = rows.withColumn("_json_text", text)
-    return with_text.select("*", F.inline(F.transform(once, finish))).drop("_json_text")
+    schema = StructType([*header, *payload, *members(_CORRUPT)])
+    text = F.col(source).cast("string")
+    parsed = F.from_json(utf8_text(text), schema, _READ_OPTIONS)
+    texts = StructType([field for field in payload if field.dataType not in (UNREAD, WHOLE_TYPED)])
+    if texts.fields:
+        corrected = _with_exact_texts(parsed, text, texts)
+        parsed = F.when(text.rlike(_FRAGILE), corrected).otherwise(parsed)
+    once = rows.select("*", F.explode(F.array(parsed)).alias(name))
+    return once.withColumn(name, F.expr(f"if({name}.{_CORRUPT} IS NULL, {name}, NULL)"))
 
 
-def _ddl(schema: StructType) -> str:
-    return f"struct<{schema.toDDL()}>"
+def _with_exact_texts(parsed: Column, text: Column, fields: StructType) -> Column:
+    """Correct some fields of a parsed object by the slower variant parser, which alters nothing."""
+    exact = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{fields.toDDL()}>")
 
+    def correct(rough: Column, truth: Column) -> Column:
+        corrected = rough
+        for field in fields:
+            member = _corrected(rough[field.name], truth[field.name], field.dataType)
+            corrected = corrected.withField(quoted(field.name), member)
+        return corrected
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.zip_with(F.array(parsed), F.array(exact), correct)[0]
 
 
-def _restore(value: Column, truth: Column, data_type: DataType) -> Column:
-    """Take from ``truth``, read by the exact variant parser, the texts that were altered."""
+def _corrected(rough: Column, truth: Column, data_type: DataType) -> Column:
     if data_type == WHOLE:
-        return F.transform_values(value, lambda key, text: _restore(text, truth[key], StringType()))
-    if isinstance(data_type, StructType) and data_type.fields:
+        return F.transform_values(rough, lambda key, text: _corrected(text, truth[key], StringType()))
+    if isinstance(data_type, StructType):
         fields = [
-            _restore(value[field.name], truth[field.name], field.dataType).alias(field.name)
+            _corrected(rough[field.name], truth[field.name], field.dataType).alias(field.name)
             for field in data_type
         ]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(data_type, StringType):
-        altered = value.rlike(_REWRITTEN) | (value.contains(".") & truth.rlike(_LONG_FRACTION))
-        return F.coalesce(F.when(altered, truth), value)
-    return value
+        return F.when(rough.isNotNull(), F.struct(*fields))
+    return F.when(truth.rlike(_FRAGILE), truth).otherwise(rough)

@@ -12,8 +12,8 @@ def entries(payload: Column | str) -> Column:
 
 
 def prune(payload: Column | str, names: Column | str) -> Column:
-    """Keep the members whose name is in the array ``names``; absent ones are not added."""
-    return F.map_filter(payload, lambda name, _: F.array_contains(names, name))
+    """Keep the members whose name is in the comma list ``names``; absent ones are not added."""
+    return F.map_filter(payload, lambda name, _: F.find_in_set(name, names) > 0)
 
 
 def differing(payload: Column, other: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import WHOLE
-from rowtide.functions.names import is_safe_name, storage_name
+from rowtide.functions.names import is_safe_name
 from rowtide.operators import cells, dimensions
 from rowtide.operators.envelopes import CHANGE_TYPES
 from rowtide.operators.keyed import latest
@@ -60,8 +60,8 @@ def refresh_table(dump: DataFrame, table: str, rules: DataFrame, store: CellStor
     Only that dimension's folder in the store is read and exchanged.
     """
     sink = usable_rules(rules).where(F.col("source_table") == table)
-    parts = [f"by_sink_table={name}" for (name,) in sink.select(storage_name(F.col("sink_table"))).take(1)]
-    stored = store.cells.read(parts=parts)
+    parts = store.cells.dataset.parts_of(sink)
+    stored = store.cells.read(parts)
     actions = staged(cells.refresh_actions(dump, table, rules, stored))
     store.cells.dataset.replace_parts(cells.apply_refresh(stored, actions), also=parts)
     return actions

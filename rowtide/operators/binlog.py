@@ -12,16 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from rowtide.functions.json_text import (
-    UNREAD,
-    WHOLE,
-    compact_json,
-    members,
-    typed_members,
-    utf8_text,
-    with_object,
-)
-from rowtide.functions.payloads import differing, prune
+from rowtide.functions.json_text import WHOLE, compact_json, members, typed_members, with_object
+from rowtide.functions.payloads import differing
 from rowtide.functions.times import epoch_millis, epoch_seconds, floor_div
 from rowtide.functions.values import integer, typed_columns
 from rowtide.operators.envelopes import change_envelope
@@ -47,9 +39,9 @@ class SnapshotSource:
 def decode_events(log: DataFrame, *, images: DataType = WHOLE) -> DataFrame:
     """Add ``malformed`` and the event's members, null if malformed, to every row of a log."""
     origin = members("db", "table", "server_id", "file", "pos", "row", "ts_ms")
-    schema = members("op", "ts_ms").add("source", origin).add("before", images).add("after", images)
-    text = utf8_text(F.col("envelope"))
-    parsed = with_object(log, "_event", text, schema, exact=images != UNREAD)
+    header = members("op", "ts_ms").add("source", origin)
+    payload = StructType().add("before", images).add("after", images)
+    parsed = with_object(log, "_event", "envelope", payload, header)
     source = F.col("_event.source")
 
     def member(name: str) -> Column:
@@ -127,9 +119,10 @@ def to_change_envelopes(log: DataFrame, database: str) -> DataFrame:
     )
     before = typed_members(F.col("original"), "$.before")
     after = typed_members(F.col("original"), "$.after")
+    replaced = F.map_filter(before, lambda name, _: F.map_contains_key("old", name))
     with_types = change_envelope(
         F.when(F.col("op") == "d", before).otherwise(after),
-        F.when(F.col("old").isNotNull(), prune(before, F.map_keys("old"))),
+        F.when(F.col("old").isNotNull(), replaced),
     )
     # The variant parser refuses near-JSON, such as repeated names; those values go out as text.
     value = (

@@ -12,7 +12,7 @@ from rowtide.operators.envelopes import (
     read_changes,
     skip_unwanted,
 )
-from rowtide.operators.keyed import earliest
+from rowtide.operators.keyed import aggregate
 from rowtide.operators.timeline import Timeline, last_before, max_before
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION, SOURCE_ROW
 from rowtide.sources.scratch import staged
@@ -29,12 +29,9 @@ TRANSACTION_SCHEMA = (
 
 def lost_changes(messages: DataFrame) -> DataFrame:
     """Changes that do not continue from their row's previous one, so that one between was lost."""
-    changes = of_source_rows(read_changes(messages, old=WHOLE)).dropna(subset="ts")
-    marked = changes.select(
-        digest("msg_value").alias("digest"), *SOURCE_ROW, *CHANGE_ORDER, "change_type", "data", "old"
-    )
-    originals = staged(earliest(marked, ["digest"], POSITION).drop("digest"))
     kind, data, old = F.col("change_type"), F.col("data"), F.col("old")
+    changes = of_source_rows(read_changes(messages, old=WHOLE)).dropna(subset="ts")
+    originals = _first_copies(changes, *SOURCE_ROW, *CHANGE_ORDER, "change_type", "data", "old")
     state = F.struct(F.when(kind != "delete", data).alias("data"))
     paired = Timeline.of(originals, SOURCE_ROW, CHANGE_ORDER).scan(previous=last_before(state)).rows
 
@@ -42,18 +39,22 @@ def lost_changes(messages: DataFrame) -> DataFrame:
     renumbered = (kind == "update") & old.isNotNull() & F.map_contains_key(old, "id")
     judged = paired.where(F.col("previous").isNotNull() & (kind != LOAD_ROW) & ~renumbered)
     left = F.col("previous.data")
-    unequal = F.filter(
-        overlaid_entries(data, old),
-        lambda entry: F.map_contains_key(left, entry.key) & ~entry.value.eqNullSafe(left[entry.key]),
-    )["key"]
     comparable = (kind != "insert") & left.isNotNull()
+    # Nearly always ``old`` is exactly what is gone, which spares the comparison member by member.
+    gone = F.array_except(F.map_entries(left), F.map_entries(data))
+    suspect = judged.where(~(comparable & gone.eqNullSafe(F.map_entries(old))))
+
+    def is_unequal(entry: Column) -> Column:
+        return F.map_contains_key(left, entry.key) & ~entry.value.eqNullSafe(left[entry.key])
+
+    unequal = F.filter(overlaid_entries(data, old), is_unequal)["key"]
     problem = (
         F.when(kind == "insert", F.when(left.isNotNull(), "missing_delete"))
         .when(left.isNull(), "missing_insert")
         .when(F.size("differing") > 0, "missing_update")
     )
     return (
-        judged.withColumn("differing", F.when(comparable, unequal).otherwise(F.array()))
+        suspect.withColumn("differing", F.when(comparable, unequal).otherwise(F.array()))
         .select(*POSITION, *SOURCE_ROW, problem.alias("problem"), "differing")
         .dropna(subset="problem")
     )
@@ -118,3 +119,13 @@ def transaction_status(parts: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"),
         ((F.count_if(is_commit) == 1) & ((others == 0) | gapless)).alias("complete"),
     )
+
+
+def _first_copies(changes: DataFrame, *columns: str) -> DataFrame:
+    """Stage some columns of the changes, less resent copies; only digests move to find those."""
+    marked = staged(changes.select(digest("msg_value").alias("digest"), *columns))
+    position, first = F.struct(*POSITION), F.col("first")
+    copies = aggregate(marked, ["digest"], F.min(position).alias("first"), F.count("*").alias("n"))
+    resent = staged(copies.where(F.col("n") > 1).select("digest", first))
+    is_original = first.isNull() | (first == position)
+    return marked.join(resent, "digest", "left").where(is_original).select(*columns)

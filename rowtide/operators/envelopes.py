@@ -9,9 +9,9 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import BooleanType, DataType, StructType
 
-from rowtide.functions.json_text import UNREAD, WHOLE, WHOLE_TYPED, members, utf8_text, with_object
+from rowtide.functions.json_text import UNREAD, WHOLE, members, with_object
 from rowtide.functions.values import integer, typed
 from rowtide.schemas import POSITION, SOURCE_ROW
 
@@ -34,13 +34,8 @@ def decode_envelopes(
     is null, and all are null for a malformed message.
     """
     header = members("database", "table", "type", "ts", "xid", "commit", "xoffset")
-    parsed = with_object(
-        messages,
-        "_envelope",
-        utf8_text(F.col("msg_value")),
-        header.add("data", data).add("old", old),
-        exact=any(payload not in (UNREAD, WHOLE_TYPED) for payload in (data, old)),
-    )
+    payload = StructType().add("data", data).add("old", old)
+    parsed = with_object(messages, "_envelope", "msg_value", payload, header)
     envelope = F.col("_envelope")
     return parsed.select(
         *messages.columns,

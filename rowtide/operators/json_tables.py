@@ -62,7 +62,8 @@ def encode_row(columns: Sequence[Column | str]) -> Column:
 
 def decode_rows(messages: DataFrame, schema: StructType) -> DataFrame:
     """Read each value as a typed row. Tombstones give none; other non-objects are rejected."""
-    values = _with_members(messages.dropna(subset="msg_value"), "_value", "msg_value", schema)
+    present = messages.dropna(subset="msg_value")
+    values = with_object(present, "_value", "msg_value", members(*schema.names))
     reason = F.when(F.col("_value").isNull(), "unreadable")
     return values.select(
         *POSITION, *typed_columns(F.col("_value"), schema), rejection(reason, MESSAGE_COLUMNS)
@@ -76,8 +77,8 @@ def decode_updates(messages: DataFrame, changelog: Changelog) -> DataFrame:
     missing or its value is neither an object nor a tombstone.
     """
     key_schema, value_schema = changelog.key_schema, changelog.value_schema
-    parsed = _with_members(messages, "_key", "msg_key", key_schema)
-    parsed = _with_members(parsed, "_value", "msg_value", value_schema)
+    parsed = with_object(messages, "_key", "msg_key", members(*key_schema.names))
+    parsed = with_object(parsed, "_value", "msg_value", members(*value_schema.names))
     keyed = parsed.select(*MESSAGE_COLUMNS, "_value", *typed_columns(F.col("_key"), key_schema))
     value = F.col("_value")
     reason = F.when(_any_null(changelog.keys), "bad_key").when(
@@ -180,9 +181,5 @@ def compact(messages: DataFrame, tombstone_seconds: int) -> DataFrame:
     return last.where(F.col("msg_value").isNotNull() | recent)
 
 
-def _with_members(messages: DataFrame, name: str, source: str, schema: StructType) -> DataFrame:
-    return with_object(messages, name, utf8_text(F.col(source)), members(*schema.names))
-
-
 def _any_null(columns: Sequence[Column | str]) -> Column:
     return F.array_contains(F.array(*(F.isnull(column) for column in columns)), True)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 * 2**20
+MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 8
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
@@ -32,6 +33,19 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return _pick(F.min_by, rows, keys, order)
 
 
+def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in ``wanted``, which should be stored or cached.
+
+    Few enough keys are first broadcast as hashes, so that the other rows are never shuffled.
+    """
+    values = aggregate(wanted, keys)
+    if values.count() <= MAX_BROADCAST_HASHES:
+        key_hash = F.xxhash64(*keys)
+        hashes = F.broadcast(values.select(key_hash.alias("_wanted")))
+        rows = rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
+    return rows.join(values, list(keys), "left_semi")
+
+
 def _pick(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,
@@ -46,9 +60,9 @@ def _pick(
 class SmallSide:
     """A join side that is expected to be small, such as the routing rules, after a size check.
 
-    Within the limits ``frame`` is a fixed copy marked for broadcast, so every output of a batch
-    sees the same rows and the large side is not shuffled. Beyond them ``frame`` is the input
-    itself and joins shuffle, with adaptive execution splitting hot keys.
+    Within the limits ``rows`` is a fixed copy, so every output of a batch sees the same rows, and
+    ``frame`` is that copy marked for broadcast, so the large side is not shuffled. Beyond them both
+    are the input itself and joins shuffle, with adaptive execution splitting hot keys.
     """
 
     def __init__(self, rows: DataFrame):
@@ -58,11 +72,16 @@ class SmallSide:
         table = nullable.limit(MAX_BROADCAST_ROWS + 1).toArrow()
         if table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES:
             self._table = table
-            self.frame = F.broadcast(rows.sparkSession.createDataFrame(table, schema))
+            self.rows = rows.sparkSession.createDataFrame(table, schema)
+            self.frame = F.broadcast(self.rows)
         else:
             self._table = None
-            self.frame = rows
+            self.rows = self.frame = rows
 
     def values(self, column: str) -> list | None:
         """A column's distinct values, or None if the side turned out to be large."""
         return None if self._table is None else self._table[column].unique().to_pylist()
+
+    def repeats(self, other: "SmallSide") -> bool:
+        """Whether both sides are small and have the same rows in the same order."""
+        return self._table is not None and self._table == other._table

@@ -24,9 +24,14 @@ ROUTED = "routed"
 
 
 def routes(rules: DataFrame, *further: Column) -> DataFrame:
-    """What routing needs of the usable rules. ``key_column`` is null if it is not listed."""
+    """What routing needs of the usable rules.
+
+    ``key_column`` is null if it is not listed. ``kept`` has the listed columns as a comma list,
+    which is quicker to search for every member of every change than an array.
+    """
     key = F.when(lists_key(), F.col("key_column")).alias("key_column")
-    return usable_rules(rules).select("source_table", "sink_table", "listed", key, *further)
+    kept = F.array_join("listed", ",").alias("kept")
+    return usable_rules(rules).select("source_table", "sink_table", "listed", kept, key, *further)
 
 
 def past_routes(versions: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def apply_routes(changes: DataFrame, small_routes: SmallSide, how: str = "inner"
 def keyed_and_pruned(matched: DataFrame) -> DataFrame:
     """Add ``row_key`` to changes that have been joined with their route, and prune ``data``."""
     return matched.withColumns(
-        {"row_key": F.col("data")[F.col("key_column")], "data": prune("data", "listed")}
+        {"row_key": F.col("data")[F.col("key_column")], "data": prune("data", "kept")}
     )
 
 
@@ -112,7 +117,7 @@ def enriched_envelopes(messages: DataFrame, rules: DataFrame) -> DataFrame:
     original = F.col("original")
     with_types = set_members(
         original,
-        data=F.to_variant_object(prune(typed_members(original["data"]), "listed")),
+        data=F.to_variant_object(prune(typed_members(original["data"]), "kept")),
         sinkTable=F.col("sink_table").cast("variant"),
     )
     # The variant parser refuses near-JSON, such as repeated names; those values go out as text.
@@ -120,7 +125,7 @@ def enriched_envelopes(messages: DataFrame, rules: DataFrame) -> DataFrame:
         text, "data map<string,string>, old map<string,string>", {"allowUnquotedFieldNames": "true"}
     )
     tags = F.col("xid"), F.col("commit"), F.col("xoffset"), F.col("sink_table").alias("sinkTable")
-    as_text = change_envelope(prune(payloads["data"], "listed"), payloads["old"], *tags)
+    as_text = change_envelope(prune(payloads["data"], "kept"), payloads["old"], *tags)
     value = F.when(original.isNotNull(), F.to_json(with_types)).otherwise(as_text)
     return routed.select(*POSITION, "sink_table", value.alias("value"))
 

@@ -32,9 +32,6 @@ WINDOW_SCHEMA = "source_table string, window_start bigint, " + ", ".join(
     f"{name} bigint" for name in COUNTERS
 )
 
-SPAN = ("source_table", "span")
-SPAN_SCHEMA = "source_table string, span bigint, first_time timestamp_ntz, last_time timestamp_ntz"
-
 # A table's own daily rhythm counts as much as that of all tables once it has this many changes.
 _RHYTHM_PRIOR = 2000
 
@@ -62,26 +59,24 @@ def add_counts(counts: DataFrame, keys: Sequence[str] = WINDOW) -> DataFrame:
 
 
 def arrival_spans(messages: DataFrame, database: str, longest_pause: int) -> DataFrame:
-    """Arrivals per table in spans too short to hide a silence; other messages have a null table."""
+    """Each table's first and last arrival in spans that are too short to hide a silence.
+
+    Messages that are no change of the database still tell the time; they have a null table.
+    """
     counts = is_change() & (F.col("source_db") == database)
     time = F.col("msg_time")
-    return decode_envelopes(messages, data=UNREAD).select(
-        F.when(counts, F.col("source_table")).alias("source_table"),
-        floor_div(epoch_seconds(time), longest_pause).alias("span"),
-        time.alias("first_time"),
-        time.alias("last_time"),
-    )
-
-
-def merge_spans(spans: DataFrame) -> DataFrame:
-    """The first and last arrival of each table and span."""
-    return spans.groupBy(*SPAN).agg(
-        F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")
+    return (
+        decode_envelopes(messages, data=UNREAD)
+        .groupBy(
+            F.when(counts, F.col("source_table")).alias("source_table"),
+            floor_div(epoch_seconds(time), longest_pause).alias("span"),
+        )
+        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"))
     )
 
 
 def silences(spans: DataFrame, longest_pause: int) -> DataFrame:
-    """Gaps of more than ``longest_pause`` seconds in merged spans; an open one has no end."""
+    """Gaps of more than ``longest_pause`` seconds in arrival spans; an open one has no end."""
     now = spans.select(F.max("last_time")).scalar()
     resumed = F.lead("first_time").over(Window.partitionBy("source_table").orderBy("span"))
     gaps = spans.dropna(subset="source_table").select(

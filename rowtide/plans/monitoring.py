@@ -25,7 +25,7 @@ def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     output, options = drained_run(spark)
     monitor = TransactionMonitor(spark, output)
     monitor.run(Shop(spark, data_dir).stream("dim_topic"), options)
-    return monitor.status.read()
+    return monitor.read()
 
 
 def stream_table_silence(spark: SparkSession, data_dir: str) -> DataFrame:

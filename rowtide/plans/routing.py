@@ -14,7 +14,7 @@ from rowtide.plans.shop import CONFIG, Shop, drained_run
 from rowtide.schemas import POSITION
 from rowtide.sources.dimension_tables import DimensionTables
 from rowtide.sources.scratch import scratch_folder
-from rowtide.streaming.configuration import RuleKeeper
+from rowtide.streaming.configuration import RuleKeeper, creating_tables
 from rowtide.streaming.routing import DimensionRouter, run_live_routing
 
 _HEADER = (*POSITION, "source_db", "source_table", "change_type", "ts", "xid")
@@ -24,7 +24,8 @@ def dim_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension job: drop bad messages and deletes, and prune and tag each change by its rule."""
     shop = Shop(spark, data_dir)
     output, options = drained_run(spark)
-    router = DimensionRouter(spark, output, shop.final_rules, DimensionTables(spark, output))
+    rules = creating_tables(shop.final_rules, DimensionTables(spark, output))
+    router = DimensionRouter(spark, output, rules)
     router.run(shop.stream("dim_topic"), options)
     return enriched(router.routed())
 

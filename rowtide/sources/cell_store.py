@@ -1,25 +1,25 @@
-"""The dimension store: cells that jobs upsert, and the tables that are published from them."""
+"""The dimension store: cells that jobs upsert, and the tables that are read from them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.cells import PLACED_CELL_SCHEMA, migrated_rows, placed_cells
 from rowtide.schemas import CELL, CELL_COLUMNS, CHANGE_ORDER
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.dimension_tables import DimensionTables
+from rowtide.sources.dimension_tables import DimensionTables, TableRegistry, part_of, text_columns
 from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.scratch import scratch_folder
 
 
 class CellStore:
-    """A store under one folder, split by sink table. One job writes it at a time."""
+    """A store under one folder, with a sub-folder per sink table. One job writes it at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self.cells = KeyedTable(
             spark, f"{path}/cells", PLACED_CELL_SCHEMA, CELL, order=CHANGE_ORDER, by=["sink_table"]
         )
-        self.tables = DimensionTables(spark, path, database)
+        self.tables = TableRegistry(spark, path)
 
     def seed(self, cells: DataFrame) -> None:
         """Take over the cells of an earlier store, unless this one is in use already."""
@@ -33,9 +33,11 @@ class CellStore:
         """The current cells."""
         return self.cells.read().select(*CELL_COLUMNS)
 
-    def publish(self) -> DataFrame:
-        """Bring all created tables up to date with the cells."""
-        return publish_tables(self.read(), self.tables.definitions.read(), self.tables)
+    def table(self, sink_table: str) -> DataFrame:
+        """One table as it is now, with a text column for each column that it was created with."""
+        layout = self.tables.definition(sink_table)
+        cells = self.cells.read([part_of(layout)])
+        return migrated_rows(cells, self.tables.definitions.read()).select(*text_columns(layout))
 
 
 def publish_tables(cells: DataFrame, layouts: DataFrame, tables: DimensionTables) -> DataFrame:

@@ -2,11 +2,12 @@
 
 Every write goes to a new folder ``commit=<number>-<kind>-<token>`` and counts only once Spark has
 put ``_SUCCESS`` there. Nothing is overwritten or renamed, which suits object stores as well as
-HDFS. A dataset has one writer at a time and any number of readers.
+HDFS. A dataset has one writer at a time and any number of readers. A writer frees only superseded
+folders that it made itself.
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,9 @@ from rowtide.sources.files import Folder
 # What a commit does to the rows before it: adds to them, replaces all, or replaces some parts.
 ADD, FULL, PARTS = "add", "full", "parts"
 
+# How Spark spells null in a folder's name.
+_NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Commit(NamedTuple):
     """One write. Its token names the unit of work, such as a micro-batch."""
@@ -79,7 +83,7 @@ class Dataset:
         self._part_depth = part_depth or len(by)
         self._format = file_format
         self._gather = gather
-        self._made_here: list[Commit] = []
+        self._made_here: set[Commit] = set()
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
         """Add rows. Returns whether anything was written."""
@@ -87,29 +91,34 @@ class Dataset:
 
     def replace(self, rows: DataFrame, token: str | None = None) -> bool:
         """Replace all rows. Returns whether anything was written."""
-        previous = self.commits()
-        written = self._write(rows, FULL, token)
-        if written and previous:
-            self._remove_own_commits(before=previous[0])
-        return written
+        return self._write(rows, FULL, token)
 
     def replace_parts(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
         """Replace the parts in which ``rows`` fall, and the parts ``also`` even if none does."""
         self._write(rows, PARTS, None, also)
 
-    def read(self, *, without: str | None = None, parts: Collection[str] | None = None) -> DataFrame:
+    def compact(self, merge: Callable[[DataFrame], DataFrame], after: int = 1) -> None:
+        """Once ``after`` appends have piled up, rewrite through ``merge`` the parts they added to.
+
+        Other parts are not read, so the cost follows the recent traffic and not the whole history.
+        """
+        recent = self.commits()[1:][-after:]
+        if [commit.kind for commit in recent] != [ADD] * after:
+            return
+        if not self._by:
+            self.replace(merge(self.read()))
+            return
+        grown = {part for part, holders in self.parts().items() if holders[-1].kind == ADD}
+        self.replace_parts(merge(self.read(parts=grown)).hint("rebalance", *self._by), also=grown)
+
+    def read(
+        self, *, without: str | None = None, parts: Collection[str] | None = None
+    ) -> DataFrame:
         """The current rows, optionally as if the token ``without`` had not been written."""
         commits = self.commits(without)
         if parts is None and all(commit.kind != PARTS for commit in commits[1:]):
             return self._load([commit.folder for commit in commits])
-        return self._load(
-            [
-                f"{commit.folder}/{part}"
-                for part, holders in self.parts(without).items()
-                if parts is None or part in parts
-                for commit in holders
-            ]
-        )
+        return self._load(self._held_folders(without, parts))
 
     def written(self, token: str) -> DataFrame:
         """The rows that one token wrote."""
@@ -129,13 +138,23 @@ class Dataset:
         """Each part's path within a commit, with the commits that hold its current rows."""
         current = set(self.commits(without))
         holders: dict[str, list[Commit]] = {}
-        for path in self._folder.find("commit=*" + "/by_*" * self._part_depth):
-            commit, part = Commit.of(path), path.split("/", 1)[1]
+        for path in self._part_folders():
+            commit, part = Commit.of(path), path.partition("/")[2]
             if commit in current:
                 earlier = holders.get(part, []) if commit.kind == ADD else []
                 holders[part] = [*earlier, commit]
         return holders
 
+    def parts_of(self, rows: DataFrame) -> set[str] | None:
+        """The parts in which ``rows`` would fall; None, for everything, if there are no parts."""
+        if not self._by:
+            return None
+        levels = [
+            F.concat(F.lit(f"by_{name}="), F.coalesce(_label(rows, name), F.lit(_NULL_LABEL)))
+            for name in self._by[: self._part_depth]
+        ]
+        return {part for (part,) in rows.select(F.concat_ws("/", *levels)).distinct().collect()}
+
     def revision(self, token: str) -> int:
         """A number for the token's write that exceeds all earlier ones and survives a replay."""
         return max((commit.number for commit in self.commits(without=token)), default=0) + 1
@@ -145,11 +164,28 @@ class Dataset:
         return f"{self._folder.path}/{commit.folder}"
 
     def superseded(self) -> list[str]:
-        """Folders that no reader needs any more; whoever operates the job may delete them."""
+        """Sub-folders that hold no current rows; whoever operates the job may delete them."""
         current = self.commits()
-        newest = max((commit.number for commit in current), default=0)
-        unused = set(self._attempts()) - set(current)
-        return [self.location(commit) for commit in sorted(unused) if commit.number < newest]
+        if not current:
+            return []
+        held = set(self._held_folders())
+        needed = {current[0], *map(Commit.of, held)}
+        commits = [c.folder for c in self._attempts() if c not in needed and c < current[-1]]
+        parts = [p for p in self._part_folders() if Commit.of(p) in needed and p not in held]
+        return commits + parts
+
+    def _held_folders(
+        self, without: str | None = None, parts: Collection[str] | None = None
+    ) -> list[str]:
+        return [
+            f"{commit.folder}/{part}".rstrip("/")
+            for part, holders in self.parts(without).items()
+            if parts is None or part in parts
+            for commit in holders
+        ]
+
+    def _part_folders(self) -> list[str]:
+        return self._folder.find("commit=*" + "/by_*" * self._part_depth)
 
     def _attempts(self) -> list[Commit]:
         return [Commit.of(path) for path in self._folder.find("commit=*")]
@@ -163,6 +199,8 @@ class Dataset:
     ) -> bool:
         if token and self.has(token):
             return False
+        # What this write supersedes may still be being read, so it stays until the next one.
+        stale = self.superseded() if kind != ADD and self._made_here else []
         number = max((commit.number for commit in self._attempts()), default=0) + 1
         commit = Commit(number, kind, token or uuid.uuid4().hex)
         for part in empty_parts:
@@ -180,7 +218,10 @@ class Dataset:
             .mode("append")
             .save(self.location(commit))
         )
-        self._made_here.append(commit)
+        self._made_here.add(commit)
+        for folder in stale:
+            if Commit.of(folder) in self._made_here:
+                self._folder.remove(folder)
         return True
 
     def _load(self, folders: Sequence[str]) -> DataFrame:
@@ -190,12 +231,6 @@ class Dataset:
         paths = [f"{self._folder.path}/{folder}" for folder in folders]
         return reader.option("recursiveFileLookup", "true").load(paths)
 
-    def _remove_own_commits(self, before: Commit) -> None:
-        """Free what this run wrote two versions ago; the previous version may still be read."""
-        for commit in [commit for commit in self._made_here if commit < before]:
-            self._folder.remove(commit.folder)
-            self._made_here.remove(commit)
-
 
 def _label(rows: DataFrame, name: str) -> Column:
     """The value of a column as it appears in a folder's name."""

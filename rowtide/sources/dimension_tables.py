@@ -1,40 +1,36 @@
-"""Dimension tables as their readers want them: one Parquet table per sink, with text columns."""
+"""Sink tables: the record of which exist, and one Parquet table with text columns for each."""
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import members
 from rowtide.functions.names import quoted, storage_name
-from rowtide.operators.keyed import earliest
+from rowtide.operators.keyed import SmallSide, earliest
 from rowtide.operators.rules import lists_key, table_options, usable_rules
 from rowtide.schemas import RULE_COLUMNS, RULE_SCHEMA
 from rowtide.sources.datasets import Dataset, no_rows
-from rowtide.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
 CONCURRENT_TABLES = 8
 
-_DEFINITION_SCHEMA = "sink_table string, listed array<string>, key_column string, sink_extend string"
+_LAYOUT_SCHEMA = "sink_table string, listed array<string>, key_column string, sink_extend string"
 
 
-class DimensionTables:
-    """The sink tables under a folder, with a record of each one's columns, key and options.
+class TableRegistry:
+    """The sink tables of a store, each with its columns, key and options.
 
-    With ``database`` the tables are also created in Spark's catalog and can be queried by name.
+    In a store that keeps all tables in one shape, being recorded here is all it takes to exist.
     """
 
-    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
-        self.spark = spark
-        self.definitions = Dataset(spark, f"{path}/definitions", _DEFINITION_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str):
+        self.definitions = Dataset(spark, f"{path}/definitions", _LAYOUT_SCHEMA)
         self.refused = Dataset(spark, f"{path}/refused_rules", RULE_SCHEMA)
-        self._path = path
-        self._database = database
 
     def create_missing(self, rules: DataFrame, order: Sequence[str] = ("source_table",)) -> None:
         """Create, empty, each table that a usable rule names and that does not exist yet.
@@ -43,23 +39,57 @@ class DimensionTables:
         does not list its key column is refused: it is reported and creates nothing.
         """
         usable = usable_rules(rules)
-        new = earliest(usable.where(lists_key()), ["sink_table"], order).join(
-            self.definitions.read(), "sink_table", "left_anti"
-        )
+        first = earliest(usable.where(lists_key()), ["sink_table"], order)
+        new = first.join(self.definitions.read(), "sink_table", "left_anti")
         rule = F.struct(*RULE_COLUMNS)
-        reported = self.refused.read().select(rule.alias("reported"))
-        unreported = usable.where(~lists_key()).join(reported, rule == F.col("reported"), "left_anti")
-        with cached(new.unionByName(unreported).coalesce(1)) as work:
-            pending = _listed(work)
-            creatable = [row for row in pending if row.key_column in row.listed]
-            if creatable:
-                self._for_each(creatable, self._create)
-                layouts = work.where(lists_key()).withColumn("sink_extend", table_options())
-                self.definitions.append(layouts)
-            if len(creatable) < len(pending):
-                names = sorted({row.source_table for row in pending if row not in creatable})
-                log.warning("No table for the rules of %s: the key column is not listed", names)
-                self.refused.append(work.where(~lists_key()).select(*RULE_COLUMNS).distinct())
+        reported = self.refused.read().select(rule.alias("rule"))
+        unreported = usable.where(~lists_key()).join(reported, rule == F.col("rule"), "left_anti")
+        pending = SmallSide(new.unionByName(unreported)).rows
+
+        layouts = pending.where(lists_key()).withColumn("sink_extend", table_options())
+        if tables := _listed(layouts):
+            self._create(tables)
+            self.definitions.append(layouts.coalesce(1))
+        refused = pending.where(~lists_key())
+        if names := {row.source_table for row in _listed(refused)}:
+            log.warning("No table for the rules of %s: the key column is not listed", sorted(names))
+            self.refused.append(refused.coalesce(1).select(*RULE_COLUMNS).distinct())
+
+    def definition(self, sink_table: str) -> Row:
+        """One table's ``listed`` columns, ``key_column``, options and the name it is stored as."""
+        found = _listed(self.definitions.read().where(F.col("sink_table") == sink_table))
+        if not found:
+            raise KeyError(f"There is no dimension table {sink_table!r}")
+        return found[0]
+
+    def columns(self) -> DataFrame:
+        """One row per table and column, named exactly as in the rule that defined the table."""
+        listed = self.definitions.read().select("*", F.posexplode("listed").alias("place", "name"))
+        return listed.select(
+            "sink_table",
+            F.col("name").alias("column_name"),
+            (F.col("place") + 1).alias("ordinal"),
+            F.lit("string").alias("data_type"),
+            (F.col("name") == F.col("key_column")).alias("is_key"),
+            "sink_extend",
+        )
+
+    def _create(self, layouts: Sequence[Row]) -> None:
+        """Prepare new tables just before they are recorded; after a failure it is called again."""
+        log.info("New sink tables: %s", sorted(layout.sink_table for layout in layouts))
+
+
+class DimensionTables(TableRegistry):
+    """Sink tables as their readers want them: a Parquet table each, with text columns.
+
+    With ``database`` the tables are also created in Spark's catalog and can be queried by name.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
+        super().__init__(spark, path)
+        self.spark = spark
+        self._path = path
+        self._database = database
 
     def replace(self, layouts: DataFrame, rows_of: Callable[[str], DataFrame]) -> None:
         """Rewrite the tables in ``layouts`` with their listed columns; others stay as they are.
@@ -68,67 +98,76 @@ class DimensionTables:
         """
 
         def write(layout: Row) -> None:
-            texts = [
-                F.col("data")[name].alias(stored)
-                for name, stored in zip(layout.listed, stored_column_names(layout.listed))
-            ]
-            self._table(layout).replace(rows_of(f"by_sink_table={layout.stored_as}").select(*texts))
+            self._table(layout).replace(rows_of(part_of(layout)).select(*text_columns(layout)))
             self._register(layout, again=True)
 
-        with cached(layouts.coalesce(1)) as current:
-            self._for_each(_listed(current), write)
-            others = self.definitions.read().join(current, "sink_table", "left_anti")
-            self.definitions.replace(others.unionByName(current))
+        current = SmallSide(layouts).rows
+        self._for_each(_listed(current), write)
+        others = self.definitions.read().join(current, "sink_table", "left_anti")
+        self.definitions.replace(others.unionByName(current).coalesce(1))
 
     def read(self, sink_table: str) -> DataFrame:
         """The rows of one table."""
-        found = _listed(self.definitions.read().where(F.col("sink_table") == sink_table))
-        if not found:
-            raise KeyError(f"There is no dimension table {sink_table!r}")
-        return self._table(found[0]).read()
-
-    def columns(self) -> DataFrame:
-        """One row per table and column, named exactly as in the rule that defined the table."""
-        listed = F.posexplode("listed").alias("place", "column_name")
-        return self.definitions.read().select("*", listed).select(
-            "sink_table",
-            "column_name",
-            (F.col("place") + 1).alias("ordinal"),
-            F.lit("string").alias("data_type"),
-            (F.col("column_name") == F.col("key_column")).alias("is_key"),
-            "sink_extend",
-        )
+        return self._table(self.definition(sink_table)).read()
 
     def _table(self, layout: Row) -> Dataset:
         schema = members(*stored_column_names(layout.listed))
         return Dataset(self.spark, f"{self._path}/tables/{layout.stored_as}", schema)
 
-    def _create(self, layout: Row) -> None:
-        table = self._table(layout)
-        if not table.commits():
-            table.replace(no_rows(self.spark, table.schema))
-        self._register(layout, again=False)
+    def _create(self, layouts: Sequence[Row]) -> None:
+        def create(layout: Row) -> None:
+            table = self._table(layout)
+            if not table.commits():
+                table.replace(no_rows(self.spark, table.schema))
+            self._register(layout, again=False)
+
+        self._for_each(layouts, create)
+        super()._create(layouts)
 
     def _register(self, layout: Row, again: bool) -> None:
-        """Point an external catalog table at the current files; dropping one deletes no data."""
+        """Point an external catalog table at the current files.
+
+        A table of that name that lies elsewhere belongs to someone else and is never dropped.
+        """
         if self._database is None:
             return
-        table = self._table(layout)
-        name = f"{quoted(self._database)}.{quoted(layout.stored_as)}"
+        table, name = self._table(layout), f"{quoted(self._database)}.{quoted(layout.stored_as)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)}")
-        if again:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.spark.catalog.tableExists(name):
+            store = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('store')").first().value
+            if store != self._path:
+                raise ValueError(f"The table {name} exists and is not part of {self._path}")
+            if not again:
+                return
+            self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet "
             f"LOCATION {_literal(table.location(table.commits()[0]))} "
-            f"TBLPROPERTIES ('key_column' = {_literal(layout.key_column)}, "
+            f"TBLPROPERTIES ('store' = {_literal(self._path)}, "
+            f"'key_column' = {_literal(layout.key_column)}, "
             f"'sink_extend' = {_literal(layout.sink_extend)})"
         )
 
     def _for_each(self, layouts: Iterable[Row], action: Callable[[Row], None]) -> None:
         """Tables differ in schema, so each needs its own write; several run at a time."""
         with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
-            list(pool.map(inheritable_thread_target(self.spark)(action), layouts))
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(action), layout)
+                for layout in layouts
+            ]
+        for write in writes:
+            write.result()
+
+
+def part_of(layout: Row) -> str:
+    """The part that holds a table's rows in a dataset that is split by sink table."""
+    return f"by_sink_table={layout.stored_as}"
+
+
+def text_columns(layout: Row) -> list[Column]:
+    """A table's columns, taken from the map ``data``."""
+    names = zip(layout.listed, stored_column_names(layout.listed), strict=True)
+    return [F.col("data")[name].alias(stored) for name, stored in names]
 
 
 def stored_column_names(listed: Sequence[str]) -> list[str]:

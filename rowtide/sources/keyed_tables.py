@@ -1,19 +1,30 @@
 """Tables that streaming jobs upsert into: each batch is appended and merged by key on reading.
 
 An upsert costs as much as its batch, not as its table. All merging is ordinary aggregation, so a
-hot key is reduced on the map side, unlike in a per-key state function.
+hot key is reduced on the map side, whereas a per-key state function gets all its rows in one task.
 """
 
 from collections.abc import Callable, Collection, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.operators.keyed import aggregate, latest
+from rowtide.functions.times import floor_div
+from rowtide.operators.keyed import latest, matching
 from rowtide.sources.datasets import Dataset
 
 COMPACT_AFTER = 24
+BLOCKS = 512
+
+
+def block_of(rising: Column, width: int) -> Column:
+    """A folder number for a value that rises with time, shared by runs of ``width`` values.
+
+    Numbers come round again after ``BLOCKS`` runs, so stray values cannot multiply the folders.
+    """
+    return F.pmod(floor_div(F.zeroifnull(rising), width), F.lit(BLOCKS))
 
 
 class KeyedTable:
@@ -21,8 +32,8 @@ class KeyedTable:
 
     With neither, rows that share a key must be equal.
 
-    ``clustered_by`` names a key column without nulls whose values rise with time. Files are sorted
-    by it, so that a lookup reads only the range that its batch touches.
+    ``by`` splits the table into folders by columns that the key determines. Lookups and compaction
+    then leave alone the folders that a batch does not touch.
 
     Reads take ``without``, a batch's token, to see the table as it was before that batch even
     when the batch is being replayed.
@@ -36,14 +47,12 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         order: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
         by: Sequence[str] = (),
-        clustered_by: str | None = None,
     ):
-        self.dataset = Dataset(spark, path, schema, by=by)
+        self.dataset = Dataset(spark, path, schema, by=by, gather=False)
         self.keys = list(keys)
-        self._merge = merge or (lambda rows: latest(rows, keys, order) if order else rows.distinct())
-        self._clustered_by = clustered_by
+        self.merge = partial(latest, keys=keys, order=order) if order else merge
 
     def is_empty(self, without: str | None = None) -> bool:
         """Whether nothing has been written yet."""
@@ -52,54 +61,39 @@ class KeyedTable:
     def seed(self, rows: DataFrame) -> None:
         """Start the table as ``rows``, one per key, unless it has been started before."""
         if self.is_empty():
-            self.dataset.replace(self._clustered(rows))
+            self.dataset.replace(rows)
 
     def upsert(self, rows: DataFrame, token: str) -> None:
         """Merge a batch into the table, unless its token has been merged already."""
-        self.put(self._merge(rows.select(*self.dataset.schema.names)), token)
+        self.put(self.merge(rows.select(*self.dataset.schema.names)), token)
 
     def put(self, rows: DataFrame, token: str) -> None:
         """As ``upsert``, for a batch that has one row per key already."""
-        if self.dataset.has(token):
-            return
-        # Compacting before the write keeps the batch apart from its past, which a replay needs.
-        if len(self.dataset.commits()) >= COMPACT_AFTER:
-            self.dataset.replace(self._clustered(self.read()))
-        self.dataset.append(self._clustered(rows), token)
-
-    def read(self, *, without: str | None = None, parts: Collection[str] | None = None) -> DataFrame:
+        if not self.dataset.has(token):
+            # Compacting before the write keeps the batch apart from its past, as a replay needs.
+            self.dataset.compact(self.merge, COMPACT_AFTER)
+            self.dataset.append(rows, token)
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The whole table, or some of its parts."""
-        return self._merged(self.dataset.read(without=without, parts=parts), without)
+        return self._merged(self.dataset.read(parts=parts))
 
     def lookup(
         self, wanted: DataFrame, on: Sequence[str] | None = None, *, without: str | None = None
     ) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in the columns ``on``, by default the key.
+        """The rows that agree with a row of ``wanted`` in the key, or in its columns ``on``.
 
         ``wanted`` is read more than once and so should be stored or cached.
         """
-        on = list(on or self.keys)
-        stored = self.dataset.read(without=without)
         if self.is_empty(without):
-            return stored
-        if self._clustered_by in on:
-            low, high = wanted.select(F.min(self._clustered_by), F.max(self._clustered_by)).first()
-            stored = stored.where(F.col(self._clustered_by).between(low, high))
-        values = aggregate(wanted, on)
-        matching = stored.join(values, on, "left_semi")
-        if set(on) <= set(self.keys):
-            return self._merged(matching, without)
-        # Outside the key a match may be a superseded version, so its key is merged and tested again.
-        versions = stored.join(aggregate(matching, self.keys), self.keys, "left_semi")
-        return self._merged(versions, without).join(values, on, "left_semi")
+            return self.dataset.read(without=without)
+        stored = self.dataset.read(without=without, parts=self.dataset.parts_of(wanted))
+        return self._merged(matching(stored, wanted, on or self.keys), without)
 
     def touched(self, token: str, on: Sequence[str] | None = None) -> DataFrame:
         """The current rows that agree with one of the token's batch in the columns ``on``."""
         batch = self.dataset.written(token)
         return batch if self.is_empty(without=token) else self.lookup(batch, on)
 
-    def _merged(self, stored: DataFrame, without: str | None) -> DataFrame:
-        return self._merge(stored) if len(self.dataset.commits(without)) > 1 else stored
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self._clustered_by) if self._clustered_by else rows
+    def _merged(self, stored: DataFrame, without: str | None = None) -> DataFrame:
+        return self.merge(stored) if len(self.dataset.commits(without)) > 1 else stored

@@ -7,7 +7,7 @@ from rowtide.functions.json_text import UNREAD
 from rowtide.functions.times import day_of, floor_div
 from rowtide.operators.binlog import decode_events, without_repeats
 from rowtide.schemas import LOG_COLUMNS, LOG_SCHEMA
-from rowtide.sources.datasets import ADD, Dataset
+from rowtide.sources.datasets import Dataset
 from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_log_rows
 from rowtide.streaming.runner import MicroBatchJob, RunOptions
@@ -38,19 +38,11 @@ class LogArchive(MicroBatchJob):
             malformed = rows.where("malformed").withColumn("reason", F.lit("malformed"))
             self.set_aside.append(malformed, token)
             self.events.append(rows.where(~F.col("malformed")), token)
-        recent = self.events.commits()[-self._compact_after :]
-        if sum(commit.kind == ADD for commit in recent) == self._compact_after:
-            self.compact()
+        self.events.compact(without_repeats, self._compact_after)
 
     def run(self, stream: DataFrame, options: RunOptions) -> None:
         super().run(stream, options)
-        self.compact()
-
-    def compact(self) -> None:
-        """Rewrite the folders that more than one write has contributed to; leave the others."""
-        scattered = {part for part, commits in self.events.parts().items() if len(commits) > 1}
-        if scattered:
-            self.events.replace_parts(without_repeats(self.events.read(parts=scattered)))
+        self.events.compact(without_repeats)
 
     def inventory(self) -> DataFrame:
         """What each folder holds."""

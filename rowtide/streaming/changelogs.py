@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.operators.json_tables import Changelog, decode_updates, encode_difference, retractions
+from rowtide.operators.keyed import matching
 from rowtide.operators.rejects import accepted
 from rowtide.operators.wide_tables import (
     PURCHASE_PART_SCHEMA,
@@ -108,10 +109,13 @@ class PurchaseJoin(MicroBatchJob):
             self._publish(arrived.limit(0), arrived, token)
             return
         # A line or payment may have moved, which also affects the purchase it belonged to.
-        involved = arrived.unionByName(parts.lookup(arrived, without=token))
-        with cached(involved.select("purchase_id").distinct()) as purchases:
-            before = parts.lookup(purchases, ["purchase_id"], without=token)
-            self._publish(before, parts.lookup(purchases, ["purchase_id"]), token)
+        with cached(parts.lookup(arrived, without=token)) as previous:
+            involved = arrived.unionByName(previous)
+            versions = matching(parts.dataset.read(without=token), involved, ["purchase_id"])
+            with cached(versions.select(*parts.keys)) as ever_members:
+                held = parts.lookup(ever_members, without=token)
+                with cached(matching(held, involved, ["purchase_id"])) as before:
+                    self._publish(before, parts.merge(before.unionByName(involved)), token)
 
     def _publish(self, before: DataFrame, after: DataFrame, token: str) -> None:
         origin = {"msg_partition": F.lit(0), "msg_offset": F.lit(self._parts.dataset.revision(token))}

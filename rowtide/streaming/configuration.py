@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.operators.keyed import SmallSide
 from rowtide.operators.rules import (
     STEP_ORDER,
     STEP_SCHEMA,
@@ -16,7 +17,7 @@ from rowtide.operators.rules import (
     snapshot_steps,
 )
 from rowtide.schemas import LOG_SCHEMA, RULE_SCHEMA
-from rowtide.sources.dimension_tables import DimensionTables
+from rowtide.sources.dimension_tables import TableRegistry
 from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_log_rows
@@ -35,7 +36,23 @@ def rules_from_files(
         rules = spark.read.schema(RULE_SCHEMA).parquet(snapshot)
         if changes is None:
             return rules
-        return current_rules(rule_steps(rules, spark.read.schema(LOG_SCHEMA).parquet(changes), config))
+        log = spark.read.schema(LOG_SCHEMA).parquet(changes)
+        return current_rules(rule_steps(rules, log, config))
+
+    return load
+
+
+def creating_tables(rules: RuleSource, tables: TableRegistry) -> RuleSource:
+    """The same rules, handed out only once their sink tables exist."""
+    previous: SmallSide | None = None
+
+    def load() -> DataFrame:
+        nonlocal previous
+        current = SmallSide(rules())
+        if previous is None or not current.repeats(previous):
+            tables.create_missing(current.rows)
+            previous = current
+        return current.rows
 
     return load
 
@@ -49,11 +66,13 @@ class RuleKeeper(MicroBatchJob):
 
     name = "rules"
 
-    def __init__(self, spark: SparkSession, path: str, config: ConfigTable, tables: DimensionTables):
+    def __init__(self, spark: SparkSession, path: str, config: ConfigTable, tables: TableRegistry):
         self.config = config
         self.tables = tables
         self.set_aside = rejected_log_rows(spark, path)
-        self._steps = KeyedTable(spark, f"{path}/rules", STEP_SCHEMA, ["source_table"], order=STEP_ORDER)
+        self._steps = KeyedTable(
+            spark, f"{path}/rules", STEP_SCHEMA, ["source_table"], order=STEP_ORDER
+        )
 
     def load_snapshot(self, snapshot: DataFrame) -> None:
         """Start from a snapshot of the configuration table, unless the job has run before."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import UNREAD, members
 from rowtide.functions.payloads import ENTRIES, digest, entries
-from rowtide.functions.times import HOUR
+from rowtide.functions.times import DAY, HOUR
 from rowtide.operators.envelopes import decode_envelopes
 from rowtide.operators.facts import FactLookup, facts_and_versions, lookup_on_arrival
 from rowtide.operators.keyed import earliest
@@ -18,7 +18,7 @@ from rowtide.operators.routing import routed_changes
 from rowtide.operators.timeline import Timeline, max_before
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, DIMENSION_ROW
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.keyed_tables import KeyedTable
+from rowtide.sources.keyed_tables import KeyedTable, block_of
 from rowtide.sources.scratch import cached
 from rowtide.streaming.configuration import RuleSource
 from rowtide.streaming.runner import MicroBatchJob
@@ -30,36 +30,34 @@ _ARRIVAL = f"{_POSITION}, msg_time timestamp_ntz"
 class Deduplicator(MicroBatchJob):
     """Passes on the first of all byte-identical envelopes, however far apart they arrive.
 
-    Only a digest of each envelope is remembered. Copies share their ``ts``, so a batch consults
-    just the digests of the period that its own envelopes are from.
+    Only a digest of each envelope is remembered. Copies share their ``ts``, so digests are stored
+    by its day and a batch consults just the days that its own envelopes are from.
     """
 
     name = "dedup"
 
     def __init__(self, spark: SparkSession, path: str):
-        identity = "ts bigint, digest binary"
+        identity = "day bigint, digest binary"
         self._output = Dataset(spark, f"{path}/messages", f"{_ARRIVAL}, value string, {identity}")
-        self._seen = KeyedTable(
-            spark, f"{path}/seen", identity, ["ts", "digest"], clustered_by="ts"
-        )
+        self._seen = KeyedTable(spark, f"{path}/seen", identity, ["digest"], by=["day"])
 
     def process(self, batch: DataFrame, token: str) -> None:
         envelopes = decode_envelopes(batch, data=UNREAD).where(~F.col("malformed"))
         identified = envelopes.select(
-            F.zeroifnull("ts").alias("ts"),
+            block_of(F.col("ts"), DAY).alias("day"),
             digest("msg_value").alias("digest"),
             *ARRIVAL_ORDER,
             F.col("msg_value").cast("string").alias("value"),
         )
-        firsts = earliest(identified, self._seen.keys, ARRIVAL_ORDER)
+        firsts = earliest(identified, ["digest"], ARRIVAL_ORDER)
         with nullcontext() if self._seen.is_empty(without=token) else cached(firsts):
             known = self._seen.lookup(firsts, without=token)
-            self._output.append(firsts.join(known, self._seen.keys, "left_anti"), token)
-        self._seen.put(self._output.written(token).select(*self._seen.keys), token)
+            self._output.append(firsts.join(known, "digest", "left_anti"), token)
+        self._seen.put(self._output.written(token), token)
 
     def read(self) -> DataFrame:
         """The messages passed on so far."""
-        return self._output.read().drop(*self._seen.keys)
+        return self._output.read().drop("day", "digest")
 
 
 class ChangeFeed(MicroBatchJob):
@@ -127,14 +125,16 @@ class FactEnricher(MicroBatchJob):
         (now,) = batch.select(F.max("msg_time")).first()
         if now is None:
             return
+        waiting = self._waiting.read(without=token)
         sides = facts_and_versions(batch, self._rules(), self._lookup).drop("ts", "xid")
-        arrived = sides.unionByName(self._waiting.read(without=token), allowMissingColumns=True)
-        with cached(arrived), cached(self._versions.lookup(arrived, without=token)) as held:
-            both = arrived.unionByName(held, allowMissingColumns=True)
+        # A fact waits only while its key has no version, so just the batch's keys are looked up.
+        with cached(sides), cached(self._versions.lookup(sides, without=token)) as held:
+            earlier = waiting.unionByName(held, allowMissingColumns=True)
+            both = sides.unionByName(earlier, allowMissingColumns=True)
             with cached(lookup_on_arrival(both, self._patience, now)) as facts:
                 self.output.append(facts.dropna(subset="status"), token)
                 self._waiting.replace(facts.where(F.col("status").isNull()), token)
-            self._versions.upsert(arrived.dropna(subset="version"), token)
+            self._versions.upsert(sides.dropna(subset="version"), token)
 
     def finish(self) -> None:
         """At the end of the input, give up on the facts that are still waiting."""

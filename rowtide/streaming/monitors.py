@@ -1,6 +1,10 @@
 """Jobs that watch the change topic. Their tables are the same however the stream is batched."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.times import HOUR
 from rowtide.operators import traffic
@@ -12,11 +16,12 @@ from rowtide.operators.continuity import (
 )
 from rowtide.operators.rejects import accepted, rejected
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.keyed_tables import KeyedTable
+from rowtide.sources.keyed_tables import KeyedTable, block_of
 from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.streaming.runner import MicroBatchJob
 
+_BLOCK_TRANSACTIONS = 2**28
 _SILENCE_SCHEMA = "source_table string, silent_from timestamp_ntz, silent_until timestamp_ntz"
 
 
@@ -39,38 +44,53 @@ class TrafficMonitor(MicroBatchJob):
 
 
 class TransactionMonitor(MicroBatchJob):
-    """Reassembles source transactions from all partitions and tells which look complete."""
+    """Reassembles source transactions from all partitions and tells which look complete.
+
+    Transactions are stored in blocks of consecutive ids, of which a batch touches the last few.
+    """
 
     name = "transactions"
 
     def __init__(self, spark: SparkSession, path: str):
+        blocked = partial(KeyedTable, spark, by=["block"])
+        self._parts = blocked(
+            f"{path}/parts", f"{TRANSACTION_PART_SCHEMA}, block bigint", ["xid", "digest"]
+        )
         # A transaction only ever gains changes, so its fullest status is its newest.
-        self.status = KeyedTable(spark, f"{path}/status", TRANSACTION_SCHEMA, ["xid"], order=["changes"])
-        self._parts = KeyedTable(
-            spark,
-            f"{path}/parts",
-            TRANSACTION_PART_SCHEMA,
-            ["xid", "digest"],
-            clustered_by="xid",
+        self._status = blocked(
+            f"{path}/status", f"{TRANSACTION_SCHEMA}, block bigint", ["xid"], order=["changes"]
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        self._parts.upsert(transaction_parts(batch), token)
-        self.status.put(transaction_status(self._parts.touched(token, ["xid"])), token)
+        block = block_of(F.col("xid"), _BLOCK_TRANSACTIONS)
+        self._parts.upsert(transaction_parts(batch).withColumn("block", block), token)
+        status = transaction_status(self._parts.touched(token, ["xid"]))
+        self._status.put(status.withColumn("block", block), token)
+
+    def read(self) -> DataFrame:
+        """The status of every transaction so far."""
+        return self._status.read().drop("block")
 
 
 class SilenceMonitor(MicroBatchJob):
-    """Reports when a table's changes stop arriving for longer than ``longest_pause`` seconds."""
+    """Reports when a table's changes stop arriving for longer than ``longest_pause`` seconds.
+
+    Spark's state store keeps each table's first and last arrival per span of that length.
+    """
 
     name = "silences"
 
-    def __init__(self, spark: SparkSession, path: str, database: str, longest_pause: int = 2 * HOUR):
+    def __init__(
+        self, spark: SparkSession, path: str, database: str, longest_pause: int = 2 * HOUR
+    ):
         self.report = Dataset(spark, f"{path}/silences", _SILENCE_SCHEMA)
-        self._spans = KeyedTable(
-            spark, f"{path}/arrivals", traffic.SPAN_SCHEMA, traffic.SPAN, merge=traffic.merge_spans
-        )
         self._database, self._longest_pause = database, longest_pause
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        spans = traffic.arrival_spans(stream, self._database, self._longest_pause)
+        return super().writer(spans).outputMode("complete")
+
     def process(self, batch: DataFrame, token: str) -> None:
-        self._spans.upsert(traffic.arrival_spans(batch, self._database, self._longest_pause), token)
-        self.report.replace(traffic.silences(self._spans.read(), self._longest_pause), token)
+        # The state is saved only if the batch is read in full, so a replay must not skip it.
+        with cached(batch) as spans:
+            self.report.replace(traffic.silences(spans, self._longest_pause))

@@ -10,8 +10,6 @@ from rowtide.functions.json_text import WHOLE
 from rowtide.operators.routing import ROUTED, classify
 from rowtide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.dimension_tables import DimensionTables
-from rowtide.sources.scratch import cached
 from rowtide.streaming.configuration import RuleKeeper, RuleSource
 from rowtide.streaming.runner import MicroBatchJob, RunOptions, run
 
@@ -19,6 +17,7 @@ log = logging.getLogger(__name__)
 
 SET_ASIDE = ("malformed", "unmatched", "no_data")
 DROPPED = ("delete", "other_type")
+OUTCOMES = (ROUTED, *SET_ASIDE, *DROPPED)
 
 _OUTPUT_SCHEMA = (
     f"{MESSAGE_SCHEMA}, outcome string, source_db string, source_table string, change_type string, "
@@ -35,12 +34,8 @@ class DimensionRouter(MicroBatchJob):
 
     name = "routing"
 
-    def __init__(
-        self, spark: SparkSession, path: str, rules: RuleSource, tables: DimensionTables | None
-    ):
-        """``tables`` may be None when another job creates the sink tables."""
+    def __init__(self, spark: SparkSession, path: str, rules: RuleSource):
         self._rules = rules
-        self._tables = tables
         self._output = Dataset(
             spark,
             f"{path}/changes",
@@ -51,16 +46,14 @@ class DimensionRouter(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(self._rules()) as rules:
-            if self._tables is not None:
-                self._tables.create_missing(rules)
-            classified = classify(batch, rules, old=WHOLE)
         outcome, counts = F.col("outcome"), Observation()
-        tallies = (F.count_if(outcome == name).alias(name) for name in (ROUTED, *SET_ASIDE, *DROPPED))
-        decoded = {name: F.when(outcome == ROUTED, F.col(name)) for name in ("data", "old")}
-        original = {name: F.when(outcome != ROUTED, F.col(name)) for name in ("msg_key", "msg_value")}
-        kept = classified.observe(counts, *tallies).where(~outcome.isin(*DROPPED))
-        if self._output.append(kept.withColumns(decoded | original), token):
+        tallies = [F.count_if(outcome == name).alias(name) for name in OUTCOMES]
+        classified = classify(batch, self._rules(), old=WHOLE).observe(counts, *tallies)
+        is_routed = outcome == ROUTED
+        decoded = {name: F.when(is_routed, F.col(name)) for name in ("data", "old")}
+        original = {name: F.when(~is_routed, F.col(name)) for name in ("msg_key", "msg_value")}
+        kept = classified.where(~outcome.isin(*DROPPED)).withColumns(decoded | original)
+        if self._output.append(kept, token):
             log.info("Batch %s: %s", token, counts.get)
 
     def routed(self) -> DataFrame:
@@ -83,7 +76,7 @@ def run_live_routing(
     The backlog of rule changes is taken first. Otherwise a job that starts, or resumes after a long
     stop, would race its own configuration and set aside changes whose rule was long since made.
     """
-    router = DimensionRouter(messages.sparkSession, path, keeper.current, tables=None)
+    router = DimensionRouter(messages.sparkSession, path, keeper.current)
     keeper.run(rule_log, replace(options, drain=True))
     run({keeper.name: keeper.writer(rule_log), router.name: router.writer(messages)}, options)
     return router

@@ -19,6 +19,7 @@ from rowtide.operators.cells import last_of_each_shape, written_cells
 from rowtide.operators.keyed import SmallSide, latest
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
 from rowtide.operators.routing import ROUTED, apply_routes, classify, routes
+from rowtide.operators.rules import sink_layouts
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW, EVENT_ORDER, LOG_COLUMNS, MESSAGE_COLUMNS
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.dimension_tables import DimensionTables
@@ -27,7 +28,7 @@ from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_log_rows, rejected_messages
 from rowtide.sources.topics import Topic, as_log
 from rowtide.streaming.capture import capture_stages
-from rowtide.streaming.configuration import RuleSource
+from rowtide.streaming.configuration import RuleSource, creating_tables
 from rowtide.streaming.runner import MicroBatchJob, RunOptions, run_chained
 
 _ROW_SCHEMA = (
@@ -44,13 +45,10 @@ class CellSync(MicroBatchJob):
     def __init__(self, store: CellStore, rules: RuleSource):
         self.store = store
         self.set_aside = rejected_messages(store.spark, store.path)
-        self._rules = rules
+        self._rules = creating_tables(rules, store.tables)
 
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(self._rules()) as rules:
-            self.store.tables.create_missing(rules)
-            classified = classify(batch, rules)
-        outcome = F.col("outcome")
+        classified, outcome = classify(batch, self._rules()), F.col("outcome")
         reason = F.when(outcome != ROUTED, outcome).when(F.col("row_key").isNull(), "no_key")
         changes = classified.where(outcome.isin(ROUTED, "malformed", "no_data")).select(
             *DIMENSION_ROW, *CHANGE_ORDER, "data", rejection(reason, MESSAGE_COLUMNS)
@@ -61,7 +59,7 @@ class CellSync(MicroBatchJob):
 
 
 class LogSync(MicroBatchJob):
-    """Routes the events of a database log and keeps each dimension row's last image."""
+    """Routes the events of a database log and keeps each row's last image, by sink table."""
 
     name = "dimensions"
 
@@ -69,15 +67,12 @@ class LogSync(MicroBatchJob):
         self.rows = KeyedTable(
             spark, f"{path}/rows", _ROW_SCHEMA, DIMENSION_ROW, order=EVENT_ORDER, by=["sink_table"]
         )
-        self.tables = DimensionTables(spark, path)
         self.set_aside = rejected_log_rows(spark, path)
         self.database = database
         self._rules = rules
 
     def process(self, batch: DataFrame, token: str) -> None:
-        with cached(self._rules()) as rules:
-            self.tables.create_missing(rules)
-            small_routes = SmallSide(routes(rules))
+        small_routes = SmallSide(routes(self._rules()))
         matched = apply_routes(as_changes(decode_events(batch)), small_routes, "left")
         is_row = is_row_event(self.database)
         writes = F.col("op").isin("c", "u") & F.col("sink_table").isNotNull()
@@ -93,9 +88,9 @@ class LogSync(MicroBatchJob):
             self.set_aside.append(rejected(decisive), token)
             self.rows.put(accepted(decisive), token)
 
-    def publish(self) -> None:
-        """Bring all created tables up to date with the rows."""
-        self.tables.replace(self.tables.definitions.read(), lambda part: self.rows.read(parts=[part]))
+    def publish(self, tables: DimensionTables) -> None:
+        """Copy the rows into plain tables with the columns that the rules list now."""
+        tables.replace(sink_layouts(self._rules()), lambda part: self.rows.read([part]))
 
 
 def run_both_layers(log: DataFrame, raw_topic: Topic, sync: LogSync, options: RunOptions) -> None:
