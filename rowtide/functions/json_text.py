@@ -21,9 +21,9 @@ _READ_OPTIONS = {
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
 # ``from_json`` passes fractions through a double, so 12345678.25 comes out as 1.234567825E7, and it
-# escapes emoji inside nested values. This finds the few texts to which either can happen: a very
-# large, small or long fraction, or a character beyond the basic plane, escaped or not.
-_FRAGILE = r"[.\\\x{10000}-\x{10FFFF}](?:(?<=\d{8}\.)\d|000|\d{9}|u[dD]|(?<![.\\]))"
+# escapes emoji inside nested values. These find the few texts to which either can happen.
+_EXTREME_FRACTION = r"\.(?:(?<=\d{8}\.)\d|000|\d{9})"
+_BEYOND_BASIC_PLANE = r"[\x{10000}-\x{10FFFF}]|\\u[dD]"
 
 
 def members(*names: str) -> StructType:
@@ -36,7 +36,7 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast("string"))
 
 
-def compact_json(value: Column) -> Column:
+def compact_json(value: Column | str) -> Column:
     """A struct or map as JSON without white space, with nulls written out."""
     return F.to_json(value, _WRITE_OPTIONS)
 
@@ -46,12 +46,12 @@ def is_object(text: Column) -> Column:
     return F.from_json(text, members(_CORRUPT), _READ_OPTIONS)[_CORRUPT].isNull()
 
 
-def typed_members(value: Column, path: str = "$") -> Column:
+def typed_members(value: Column | str, path: str = "$") -> Column:
     """The members of an object within a variant, each keeping its JSON type."""
     return F.try_variant_get(value, path, WHOLE_TYPED.simpleString())
 
 
-def set_members(value: Column, **replacements: Column) -> Column:
+def set_members(value: Column | str, **replacements: Column) -> Column:
     """A map of typed members with some of them set to the given variants."""
     others = F.map_filter(value, lambda name, _: ~name.isin(*replacements))
     pairs = [part for name, member in replacements.items() for part in (F.lit(name), member)]
@@ -70,38 +70,49 @@ def with_object(
     The parser sits inside a generator because Catalyst copies a plain projection into every filter
     it pushes down, which would parse each text several times.
     """
+    text = f"string({source})"
     schema = StructType([*header, *payload, *members(_CORRUPT)])
-    text = F.col(source).cast("string")
-    parsed = F.from_json(utf8_text(text), schema, _READ_OPTIONS)
+    parsed = F.from_json(F.expr(f"try_validate_utf8({text})"), schema, _READ_OPTIONS)
     texts = StructType([field for field in payload if field.dataType not in (UNREAD, WHOLE_TYPED)])
     if texts.fields:
-        corrected = _with_exact_texts(parsed, text, texts)
-        parsed = F.when(text.rlike(_FRAGILE), corrected).otherwise(parsed)
-    once = rows.select("*", F.explode(F.array(parsed)).alias(name))
+        corrected = _with_exact_texts(parsed, text, schema, texts)
+        parsed = F.when(_may_be_altered(text), corrected).otherwise(parsed)
+    once = rows.withColumn(name, F.explode(F.array(parsed)))
     return once.withColumn(name, F.expr(f"if({name}.{_CORRUPT} IS NULL, {name}, NULL)"))
 
 
-def _with_exact_texts(parsed: Column, text: Column, fields: StructType) -> Column:
-    """Correct some fields of a parsed object by the slower variant parser, which alters nothing."""
-    exact = F.try_variant_get(F.try_parse_json(text), "$", f"struct<{fields.toDDL()}>")
+def _may_be_altered(text: str) -> Column:
+    """Whether ``from_json`` may alter a value in a text; ASCII is spared the costlier pattern."""
+    beyond_ascii = rf"length({text}) < octet_length({text}) OR contains({text}, r'\u')"
+    return F.expr(
+        f"{text} RLIKE r'{_EXTREME_FRACTION}'"
+        f" OR (({beyond_ascii}) AND {text} RLIKE r'{_BEYOND_BASIC_PLANE}')"
+    )
 
-    def correct(rough: Column, truth: Column) -> Column:
-        corrected = rough
-        for field in fields:
-            member = _corrected(rough[field.name], truth[field.name], field.dataType)
-            corrected = corrected.withField(quoted(field.name), member)
-        return corrected
 
-    return F.zip_with(F.array(parsed), F.array(exact), correct)[0]
+def _with_exact_texts(parsed: Column, text: str, schema: StructType, texts: StructType) -> Column:
+    """Correct the fields ``texts`` of a parsed object by the slower, exact variant parser."""
+    exact = F.try_variant_get(F.expr(f"try_parse_json({text})"), "$", f"struct<{texts.toDDL()}>")
+    correct = F.expr(f"(rough, exact) -> {_corrected_struct('rough', 'exact', schema, texts)}")
+    return F.get(F.call_function("zip_with", F.array(parsed), F.array(exact), correct), 0)
 
 
-def _corrected(rough: Column, truth: Column, data_type: DataType) -> Column:
+def _corrected(rough: str, exact: str, data_type: DataType) -> str:
+    """SQL for a value with only its altered texts replaced, so that equal values stay equal."""
     if data_type == WHOLE:
-        return F.transform_values(rough, lambda key, text: _corrected(text, truth[key], StringType()))
+        value = _corrected("text", f"{exact}[name]", StringType())
+        return f"transform_values({rough}, (name, text) -> {value})"
     if isinstance(data_type, StructType):
-        fields = [
-            _corrected(rough[field.name], truth[field.name], field.dataType).alias(field.name)
-            for field in data_type
-        ]
-        return F.when(rough.isNotNull(), F.struct(*fields))
-    return F.when(truth.rlike(_FRAGILE), truth).otherwise(rough)
+        return _corrected_struct(rough, exact, data_type, data_type)
+    return f"if({exact} RLIKE r'{_EXTREME_FRACTION}|{_BEYOND_BASIC_PLANE}', {exact}, {rough})"
+
+
+def _corrected_struct(rough: str, exact: str, schema: StructType, texts: StructType) -> str:
+    fields = []
+    for field in schema:
+        name = quoted(field.name)
+        value = f"{rough}.{name}"
+        if field.name in texts.names:
+            value = _corrected(value, f"{exact}.{name}", field.dataType)
+        fields.append(f"{value} AS {name}")
+    return f"if({rough} IS NULL, NULL, struct({', '.join(fields)}))"

@@ -11,22 +11,27 @@ def is_safe_name(name: Column) -> Column:
     return name.rlike(r"\A[A-Za-z][A-Za-z0-9_]*\z")
 
 
-def loose_name(name: Column) -> Column:
+def loose_name(name: Column | str) -> Column:
     """A name without surrounding spaces and with ASCII letters lowered, to spot near misses."""
     return F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def storage_name(name: Column) -> Column:
+def storage_name(name: Column | str) -> Column:
     """A name that every file system and catalog accepts.
 
     Plain lower-case names stay as they are. Others are tidied and told apart by a hash, so that
     "Brand", "brand" and "../brand" never share a folder.
     """
-    tidied = F.regexp_replace(loose_name(name), "[^a-z0-9_]", "_").substr(1, 40)
-    hashed = F.concat(tidied, F.lit("_"), F.sha2(name, 256).substr(1, 16))
-    return F.when(name.rlike(r"\A[a-z0-9][a-z0-9_]{0,63}\z"), name).otherwise(hashed)
+    plain = F.regexp_substr(name, F.lit(r"\A[a-z0-9][a-z0-9_]{0,63}\z"))
+    tidied = F.substring(F.regexp_replace(loose_name(name), "[^a-z0-9_]", "_"), 1, 40)
+    return F.coalesce(plain, F.concat(tidied, F.lit("_"), F.substring(F.sha2(name, 256), 1, 16)))
 
 
 def quoted(name: str) -> str:
     """A name as a Spark SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A text as a Spark SQL string literal; "$" is escaped so that no variable is substituted."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

@@ -21,54 +21,55 @@ def epoch_of(moment: date) -> int:
 
 def time_literal(moment: datetime) -> Column:
     """A UTC datetime as a ``timestamp_ntz``."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"timestamp_ntz '{moment.isoformat()}'")
 
 
-def floor_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, also below zero."""
-    return _truncated_div(value, divisor) - (value % divisor < 0).cast("long")
+def floor_div(value: Column | str, divisor: int) -> Column:
+    """Integer division towards minus infinity."""
+    quotient, remainder = _divide(value, divisor)
+    return quotient - (remainder < 0).cast("long")
 
 
-def ceil_div(value: Column, divisor: int) -> Column:
-    """Integer division that rounds up."""
-    return _truncated_div(value, divisor) + (value % divisor > 0).cast("long")
+def ceil_div(value: Column | str, divisor: int) -> Column:
+    """Integer division towards plus infinity."""
+    quotient, remainder = _divide(value, divisor)
+    return quotient + (remainder > 0).cast("long")
 
 
-def floor_to(value: Column, step: int) -> Column:
+def floor_to(value: Column | str, step: int) -> Column:
     """The greatest multiple of ``step`` that is at most ``value``."""
     return F.try_subtract(value, F.pmod(value, F.lit(step)))
 
 
-def epoch_millis(time: Column) -> Column:
-    """A ``timestamp_ntz`` in epoch milliseconds, rounded down."""
-    seconds = (time - time_literal(_EPOCH)).cast("decimal(20,6)")
-    return F.floor(seconds * 1000).cast("long")
+def epoch_millis(time: Column | str) -> Column:
+    """The epoch millisecond in which a ``timestamp_ntz`` lies."""
+    return _whole_units(time, 1_000)
 
 
-def epoch_seconds(time: Column) -> Column:
-    """A ``timestamp_ntz`` in epoch seconds, rounded down."""
-    return floor_div(epoch_millis(time), 1000)
+def epoch_seconds(time: Column | str) -> Column:
+    """The epoch second in which a ``timestamp_ntz`` lies."""
+    return _whole_units(time, 1_000_000)
 
 
-def plus_seconds(time: Column, seconds: Column | int) -> Column:
+def plus_seconds(time: Column, seconds: int) -> Column:
     """A ``timestamp_ntz`` moved forward by whole seconds."""
-    return time + F.expr("interval 1 second") * seconds
+    return time + F.expr(f"interval {seconds} seconds")
 
 
 def time_of(seconds: Column) -> Column:
     """Epoch seconds as a ``timestamp_ntz``."""
-    return plus_seconds(time_literal(_EPOCH), seconds)
+    return time_literal(_EPOCH) + F.expr("interval 1 second") * seconds
 
 
-def in_utc(instant: Column) -> Column:
+def in_utc(instant: Column | str) -> Column:
     """A ``timestamp`` as the ``timestamp_ntz`` that a UTC clock showed."""
     return time_literal(_EPOCH) + F.expr("interval 1 microsecond") * F.unix_micros(instant)
 
 
 def day_of(seconds: Column) -> Column:
     """The UTC date of an epoch second; null outside the years 1970 to 9999."""
-    day = F.date_from_unix_date(floor_div(seconds, DAY).cast("int"))
-    return F.when(in_calendar(seconds), day)
+    days, _ = _divide(seconds, DAY)
+    return F.when(in_calendar(seconds), F.date_from_unix_date(days.cast("int")))
 
 
 def in_calendar(seconds: Column) -> Column:
@@ -76,5 +77,14 @@ def in_calendar(seconds: Column) -> Column:
     return (seconds >= 0) & (seconds < END_OF_CALENDAR)
 
 
-def _truncated_div(value: Column, divisor: int) -> Column:
-    return F.call_function("div", value, F.lit(divisor))
+def _whole_units(time: Column | str, micros_per_unit: int) -> Column:
+    elapsed = F.try_subtract(time, time_literal(_EPOCH))
+    micros = F.call_function("div", elapsed, F.expr("interval 1 microsecond"))
+    units, _ = _divide(floor_to(micros, micros_per_unit), micros_per_unit)
+    return units
+
+
+def _divide(value: Column | str, divisor: int) -> tuple[Column, Column]:
+    """The quotient, cut off towards zero, and the remainder."""
+    by = F.lit(divisor)
+    return F.call_function("div", value, by), F.call_function("mod", value, by)

@@ -9,39 +9,44 @@ from pyspark.sql.types import (
     FractionalType,
     IntegralType,
     LongType,
-    StringType,
     StructType,
 )
 
-_INTEGER = r"\A-?[0-9]+\z"
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
+from rowtide.functions.names import quoted
 
+# How a text must look to be read as each kind of type.
+_SPELLINGS = {
+    BooleanType: "true|false",
+    IntegralType: "-?[0-9]+",
+    FractionalType: r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?",
+}
 
-def typed(text: Column, data_type: DataType) -> Column:
-    """Read a text as ``data_type``; null, never an error, if it does not fit.
+
+def typed(text: str, data_type: DataType) -> Column:
+    """Read a text column, such as "ts" or "data.price", as ``data_type``; null if it does not fit.
 
     Stricter than a cast: " 7", "+7" and "7.0" are no integers and "yes" is no boolean.
     """
-    if isinstance(data_type, StringType):
-        return text
-    value = text.try_cast(data_type)
-    if isinstance(data_type, BooleanType):
-        return F.when(text.isin("true", "false"), value)
-    if isinstance(data_type, IntegralType):
-        return F.when(text.rlike(_INTEGER), value)
-    if isinstance(data_type, FractionalType):
-        return F.when(text.rlike(_NUMBER), value)
-    return value
+    return F.expr(_reading(text, data_type))
 
 
-def integer(text: Column) -> Column:
-    """Read a text as a 64-bit integer."""
+def integer(text: str) -> Column:
+    """Read a text column as a 64-bit integer."""
     return typed(text, LongType())
 
 
-def typed_columns(payload: Column, schema: StructType) -> list[Column]:
-    """One typed column per field of ``schema``, from a map or struct of texts."""
-    return [typed(payload[field.name], field.dataType).alias(field.name) for field in schema]
+def boolean(text: str) -> Column:
+    """Read a text column as a boolean."""
+    return typed(text, BooleanType())
+
+
+def typed_columns(payload: str, schema: StructType) -> list[Column]:
+    """One typed column per field of ``schema``, from a column that is a map or struct of texts."""
+    fields = {quoted(field.name): field.dataType for field in schema}
+    return [
+        F.expr(f"{_reading(f'{payload}.{name}', data_type)} AS {name}")
+        for name, data_type in fields.items()
+    ]
 
 
 def as_text(value: Column, data_type: DataType) -> Column:
@@ -50,3 +55,11 @@ def as_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DecimalType) and data_type.scale > 0:
         return F.regexp_replace(text, r"\.?0+\z", "")
     return text
+
+
+def _reading(text: str, data_type: DataType) -> str:
+    value = f"try_cast({text} AS {data_type.simpleString()})"
+    for kind, spelling in _SPELLINGS.items():
+        if isinstance(data_type, kind):
+            return rf"if({text} RLIKE r'\A(?:{spelling})\z', {value}, NULL)"
+    return value

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.operators import quarantine, routing
+from rowtide.operators import outcomes, quarantine
 from rowtide.schemas import POSITION
 from rowtide.sources.datasets import write_table
 from rowtide.sources.scratch import staged
@@ -15,18 +15,18 @@ class AuditError(RuntimeError):
 
 def audit_topic(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:
     """Write the daily count of each outcome, and fail unless every message has exactly one."""
-    outcomes = write_table(routing.daily_outcomes(messages, rules), path)
-    (explained,) = outcomes.select(F.zeroifnull(F.sum("messages"))).first()
+    counts = write_table(outcomes.daily_outcomes(messages, rules), path)
+    (explained,) = counts.select(F.zeroifnull(F.sum("messages"))).first()
     read = messages.count()
     if explained != read:
         raise AuditError(f"{read} messages were read, but the outcomes add up to {explained}")
-    return outcomes
+    return counts
 
 
 def keep_unmatched(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:
-    """Store the messages that no rule covers, for replay once one does, and report them by table."""
-    kept = write_table(routing.unmatched_messages(messages, rules), path)
-    return routing.unmatched_traffic(kept, rules)
+    """Store the messages that no rule covers, for replay once one does; report them by table."""
+    kept = write_table(outcomes.unmatched_messages(messages, rules), path)
+    return outcomes.unmatched_traffic(kept, rules)
 
 
 def write_quarantine(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:

@@ -48,7 +48,7 @@ def rebuild_dimensions(
 def merge_into_store(
     messages: DataFrame, rules: DataFrame, store: CellStore, previous: DataFrame | None = None
 ) -> DataFrame:
-    """Merge a topic, with its deletes and key changes, into the store's or the ``previous`` cells."""
+    """Merge a topic, with deletes and key changes, into the store's or the ``previous`` cells."""
     routed = routed_changes(messages, rules, types=CHANGE_TYPES, old=WHOLE)
     store.replace(cells.merge_with_deletes(store.read() if previous is None else previous, routed))
     return store.read()
@@ -108,7 +108,8 @@ def sync_external(
 
     They are sent from that folder, so a retried task sends exactly what it sent before.
     """
-    upserts = write_table(dimensions.upsert_statements(routed_changes(messages, rules), schema), path)
+    statements = dimensions.upsert_statements(routed_changes(messages, rules), schema)
+    upserts = write_table(statements, path)
     if store is not None:
         layouts = sink_layouts(rules).withColumn("listed", F.filter("listed", is_safe_name))
         creatable = layouts.where(is_safe_name(F.col("sink_table")) & lists_key())

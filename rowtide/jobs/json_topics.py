@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.times import DAY
-from rowtide.operators.json_tables import Changelog, compact, encode_row, last_updates, live_rows
+from rowtide.operators.changelogs import Changelog, compact, last_updates, live_rows
+from rowtide.operators.json_tables import encode_row
 from rowtide.operators.rejects import rejected
 from rowtide.sources.datasets import write_table
 from rowtide.sources.scratch import cached

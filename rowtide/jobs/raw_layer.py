@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.operators import binlog
-from rowtide.operators.keyed import SmallSide, latest
+from rowtide.operators.keyed import latest
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
 from rowtide.operators.rules import key_column
+from rowtide.operators.small_side import SmallSide
 from rowtide.schemas import EVENT_ORDER, LOG_COLUMNS
 from rowtide.sources.datasets import Dataset, write_table
 from rowtide.sources.scratch import cached

@@ -24,6 +24,9 @@ from rowtide.schemas import EVENT_ORDER, LOG_COLUMNS
 # The change type that each log operation stands for; "r" is a row read by a snapshot.
 CHANGE_TYPE_OF_OP = {"c": "insert", "u": "update", "d": "delete", "r": "bootstrap-insert"}
 
+_ORIGIN = members("db", "table", "server_id", "file", "pos", "row", "ts_ms")
+_HEADER = members("op", "ts_ms").add("source", _ORIGIN)
+
 
 @dataclass(frozen=True)
 class SnapshotSource:
@@ -36,65 +39,75 @@ class SnapshotSource:
     key: str = "id"
 
 
-def decode_events(log: DataFrame, *, images: DataType = WHOLE) -> DataFrame:
-    """Add ``malformed`` and the event's members, null if malformed, to every row of a log."""
-    origin = members("db", "table", "server_id", "file", "pos", "row", "ts_ms")
-    header = members("op", "ts_ms").add("source", origin)
-    payload = StructType().add("before", images).add("after", images)
-    parsed = with_object(log, "_event", "envelope", payload, header)
-    source = F.col("_event.source")
-
-    def member(name: str) -> Column:
-        return F.when(source.isNotNull(), F.col("_event")[name])
-
-    return parsed.select(
-        *log.columns,
-        source.isNull().alias("malformed"),
-        member("op").alias("op"),
-        source["db"].alias("source_db"),
-        source["table"].alias("source_table"),
-        integer(source["server_id"]).alias("server_id"),
-        source["file"].alias("log_file"),
-        integer(source["pos"]).alias("log_pos"),
-        integer(source["row"]).alias("log_row"),
-        integer(source["ts_ms"]).alias("changed_ms"),
-        integer(member("ts_ms")).alias("captured_ms"),
-        member("before").alias("before"),
-        member("after").alias("after"),
+def decode_events(
+    log: DataFrame, *, before: DataType = WHOLE, after: DataType = WHOLE
+) -> DataFrame:
+    """Add ``malformed`` and the event's members, null if malformed, to every row of a log.
+
+    ``before`` and ``after`` say how much of those objects to read.
+    """
+    payload = StructType().add("before", before).add("after", after)
+    return (
+        with_object(log, "_event", "envelope", payload, _HEADER)
+        .withColumn("_event", F.expr("if(_event.source IS NULL, NULL, _event)"))
+        .withColumns(
+            {
+                "malformed": F.expr("_event IS NULL"),
+                "op": F.expr("_event.op"),
+                "source_db": F.expr("_event.source.db"),
+                "source_table": F.expr("_event.source.table"),
+                "server_id": integer("_event.source.server_id"),
+                "log_file": F.expr("_event.source.file"),
+                "log_pos": integer("_event.source.pos"),
+                "log_row": integer("_event.source.row"),
+                "changed_ms": integer("_event.source.ts_ms"),
+                "captured_ms": integer("_event.ts_ms"),
+                "before": F.expr("_event.before"),
+                "after": F.expr("_event.after"),
+            }
+        )
+        .drop("_event")
     )
 
 
 def without_repeats(log: DataFrame) -> DataFrame:
     """Each row of a log once; a restarted reader emits some again under the same number."""
-    return log.dropDuplicates(["event_no"])
+    return log.distinct()
 
 
 def image() -> Column:
-    """The row that a decoded event is about; null for an unknown operation."""
-    op = F.col("op")
-    return F.when(op == "d", F.col("before")).when(op.isin("r", "c", "u"), F.col("after"))
+    """The row that a decoded row event is about; both objects must have been read alike."""
+    return F.expr("if(op = 'd', before, after)")
 
 
 def is_row_event(database: str, table: str | None = None) -> Column:
     """Whether a decoded event is a row event of the database, and of ``table`` if one is given."""
-    name = F.col("source_table")
-    of_table = name.isNotNull() if table is None else name.eqNullSafe(table)
-    return F.col("source_db").eqNullSafe(database) & of_table & image().isNotNull()
+    has_row = F.expr(
+        """source_table IS NOT NULL AND
+        CASE WHEN op = 'd' THEN before IS NOT NULL
+             WHEN op IN ('r', 'c', 'u') THEN after IS NOT NULL
+             ELSE false END"""
+    )
+    wanted = F.equal_null("source_db", F.lit(database)) & has_row
+    return wanted if table is None else F.equal_null("source_table", F.lit(table)) & wanted
 
 
 def is_live_event(database: str) -> Column:
     """Whether a capture of the whole database that takes no snapshot sees a decoded event."""
-    return F.col("source_db").eqNullSafe(database) & ~F.col("op").eqNullSafe("r")
+    return F.equal_null("source_db", F.lit(database)) & F.expr("op IS DISTINCT FROM 'r'")
+
 
+def as_changes(events: DataFrame, data: Column | None = None) -> DataFrame:
+    """Give decoded row events the ``change_type``, ``ts`` and ``data`` of a topic's changes.
 
-def as_changes(events: DataFrame) -> DataFrame:
-    """Give decoded row events the ``change_type``, ``ts`` and ``data`` of a topic's changes."""
+    ``data`` is the event's image unless something else is given.
+    """
     types = F.create_map(*(F.lit(word) for pair in CHANGE_TYPE_OF_OP.items() for word in pair))
     return events.withColumns(
         {
-            "change_type": types[F.col("op")],
-            "ts": floor_div(F.col("changed_ms"), 1000),
-            "data": image(),
+            "change_type": F.try_element_at(types, "op"),
+            "ts": floor_div("changed_ms", 1000),
+            "data": image() if data is None else data,
         }
     )
 
@@ -107,27 +120,25 @@ def to_change_envelopes(log: DataFrame, database: str) -> DataFrame:
     """
     reason = (
         F.when(F.col("malformed"), "malformed")
-        .when(~F.col("source_db").eqNullSafe(database), "other_database")
+        .when(~F.equal_null("source_db", F.lit(database)), "other_database")
         .when(~is_row_event(database), "no_row")
     )
     events = as_changes(decode_events(log)).withColumns(
         {
             "reason": reason,
-            "old": F.when(F.col("op") == "u", differing(F.col("before"), F.col("after"))),
+            "old": F.when(F.expr("op = 'u'"), differing(F.col("before"), F.col("after"))),
             "original": F.try_parse_json("envelope"),
         }
     )
-    before = typed_members(F.col("original"), "$.before")
-    after = typed_members(F.col("original"), "$.after")
+    before, after = typed_members("original", "$.before"), typed_members("original", "$.after")
     replaced = F.map_filter(before, lambda name, _: F.map_contains_key("old", name))
     with_types = change_envelope(
-        F.when(F.col("op") == "d", before).otherwise(after),
-        F.when(F.col("old").isNotNull(), replaced),
+        F.when(F.expr("op = 'd'"), before).otherwise(after), F.when(F.isnotnull("old"), replaced)
     )
     # The variant parser refuses near-JSON, such as repeated names; those values go out as text.
     value = (
-        F.when(F.col("reason").isNotNull(), F.col("envelope"))
-        .when(F.col("original").isNotNull(), with_types)
+        F.when(F.isnotnull("reason"), F.col("envelope"))
+        .when(F.isnotnull("original"), with_types)
         .otherwise(change_envelope(F.col("data"), F.col("old")))
     )
     return events.select("event_no", value.alias("value"), "reason")
@@ -145,7 +156,7 @@ def row_schema(dump: DataFrame) -> StructType:
 
 def snapshot_envelope(columns: Sequence[str], origin: SnapshotSource) -> Column:
     """A dumped row as the envelope that a log reader emits for a row of its snapshot."""
-    read_ms = epoch_millis(F.col("read_at"))
+    read_ms = epoch_millis("read_at")
     # A snapshot read has no place in the log, so its position members are blank.
     source = _object(
         version=origin.reader_version,
@@ -174,9 +185,9 @@ def snapshot_versions(dump: DataFrame, key: str) -> DataFrame:
     """A dump as row versions that every event from the second of their reading on supersedes."""
     return latest_reads(dump, key).select(
         *row_schema(dump).names,
-        F.lit(False).alias("deleted"),
-        (epoch_seconds(F.col("read_at")) * 1000).alias("changed_ms"),
-        F.lit(None).cast("long").alias("event_no"),
+        F.expr("false AS deleted"),
+        (epoch_seconds("read_at") * 1000).alias("changed_ms"),
+        F.expr("bigint(NULL) AS event_no"),
     )
 
 
@@ -184,17 +195,21 @@ def event_versions(
     log: DataFrame, database: str, table: str, schema: StructType, key: str
 ) -> DataFrame:
     """One table's row events as typed row versions, with unusable rows marked as rejected."""
-    events = decode_events(log, images=members(*schema.names))
-    relevant = events.where(F.col("malformed") | is_row_event(database, table))
-    rows = relevant.withColumn("row", F.struct(*typed_columns(image(), schema)))
+    texts = members(*schema.names)
+    rows = (
+        decode_events(log, before=texts, after=texts)
+        .where(F.col("malformed") | is_row_event(database, table))
+        .withColumn("image", image())
+        .withColumn("row", F.struct(*typed_columns("image", schema)))
+    )
     reason = (
         F.when(F.col("malformed"), "malformed")
-        .when(F.col("changed_ms").isNull(), "no_time")
-        .when(F.col("row")[key].isNull(), "no_key")
+        .when(F.isnull("changed_ms"), "no_time")
+        .when(F.isnull(F.col("row")[key]), "no_key")
     )
-    deleted = (F.col("op") == "d").alias("deleted")
+    deleted = F.expr("op = 'd' AS deleted")
     return rows.select("row.*", deleted, *EVENT_ORDER, rejection(reason, LOG_COLUMNS))
 
 
 def _object(**values: Column | str | int | None) -> Column:
-    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+    return F.named_struct(*(F.lit(part) for member in values.items() for part in member))

@@ -4,7 +4,7 @@ Each cell has the time of its last write and yields only to a change that is at
 protects cells repaired by hand and makes every merge safe to repeat.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.payloads import differing
@@ -12,8 +12,9 @@ from rowtide.functions.times import epoch_seconds
 from rowtide.functions.values import as_text
 from rowtide.operators.binlog import latest_reads, row_schema
 from rowtide.operators.envelopes import former_key
-from rowtide.operators.keyed import SmallSide, aggregate, latest
+from rowtide.operators.keyed import aggregate, latest
 from rowtide.operators.routing import apply_routes, routes
+from rowtide.operators.small_side import SmallSide
 from rowtide.schemas import CELL, CELL_COLUMNS, CELL_SCHEMA, CHANGE_ORDER, DIMENSION_ROW, POSITION
 from rowtide.sources.scratch import staged
 
@@ -23,8 +24,8 @@ PLACED_CELL_SCHEMA = f"{CELL_SCHEMA}, xid bigint, msg_partition bigint, msg_offs
 
 def placed_cells(cells: DataFrame) -> DataFrame:
     """Place stored cells in change order: after all older changes, before all of their second."""
-    unknown = [F.lit(None).cast("long").alias(name) for name in ("xid", *POSITION)]
-    return cells.select(*CELL_COLUMNS, *unknown)
+    unknown = [f"bigint(NULL) AS {name}" for name in ("xid", *POSITION)]
+    return cells.selectExpr(*CELL_COLUMNS, *unknown)
 
 
 def last_of_each_shape(changes: DataFrame, *further_keys: str) -> DataFrame:
@@ -48,54 +49,50 @@ def merge_with_deletes(cells: DataFrame, routed: DataFrame) -> DataFrame:
     A cell survives if its last write comes after the last removal of its row. ``routed`` must have
     ``old`` read.
     """
-
-    def step(row_key: Column, data: Column) -> Column:
-        return F.struct(row_key.alias("row_key"), data.alias("data"))
-
-    own = step(F.col("row_key"), F.when(F.col("change_type") != "delete", F.col("data")))
-    vacated = step(former_key(F.col("key_column")), F.lit(None).cast("map<string,string>"))
-    steps = (
+    steps = """stack(2,
+        row_key, if(change_type = 'delete', NULL, data),
+        former_key, NULL) AS (row_key, data)"""
+    writes_and_removals = (
         routed.dropna(subset=["row_key", "ts"])
-        .select("sink_table", *CHANGE_ORDER, F.inline(F.array(own, vacated)))
-        .dropna(subset="row_key")
+        .withColumn("former_key", former_key(F.col("key_column")))
+        .selectExpr("sink_table", *CHANGE_ORDER, steps)
+        .where("row_key IS NOT NULL")
     )
-    decisive = staged(last_of_each_shape(steps))
+    decisive = staged(last_of_each_shape(writes_and_removals))
     place = F.struct(*CHANGE_ORDER)
-    removals = decisive.where(F.col("data").isNull()).select(*DIMENSION_ROW, place.alias("removed"))
+    removals = decisive.where("data IS NULL").select(*DIMENSION_ROW, place.alias("removed"))
     return (
         latest(placed_cells(cells).unionByName(written_cells(decisive)), CELL, CHANGE_ORDER)
         .join(removals, list(DIMENSION_ROW), "left")
-        .where(F.col("removed").isNull() | (place > F.col("removed")))
+        .where(F.isnull("removed") | (place > F.col("removed")))
         .select(*CELL_COLUMNS)
     )
 
 
-def stored_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+def stored_rows(cells: DataFrame, layouts: SmallSide) -> DataFrame:
     """Gather the cells of the tables in ``layouts`` into rows.
 
     ``stored`` maps the row's listed columns to their text; ``unlisted`` counts its other cells.
     """
-    small_layouts = SmallSide(layouts.select("sink_table", "listed")).frame
-    is_listed = F.array_contains("listed", F.col("column_name"))
-    listed_cells = F.collect_set(F.when(is_listed, F.struct("column_name", "cell_value")))
+    columns = layouts.frame.select("sink_table", "listed")
+    is_listed = "array_contains(listed, column_name)"
+    listed_cells = f"collect_set(if({is_listed}, struct(column_name, cell_value), NULL))"
     rows = aggregate(
-        cells.join(small_layouts, "sink_table"),
+        cells.join(columns, "sink_table"),
         DIMENSION_ROW,
-        F.map_from_entries(listed_cells).alias("stored"),
-        F.count_if(~is_listed).alias("unlisted"),
+        F.expr(f"map_from_entries({listed_cells}) AS stored"),
+        F.expr(f"count_if(NOT {is_listed}) AS unlisted"),
     )
-    return rows.join(small_layouts, "sink_table")
+    return rows.join(columns, "sink_table")
 
 
-def migrated_rows(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+def migrated_rows(cells: DataFrame, layouts: SmallSide) -> DataFrame:
     """Each stored row with exactly its table's listed columns, and how many came and went."""
-    stored = F.col("stored")
-    data = F.map_from_arrays("listed", F.transform("listed", lambda name: stored[name]))
-    return stored_rows(cells, layouts).select(
+    return stored_rows(cells, layouts).selectExpr(
         *DIMENSION_ROW,
-        data.alias("data"),
-        (F.size("listed") - F.size(stored)).alias("added"),
-        F.col("unlisted").cast("int").alias("dropped"),
+        "map_from_arrays(listed, transform(listed, name -> stored[name])) AS data",
+        "size(listed) - size(stored) AS added",
+        "int(unlisted) AS dropped",
     )
 
 
@@ -106,7 +103,7 @@ def refresh_actions(
 
     One row per row key on either side: insert, update, delete or keep.
     """
-    route = SmallSide(routes(rules).where(F.col("source_table") == table))
+    route = routes(rules.where(F.col("source_table") == table))
     texts = [
         part
         for field in row_schema(dump)
@@ -115,32 +112,30 @@ def refresh_actions(
     loaded = latest_reads(dump, key).select(
         F.lit(table).alias("source_table"),
         F.col(key).alias("source_key"),
-        epoch_seconds(F.col("read_at")).alias("ts"),
+        epoch_seconds("read_at").alias("ts"),
         F.create_map(*texts).alias("data"),
     )
-    routed = apply_routes(loaded, route).dropna(subset="row_key")
+    routed = apply_routes(loaded, route).where("row_key IS NOT NULL")
     dumped = latest(
         routed.select(*DIMENSION_ROW, "source_key", "ts", "data"), DIMENSION_ROW, ["source_key"]
     )
-    data, stored = F.col("data"), F.col("stored")
     action = (
-        F.when(stored.isNull(), "insert")
-        .when(data.isNull(), "delete")
-        .when(F.size(differing(data, stored)) == 0, "keep")
+        F.when(F.isnull("stored"), "insert")
+        .when(F.isnull("data"), "delete")
+        .when(F.size(differing(F.col("data"), F.col("stored"))) == 0, "keep")
         .otherwise("update")
     )
-    both = dumped.join(stored_rows(cells, route.frame), list(DIMENSION_ROW), "full")
+    both = dumped.join(stored_rows(cells, route), list(DIMENSION_ROW), "full")
     return both.select(*DIMENSION_ROW, action.alias("action"), "ts", "data")
 
 
 def apply_refresh(cells: DataFrame, actions: DataFrame) -> DataFrame:
     """One table's placed cells after its refresh actions; an update spares unlisted cells."""
-    changed = actions.where(F.col("action") != "keep")
-    replaced = (F.col("action") == "delete") | F.map_contains_key("data", F.col("column_name"))
+    changed = actions.where("action != 'keep'")
     kept = (
         cells.join(changed.drop("ts"), list(DIMENSION_ROW), "left")
-        .where(F.col("action").isNull() | ~replaced)
+        .where("action IS NULL OR (action = 'update' AND NOT map_contains_key(data, column_name))")
         .select(*cells.columns)
     )
-    fresh = changed.select(*DIMENSION_ROW, F.explode("data").alias("column_name", "cell_value"), "ts")
+    fresh = changed.selectExpr(*DIMENSION_ROW, "explode(data) AS (column_name, cell_value)", "ts")
     return kept.unionByName(placed_cells(fresh))

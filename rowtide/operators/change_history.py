@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import WHOLE, WHOLE_TYPED
@@ -12,84 +12,81 @@ from rowtide.operators.envelopes import LIVE_TYPES, former_key, of_source_rows,
 from rowtide.operators.keyed import aggregate
 from rowtide.schemas import CHANGE_ORDER, POSITION
 
-# How Spark's description of a variant begins for each JSON type; the rest are numbers.
-_JSON_TYPES = {
-    "STRING": "string",
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "OBJECT": "object",
-    "ARRAY": "array",
-}
+# The JSON type of a variant, from Spark's name for its type.
+_JSON_TYPE = """
+    CASE spark_type
+        WHEN 'STRING' THEN 'string'
+        WHEN 'VOID' THEN 'null'
+        WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'OBJECT' THEN 'object'
+        WHEN 'ARRAY' THEN 'array'
+        ELSE 'number' END"""
 
 
 def column_changes(messages: DataFrame) -> DataFrame:
     """An audit trail: one row per update and column whose text it changed."""
-    updates = read_changes(messages, types=["update"], old=WHOLE)
-    data = F.col("data")
     return (
-        updates.select("*", F.explode("old").alias("column_name", "old_value"))
-        .select(
+        read_changes(messages, types=["update"], old=WHOLE)
+        .selectExpr("*", "explode(old) AS (column_name, old_value)")
+        .selectExpr(
             *POSITION,
             "column_name",
             "source_db",
             "source_table",
-            data["id"].alias("row_id"),
+            "data.id AS row_id",
             "ts",
             "xid",
             "old_value",
-            data[F.col("column_name")].alias("new_value"),
+            "data[column_name] AS new_value",
         )
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .where("old_value IS DISTINCT FROM new_value")
     )
 
 
 def rollback_steps(messages: DataFrame, database: str, moment: datetime) -> DataFrame:
     """The one insert, update or delete per row that takes a database back to ``moment``."""
     changes = read_changes(messages, types=LIVE_TYPES, database=database, old=WHOLE)
-    recent = of_source_rows(changes).where(F.col("ts") >= epoch_of(moment))
-    kind, former = F.col("change_type"), former_key()
-
-    def touch(row_id: Column, existed: Column, remains: Column) -> Column:
-        return F.struct(row_id.alias("row_id"), existed.alias("existed"), remains.alias("remains"))
-
     # An update of the id ends the former row and begins a new one.
-    touches = F.array(
-        touch(F.col("row_id"), (kind != "insert") & former.isNull(), kind != "delete"),
-        touch(former, F.lit(True), F.lit(False)),
+    touches = """stack(2,
+        row_id, change_type != 'insert' AND former_id IS NULL, change_type != 'delete',
+        former_id, true, false) AS (row_id, existed, remains)"""
+    old = "if(change_type = 'update', old, NULL) AS old"
+    touched = (
+        of_source_rows(changes)
+        .where(F.col("ts") >= epoch_of(moment))
+        .withColumn("former_id", former_key())
+        .selectExpr("source_table", *CHANGE_ORDER, "data", old, touches)
+        .where("row_id IS NOT NULL")
     )
-    old = F.when(kind == "update", F.col("old")).alias("old")
-    touched = recent.select("source_table", *CHANGE_ORDER, "data", old, F.inline(touches))
     order = F.struct(*CHANGE_ORDER)
     ends = aggregate(
-        touched.dropna(subset="row_id"),
+        touched,
         ["source_table", "row_id"],
-        F.min_by(F.when(F.col("existed"), F.struct("data", "old")), order).alias("first"),
-        F.max_by(F.when(F.col("remains"), F.col("data")), order).alias("last"),
+        F.min_by(F.expr("if(existed, struct(data, old), NULL)"), order).alias("was"),
+        F.max_by(F.expr("if(remains, data, NULL)"), order).alias("now"),
     )
-    first, last = F.col("first"), F.col("last")
-    before = overlaid_entries(first["data"], first["old"])
-    action = F.when(first.isNull(), "delete").when(last.isNull(), "insert").otherwise("update")
-    return ends.where(~before.eqNullSafe(entries(last))).select(
-        "source_table", "row_id", action.alias("action"), before.alias("data")
+    action = "CASE WHEN was IS NULL THEN 'delete' WHEN now IS NULL THEN 'insert' ELSE 'update' END"
+    return (
+        ends.withColumn("data", overlaid_entries(F.col("was.data"), F.col("was.old")))
+        .where(~F.equal_null("data", entries("now")))
+        .selectExpr("source_table", "row_id", f"{action} AS action", "data")
     )
 
 
 def observed_schemas(messages: DataFrame, database: str) -> DataFrame:
     """Each table's columns and their JSON types, with how often and when each pair was seen."""
-    changes = read_changes(messages, database=database, data=WHOLE_TYPED)
-    described = changes.select(
-        "source_table", "ts", F.posexplode_outer("data").alias("place", "column_name", "value")
-    ).withColumn("described", F.schema_of_variant("value"))
-    json_type = F.coalesce(
-        *(F.when(F.col("described").startswith(word), name) for word, name in _JSON_TYPES.items()),
-        F.lit("number"),
-    )
     # A change is counted at its first member, so its table's total needs no second pass.
-    seen = described.groupBy("source_table", "column_name", json_type.alias("json_type")).agg(
-        F.count("*").alias("changes"),
-        F.count_if(F.zeroifnull("place") == 0).alias("table_changes"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    seen = (
+        read_changes(messages, database=database, data=WHOLE_TYPED)
+        .selectExpr("source_table", "ts", "posexplode_outer(data) AS (place, column_name, value)")
+        .withColumn("spark_type", F.substring_index(F.schema_of_variant("value"), "<", 1))
+        .groupBy("source_table", "column_name", F.expr(f"{_JSON_TYPE} AS json_type"))
+        .agg(
+            F.expr("count(*) AS changes"),
+            F.expr("count_if(coalesce(place, 0) = 0) AS table_changes"),
+            F.expr("min(ts) AS first_ts"),
+            F.expr("max(ts) AS last_ts"),
+        )
     )
     total = F.sum("table_changes").over(Window.partitionBy("source_table"))
-    return seen.withColumn("table_changes", total).dropna(subset="column_name")
+    return seen.withColumn("table_changes", total).where("column_name IS NOT NULL")

@@ -1,6 +1,6 @@
 """Check that the change topic tells a whole story: nothing lost, reordered or left unfinished."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import UNREAD, WHOLE
@@ -12,7 +12,7 @@ from rowtide.operators.envelopes import (
     read_changes,
     skip_unwanted,
 )
-from rowtide.operators.keyed import aggregate
+from rowtide.operators.keyed import earliest
 from rowtide.operators.timeline import Timeline, last_before, max_before
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION, SOURCE_ROW
 from rowtide.sources.scratch import staged
@@ -29,45 +29,45 @@ TRANSACTION_SCHEMA = (
 
 def lost_changes(messages: DataFrame) -> DataFrame:
     """Changes that do not continue from their row's previous one, so that one between was lost."""
-    kind, data, old = F.col("change_type"), F.col("data"), F.col("old")
-    changes = of_source_rows(read_changes(messages, old=WHOLE)).dropna(subset="ts")
-    originals = _first_copies(changes, *SOURCE_ROW, *CHANGE_ORDER, "change_type", "data", "old")
-    state = F.struct(F.when(kind != "delete", data).alias("data"))
+    sent = messages.select(digest("msg_value").alias("digest"), *POSITION, "msg_value")
+    changes = of_source_rows(read_changes(earliest(sent, ["digest"], POSITION), old=WHOLE))
+    columns = (*SOURCE_ROW, *CHANGE_ORDER, "change_type", "data", "old")
+    originals = staged(changes.where("ts IS NOT NULL").select(*columns))
+    state = F.expr("struct(if(change_type = 'delete', NULL, data) AS data)")
     paired = Timeline.of(originals, SOURCE_ROW, CHANGE_ORDER).scan(previous=last_before(state)).rows
 
-    # A table load restates a row and a new id has another row's past, so neither is judged.
-    renumbered = (kind == "update") & old.isNotNull() & F.map_contains_key(old, "id")
-    judged = paired.where(F.col("previous").isNotNull() & (kind != LOAD_ROW) & ~renumbered)
-    left = F.col("previous.data")
-    comparable = (kind != "insert") & left.isNotNull()
+    # A table load restates a row and a new id has another row's past, so neither is checked.
+    renumbered = "change_type = 'update' AND old IS NOT NULL AND map_contains_key(old, 'id')"
+    checked = f"previous IS NOT NULL AND change_type != '{LOAD_ROW}' AND NOT ({renumbered})"
+    comparable = "change_type != 'insert' AND previous.data IS NOT NULL"
     # Nearly always ``old`` is exactly what is gone, which spares the comparison member by member.
-    gone = F.array_except(F.map_entries(left), F.map_entries(data))
-    suspect = judged.where(~(comparable & gone.eqNullSafe(F.map_entries(old))))
+    explained = "array_except(map_entries(previous.data), map_entries(data)) <=> map_entries(old)"
+    left = F.col("previous.data")
 
     def is_unequal(entry: Column) -> Column:
         return F.map_contains_key(left, entry.key) & ~entry.value.eqNullSafe(left[entry.key])
 
-    unequal = F.filter(overlaid_entries(data, old), is_unequal)["key"]
-    problem = (
-        F.when(kind == "insert", F.when(left.isNotNull(), "missing_delete"))
-        .when(left.isNull(), "missing_insert")
-        .when(F.size("differing") > 0, "missing_update")
-    )
+    unequal = F.filter(overlaid_entries(F.col("data"), F.col("old")), is_unequal)["key"]
+    problem = """
+        CASE WHEN change_type = 'insert' THEN if(previous.data IS NULL, NULL, 'missing_delete')
+             WHEN previous.data IS NULL THEN 'missing_insert'
+             WHEN size(differing) > 0 THEN 'missing_update' END AS problem"""
     return (
-        suspect.withColumn("differing", F.when(comparable, unequal).otherwise(F.array()))
-        .select(*POSITION, *SOURCE_ROW, problem.alias("problem"), "differing")
-        .dropna(subset="problem")
+        paired.where(f"{checked} AND NOT ({comparable} AND {explained})")
+        .withColumn("differing", F.when(F.expr(comparable), unequal).otherwise(F.array()))
+        .selectExpr(*POSITION, *SOURCE_ROW, problem, "differing")
+        .where("problem IS NOT NULL")
     )
 
 
 def out_of_order(messages: DataFrame) -> DataFrame:
-    """Changes that arrived after a newer one of the same row, which a naive sink would overwrite."""
-    changes = of_source_rows(read_changes(messages, data=ID_ONLY)).dropna(subset="ts")
+    """Changes that arrived after a newer one of the same row and would undo it in a naive sink."""
+    changes = of_source_rows(read_changes(messages, data=ID_ONLY)).where("ts IS NOT NULL")
     arrivals = staged(changes.select(*SOURCE_ROW, *ARRIVAL_ORDER, "ts"))
-    timeline = Timeline.of(arrivals, SOURCE_ROW, ARRIVAL_ORDER)
     return (
-        timeline.scan(newest_ts=max_before(F.col("ts")))
-        .rows.where(F.col("ts") < F.col("newest_ts"))
+        Timeline.of(arrivals, SOURCE_ROW, ARRIVAL_ORDER)
+        .scan(newest_ts=max_before(F.col("ts")))
+        .rows.where("ts < newest_ts")
         .select(*POSITION, *SOURCE_ROW, "ts", "newest_ts")
     )
 
@@ -75,31 +75,31 @@ def out_of_order(messages: DataFrame) -> DataFrame:
 def table_loads(messages: DataFrame) -> DataFrame:
     """Initial table loads, each from its start marker to the next, and whether it completed."""
     table, types = ["source_db", "source_table"], [LOAD_START, LOAD_ROW, LOAD_END]
-    kind, ts = F.col("change_type"), F.col("ts")
-    envelopes = decode_envelopes(skip_unwanted(messages, types), data=ID_ONLY)
+    follows = f"change_type != '{LOAD_START}' AS follows"
     marks = staged(
-        envelopes.where(kind.isin(types))
+        decode_envelopes(skip_unwanted(messages, types), data=ID_ONLY)
+        .where(F.col("change_type").isin(types))
         .dropna(subset=[*table, "ts"])
-        .select(*table, ts, (kind != LOAD_START).alias("follows"), *POSITION, kind, "data.id")
+        .selectExpr(*table, "ts", follows, *POSITION, "change_type", "data.id")
     )
-    start = F.when(kind == LOAD_START, ts)
-    timeline = Timeline.of(marks, table, ["ts", "follows", *POSITION])
+    start = F.expr("if(follows, NULL, ts)")
     return (
-        timeline.scan(earlier_start=max_before(start))
+        Timeline.of(marks, table, ["ts", "follows", *POSITION])
+        .scan(earlier_start=max_before(start))
         .rows.withColumn("started_ts", F.coalesce(start, "earlier_start"))
-        .dropna(subset="started_ts")
+        .where("started_ts IS NOT NULL")
         .groupBy(*table, "started_ts")
         .agg(
-            F.min(F.when(kind == LOAD_END, ts)).alias("completed_ts"),
-            F.count_if(kind == LOAD_ROW).alias("messages"),
-            F.count_distinct(F.when(kind == LOAD_ROW, F.col("id"))).alias("distinct_ids"),
+            F.expr(f"min(if(change_type = '{LOAD_END}', ts, NULL)) AS completed_ts"),
+            F.expr(f"count_if(change_type = '{LOAD_ROW}') AS messages"),
+            F.expr(f"count(DISTINCT if(change_type = '{LOAD_ROW}', id, NULL)) AS distinct_ids"),
         )
     )
 
 
 def transaction_parts(messages: DataFrame) -> DataFrame:
     """What each change says about its transaction. Resent copies give equal rows."""
-    changes = read_changes(messages, data=UNREAD).dropna(subset="xid")
+    changes = read_changes(messages, data=UNREAD).where("xid IS NOT NULL")
     return changes.select(
         "xid", digest("msg_value").alias("digest"), "source_table", "ts", "commit", "xoffset"
     )
@@ -107,25 +107,19 @@ def transaction_parts(messages: DataFrame) -> DataFrame:
 
 def transaction_status(parts: DataFrame) -> DataFrame:
     """Per transaction, from its distinct parts: whether its commit and all before it are there."""
-    is_commit = F.col("commit").eqNullSafe(True)
-    number = F.when(~is_commit, F.col("xoffset"))
-    others = F.count_if(~is_commit)
-    gapless = (
-        (F.count_distinct(number) == others) & (F.min(number) == 0) & (F.max(number) == others - 1)
-    )
-    return parts.groupBy("xid").agg(
-        F.count("*").alias("changes"),
-        F.sort_array(F.collect_set("source_table")).alias("source_tables"),
-        F.min("ts").alias("first_ts"),
-        ((F.count_if(is_commit) == 1) & ((others == 0) | gapless)).alias("complete"),
+    totals = (
+        parts.withColumn("number", F.expr("if(commit, NULL, xoffset)"))
+        .groupBy("xid")
+        .agg(
+            F.expr("count(*) AS changes"),
+            F.expr("sort_array(collect_set(source_table)) AS source_tables"),
+            F.expr("min(ts) AS first_ts"),
+            F.expr("count_if(commit) AS commits"),
+            F.expr("count(DISTINCT number) AS numbers"),
+            F.expr("min(number) AS lowest"),
+            F.expr("max(number) AS highest"),
+        )
     )
-
-
-def _first_copies(changes: DataFrame, *columns: str) -> DataFrame:
-    """Stage some columns of the changes, less resent copies; only digests move to find those."""
-    marked = staged(changes.select(digest("msg_value").alias("digest"), *columns))
-    position, first = F.struct(*POSITION), F.col("first")
-    copies = aggregate(marked, ["digest"], F.min(position).alias("first"), F.count("*").alias("n"))
-    resent = staged(copies.where(F.col("n") > 1).select("digest", first))
-    is_original = first.isNull() | (first == position)
-    return marked.join(resent, "digest", "left").where(is_original).select(*columns)
+    gapless = "numbers = 0 OR (lowest = 0 AND highest = numbers - 1)"
+    complete = f"commits = 1 AND numbers = changes - 1 AND ({gapless}) AS complete"
+    return totals.selectExpr("xid", "changes", "source_tables", "first_ts", complete)

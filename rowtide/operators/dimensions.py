@@ -62,26 +62,24 @@ def stale_rows(routed: DataFrame) -> DataFrame:
 
     ``routed`` must have ``old`` read.
     """
-    keys = F.array(F.col("row_key"), former_key(F.col("key_column")))
-    reason = F.when(F.col("is_former") == 1, "rekeyed").when(
-        F.col("change_type") == "delete", "deleted"
+    marks = """stack(2,
+        row_key, if(change_type = 'delete', 'deleted', NULL),
+        former_key, 'rekeyed') AS (row_key, reason)"""
+    writes_and_retirements = (
+        routed.where("row_key IS NOT NULL")
+        .withColumn("former_key", former_key(F.col("key_column")))
+        .selectExpr("sink_table", marks, *CHANGE_ORDER)
+        .where("row_key IS NOT NULL")
     )
-    marks = (
-        routed.dropna(subset="row_key")
-        .select("*", F.posexplode(keys).alias("is_former", "touched"))
-        .select("sink_table", F.col("touched").alias("row_key"), reason.alias("reason"), *CHANGE_ORDER)
-        .dropna(subset="row_key")
-    )
-    is_write = F.col("reason").isNull()
     folded = aggregate(
-        marks,
+        writes_and_retirements,
         DIMENSION_ROW,
-        F.max(F.struct(*CHANGE_ORDER, "reason")).alias("last"),
-        F.max(F.when(is_write, F.col("ts"))).alias("written_ts"),
-        F.bool_or(is_write).alias("written"),
+        F.max(F.struct(*CHANGE_ORDER, "reason")).alias("newest"),
+        F.expr("max(if(reason IS NULL, ts, NULL)) AS written_ts"),
+        F.expr("bool_or(reason IS NULL) AS written"),
     )
-    return folded.where(F.col("written") & F.col("last.reason").isNotNull()).select(
-        *DIMENSION_ROW, "last.reason", "written_ts", F.col("last.ts").alias("retired_ts")
+    return folded.where("written AND newest.reason IS NOT NULL").selectExpr(
+        *DIMENSION_ROW, "newest.reason", "written_ts", "newest.ts AS retired_ts"
     )
 
 
@@ -134,14 +132,16 @@ def net_changes(routed: DataFrame, since: datetime, until: datetime) -> DataFram
         entries(F.max_by("data", earlier)).alias("data_before"),
         entries(F.max_by("data", order)).alias("data_after"),
     )
-    before, after = F.col("data_before"), F.col("data_after")
-    action = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    return both.where(~before.eqNullSafe(after)).select(
-        *DIMENSION_ROW, action.alias("action"), before, after
-    )
+    action = """
+        CASE WHEN data_before IS NULL THEN 'insert'
+             WHEN data_after IS NULL THEN 'delete'
+             ELSE 'update' END AS action"""
+    changed = both.where("data_before IS DISTINCT FROM data_after")
+    return changed.selectExpr(*DIMENSION_ROW, action, "data_before", "data_after")
 
 
 def _states(routed: DataFrame) -> DataFrame:
     """What each change that has a key and a time leaves behind: its data, or null for a delete."""
-    data = F.when(F.col("change_type") != "delete", F.col("data")).alias("data")
-    return routed.dropna(subset=["row_key", "ts"]).select(*DIMENSION_ROW, *CHANGE_ORDER, data)
+    return routed.dropna(subset=["row_key", "ts"]).selectExpr(
+        *DIMENSION_ROW, *CHANGE_ORDER, "if(change_type = 'delete', NULL, data) AS data"
+    )

@@ -5,15 +5,16 @@ other message is *malformed*. A *change* is an envelope that inserts, updates or
 named table and has ``data``. Everything here works on batches and streams alike.
 """
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, StructType
+from pyspark.sql.types import DataType, StructType
 
 from rowtide.functions.json_text import UNREAD, WHOLE, members, with_object
-from rowtide.functions.values import integer, typed
-from rowtide.schemas import POSITION, SOURCE_ROW
+from rowtide.functions.values import boolean, integer
+from rowtide.schemas import POSITION
 
 WRITE_TYPES = ("insert", "update", "bootstrap-insert")
 CHANGE_TYPES = (*WRITE_TYPES, "delete")
@@ -22,7 +23,8 @@ LIVE_TYPES = ("insert", "update", "delete")
 
 ID_ONLY = members("id")
 
-_USUAL_HEADER = r'\A\{"database":"[^"\\]*","table":"[^"\\]*","type":"[^"\\]*\z'
+_HEADER = members("database", "table", "type", "ts", "xid", "commit", "xoffset")
+_PLAIN_TEXT = r'[^"\\]*+'
 
 
 def decode_envelopes(
@@ -33,28 +35,27 @@ def decode_envelopes(
     ``data`` and ``old`` say how much of those objects to read. A member that does not fit its type
     is null, and all are null for a malformed message.
     """
-    header = members("database", "table", "type", "ts", "xid", "commit", "xoffset")
     payload = StructType().add("data", data).add("old", old)
-    parsed = with_object(messages, "_envelope", "msg_value", payload, header)
-    envelope = F.col("_envelope")
-    return parsed.select(
-        *messages.columns,
-        envelope.isNull().alias("malformed"),
-        envelope["database"].alias("source_db"),
-        envelope["table"].alias("source_table"),
-        envelope["type"].alias("change_type"),
-        integer(envelope["ts"]).alias("ts"),
-        integer(envelope["xid"]).alias("xid"),
-        typed(envelope["commit"], BooleanType()).alias("commit"),
-        integer(envelope["xoffset"]).alias("xoffset"),
-        envelope["data"].alias("data"),
-        envelope["old"].alias("old"),
-    )
+    parsed = with_object(messages, "_envelope", "msg_value", payload, _HEADER)
+    return parsed.withColumns(
+        {
+            "malformed": F.expr("_envelope IS NULL"),
+            "source_db": F.expr("_envelope.database"),
+            "source_table": F.expr("_envelope.table"),
+            "change_type": F.expr("_envelope.type"),
+            "ts": integer("_envelope.ts"),
+            "xid": integer("_envelope.xid"),
+            "commit": boolean("_envelope.commit"),
+            "xoffset": integer("_envelope.xoffset"),
+            "data": F.expr("_envelope.data"),
+            "old": F.expr("_envelope.old"),
+        }
+    ).drop("_envelope")
 
 
 def is_change(types: Collection[str] = CHANGE_TYPES) -> Column:
     """Whether a decoded envelope is a change of one of the types, which are matched exactly."""
-    complete = F.col("source_table").isNotNull() & F.col("data").isNotNull()
+    complete = F.expr("source_table IS NOT NULL AND data IS NOT NULL")
     return F.col("change_type").isin(*types) & complete
 
 
@@ -68,13 +69,14 @@ def read_changes(
     old: DataType = UNREAD,
 ) -> DataFrame:
     """The decoded changes of the given types, optionally of one database and some tables."""
-    candidates = skip_unwanted(messages, types, tables)
-    changes = decode_envelopes(candidates, data=data, old=old).where(is_change(types))
+    if tables is not None or not {"insert", "update"} <= set(types):
+        messages = skip_unwanted(messages, types, tables)
+    wanted = is_change(types)
     if database is not None:
-        changes = changes.where(F.col("source_db") == database)
+        wanted &= F.col("source_db") == database
     if tables is not None:
-        changes = changes.where(F.col("source_table").isin(*tables))
-    return changes
+        wanted &= F.col("source_table").isin(list(tables))
+    return decode_envelopes(messages, data=data, old=old).where(wanted)
 
 
 def skip_unwanted(
@@ -85,34 +87,31 @@ def skip_unwanted(
     Producers begin an envelope with its database, table and type. A message is skipped only if it
     begins in exactly that way and names something else. All others go on to be parsed in full.
     """
-    text = F.col("msg_value").cast("string")
-
-    def up_to_quote(count: int) -> Column:
-        return F.substring_index(text, '"', count)
-
-    wanted = F.substring_index(up_to_quote(12), '"', -1).isin(*types)
-    if tables is not None:
-        wanted = F.substring_index(up_to_quote(8), '"', -1).isin(*tables) & wanted
-    return messages.where(wanted | ~up_to_quote(12).rlike(_USUAL_HEADER))
+    table = _PLAIN_TEXT if tables is None else _any_of(tables)
+    wanted = f'{table}","type":"{_any_of(types)}"'
+    anything = f'{_PLAIN_TEXT}","type":"{_PLAIN_TEXT}"'
+    unwanted = rf'\A\{{"database":"{_PLAIN_TEXT}","table":"(?!{wanted}){anything}'
+    return messages.where(~F.expr("string(msg_value)").rlike(unwanted))
 
 
 def of_source_rows(changes: DataFrame) -> DataFrame:
     """The changes that name a database, a table and an id, which becomes ``row_id``."""
-    return changes.withColumn("row_id", F.col("data")["id"]).dropna(subset=SOURCE_ROW)
+    identified = changes.withColumn("row_id", F.expr("data.id"))
+    return identified.where("source_db IS NOT NULL AND row_id IS NOT NULL")
 
 
 def former_key(name: Column | str = "id") -> Column:
     """The value that an update took away from a key column; null if it left the key alone."""
     former = F.col("old")[name]
-    return F.when((F.col("change_type") == "update") & (former != F.col("data")[name]), former)
+    return F.when(F.expr("change_type = 'update'") & (former != F.col("data")[name]), former)
 
 
-def change_envelope(data: Column, old: Column, *further: Column) -> Column:
+def change_envelope(data: Column, old: Column, *further: Column | str) -> Column:
     """A change as the JSON envelope of the change topic."""
     envelope = F.struct(
-        F.col("source_db").alias("database"),
-        F.col("source_table").alias("table"),
-        F.col("change_type").alias("type"),
+        F.expr("source_db AS database"),
+        F.expr("source_table AS table"),
+        F.expr("change_type AS type"),
         "ts",
         *further,
         data.alias("data"),
@@ -123,14 +122,18 @@ def change_envelope(data: Column, old: Column, *further: Column) -> Column:
 
 def changelog_table(envelopes: DataFrame) -> DataFrame:
     """Decoded envelopes as a table for SQL, under their own member names, with processing time."""
-    return envelopes.where(~F.col("malformed")).select(
+    return envelopes.where("NOT malformed").selectExpr(
         *POSITION,
-        F.col("source_db").alias("database"),
-        F.col("source_table").alias("table"),
-        F.col("change_type").alias("type"),
+        "source_db AS database",
+        "source_table AS table",
+        "change_type AS type",
         "ts",
         "xid",
         "data",
         "old",
-        F.current_timestamp().alias("pt"),
+        "current_timestamp() AS pt",
     )
+
+
+def _any_of(texts: Collection[str]) -> str:
+    return "(?:" + "|".join(map(re.escape, texts)) + ")"

@@ -7,13 +7,14 @@ pass over its facts and versions, not their product.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.names import quoted
 from rowtide.functions.times import plus_seconds, time_literal
 from rowtide.operators.envelopes import WRITE_TYPES, read_changes
-from rowtide.operators.keyed import SmallSide, aggregate
-from rowtide.operators.routing import keyed_and_pruned, routes
+from rowtide.operators.keyed import aggregate
+from rowtide.operators.routing import routes
 from rowtide.operators.timeline import Timeline, first_after, last_before
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER
 from rowtide.sources.scratch import staged
@@ -32,32 +33,31 @@ class FactLookup:
 
 
 def facts_and_versions(messages: DataFrame, rules: DataFrame, lookup: FactLookup) -> DataFrame:
-    """Both sides in one pass: rows with the dimension's ``row_key`` and a ``fact`` or ``version``."""
-    small_routes = SmallSide(routes(rules).where(F.col("sink_table") == lookup.sink_table))
-    sources = small_routes.values("source_table")
+    """Both sides in one pass: the dimension's ``row_key`` with a ``fact`` or a ``version``."""
+    known = routes(rules.where(F.col("sink_table") == lookup.sink_table))
+    sources = known.values("source_table")
     tables = None if sources is None else [lookup.fact_table, *sources]
-    changes = read_changes(messages, types=WRITE_TYPES, tables=tables)
-    matched = keyed_and_pruned(
-        changes.withColumn("whole", F.col("data")).join(small_routes.frame, "source_table", "left")
-    )
     is_fact = (
         (F.col("source_db") == lookup.database)
         & (F.col("source_table") == lookup.fact_table)
         & (F.col("change_type") == "insert")
     )
+    data = F.col("data")
+    fact = [data[name].alias(name) for name in lookup.fact_members]
+    version = [
+        F.when(F.array_contains("listed", name), data[name]).alias(name)
+        for name in lookup.dimension_members
+    ]
     # A rule may route the fact table itself to the dimension, so one change can play both roles.
-    roles = F.array(F.when(is_fact, True), F.when(F.col("row_key").isNotNull(), False))
-    as_fact, whole = F.col("as_fact"), F.col("whole")
+    roles = f"""stack(2,
+        data.{quoted(lookup.foreign_key)}, fact, NULL,
+        data[key_column], NULL, version) AS (row_key, fact, version)"""
     return (
-        matched.withColumn("as_fact", F.explode(roles))
-        .dropna(subset="as_fact")
-        .select(
-            F.when(as_fact, whole[lookup.foreign_key]).otherwise(F.col("row_key")).alias("row_key"),
-            "msg_time",
-            *CHANGE_ORDER,
-            F.when(as_fact, _take(whole, lookup.fact_members)).alias("fact"),
-            F.when(~as_fact, _take(F.col("data"), lookup.dimension_members)).alias("version"),
-        )
+        read_changes(messages, types=WRITE_TYPES, tables=tables)
+        .join(known.frame, "source_table", "left")
+        .withColumns({"fact": F.when(is_fact, F.struct(*fact)), "version": F.struct(*version)})
+        .selectExpr("msg_time", *CHANGE_ORDER, roles)
+        .where("fact IS NOT NULL OR (version IS NOT NULL AND row_key IS NOT NULL)")
     )
 
 
@@ -66,20 +66,21 @@ def lookup_as_of(sides: DataFrame) -> DataFrame:
 
     ``id`` must be among the fact's members: it tells resent facts from new ones.
     """
-    fact, ts, order = F.col("fact"), F.col("ts"), F.struct(*CHANGE_ORDER)
-    usable = sides.where(ts.isNotNull() & (fact.isNull() | fact["id"].isNotNull()))
-    identified = usable.withColumns(
-        {"fact_id": fact["id"], "second": F.when(fact.isNull(), F.struct("row_key", ts))}
+    identified = sides.where("ts IS NOT NULL AND (fact IS NULL OR fact.id IS NOT NULL)").selectExpr(
+        "fact.id AS fact_id",
+        "if(fact IS NULL, struct(row_key, ts), NULL) AS version_id",
+        "struct(row_key, ts, fact, version) AS row",
+        f"struct({', '.join(CHANGE_ORDER)}) AS place",
     )
-    row = F.struct("row_key", ts, fact, "version")
-    is_version = F.col("fact_id").isNull()
-    pick = F.when(is_version, F.max_by(row, order)).otherwise(F.min_by(row, order))
-    reduced = aggregate(identified, ["fact_id", "second"], pick.alias("row"))
+    # Of a fact's copies the first counts, and of a row's versions within one second the last.
+    pick = F.expr("if(fact_id IS NULL, max_by(row, place), min_by(row, place)) AS row")
+    reduced = aggregate(identified, ["fact_id", "version_id"], pick).select("fact_id", "row.*")
     # A version has no fact id, so it precedes the facts of its second.
-    timeline = Timeline.of(staged(reduced.select("fact_id", "row.*")), ["row_key"], ["ts", "fact_id"])
-    found = timeline.scan(found=last_before(F.when(is_version, F.struct(ts, "version")))).rows
-    return found.where(~is_version).select(
-        "row_key", ts, fact, F.col("found.ts").alias("version_ts"), "found.version"
+    return (
+        Timeline.of(staged(reduced), ["row_key"], ["ts", "fact_id"])
+        .scan(found=last_before(F.expr("if(fact_id IS NULL, struct(ts, version), NULL)")))
+        .rows.where("fact_id IS NOT NULL")
+        .selectExpr("row_key", "ts", "fact", "found.ts AS version_ts", "found.version")
     )
 
 
@@ -89,26 +90,18 @@ def lookup_on_arrival(sides: DataFrame, patience: int, now: datetime) -> DataFra
     ``status`` is "ready", "waited" (at most ``patience`` seconds) or "missing". It is null for a
     fact that is still waiting at ``now``, the latest arrival so far. ``sides`` should be cached.
     """
-    version = F.col("version")
     scanned = Timeline.of(sides, ["row_key"], ARRIVAL_ORDER).scan(
-        earlier=last_before(version),
-        later=first_after(F.when(version.isNotNull(), F.struct("msg_time", version))),
+        earlier=last_before(F.col("version")),
+        later=first_after(F.expr("if(version IS NULL, NULL, struct(msg_time, version))")),
     )
     deadline = plus_seconds(F.col("msg_time"), patience)
-    in_time = F.when(F.col("later.msg_time") <= deadline, F.col("later.version"))
-    status = (
-        F.when(F.col("earlier").isNotNull(), "ready")
-        .when(in_time.isNotNull(), "waited")
-        .when(F.col("row_key").isNull() | (time_literal(now) > deadline), "missing")
-    )
-    return scanned.rows.dropna(subset="fact").select(
-        "row_key",
-        *ARRIVAL_ORDER,
-        "fact",
-        status.alias("status"),
-        F.coalesce("earlier", in_time).alias("version"),
+    status = """
+        CASE WHEN earlier IS NOT NULL THEN 'ready'
+             WHEN later.msg_time <= deadline THEN 'waited'
+             WHEN row_key IS NULL OR now > deadline THEN 'missing' END AS status"""
+    used = "coalesce(earlier, if(later.msg_time <= deadline, later.version, NULL)) AS version"
+    return (
+        scanned.rows.where("fact IS NOT NULL")
+        .withColumns({"deadline": deadline, "now": time_literal(now)})
+        .selectExpr("row_key", *ARRIVAL_ORDER, "fact", status, used)
     )
-
-
-def _take(payload: Column, names: tuple[str, ...]) -> Column:
-    return F.struct(*(payload[name].alias(name) for name in names))

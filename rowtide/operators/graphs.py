@@ -7,47 +7,49 @@ from rowtide.operators.keyed import aggregate
 from rowtide.sources.scratch import staged
 
 # How a chain ends: at a node without a parent, at a parent that is no node, or never.
-ROOT, DANGLING, LOOP = "root", "dangling", "loop"
+ROOTED, ORPHAN, LOOP = "rooted", "orphan", "loop"
 
 # Scopes with at most this many edges are solved inside one task, in a few hundred megabytes.
 TASK_EDGES = 1_000_000
 # Paths up to this long are gathered at once; longer ones only after they are known to be wanted.
 SHORT_PATH = 256
+# Storing a pass costs more than a join, so each pass jumps several times.
+JUMPS_PER_PASS = 3
 
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow each ``node`` of ``links`` through ``parent`` to the end of its chain.
 
-    Gives ``node``, ``status``, ``top`` (the root or the dangling parent) and ``hops``, the steps to
+    Gives ``node``, ``status``, ``top`` (the root or the missing parent) and ``hops``, the steps to
     it. The last two mean nothing for a loop.
     """
-    return _jump(links, longest_path=0).drop("path")
+    return _follow(links, longest_path=0).drop("path")
 
 
 def follow_chains_with_paths(links: DataFrame) -> DataFrame:
     """As ``follow_chains``, with the ``path`` from the root down for chains that have a root.
 
-    Long loops and dangling chains would gather quadratically many ids that nobody reads. So paths
+    Long loops and orphaned chains would gather quadratically many ids that nobody reads. So paths
     are first given up at ``SHORT_PATH``, and only rooted nodes are then followed again if need be.
     """
-    rooted = F.col("status") == ROOT
-    ends = _jump(links, SHORT_PATH)
-    if not ends.where(rooted & F.col("path").isNull()).isEmpty():
-        again = links.join(ends.where(rooted), "node", "left_semi")
-        ends = ends.where(~rooted).unionByName(_jump(again, longest_path=None))
-    return ends.withColumn("path", F.when(rooted, F.col("path")))
+    rooted = F.col("status") == ROOTED
+    ends = _follow(links, SHORT_PATH)
+    if ends.where(rooted & F.isnull("path")).count() == 0:
+        return ends
+    again = links.join(ends.where(rooted), "node", "left_semi")
+    return ends.where(~rooted).unionByName(_follow(again, longest_path=None))
 
 
 def components(edges: DataFrame) -> DataFrame:
     """For each ``node`` of the edges (``scope``, ``low``, ``high``) the least one connected to it.
 
     Nodes are longs, ``low`` is less than ``high``, and no node is in two scopes. The result, with
-    the column ``component``, leaves out the nodes that are themselves least. Small scopes are solved
-    in one task each. Larger ones are contracted by joins, as in Boruvka's algorithm, until small.
+    the column ``component``, leaves out the nodes that are themselves least. Small scopes are
+    solved in one task each. Larger ones are first contracted by joins, as in Boruvka's algorithm.
     """
     edges = staged(edges)
     sizes = aggregate(edges, ["scope"], F.count("*").alias("edges"))
-    large_scopes = sizes.where(F.col("edges") > TASK_EDGES)
+    large_scopes = sizes.where(f"edges > {TASK_EDGES}")
     if large_scopes.isEmpty():
         return _solve_in_tasks(edges)
     large_scopes = staged(large_scopes)
@@ -55,54 +57,55 @@ def components(edges: DataFrame) -> DataFrame:
     hooks = large.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
     merged = follow_chains(hooks).select("node", "top")
     rest = staged(components(_contract(large, merged)))
-    carried = merged.join(rest.withColumnRenamed("node", "top"), "top", "left").select(
-        "node", F.coalesce("component", "top").alias("component")
+    carried = merged.join(rest.withColumnRenamed("node", "top"), "top", "left").selectExpr(
+        "node", "coalesce(component, top) AS component"
     )
     small = _solve_in_tasks(edges.join(large_scopes, "scope", "left_anti"))
     return small.unionByName(carried).unionByName(rest)
 
 
-def _jump(links: DataFrame, longest_path: int | None) -> DataFrame:
-    """Pointer jumping: in each pass an unsettled node takes over the progress of its ``top``."""
-    is_root, is_open = F.col("parent").isNull(), F.col("status").isNull()
+def _follow(links: DataFrame, longest_path: int | None) -> DataFrame:
+    """Pointer jumping: an open node, one without a status, takes over the progress of its top."""
     state, still_open = _stage_pass(
-        links.select(
+        links.selectExpr(
             "node",
-            F.coalesce("parent", "node").alias("top"),
-            (~is_root).cast("int").alias("hops"),
-            F.when(is_root, ROOT).alias("status"),
-            F.array("node").alias("path"),
+            "coalesce(parent, node) AS top",
+            "if(parent IS NULL, 0, 1) AS hops",
+            f"if(parent IS NULL, '{ROOTED}', NULL) AS status",
+            "array(node) AS path",
         )
     )
-    settled, unsettled = state.where(~is_open), state.where(is_open)
-    above = F.col("above")
-    path = F.concat(above["path"], F.col("path"))
-    if longest_path is not None:
-        path = F.when(F.col("hops") + above["hops"] < longest_path, path)
-    open_before = None
+    settled, open_before = state.limit(0), None
     # Some node settles in every pass unless all that are left lie on or below a loop.
     while still_open and still_open != open_before:
-        progress = settled.unionByName(unsettled).select(
-            F.col("node").alias("top"), F.struct("top", "hops", "status", "path").alias("above")
-        )
-        advanced = unsettled.join(progress, "top", "left").select(
-            "node",
-            F.coalesce(above["top"], "top").alias("top"),
-            F.try_add("hops", F.zeroifnull(above["hops"])).alias("hops"),
-            F.when(above.isNull(), DANGLING).otherwise(above["status"]).alias("status"),
-            path.alias("path"),
+        progress = settled.unionByName(state).selectExpr(
+            "node AS reached", "struct(top, hops, status, path) AS above"
         )
+        settled = settled.unionByName(state.where("status IS NOT NULL"))
+        advanced = state.where("status IS NULL")
+        for _ in range(JUMPS_PER_PASS):
+            advanced = _jump(advanced, progress, longest_path)
         open_before = still_open
         state, still_open = _stage_pass(advanced)
-        settled, unsettled = settled.unionByName(state.where(~is_open)), state.where(is_open)
-    return settled.unionByName(unsettled.withColumn("status", F.lit(LOOP)))
+    return settled.unionByName(state.fillna({"status": LOOP}))
+
+
+def _jump(nodes: DataFrame, progress: DataFrame, longest_path: int | None) -> DataFrame:
+    fits = "true" if longest_path is None else f"try_add(hops, above.hops) < {longest_path}"
+    return nodes.join(progress, F.expr("status IS NULL AND top = reached"), "left").selectExpr(
+        "node",
+        "coalesce(above.top, top) AS top",
+        "try_add(hops, zeroifnull(above.hops)) AS hops",
+        f"coalesce(status, if(above IS NULL, '{ORPHAN}', above.status)) AS status",
+        f"CASE WHEN above IS NULL THEN path WHEN {fits} THEN above.path || path END AS path",
+    )
 
 
 def _stage_pass(state: DataFrame) -> tuple[DataFrame, int]:
-    """Store the outcome of a pass, counting its unsettled nodes on the way."""
+    """Store the outcome of a pass, counting its open nodes on the way."""
     counted = Observation()
-    stored = staged(state.observe(counted, F.count_if(F.col("status").isNull()).alias("open")))
-    return stored, counted.get["open"]
+    stored = staged(state.observe(counted, F.expr("count_if(status IS NULL) AS still_open")))
+    return stored, counted.get["still_open"]
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
@@ -114,8 +117,8 @@ def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
             .drop("top")
         )
     return (
-        edges.where(F.col("low") != F.col("high"))
-        .withColumns({"low": F.least("low", "high"), "high": F.greatest("low", "high")})
+        edges.where("low != high")
+        .selectExpr("scope", "least(low, high) AS low", "greatest(low, high) AS high")
         .distinct()
     )
 

@@ -1,58 +1,20 @@
-"""Topics as tables: plain text, one JSON row per message, and keyed JSON changelogs.
-
-In a keyed changelog the message key names a row, the value replaces that row, and a null value, a
-*tombstone*, deletes it.
-"""
+"""Topics as tables: messages as plain text, or one JSON row per message."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.functions.json_text import compact_json, members, utf8_text, with_object
-from rowtide.functions.times import plus_seconds
 from rowtide.functions.values import typed_columns
-from rowtide.operators.envelopes import read_changes
-from rowtide.operators.keyed import latest
-from rowtide.operators.rejects import REJECTED, accepted, rejection
-from rowtide.operators.timeline import Timeline, last_before
-from rowtide.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, POSITION
-
-
-@dataclass(frozen=True)
-class Changelog:
-    """The table that a keyed changelog carries: its columns as DDL, and which of them are the key."""
-
-    columns: str
-    keys: tuple[str, ...]
-
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(self.columns)
-
-    @property
-    def key_schema(self) -> StructType:
-        schema = self.schema
-        return StructType([schema[name] for name in self.keys])
-
-    @property
-    def value_schema(self) -> StructType:
-        return StructType([field for field in self.schema if field.name not in self.keys])
-
-    @property
-    def update_schema(self) -> str:
-        """The columns of an accepted row of ``decode_updates``."""
-        return (
-            f"{self.key_schema.toDDL()}, msg_time timestamp_ntz, msg_partition bigint, "
-            f"msg_offset bigint, row struct<{self.value_schema.toDDL()}>"
-        )
+from rowtide.operators.rejects import rejection
+from rowtide.schemas import MESSAGE_COLUMNS, POSITION
 
 
 def message_text() -> Column:
     """A message's value as text: empty for a null value, and null if it is not UTF-8."""
-    return utf8_text(F.coalesce(F.col("msg_value"), F.lit(b"")))
+    return utf8_text(F.coalesce("msg_value", F.lit(b"")))
 
 
 def encode_row(columns: Sequence[Column | str]) -> Column:
@@ -62,124 +24,7 @@ def encode_row(columns: Sequence[Column | str]) -> Column:
 
 def decode_rows(messages: DataFrame, schema: StructType) -> DataFrame:
     """Read each value as a typed row. Tombstones give none; other non-objects are rejected."""
-    present = messages.dropna(subset="msg_value")
+    present = messages.where("msg_value IS NOT NULL")
     values = with_object(present, "_value", "msg_value", members(*schema.names))
-    reason = F.when(F.col("_value").isNull(), "unreadable")
-    return values.select(
-        *POSITION, *typed_columns(F.col("_value"), schema), rejection(reason, MESSAGE_COLUMNS)
-    )
-
-
-def decode_updates(messages: DataFrame, changelog: Changelog) -> DataFrame:
-    """Read a keyed changelog as typed keys and ``row``, the other columns, null for a tombstone.
-
-    Keys are compared as values, however they are spelled. A message is rejected if a key column is
-    missing or its value is neither an object nor a tombstone.
-    """
-    key_schema, value_schema = changelog.key_schema, changelog.value_schema
-    parsed = with_object(messages, "_key", "msg_key", members(*key_schema.names))
-    parsed = with_object(parsed, "_value", "msg_value", members(*value_schema.names))
-    keyed = parsed.select(*MESSAGE_COLUMNS, "_value", *typed_columns(F.col("_key"), key_schema))
-    value = F.col("_value")
-    reason = F.when(_any_null(changelog.keys), "bad_key").when(
-        F.col("msg_value").isNotNull() & value.isNull(), "bad_value"
-    )
-    row = F.when(value.isNotNull(), F.struct(*typed_columns(value, value_schema))).alias("row")
-    return keyed.select(*changelog.keys, *ARRIVAL_ORDER, row, rejection(reason, MESSAGE_COLUMNS))
-
-
-def last_updates(
-    messages: DataFrame, changelog: Changelog, order: Sequence[str] = ARRIVAL_ORDER
-) -> DataFrame:
-    """Each key's last update, beside all rejected messages."""
-    return latest(decode_updates(messages, changelog), [*changelog.keys, REJECTED], order)
-
-
-def live_rows(updates: DataFrame, changelog: Changelog, *further: str) -> DataFrame:
-    """The table that the keys' last updates leave behind."""
-    return accepted(updates).dropna(subset="row").select(*changelog.keys, "row.*", *further)
-
-
-def retractions(updates: DataFrame, held: DataFrame, changelog: Changelog) -> DataFrame:
-    """Expand updates into rows of ``kind`` +I, -U, +U and -D, which downstream sums can add up.
-
-    ``held`` has the keys' last earlier updates. Both inputs should be cached.
-    """
-    both = held.withColumn("is_new", F.lit(False)).unionByName(
-        updates.withColumn("is_new", F.lit(True))
-    )
-    timeline = Timeline.of(both, changelog.keys, ["is_new", *ARRIVAL_ORDER])
-    scanned = timeline.scan(previous=last_before(F.struct("row"))).rows.where("is_new")
-    before, after = F.col("previous.row"), F.col("row")
-
-    def side(kind: Column, row: Column) -> Column:
-        return F.struct(kind.alias("kind"), row.alias("side"))
-
-    sides = F.array(
-        side(F.when(after.isNull(), "-D").otherwise("-U"), before),
-        side(F.when(before.isNull(), "+I").otherwise("+U"), after),
-    )
-    return (
-        scanned.select(*POSITION, *changelog.keys, F.inline(sides))
-        .dropna(subset="side")
-        .select(*POSITION, "kind", *changelog.keys, "side.*")
-    )
-
-
-def encode_changes(
-    messages: DataFrame, database: str, table: str, changelog: Changelog
-) -> DataFrame:
-    """One table's changes as messages of a keyed changelog.
-
-    Each change gives a message with ``seq`` 1. An update of the key first gives a tombstone for the
-    former key, with ``seq`` 0, so that no row is left behind under it.
-    """
-    schema, keys = changelog.schema, changelog.keys
-    changes = read_changes(
-        messages, database=database, tables=[table], data=members(*schema.names), old=members(*keys)
-    )
-    data, old, kind = F.col("data"), F.col("old"), F.col("change_type")
-
-    def key_of(payload: Column) -> Column:
-        parts = typed_columns(payload, changelog.key_schema)
-        return F.when(~_any_null(parts), encode_row(parts))
-
-    before = F.struct(*(F.coalesce(old[name], data[name]).alias(name) for name in keys))
-    keyed = changes.withColumns(
-        {"key": key_of(data), "former": F.when(kind == "update", key_of(before))}
-    )
-    key, former = F.col("key"), F.col("former")
-    sent = keyed.select(
-        "*", F.posexplode(F.array(F.when(former != key, former), key)).alias("seq", "sent_key")
-    )
-    value = F.when((F.col("seq") == 1) & (kind != "delete"), encode_row(typed_columns(data, schema)))
-    return sent.dropna(subset="sent_key").select(
-        *ARRIVAL_ORDER, "seq", F.col("sent_key").alias("msg_key"), value.alias("msg_value")
-    )
-
-
-def encode_difference(before: DataFrame, after: DataFrame, changelog: Changelog) -> DataFrame:
-    """The keyed messages that turn one state of a table into another."""
-    keys, row = list(changelog.keys), F.struct(*changelog.schema.names)
-    both = before.select(*keys, row.alias("was")).join(
-        after.select(*keys, row.alias("now")), keys, "full"
-    )
-    return both.where(~F.col("was").eqNullSafe(F.col("now"))).select(
-        encode_row(keys).alias("msg_key"), compact_json(F.col("now")).alias("msg_value")
-    )
-
-
-def compact(messages: DataFrame, tombstone_seconds: int) -> DataFrame:
-    """Keep each raw key's last message per partition, as a broker's log compaction would.
-
-    A tombstone stays for ``tombstone_seconds`` before the log's end, so slow readers see the delete.
-    """
-    end = messages.select(F.max("msg_time")).scalar()
-    keyed = messages.select(*MESSAGE_COLUMNS).dropna(subset="msg_key")
-    recent = plus_seconds(F.col("msg_time"), tombstone_seconds) >= end
-    last = latest(keyed, ["msg_partition", "msg_key"], ["msg_offset"])
-    return last.where(F.col("msg_value").isNotNull() | recent)
-
-
-def _any_null(columns: Sequence[Column | str]) -> Column:
-    return F.array_contains(F.array(*(F.isnull(column) for column in columns)), True)
+    unreadable = rejection(F.when(F.isnull("_value"), "unreadable"), MESSAGE_COLUMNS)
+    return values.select(*POSITION, *typed_columns("_value", schema), unreadable)

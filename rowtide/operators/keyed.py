@@ -1,12 +1,13 @@
-"""Per-key aggregation and small-side joins that hold up when one key dominates."""
+"""Per-key aggregation and lookup that hold up when one key dominates."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 50_000
-MAX_BROADCAST_BYTES = 16 * 2**20
+from rowtide.functions.names import quoted
+from rowtide.operators.small_side import MAX_BROADCAST_BYTES
+
 MAX_BROADCAST_HASHES = MAX_BROADCAST_BYTES // 8
 
 
@@ -25,12 +26,12 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFr
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in ``order``, nulls first. A hot key collapses before the shuffle."""
-    return _pick(F.max_by, rows, keys, order)
+    return _pick("max_by", rows, keys, order)
 
 
 def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row in ``order``, nulls first. A hot key collapses before the shuffle."""
-    return _pick(F.min_by, rows, keys, order)
+    return _pick("min_by", rows, keys, order)
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -46,42 +47,10 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     return rows.join(values, list(keys), "left_semi")
 
 
-def _pick(
-    choose: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-) -> DataFrame:
-    values = [name for name in rows.columns if name not in keys]
-    picked = aggregate(rows, keys, choose(F.struct(*values), F.struct(*order)).alias("_picked"))
-    return picked.select(*(name if name in keys else f"_picked.{name}" for name in rows.columns))
-
-
-class SmallSide:
-    """A join side that is expected to be small, such as the routing rules, after a size check.
-
-    Within the limits ``rows`` is a fixed copy, so every output of a batch sees the same rows, and
-    ``frame`` is that copy marked for broadcast, so the large side is not shuffled. Beyond them both
-    are the input itself and joins shuffle, with adaptive execution splitting hot keys.
-    """
-
-    def __init__(self, rows: DataFrame):
-        # Arrow cannot hold a null struct whose fields are declared never to be null.
-        schema = rows.schema.toNullable()
-        nullable = rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
-        table = nullable.limit(MAX_BROADCAST_ROWS + 1).toArrow()
-        if table.num_rows <= MAX_BROADCAST_ROWS and table.nbytes <= MAX_BROADCAST_BYTES:
-            self._table = table
-            self.rows = rows.sparkSession.createDataFrame(table, schema)
-            self.frame = F.broadcast(self.rows)
-        else:
-            self._table = None
-            self.rows = self.frame = rows
-
-    def values(self, column: str) -> list | None:
-        """A column's distinct values, or None if the side turned out to be large."""
-        return None if self._table is None else self._table[column].unique().to_pylist()
-
-    def repeats(self, other: "SmallSide") -> bool:
-        """Whether both sides are small and have the same rows in the same order."""
-        return self._table is not None and self._table == other._table
+def _pick(function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    values = ", ".join(quoted(name) for name in rows.columns if name not in keys)
+    place = ", ".join(map(quoted, order))
+    row = F.expr(f"{function}(struct({values}), struct({place})) AS _picked")
+    return aggregate(rows, keys, row).selectExpr(
+        *(quoted(name) if name in keys else f"_picked.{quoted(name)}" for name in rows.columns)
+    )

@@ -1,19 +1,13 @@
 """Structures hidden in the changes: hierarchies, renumbered rows and conflicting transactions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import members
 from rowtide.functions.payloads import digest
 from rowtide.functions.times import HOUR, floor_to
+from rowtide.operators import graphs
 from rowtide.operators.envelopes import ID_ONLY, former_key, of_source_rows, read_changes
-from rowtide.operators.graphs import (
-    DANGLING,
-    ROOT,
-    components,
-    follow_chains,
-    follow_chains_with_paths,
-)
 from rowtide.operators.keyed import aggregate, earliest, latest
 from rowtide.schemas import CHANGE_ORDER, POSITION, SOURCE_ROW
 from rowtide.sources.scratch import staged
@@ -28,21 +22,16 @@ def hierarchy_paths(
     """
     wanted = members("id", parent_column)
     changes = of_source_rows(read_changes(messages, database=database, tables=[table], data=wanted))
-    rows = changes.select(
-        F.col("row_id").alias("node"),
-        F.col("data")[parent_column].alias("parent"),
-        "change_type",
-        *CHANGE_ORDER,
-    )
-    live = latest(rows, ["node"], CHANGE_ORDER).where(F.col("change_type") != "delete")
-    rooted = F.col("status") == ROOT
-    status = F.when(rooted, "rooted").when(F.col("status") == DANGLING, "orphan").otherwise("loop")
-    return follow_chains_with_paths(live).select(
-        F.col("node").alias("row_id"),
-        status.alias("status"),
-        F.when(rooted, F.col("top")).alias("root_id"),
-        F.when(rooted, F.col("hops")).alias("depth"),
-        "path",
+    parent = F.col("data")[parent_column].alias("parent")
+    rows = changes.select(F.expr("row_id AS node"), parent, "change_type", *CHANGE_ORDER)
+    live = latest(rows, ["node"], CHANGE_ORDER).where("change_type != 'delete'")
+    rooted = f"status = '{graphs.ROOTED}'"
+    return graphs.follow_chains_with_paths(live).selectExpr(
+        "node AS row_id",
+        "status",
+        f"if({rooted}, top, NULL) AS root_id",
+        f"if({rooted}, hops, NULL) AS depth",
+        f"if({rooted}, path, NULL) AS path",
     )
 
 
@@ -52,25 +41,20 @@ def key_lineage(messages: DataFrame) -> DataFrame:
     sent = (
         of_source_rows(updates)
         .withColumn("former_id", former_key())
-        .dropna(subset="former_id")
-        .select(digest("msg_value").alias("digest"), *SOURCE_ROW, "former_id", *CHANGE_ORDER)
+        .where("former_id IS NOT NULL")
+        .select(
+            digest("msg_value").alias("digest"),
+            F.expr("struct(source_db, source_table, former_id AS id) AS former"),
+            F.expr("struct(source_db, source_table, row_id AS id) AS parent"),
+            *CHANGE_ORDER,
+        )
     )
-
-    def node(id_column: str) -> Column:
-        return F.struct("source_db", "source_table", F.col(id_column).alias("id"))
-
     # An id is retired if the last move that involves it leads away from it.
-    involved = F.posexplode(F.array(node("former_id"), node("row_id"))).alias("side", "node")
-    touches = earliest(sent, ["digest"], POSITION).select(
-        involved, node("row_id").alias("parent"), *CHANGE_ORDER
-    )
-    retired = latest(touches, ["node"], CHANGE_ORDER).where(F.col("side") == 0)
-    return follow_chains(retired).select(
-        "node.source_db",
-        "node.source_table",
-        F.col("node.id").alias("former_id"),
-        F.col("top.id").alias("final_id"),
-        "hops",
+    involved = "stack(2, former, true, parent, false) AS (node, leads_away)"
+    touches = earliest(sent, ["digest"], POSITION).selectExpr(involved, "parent", *CHANGE_ORDER)
+    retired = latest(touches, ["node"], CHANGE_ORDER).where("leads_away")
+    return graphs.follow_chains(retired).selectExpr(
+        "node.source_db", "node.source_table", "node.id AS former_id", "top.id AS final_id", "hops"
     )
 
 
@@ -82,23 +66,22 @@ def replay_groups(messages: DataFrame) -> DataFrame:
     """
     changes = of_source_rows(read_changes(messages, data=ID_ONLY)).dropna(subset=["ts", "xid"])
     touches = staged(changes.select("xid", "ts", *SOURCE_ROW))
-    transactions = staged(touches.groupBy("xid").agg(floor_to(F.min("ts"), HOUR).alias("scope")))
+    transactions = aggregate(touches, ["xid"], floor_to(F.min("ts"), HOUR).alias("scope"))
     contested = ["scope", *SOURCE_ROW]
-    timed = staged(touches.join(transactions, "xid").select(*contested, "xid"))
-    shared_rows = aggregate(
-        timed, contested, F.min("xid").alias("low"), F.max("xid").alias("highest")
-    ).where(F.col("low") < F.col("highest"))
-    edges = timed.join(shared_rows, contested).select("scope", "low", F.col("xid").alias("high"))
-    joined = staged(components(edges.where(F.col("low") < F.col("high")))).toDF("xid", "group_id")
-    followers = aggregate(joined, ["group_id"], F.count("*").alias("followers"))
+    timed = touches.join(transactions, "xid").select(*contested, "xid")
+    bounds = aggregate(timed, contested, F.expr("min(xid) AS low"), F.expr("max(xid) AS highest"))
+    edges = (
+        timed.join(bounds.where("low < highest"), contested)
+        .where("low < xid")
+        .selectExpr("scope", "low", "xid AS high")
+    )
+    joined = staged(graphs.components(edges)).toDF("xid", "group_id")
+    followers = aggregate(joined, ["group_id"], F.expr("count(*) AS followers"))
     return (
         transactions.join(joined, "xid", "left")
         .withColumn("group_id", F.coalesce("group_id", "xid"))
         .join(followers, "group_id", "left")
-        .select(
-            "xid",
-            F.col("scope").alias("hour_start"),
-            "group_id",
-            (F.zeroifnull("followers") + 1).alias("group_size"),
+        .selectExpr(
+            "xid", "scope AS hour_start", "group_id", "zeroifnull(followers) + 1 AS group_size"
         )
     )

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.operators.keyed import SmallSide, latest
+from rowtide.operators.keyed import latest
+from rowtide.operators.small_side import SmallSide
 
 _PARTITION = ["topic", "msg_partition"]
 
 
 def positions(commits: DataFrame) -> DataFrame:
-    """Each group's last commit per partition. A rewind counts; of tied commits the furthest does."""
+    """Each group's last commit per partition. Rewinds count; on a tie the furthest does."""
     return latest(commits, ["group_id", *_PARTITION], ["committed_at", "next_offset"])
 
 

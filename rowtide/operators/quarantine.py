@@ -6,20 +6,19 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_text import UNREAD, is_object, set_members, typed_members, utf8_text
 from rowtide.functions.payloads import entries
 from rowtide.operators.envelopes import decode_envelopes
-from rowtide.operators.routing import ROUTED, classify, routed_changes
+from rowtide.operators.outcomes import ROUTED, classify
+from rowtide.operators.routing import routed_changes
 from rowtide.schemas import MESSAGE_COLUMNS, POSITION
 
 
 def quarantined(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """The messages that the dimension job cannot use, unchanged, each with its ``reason``."""
-    outcome = F.col("outcome")
+    keyless = f"outcome = '{ROUTED}' AND row_key IS NULL"
+    unusable = classify(messages, rules).where(f"outcome IN ('malformed', 'no_data') OR {keyless}")
     reason = (
-        F.when(outcome == "malformed", _defect())
-        .when(outcome == "no_data", "no_data")
-        .when((outcome == ROUTED) & F.col("row_key").isNull(), "no_key")
+        F.when(F.col("malformed"), _defect()).when(F.isnull("data"), "no_data").otherwise("no_key")
     )
-    reasoned = classify(messages, rules).select(*MESSAGE_COLUMNS, reason.alias("reason"))
-    return reasoned.dropna(subset="reason")
+    return unusable.select(*MESSAGE_COLUMNS, reason.alias("reason"))
 
 
 def malformed_messages(messages: DataFrame) -> DataFrame:
@@ -34,19 +33,19 @@ def recovered_changes(malformed: DataFrame, rules: DataFrame) -> DataFrame:
     The repairs unwrap an "array" of envelopes, decode an envelope sent as a JSON "string", and
     decode a "data_string": an envelope whose ``data`` alone was sent as a string.
     """
-    value = F.col("value")
-    kind = F.to_json(value).substr(1, 1)
-    repair = F.when(kind == "[", "array").when(kind == '"', "string").otherwise("data_string")
-    elements = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda v: F.to_json(v))
-    decoded_data = F.try_parse_json(F.try_variant_get(value, "$.data", "string"))
+    repair = """
+        CASE left(to_json(sent), 1) WHEN '[' THEN 'array' WHEN '"' THEN 'string'
+        ELSE 'data_string' END"""
+    elements = F.transform(F.try_variant_get("sent", "$", "array<variant>"), lambda v: F.to_json(v))
+    decoded_data = F.try_parse_json(F.try_variant_get("sent", "$.data", "string"))
     candidates = (
-        F.when(F.col("repair") == "array", elements)
-        .when(F.col("repair") == "string", F.array(value.cast("string")))
-        .otherwise(F.array(F.to_json(set_members(typed_members(value), data=decoded_data))))
+        F.when(F.expr("repair = 'array'"), elements)
+        .when(F.expr("repair = 'string'"), F.expr("array(string(sent))"))
+        .otherwise(F.array(F.to_json(set_members(typed_members("sent"), data=decoded_data))))
     )
     repaired = (
-        malformed.withColumn("value", F.try_parse_json(utf8_text(F.col("msg_value"))))
-        .withColumn("repair", repair)
+        malformed.withColumn("sent", F.try_parse_json(utf8_text(F.col("msg_value"))))
+        .withColumn("repair", F.expr(repair))
         .select(*POSITION, "repair", F.posexplode(candidates).alias("element", "msg_value"))
     )
     return routed_changes(repaired, rules).select(
@@ -64,8 +63,8 @@ def _defect() -> Column:
     """What is wrong with a message that is known to be malformed."""
     text = utf8_text(F.col("msg_value"))
     return (
-        F.when(F.col("msg_value").isNull() | text.rlike(r"\A[ \t\r\n]*\z"), "empty")
-        .when(text.isNull(), "bad_utf8")
+        F.when(F.isnull("msg_value") | text.rlike(r"\A[ \t\r\n]*\z"), "empty")
+        .when(F.isnull(text), "bad_utf8")
         .when(is_object(text), "bad_payload")
         .otherwise("not_object")
     )

@@ -13,14 +13,14 @@ def rejection(reason: Column, original: Sequence[str]) -> Column:
 
     As an extra grouping key it lets rejected rows pass through an aggregation untouched.
     """
-    return F.when(reason.isNotNull(), F.struct(*original, reason.alias("reason"))).alias(REJECTED)
+    return F.when(F.isnotnull(reason), F.struct(*original, reason.alias("reason"))).alias(REJECTED)
 
 
 def accepted(rows: DataFrame) -> DataFrame:
     """The usable rows."""
-    return rows.where(F.col(REJECTED).isNull()).drop(REJECTED)
+    return rows.where(f"{REJECTED} IS NULL").drop(REJECTED)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The unusable input as it was read, with the reason."""
-    return rows.where(F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*")
+    return rows.where(f"{REJECTED} IS NOT NULL").select(f"{REJECTED}.*")

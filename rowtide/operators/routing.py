@@ -12,58 +12,67 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from rowtide.functions.json_text import UNREAD, WHOLE, set_members, typed_members
-from rowtide.functions.names import loose_name
 from rowtide.functions.payloads import entries, prune
 from rowtide.functions.times import ceil_div
-from rowtide.operators.envelopes import WRITE_TYPES, change_envelope, decode_envelopes, read_changes
-from rowtide.operators.keyed import SmallSide
+from rowtide.operators.envelopes import WRITE_TYPES, change_envelope, read_changes
 from rowtide.operators.rules import lists_key, usable_rules
-from rowtide.schemas import MESSAGE_COLUMNS, POSITION
+from rowtide.operators.small_side import SmallSide
+from rowtide.schemas import POSITION
 
-ROUTED = "routed"
 
-
-def routes(rules: DataFrame, *further: Column) -> DataFrame:
-    """What routing needs of the usable rules.
+def routes(rules: DataFrame, *further: Column | str) -> SmallSide:
+    """What routing needs of the usable rules, fixed and checked for broadcast.
 
     ``key_column`` is null if it is not listed. ``kept`` has the listed columns as a comma list,
     which is quicker to search for every member of every change than an array.
     """
     key = F.when(lists_key(), F.col("key_column")).alias("key_column")
-    kept = F.array_join("listed", ",").alias("kept")
-    return usable_rules(rules).select("source_table", "sink_table", "listed", kept, key, *further)
+    kept = F.expr("array_join(listed, ',') AS kept")
+    columns = ["source_table", "sink_table", "listed", kept, key, *further]
+    return SmallSide(usable_rules(rules).select(*columns))
 
 
-def past_routes(versions: DataFrame) -> DataFrame:
+def past_routes(versions: DataFrame) -> SmallSide:
     """Routes of all rule versions, each for the seconds ``[from_ts, to_ts)``; null is unbounded."""
-    ever_applied = versions.where(F.col("is_current") | F.col("to_ms").isNotNull())
     return routes(
-        ever_applied,
-        ceil_div(F.col("from_ms"), 1000).alias("from_ts"),
-        ceil_div(F.col("to_ms"), 1000).alias("to_ts"),
-        F.col("event_no").alias("rule_event_no"),
+        versions.where("is_current OR to_ms IS NOT NULL"),
+        ceil_div("from_ms", 1000).alias("from_ts"),
+        ceil_div("to_ms", 1000).alias("to_ts"),
+        "is_current",
+        F.expr("event_no AS rule_event_no"),
     )
 
 
-def applied_at(ts: Column) -> Column:
-    """Whether a past route applied at the start of the second ``ts``."""
-    begun = F.col("from_ts").isNull() | (F.col("from_ts") <= ts)
-    return begun & (F.col("to_ts").isNull() | (ts < F.col("to_ts")))
+def applied_then() -> Column:
+    """Whether a past route applied at the start of a change's second ``ts``."""
+    return F.expr("(from_ts IS NULL OR from_ts <= ts) AND (to_ts IS NULL OR ts < to_ts)")
 
 
-def apply_routes(changes: DataFrame, small_routes: SmallSide, how: str = "inner") -> DataFrame:
+def routable_changes(
+    messages: DataFrame,
+    known: SmallSide,
+    *,
+    types: Collection[str] = WRITE_TYPES,
+    data: DataType = WHOLE,
+    old: DataType = UNREAD,
+) -> DataFrame:
+    """The changes that may find one of the ``known`` routes; most others are never parsed."""
+    tables = known.values("source_table")
+    return read_changes(messages, types=types, tables=tables, data=data, old=old)
+
+
+def apply_routes(changes: DataFrame, known: SmallSide, how: str = "inner") -> DataFrame:
     """Join changes with routes, pruning ``data`` and adding ``sink_table`` and ``row_key``.
 
     A left join keeps the changes without a route, with a null ``sink_table`` and empty ``data``.
     """
-    return keyed_and_pruned(changes.join(small_routes.frame, "source_table", how))
+    return keyed_and_pruned(changes.join(known.frame, "source_table", how))
 
 
 def keyed_and_pruned(matched: DataFrame) -> DataFrame:
     """Add ``row_key`` to changes that have been joined with their route, and prune ``data``."""
-    return matched.withColumns(
-        {"row_key": F.col("data")[F.col("key_column")], "data": prune("data", "kept")}
-    )
+    row_key = F.expr("data[key_column]")
+    return matched.withColumns({"row_key": row_key, "data": prune("data", "kept")})
 
 
 def routed_changes(
@@ -74,17 +83,15 @@ def routed_changes(
     old: DataType = UNREAD,
 ) -> DataFrame:
     """The topic's routed changes. Deletes are left out unless ``types`` asks for them."""
-    small_routes = SmallSide(routes(rules))
-    tables = small_routes.values("source_table")
-    return apply_routes(read_changes(messages, types=types, tables=tables, old=old), small_routes)
+    known = routes(rules)
+    return apply_routes(routable_changes(messages, known, types=types, old=old), known)
 
 
 def routed_as_of(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """Route each change by the rule that applied when it happened, so that replays repeat."""
-    small_routes = SmallSide(past_routes(versions))
-    changes = read_changes(messages, types=WRITE_TYPES, tables=small_routes.values("source_table"))
-    ts = F.col("ts")
-    return apply_routes(changes.where(ts.isNotNull()), small_routes).where(applied_at(ts))
+    known = past_routes(versions)
+    changes = routable_changes(messages, known).where("ts IS NOT NULL")
+    return apply_routes(changes, known).where(applied_then())
 
 
 def enriched(routed: DataFrame) -> DataFrame:
@@ -107,80 +114,23 @@ def enriched_envelopes(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
     All other members stay, and values keep their JSON types.
     """
-    small_routes = SmallSide(routes(rules))
-    tables = small_routes.values("source_table")
-    changes = read_changes(messages, types=WRITE_TYPES, tables=tables, data=UNREAD)
-    text = F.col("msg_value").cast("string")
-    routed = changes.join(small_routes.frame, "source_table").withColumn(
-        "original", typed_members(F.try_parse_json(text))
+    known = routes(rules)
+    text = F.expr("string(msg_value)")
+    routed = (
+        routable_changes(messages, known, data=UNREAD)
+        .join(known.frame, "source_table")
+        .withColumn("original", typed_members(F.try_parse_json(text)))
     )
-    original = F.col("original")
     with_types = set_members(
-        original,
-        data=F.to_variant_object(prune(typed_members(original["data"]), "kept")),
-        sinkTable=F.col("sink_table").cast("variant"),
+        "original",
+        data=F.to_variant_object(prune(typed_members("original.data"), "kept")),
+        sinkTable=F.expr("cast(sink_table AS variant)"),
     )
     # The variant parser refuses near-JSON, such as repeated names; those values go out as text.
     payloads = F.from_json(
         text, "data map<string,string>, old map<string,string>", {"allowUnquotedFieldNames": "true"}
     )
-    tags = F.col("xid"), F.col("commit"), F.col("xoffset"), F.col("sink_table").alias("sinkTable")
+    tags = "xid", "commit", "xoffset", F.expr("sink_table AS sinkTable")
     as_text = change_envelope(prune(payloads["data"], "kept"), payloads["old"], *tags)
-    value = F.when(original.isNotNull(), F.to_json(with_types)).otherwise(as_text)
+    value = F.when(F.isnotnull("original"), F.to_json(with_types)).otherwise(as_text)
     return routed.select(*POSITION, "sink_table", value.alias("value"))
-
-
-def classify(
-    messages: DataFrame, rules: DataFrame, *, data: DataType = WHOLE, old: DataType = UNREAD
-) -> DataFrame:
-    """Decode and route every message, with its ``outcome``: routed, or the reason why not.
-
-    With ``data`` unread only the outcome and the sink table are worked out.
-    """
-    envelopes = decode_envelopes(messages, data=data, old=old)
-    small_routes = SmallSide(routes(rules))
-    if data == UNREAD:
-        matched = envelopes.join(small_routes.frame, "source_table", "left")
-    else:
-        matched = apply_routes(envelopes, small_routes, "left")
-    kind = F.col("change_type")
-    outcome = (
-        F.when(F.col("malformed"), "malformed")
-        .when(kind == "delete", "delete")
-        .when(kind.isNull() | ~kind.isin(*WRITE_TYPES), "other_type")
-        .when(F.col("sink_table").isNull(), "unmatched")
-        .when(F.col("data").isNull(), "no_data")
-        .otherwise(ROUTED)
-    )
-    return matched.withColumn("outcome", outcome)
-
-
-def daily_outcomes(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Messages and bytes per day of arrival and outcome."""
-    return (
-        classify(messages, rules, data=UNREAD)
-        .groupBy(F.col("msg_time").cast("date").alias("day"), "outcome")
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum(F.zeroifnull(F.length("msg_value"))).alias("value_bytes"),
-        )
-    )
-
-
-def unmatched_messages(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """The messages, unchanged, that would be routed if their table had a usable rule."""
-    outcomes = classify(messages, rules, data=UNREAD)
-    unmatched = outcomes.where(F.col("outcome") == "unmatched")
-    return unmatched.select(*MESSAGE_COLUMNS, "source_db", "source_table")
-
-
-def unmatched_traffic(unmatched: DataFrame, rules: DataFrame) -> DataFrame:
-    """Unmatched messages per table, with a rule that differs only in case or spaces, if any."""
-    loose = loose_name(F.col("source_table")).alias("loose_name")
-    near = rules.groupBy(loose).agg(F.min("source_table").alias("near_rule"))
-    traffic = unmatched.groupBy("source_db", "source_table").agg(
-        F.count("*").alias("messages"),
-        F.min("msg_time").alias("first_seen"),
-        F.max("msg_time").alias("last_seen"),
-    )
-    return traffic.select("*", loose).join(near, "loose_name", "left").drop("loose_name")

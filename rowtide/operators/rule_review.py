@@ -1,114 +1,102 @@
-"""Judge routing rules against the traffic: unused names, the effect of edits, and missed rows."""
+"""Check routing rules against the traffic: unused names, the effect of edits, and missed rows."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.payloads import entries
 from rowtide.operators.envelopes import WRITE_TYPES, read_changes
-from rowtide.operators.keyed import SmallSide, latest
-from rowtide.operators.routing import applied_at, keyed_and_pruned, past_routes, routes
+from rowtide.operators.keyed import latest
+from rowtide.operators.routing import (
+    applied_then,
+    keyed_and_pruned,
+    past_routes,
+    routable_changes,
+    routes,
+)
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW
 
+# A change is compared under two routes: ``was``, a struct, and the present one, as plain columns.
+_EARLIER_ROUTE = "struct(sink_table, listed, key_column) AS was"
+_KEYS_DIFFER = "data[was.key_column] IS DISTINCT FROM data[key_column]"
+_PRUNED_DIFFERENTLY = """was.listed != listed AND
+    exists(map_keys(data), name -> array_contains(was.listed, name) != array_contains(listed, name))
+"""
+
 
 def column_coverage(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule and column that is listed or arrives: how often it was present and not null."""
-    small_routes = SmallSide(routes(rules))
-    changes = read_changes(messages, types=WRITE_TYPES, tables=small_routes.values("source_table"))
+    known = routes(rules)
     arrived = (
-        changes.join(small_routes.frame, "source_table", "left_semi")
-        .select("source_table", F.posexplode_outer("data").alias("place", "column_name", "text"))
-        .withColumn("listed", F.lit(False))
+        routable_changes(messages, known)
+        .join(known.frame, "source_table", "left_semi")
+        .selectExpr(
+            "source_table",
+            "posexplode_outer(data) AS (place, column_name, text)",
+            "false AS listed",
+        )
     )
-    wanted = small_routes.frame.select(
-        "source_table", F.explode("listed").alias("column_name"), F.lit(True).alias("listed")
+    wanted = known.rows.selectExpr(
+        "source_table", "explode(listed) AS column_name", "true AS listed"
     )
     # A change is counted at its first member, so its table's total needs no second pass.
     counts = (
         arrived.unionByName(wanted, allowMissingColumns=True)
         .groupBy("source_table", "column_name")
         .agg(
-            F.bool_or("listed").alias("listed"),
-            F.count_if(~F.col("listed") & (F.zeroifnull("place") == 0)).alias("changes"),
-            F.count("place").alias("present"),
-            F.count("text").alias("filled"),
+            F.expr("bool_or(listed) AS listed"),
+            F.expr("count_if(NOT listed AND coalesce(place, 0) = 0) AS changes"),
+            F.expr("count(place) AS present"),
+            F.expr("count(text) AS filled"),
         )
     )
     total = F.sum("changes").over(Window.partitionBy("source_table"))
-    return counts.withColumn("changes", total).where(F.col("column_name").isNotNull())
+    return counts.withColumn("changes", total).where("column_name IS NOT NULL")
 
 
 def change_impact(messages: DataFrame, old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
     """Count each table's changes by what replacing one rule set with another does to them."""
-    both = _as_struct(routes(old_rules), "was").join(
-        _as_struct(routes(new_rules), "now"), "source_table", "full"
-    )
-    was, now = F.col("was"), F.col("now")
-    effect = (
-        F.when(was.isNull() & now.isNull(), "unrouted")
-        .when(was.isNull(), "gained")
-        .when(now.isNull(), "lost")
-        .when(was["sink_table"] != now["sink_table"], "moved")
-        .when(_keys_differ(was, now), "rekeyed")
-        .when(_pruned_differently(was, now), "reshaped")
-        .otherwise("same")
-    )
+    effect = f"""
+        CASE WHEN was IS NULL AND sink_table IS NULL THEN 'unrouted'
+             WHEN was IS NULL THEN 'gained'
+             WHEN sink_table IS NULL THEN 'lost'
+             WHEN was.sink_table != sink_table THEN 'moved'
+             WHEN {_KEYS_DIFFER} THEN 'rekeyed'
+             WHEN {_PRUNED_DIFFERENTLY} THEN 'reshaped'
+             ELSE 'same' END AS effect"""
+    earlier = routes(old_rules).frame.selectExpr("source_table", _EARLIER_ROUTE)
     return (
         read_changes(messages, types=WRITE_TYPES)
-        .join(SmallSide(both).frame, "source_table", "left")
-        .groupBy(
-            "source_table",
-            effect.alias("effect"),
-            was["sink_table"].alias("old_sink"),
-            now["sink_table"].alias("new_sink"),
-        )
+        .join(earlier, "source_table", "left")
+        .join(routes(new_rules).frame, "source_table", "left")
+        .selectExpr("source_table", effect, "was.sink_table AS old_sink", "sink_table AS new_sink")
+        .groupBy("source_table", "effect", "old_sink", "new_sink")
         .agg(F.count("*").alias("changes"))
     )
 
 
 def rows_to_backfill(messages: DataFrame, versions: DataFrame) -> DataFrame:
     """Dimension rows whose last change was dropped or cut short by the rules of its time."""
-    current = _as_struct(routes(versions.where("is_current")), "now")
-    present = SmallSide(current.select("source_table", "now.*", "now"))
-    past = SmallSide(
-        _as_struct(past_routes(versions), "was").select(
-            F.col("source_table").alias("rule_table"), "was.from_ts", "was.to_ts", "was"
-        )
-    )
-    was, now, ts = F.col("was"), F.col("now"), F.col("ts")
-    reason = (
-        F.when(was.isNull(), "no_rule")
-        .when((was["sink_table"] != now["sink_table"]) | _keys_differ(was, now), "other_row")
-        .when(_pruned_differently(was, now), "other_columns")
-    )
-    changes = read_changes(messages, types=WRITE_TYPES, tables=present.values("source_table"))
-    with_past = changes.where(ts.isNotNull()).join(
-        past.frame, (F.col("source_table") == F.col("rule_table")) & applied_at(ts), "left"
+    known = past_routes(versions)
+    present = known.frame.where("is_current").drop("from_ts", "to_ts")
+    past = known.frame.selectExpr("source_table AS rule_table", "from_ts", "to_ts", _EARLIER_ROUTE)
+    reason = f"""
+        CASE WHEN was IS NULL THEN 'no_rule'
+             WHEN was.sink_table != sink_table OR {_KEYS_DIFFER} THEN 'other_row'
+             WHEN {_PRUNED_DIFFERENTLY} THEN 'other_columns' END"""
+    compared = (
+        routable_changes(messages, known)
+        .where("ts IS NOT NULL")
+        .join(present, "source_table")
+        .join(past, F.expr("source_table = rule_table") & applied_then(), "left")
+        .withColumn("reason", F.expr(reason))
     )
     routed = (
-        keyed_and_pruned(with_past.join(present.frame, "source_table").withColumn("reason", reason))
-        .where(F.col("row_key").isNotNull())
+        keyed_and_pruned(compared)
+        .where("row_key IS NOT NULL")
         .select(*DIMENSION_ROW, *CHANGE_ORDER, "reason", "data")
     )
     return (
         latest(routed, DIMENSION_ROW, CHANGE_ORDER)
-        .where(F.col("reason").isNotNull())
+        .where("reason IS NOT NULL")
         .select(*DIMENSION_ROW, "reason", "ts", entries("data").alias("data"))
     )
-
-
-def _as_struct(route_table: DataFrame, name: str) -> DataFrame:
-    details = [column for column in route_table.columns if column != "source_table"]
-    return route_table.select("source_table", F.struct(*details).alias(name))
-
-
-def _keys_differ(one: Column, other: Column) -> Column:
-    data = F.col("data")
-    return ~data[one["key_column"]].eqNullSafe(data[other["key_column"]])
-
-
-def _pruned_differently(one: Column, other: Column) -> Column:
-    """Whether ``data`` has a member that only one of two routes lists."""
-    return F.exists(
-        F.map_keys("data"),
-        lambda name: F.array_contains(one["listed"], name) != F.array_contains(other["listed"], name),
-    )

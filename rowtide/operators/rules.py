@@ -35,43 +35,45 @@ class ConfigTable:
 
 def key_column() -> Column:
     """A rule's key column."""
-    return F.coalesce(F.nullif(F.col("sink_pk"), F.lit("")), F.lit(DEFAULT_KEY_COLUMN))
+    return F.expr(f"if(sink_pk != '', sink_pk, '{DEFAULT_KEY_COLUMN}')")
 
 
 def table_options() -> Column:
     """A rule's options for creating its sink table, empty if it has none."""
-    return F.coalesce(F.col("sink_extend"), F.lit(""))
+    return F.expr("coalesce(sink_extend, '')")
 
 
 def lists_key() -> Column:
     """Whether a described rule lists its key column; otherwise its rows have no key."""
-    return F.array_contains("listed", F.col("key_column"))
+    return F.expr("array_contains(listed, key_column)")
+
+
+def is_usable() -> Column:
+    """Whether a described rule can route changes."""
+    return F.expr("coalesce(sink_table, '') != '' AND size(listed) > 0")
 
 
 def describe_rules(rules: DataFrame) -> DataFrame:
-    """Add ``listed``, ``key_column`` and ``usable`` to each rule."""
-    names = F.split(F.coalesce(F.col("sink_columns"), F.lit("")), ",")
-    listed = F.array_distinct(F.array_remove(names, ""))
-    named = F.coalesce(F.col("sink_table"), F.lit("")) != ""
-    return rules.withColumns(
-        {"listed": listed, "key_column": key_column(), "usable": named & (F.size(listed) > 0)}
-    )
+    """Add ``listed`` and ``key_column`` to each rule."""
+    listed = F.expr("array_distinct(array_remove(split(coalesce(sink_columns, ''), ','), ''))")
+    return rules.withColumns({"listed": listed, "key_column": key_column()})
 
 
 def usable_rules(rules: DataFrame) -> DataFrame:
     """The rules that can route changes, with ``listed`` and ``key_column``."""
-    return describe_rules(rules).where("usable").drop("usable")
+    return describe_rules(rules).where(is_usable())
 
 
 def decode_rule_events(log: DataFrame) -> DataFrame:
     """Decode the change log of the configuration table."""
-    return decode_events(log, images=members(*RULE_COLUMNS))
+    rule = members(*RULE_COLUMNS)
+    return decode_events(log, before=rule, after=rule)
 
 
 def snapshot_steps(snapshot: DataFrame) -> DataFrame:
     """The steps that store the rows of a snapshot of the configuration table."""
-    unknown = [F.lit(None).cast("long").alias(name) for name in EVENT_ORDER]
-    return snapshot.select(*RULE_COLUMNS, *unknown, F.lit(True).alias("stored"))
+    unknown = [f"bigint(NULL) AS {name}" for name in EVENT_ORDER]
+    return snapshot.selectExpr(*RULE_COLUMNS, *unknown, "true AS stored")
 
 
 def event_steps(events: DataFrame, config: ConfigTable) -> DataFrame:
@@ -79,14 +81,13 @@ def event_steps(events: DataFrame, config: ConfigTable) -> DataFrame:
 
     Removing first is what retires the old name when an edit renames the source table.
     """
-    changes = events.where(
-        is_row_event(config.database, config.table) & image()["source_table"].isNotNull()
-    )
-    sides = F.array(F.col("before"), F.when(F.col("op") != "d", F.col("after")))
+    names_a_source = F.isnotnull(image()["source_table"])
+    sides = "stack(2, before, false, if(op = 'd', NULL, after), true) AS (rule, stored)"
     return (
-        changes.select(*EVENT_ORDER, F.posexplode(sides).alias("side", "rule"))
-        .where(F.col("rule.source_table").isNotNull())
-        .select("rule.*", *EVENT_ORDER, (F.col("side") == 1).alias("stored"))
+        events.where(is_row_event(config.database, config.table) & names_a_source)
+        .selectExpr(*EVENT_ORDER, sides)
+        .where("rule.source_table IS NOT NULL")
+        .select("rule.*", *EVENT_ORDER, "stored")
     )
 
 
@@ -110,7 +111,7 @@ def last_stored_rules(steps: DataFrame) -> DataFrame:
         F.max_by("stored", place).alias("active"),
     )
     return (
-        folded.where(F.col("rule").isNotNull())
+        folded.where("rule IS NOT NULL")
         .select("rule.*", "active")
         .withColumns({"sink_pk": key_column(), "sink_extend": table_options()})
         .select(*RULE_COLUMNS, "active", "event_no")
@@ -119,14 +120,14 @@ def last_stored_rules(steps: DataFrame) -> DataFrame:
 
 def rule_versions(steps: DataFrame) -> DataFrame:
     """Every stored rule with the period ``[from_ms, to_ms)`` in which it applied."""
-    history = Window.partitionBy("source_table").orderBy(*STEP_ORDER)
-    versions = steps.distinct().select(
+    history = f"(PARTITION BY source_table ORDER BY {', '.join(STEP_ORDER)})"
+    versions = steps.distinct().selectExpr(
         "source_table",
-        F.count_if("stored").over(history).cast("int").alias("version"),
+        f"int(count_if(stored) OVER {history}) AS version",
         *RULE_COLUMNS[1:],
-        F.col("changed_ms").alias("from_ms"),
-        F.lead("changed_ms").over(history).alias("to_ms"),
-        F.lead("stored").over(history).isNull().alias("is_current"),
+        "changed_ms AS from_ms",
+        f"lead(changed_ms) OVER {history} AS to_ms",
+        f"lead(stored) OVER {history} IS NULL AS is_current",
         "event_no",
         "stored",
     )
@@ -137,43 +138,44 @@ def sink_layouts(rules: DataFrame) -> DataFrame:
     """One row per sink table: all columns its rules list, and the first rule's key and options."""
     rule = F.struct("source_table", "listed", "key_column", table_options().alias("sink_extend"))
     sharing = usable_rules(rules).groupBy("sink_table")
-    return sharing.agg(F.sort_array(F.collect_list(rule)).alias("rules")).select(
+    return sharing.agg(F.sort_array(F.collect_list(rule)).alias("rules")).selectExpr(
         "sink_table",
-        F.array_distinct(F.flatten("rules.listed")).alias("listed"),
-        F.col("rules")[0]["key_column"].alias("key_column"),
-        F.col("rules")[0]["sink_extend"].alias("sink_extend"),
+        "array_distinct(flatten(rules.listed)) AS listed",
+        "rules[0].key_column AS key_column",
+        "rules[0].sink_extend AS sink_extend",
     )
 
 
 def create_statement(schema: str) -> Column:
     """The statement that creates a described rule's sink table in an external SQL store."""
-
-    def definition(name: Column) -> Column:
-        kind = F.when(name == F.col("key_column"), " varchar primary key").otherwise(" varchar")
-        return F.concat(name, kind)
-
-    columns = F.array_join(F.transform("listed", definition), ",")
-    template = "create table if not exists %s.%s(%s)"
-    statement = F.format_string(template, F.lit(schema), "sink_table", columns)
-    return F.concat_ws(" ", statement, F.nullif(F.col("sink_extend"), F.lit("")))
+    definitions = F.expr(
+        "transform(listed, name -> name || ' varchar' || if(name = key_column, ' primary key', ''))"
+    )
+    statement = F.format_string(
+        "create table if not exists %s.%s(%s)",
+        F.lit(schema),
+        "sink_table",
+        F.array_join(definitions, ","),
+    )
+    return F.concat_ws(" ", statement, F.expr("nullif(sink_extend, '')"))
 
 
 def rule_problems(rules: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per rule and mistake that would break table creation or silently lose data."""
-    traffic = changes.select("source_table", F.lit(True).alias("has_traffic")).distinct()
-    sink_users = F.count_if("usable").over(Window.partitionBy("sink_table"))
+    traffic = changes.selectExpr("source_table", "true AS has_traffic").distinct()
+    sink_users = F.count_if(is_usable()).over(Window.partitionBy("sink_table"))
     checked = describe_rules(rules).withColumn("sink_users", sink_users)
     names = F.split(F.regexp_replace("sink_columns", r",+\z", ""), ",")
     checks = {
         "key_not_listed": ~lists_key(),
-        "bad_name": ~F.forall(F.array_append("listed", F.col("sink_table")), is_safe_name),
+        "bad_name": ~F.forall(F.expr("array_append(listed, sink_table)"), is_safe_name),
         "empty_name": F.array_contains(names, ""),
         "repeated_name": F.size(F.array_remove(names, "")) > F.size("listed"),
-        "shared_sink": F.col("sink_users") > 1,
-        "no_traffic": F.col("has_traffic").isNull(),
+        "shared_sink": F.expr("sink_users > 1"),
+        "no_traffic": F.isnull("has_traffic"),
     }
     found = F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
-    problems = F.when(F.col("usable"), found).otherwise(F.array(F.lit("unusable")))
+    problems = F.when(is_usable(), found).otherwise(F.array(F.lit("unusable")))
     return checked.join(traffic, "source_table", "left").select(
         "source_table", F.explode(problems).alias("problem")
     )

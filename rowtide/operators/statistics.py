@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_text import UNREAD
 from rowtide.functions.times import epoch_millis, in_calendar
 from rowtide.operators.envelopes import ID_ONLY, LIVE_TYPES, of_source_rows, read_changes
-from rowtide.operators.keyed import SmallSide
+from rowtide.operators.small_side import SmallSide
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -16,7 +16,7 @@ KEY_BUCKETS = 2048
 
 
 def distinct_rows(messages: DataFrame) -> DataFrame:
-    """Changes and an estimate of the rows they touch, per table and day; a null day is the total."""
+    """Changes and about how many rows they touch, per table and day; a null day is the total."""
     table = ["source_db", "source_table"]
     daily = (
         of_source_rows(read_changes(messages, data=ID_ONLY))
@@ -39,7 +39,7 @@ def distinct_rows(messages: DataFrame) -> DataFrame:
 def lag_quantiles(messages: DataFrame) -> DataFrame:
     """The delay from a change in the database to its arrival in the topic, per table and day."""
     changes = read_changes(messages, types=LIVE_TYPES, data=UNREAD).where(in_calendar(F.col("ts")))
-    lag = epoch_millis(F.col("msg_time")) - F.col("ts") * 1000
+    lag = epoch_millis("msg_time") - F.col("ts") * 1000
     quantiles = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
     estimates = F.percentile_approx("lag", list(quantiles.values()), QUANTILE_ACCURACY)
     return (
@@ -62,20 +62,22 @@ def hot_keys(messages: DataFrame, percent: int = 1) -> DataFrame:
     bucket = F.pmod(F.xxhash64("msg_key"), F.lit(KEY_BUCKETS)).alias("bucket")
     keyed = messages.dropna(subset="msg_key").select("msg_partition", "msg_key", bucket)
     is_hot = F.col("messages") * 100 >= F.col("partition_messages") * percent
+    total = F.sum("messages").over(Window.partitionBy("msg_partition"))
     hot_buckets = (
         keyed.groupBy("msg_partition", "bucket")
         .agg(F.count("*").alias("messages"))
-        .withColumn("partition_messages", F.sum("messages").over(Window.partitionBy("msg_partition")))
+        .withColumn("partition_messages", total)
         .where(is_hot)
         .drop("messages")
     )
     return (
         keyed.join(SmallSide(hot_buckets).frame, ["msg_partition", "bucket"])
-        .groupBy("msg_partition", "msg_key")
-        .agg(F.count("*").alias("messages"), F.max("partition_messages").alias("partition_messages"))
+        .groupBy("msg_partition", "msg_key", "partition_messages")
+        .agg(F.count("*").alias("messages"))
         .where(is_hot)
+        .select("msg_partition", "msg_key", "messages", "partition_messages")
     )
 
 
 def _arrival_day() -> Column:
-    return F.col("msg_time").cast("date").alias("day")
+    return F.expr("date(msg_time) AS day")

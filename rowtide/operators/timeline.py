@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from rowtide.functions.names import quoted
+
 SLICE_ROWS = 100_000
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
@@ -135,19 +137,20 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """A number that is 0 for short keys and rises along long ones; None if no key is long.
 
     Slices grow with the input so that there are never many more than ``MAX_SLICES`` cut points.
+    These enter the plan as one constant array, as a join would copy a key's points to every row.
     """
     total = rows.count()
     slice_rows = max(SLICE_ROWS, total // MAX_SLICES)
-    if total <= slice_rows:
+    if total <= 2 * slice_rows:
         return None
-    key_hash = F.xxhash64(*keys)
-    point = F.struct(key_hash.alias("key_hash"), *order)
+    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+    point = F.struct(F.expr(f"{key_hash} AS key_hash"), *order)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(point.alias("point")).sample(stride / slice_rows, seed=0)
     rank = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
     cuts = (
         sample.withColumn("rank", rank)
-        .where(F.col("rank") % stride == 0)
+        .where(f"rank % {stride} = 0")
         .select("point.key_hash", F.to_json("point", _EXACT_TIMES).alias("text"))
         .collect()
     )
@@ -156,14 +159,20 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     listing = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
     points = F.from_json(listing, ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
     passed = _count_at_most(F.sort_array(points), len(cuts), point)
-    return F.when(key_hash.isin(*{cut.key_hash for cut in cuts}), passed + 1).otherwise(0)
+    long_keys = ", ".join({f"{cut.key_hash}L" for cut in cuts})
+    return F.when(F.expr(f"{key_hash} IN ({long_keys})"), passed + 1).otherwise(0)
 
 
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) <= value, count + step).otherwise(count)
+    def search(sought: Column) -> Column:
+        def advance(count: Column, step: Column) -> Column:
+            further = count + step
+            return F.when(F.get(ascending, further - 1) <= sought, further).otherwise(count)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    # Passing the value through a lambda computes it once, not in every step.
+    return F.transform(F.array(value), search)[0]

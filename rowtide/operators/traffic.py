@@ -3,23 +3,14 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions import times
 from rowtide.functions.json_text import UNREAD
-from rowtide.functions.times import (
-    HOUR,
-    epoch_of,
-    epoch_seconds,
-    floor_div,
-    floor_to,
-    plus_seconds,
-    time_of,
-)
 from rowtide.operators.envelopes import LIVE_TYPES, decode_envelopes, is_change, read_changes
 from rowtide.operators.rejects import REJECTED, rejection
 from rowtide.schemas import MESSAGE_COLUMNS
-from rowtide.sources.scratch import staged
 
 COUNTERS = {
     "inserts": "insert",
@@ -39,16 +30,16 @@ _RHYTHM_PRIOR = 2000
 def window_counts(messages: DataFrame, width: int, allowed_delay: int) -> DataFrame:
     """Changes per table, type and window of their own time, beside those that came too late.
 
-    Lateness is judged by each message's own arrival time, not by a watermark, so the counts do not
-    depend on how the stream happens to be cut into batches.
+    Lateness is measured against each message's own arrival, not against a watermark, so the counts
+    do not depend on how the stream happens to be cut into batches.
     """
-    ts = F.col("ts")
-    too_late = F.when(ts < epoch_seconds(F.col("msg_time")) - allowed_delay, "too_late")
-    ones = read_changes(messages, data=UNREAD).where(ts.isNotNull()).select(
+    too_late = F.col("ts") < times.epoch_seconds("msg_time") - allowed_delay
+    changes = read_changes(messages, data=UNREAD).where("ts IS NOT NULL")
+    ones = changes.select(
         "source_table",
-        floor_to(ts, width).alias("window_start"),
-        *((F.col("change_type") == kind).cast("long").alias(name) for name, kind in COUNTERS.items()),
-        rejection(too_late, MESSAGE_COLUMNS),
+        times.floor_to("ts", width).alias("window_start"),
+        *(F.expr(f"bigint(change_type = '{kind}') AS {name}") for name, kind in COUNTERS.items()),
+        rejection(F.when(too_late, "too_late"), MESSAGE_COLUMNS),
     )
     return add_counts(ones, [*WINDOW, REJECTED])
 
@@ -64,94 +55,82 @@ def arrival_spans(messages: DataFrame, database: str, longest_pause: int) -> Dat
     Messages that are no change of the database still tell the time; they have a null table.
     """
     counts = is_change() & (F.col("source_db") == database)
-    time = F.col("msg_time")
     return (
         decode_envelopes(messages, data=UNREAD)
         .groupBy(
             F.when(counts, F.col("source_table")).alias("source_table"),
-            floor_div(epoch_seconds(time), longest_pause).alias("span"),
+            times.floor_to(times.epoch_seconds("msg_time"), longest_pause).alias("span"),
         )
-        .agg(F.min(time).alias("first_time"), F.max(time).alias("last_time"))
+        .agg(F.min("msg_time").alias("first_time"), F.max("msg_time").alias("last_time"))
     )
 
 
 def silences(spans: DataFrame, longest_pause: int) -> DataFrame:
     """Gaps of more than ``longest_pause`` seconds in arrival spans; an open one has no end."""
     now = spans.select(F.max("last_time")).scalar()
-    resumed = F.lead("first_time").over(Window.partitionBy("source_table").orderBy("span"))
-    gaps = spans.dropna(subset="source_table").select(
-        "source_table", F.col("last_time").alias("silent_from"), resumed.alias("silent_until")
+    gaps = spans.where("source_table IS NOT NULL").selectExpr(
+        "source_table",
+        "last_time AS silent_from",
+        "lead(first_time) OVER (PARTITION BY source_table ORDER BY span) AS silent_until",
     )
-    overdue = plus_seconds(F.col("silent_from"), longest_pause)
+    overdue = times.plus_seconds(F.col("silent_from"), longest_pause)
     return gaps.where(F.coalesce("silent_until", now) > overdue)
 
 
-def forecast(messages: DataFrame, database: str, learn_from: date, start: date, end: date) -> DataFrame:
+def forecast(
+    messages: DataFrame, database: str, learn_from: date, start: date, end: date
+) -> DataFrame:
     """Each table's expected and actual changes per hour of ``[start, end)``.
 
     The model is learnt from ``[learn_from, start)``: a daily volume for weekdays and one for
     weekends, spread over the hours by the table's rhythm. Rushes are clipped before learning, and a
-    quiet table borrows the rhythm of all tables.
+    quiet table borrows the rhythm of all tables. Only integers are summed, so results repeat.
     """
-    first, split, last = (epoch_of(day) // HOUR for day in (learn_from, start, end))
-    hour = F.col("hour")
-    counts = staged(
-        read_changes(messages, types=LIVE_TYPES, database=database, data=UNREAD)
-        .withColumn("hour", floor_div(epoch_seconds(F.col("msg_time")), HOUR))
-        .where((hour >= first) & (hour < last))
-        .groupBy("source_table", "hour")
-        .agg(F.count("*").alias("actual"))
-    )
-    hour_start = time_of(hour * HOUR)
-    hours = (
-        counts.where(hour < split)
-        .select("source_table")
-        .distinct()
-        .withColumn("hour", F.explode(F.sequence(F.lit(first).cast("long"), F.lit(last - 1))))
-        .join(counts, ["source_table", "hour"], "left")
+    first, split, last = map(times.epoch_of, (learn_from, start, end))
+    table = Window.partitionBy("source_table")
+    hour_of_day = Window.partitionBy("source_table", F.pmod("hour", F.lit(times.DAY)))
+    kind_of_day = Window.partitionBy("source_table", F.expr("weekday(date(hour_start)) >= 5"))
+    is_past, actual = F.col("hour") < split, F.col("actual")
+    usual = F.median(F.when(is_past, actual)).over(hour_of_day)
+    hourly_mean = F.coalesce(F.avg("learnt").over(kind_of_day), F.avg("learnt").over(table))
+    fitted = (
+        _hourly_counts(messages, database, first, last)
+        .where(F.col("first_hour") < split)
+        .withColumn("learnt", F.when(is_past, F.least(actual, F.ceil(usual * 2 + 3))))
         .withColumns(
             {
-                "actual": F.zeroifnull("actual"),
-                "hour_start": hour_start,
-                "hour_of_day": F.pmod(hour, F.lit(24)),
-                "weekend": F.weekday(hour_start.cast("date")) >= 5,
+                "in_hour": F.sum("learnt").over(hour_of_day),
+                "in_all": F.sum("learnt").over(table),
+                "volume": hourly_mean * 24,
             }
         )
     )
-    volume = F.when(F.col("weekend"), F.col("weekend_volume")).otherwise(F.col("weekday_volume"))
-    return (
-        hours.where(hour >= split)
-        .join(_learn(hours.where(hour < split)), ["source_table", "hour_of_day"])
-        .select("source_table", "hour_start", "actual", (volume * F.col("share")).alias("expected"))
+    pooled = "sum(in_hour) OVER (PARTITION BY hour) / sum(in_all) OVER (PARTITION BY hour)"
+    share = f"(in_hour + {_RHYTHM_PRIOR} * {pooled}) / (in_all + {_RHYTHM_PRIOR})"
+    return fitted.where(~is_past).selectExpr(
+        "source_table", "hour_start", "actual", f"volume * {share} AS expected"
     )
 
 
-def _learn(hours: DataFrame) -> DataFrame:
-    """Daily volumes per table and the share of each hour. Only integers are summed, so it repeats."""
-    slot = ["source_table", "hour_of_day"]
-    usual = F.median("actual").over(Window.partitionBy(*slot))
-    clipped = hours.withColumn("changes", F.least("actual", F.ceil(usual * 2 + 3)))
-    weekend = F.col("weekend")
-    slots = staged(
-        clipped.groupBy(*slot).agg(
-            F.sum("changes").alias("changes"),
-            F.sum(F.when(weekend, F.col("changes")).otherwise(0)).alias("weekend_changes"),
-            F.count("*").alias("days"),
-            F.count_if(weekend).alias("weekend_days"),
+def _hourly_counts(messages: DataFrame, database: str, first: int, last: int) -> DataFrame:
+    """Per table with a change in the epoch seconds ``[first, last)``, the count of every hour."""
+    return (
+        read_changes(messages, types=LIVE_TYPES, database=database, data=UNREAD)
+        .withColumn("hour", times.floor_to(times.epoch_seconds("msg_time"), times.HOUR))
+        .where(f"hour >= {first} AND hour < {last}")
+        .groupBy("source_table", "hour")
+        .agg(F.expr("count(*) AS actual"))
+        .groupBy("source_table")
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(hour, actual))) AS by_hour"),
+            F.expr("min(hour) AS first_hour"),
         )
-    )
-    pooled = slots.groupBy("hour_of_day").agg(F.sum("changes").alias("pooled"))
-
-    def whole_day(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy("source_table"))
-
-    total, on_weekends = whole_day("changes"), whole_day("weekend_changes")
-    days, weekend_days = F.col("days"), F.col("weekend_days")
-    prior = _RHYTHM_PRIOR * F.col("pooled") / whole_day("pooled")
-    weekday_volume = F.try_divide(total - on_weekends, days - weekend_days)
-    return slots.join(pooled, "hour_of_day").select(
-        *slot,
-        ((F.col("changes") + prior) / (total + _RHYTHM_PRIOR)).alias("share"),
-        F.coalesce(weekday_volume, total / days).alias("weekday_volume"),
-        F.coalesce(F.try_divide(on_weekends, weekend_days), total / days).alias("weekend_volume"),
+        .selectExpr("*", f"explode(sequence({first}L, {last - 1}L, {times.HOUR})) AS hour")
+        .withColumns(
+            {
+                "actual": F.expr("zeroifnull(by_hour[hour])"),
+                "hour_start": times.time_of(F.col("hour")),
+            }
+        )
+        .drop("by_hour")
     )

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DecimalType
+from pyspark.sql.types import DecimalType
 
 from rowtide.functions.json_text import members
-from rowtide.functions.values import integer, typed
+from rowtide.functions.values import boolean, integer, typed
 from rowtide.operators.dimensions import latest_rows
 from rowtide.operators.envelopes import of_source_rows, read_changes
 from rowtide.operators.keyed import aggregate
@@ -15,9 +15,6 @@ from rowtide.sources.scratch import staged
 
 MONEY = DecimalType(12, 2)
 
-PRODUCTS, BRANDS, CATEGORIES = "dim_product", "dim_brand", "dim_category"
-PURCHASES, LINES, PAYMENTS = "purchase", "purchase_line", "payment"
-
 PURCHASE_PART_SCHEMA = (
     "source_table string, row_id string, purchase_id string, live boolean, product_id string, "
     "quantity bigint, unit_price decimal(12,2), member_id string, status string, "
@@ -30,36 +27,40 @@ WIDE_LINE_SCHEMA = (
 
 
 def wide_products(messages: DataFrame, rules: DataFrame) -> DataFrame:
-    """Typed products with their brand's and category's name; ``broken`` if either id finds no row."""
-    relevant = rules.where(F.col("sink_table").isin(PRODUCTS, BRANDS, CATEGORIES))
-    data = F.col("data")
+    """Typed products with their brand's and category's name; ``broken`` if an id finds no row."""
+    relevant = rules.where("sink_table IN ('dim_product', 'dim_brand', 'dim_category')")
     rows = staged(
         latest_rows(routed_changes(messages, relevant)).select(
             *DIMENSION_ROW,
-            *(data[name].alias(name) for name in ("title", "name", "brand_id", "category_id")),
-            typed(data["price"], MONEY).alias("price"),
-            typed(data["on_sale"], BooleanType()).alias("on_sale"),
+            "data.title",
+            "data.name",
+            "data.brand_id",
+            "data.category_id",
+            typed("data.price", MONEY).alias("price"),
+            boolean("data.on_sale").alias("on_sale"),
         )
     )
-    wide = rows.where(F.col("sink_table") == PRODUCTS)
-    broken = F.lit(False)
-    for role, sink_table in (("brand", BRANDS), ("category", CATEGORIES)):
-        wanted, found = F.col(f"{role}_id"), F.col(f"{role}_key")
-        named = rows.where(F.col("sink_table") == sink_table).select(
-            F.col("row_key").alias(f"{role}_key"), F.col("name").alias(f"{role}_name")
+
+    def names_of(role: str) -> DataFrame:
+        table = rows.where(f"sink_table = 'dim_{role}'")
+        return table.selectExpr(f"row_key AS {role}_key", f"name AS {role}_name")
+
+    broken = "brand_id IS DISTINCT FROM brand_key OR category_id IS DISTINCT FROM category_key"
+    return (
+        rows.where("sink_table = 'dim_product'")
+        .join(names_of("brand"), F.expr("brand_id = brand_key"), "left")
+        .join(names_of("category"), F.expr("category_id = category_key"), "left")
+        .selectExpr(
+            "row_key AS product_id",
+            "title",
+            "price",
+            "on_sale",
+            "brand_id",
+            "brand_name",
+            "category_id",
+            "category_name",
+            f"{broken} AS broken",
         )
-        wide = wide.join(named, wanted == found, "left")
-        broken = broken | (wanted.isNotNull() & found.isNull())
-    return wide.select(
-        F.col("row_key").alias("product_id"),
-        "title",
-        "price",
-        "on_sale",
-        "brand_id",
-        "brand_name",
-        "category_id",
-        "category_name",
-        broken.alias("broken"),
     )
 
 
@@ -68,41 +69,39 @@ def purchase_parts(messages: DataFrame, database: str) -> DataFrame:
     wanted = members(
         "id", "purchase_id", "product_id", "quantity", "unit_price", "member_id", "status", "amount"
     )
-    tables = (PURCHASES, LINES, PAYMENTS)
+    tables = ("purchase", "purchase_line", "payment")
     changes = read_changes(messages, database=database, tables=tables, data=wanted)
-    is_purchase = F.col("source_table") == PURCHASES
     return of_source_rows(changes).select(
         "source_table",
         "row_id",
-        F.when(is_purchase, F.col("row_id")).otherwise(F.col("data.purchase_id")).alias("purchase_id"),
-        (F.col("change_type") != "delete").alias("live"),
+        F.expr("if(source_table = 'purchase', row_id, data.purchase_id) AS purchase_id"),
+        F.expr("change_type != 'delete' AS live"),
         "data.product_id",
-        integer(F.col("data.quantity")).alias("quantity"),
-        typed(F.col("data.unit_price"), MONEY).alias("unit_price"),
+        integer("data.quantity").alias("quantity"),
+        typed("data.unit_price", MONEY).alias("unit_price"),
         "data.member_id",
         "data.status",
-        typed(F.col("data.amount"), MONEY).alias("amount"),
+        typed("data.amount", MONEY).alias("amount"),
         *CHANGE_ORDER,
     )
 
 
 def wide_lines(parts: DataFrame) -> DataFrame:
     """Join the current parts: each live line of a live purchase, with that purchase's payments."""
-    live = parts.where("live").dropna(subset="purchase_id")
-    table = F.col("source_table")
-    paid = F.zeroifnull(F.sum(F.when(table == PAYMENTS, F.col("amount").cast("decimal(28,2)"))))
+    live = parts.where("live AND purchase_id IS NOT NULL")
+    paid = "sum(cast(amount AS decimal(28,2))) FILTER (WHERE source_table = 'payment')"
     purchases = aggregate(
-        live.where(table != LINES),
+        live.where("source_table != 'purchase_line'"),
         ["purchase_id"],
-        F.max(F.when(table == PURCHASES, F.struct("member_id", "status"))).alias("purchase"),
-        F.count_if(table == PAYMENTS).alias("payments"),
-        paid.alias("paid"),
-    ).dropna(subset="purchase")
+        F.expr("max(if(source_table = 'purchase', struct(member_id, status), NULL)) AS purchase"),
+        F.expr("count_if(source_table = 'payment') AS payments"),
+        F.expr(f"zeroifnull({paid}) AS paid"),
+    )
     return (
-        live.where(table == LINES)
-        .join(purchases, "purchase_id")
-        .select(
-            F.col("row_id").alias("line_id"),
+        live.where("source_table = 'purchase_line'")
+        .join(purchases.where("purchase IS NOT NULL"), "purchase_id")
+        .selectExpr(
+            "row_id AS line_id",
             "purchase_id",
             "product_id",
             "quantity",

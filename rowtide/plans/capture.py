@@ -30,7 +30,8 @@ def ods_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ods_capture_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the events that a capture of the whole database without a snapshot picks up."""
-    events = binlog.decode_events(Shop(spark, data_dir).table("binlog_events"), images=UNREAD)
+    log = Shop(spark, data_dir).table("binlog_events")
+    events = binlog.decode_events(log, before=UNREAD, after=UNREAD)
     live = events.where(binlog.is_live_event(DATABASE))
     return live.select("event_no", "source_db", "source_table", "op", "changed_ms").distinct()
 

@@ -49,15 +49,15 @@ def dim_sync_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all dimension tables from the topic: the latest routed row per key."""
-    rows = jobs.rebuild_dimensions(*_topic_and_rules(spark, data_dir), scratch_folder(spark))
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    rows = jobs.rebuild_dimensions(messages, rules, scratch_folder(spark))
     return rows.withColumn("data", entries("data"))
 
 
 def dim_merge_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic into the existing cells, this time with deletes and key changes."""
-    store = CellStore(spark, scratch_folder(spark))
-    previous = Shop(spark, data_dir).table("dim_cells")
-    return jobs.merge_into_store(*_topic_and_rules(spark, data_dir), store, previous)
+    shop, store = Shop(spark, data_dir), CellStore(spark, scratch_folder(spark))
+    return jobs.merge_into_store(*shop.topic_and_rules(), store, previous=shop.table("dim_cells"))
 
 
 def dim_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def dim_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     store = CellStore(spark, scratch_folder(spark))
     store.seed(shop.table("dim_cells"))
-    dump, rules = shop.table("product_snapshot"), shop.table("routing_rules")
+    dump, rules = shop.table("product_snapshot"), shop.first_rules()
     actions = jobs.refresh_table(dump, "product", rules, store)
     return actions.select("row_key", "action", entries("data").alias("data"))
 
@@ -80,54 +80,61 @@ def dim_store_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_external_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the upserts that bring an external SQL store to the latest dimension rows."""
-    return jobs.sync_external(*_topic_and_rules(spark, data_dir), STORE_SCHEMA, scratch_folder(spark))
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    return jobs.sync_external(messages, rules, STORE_SCHEMA, scratch_folder(spark))
 
 
 def dim_stale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that linger because the dimension job drops deletes and ignores key changes."""
-    routed = routed_changes(*_topic_and_rules(spark, data_dir), types=CHANGE_TYPES, old=WHOLE)
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    routed = routed_changes(messages, rules, types=CHANGE_TYPES, old=WHOLE)
     return dimensions.stale_rows(routed)
 
 
 def dim_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every dimension row with its period of validity."""
-    return jobs.write_history(*_topic_and_rules(spark, data_dir), scratch_folder(spark))
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    return jobs.write_history(messages, rules, scratch_folder(spark))
 
 
 def dim_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """A full end-of-day copy of every dimension for each of the ``SNAPSHOT_DAYS``."""
-    messages, rules = _topic_and_rules(spark, data_dir)
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
     return jobs.write_daily_snapshots(messages, rules, *SNAPSHOT_DAYS, scratch_folder(spark))
 
 
 def dim_net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net difference of the dimensions between the two moments of ``INCREMENT``."""
-    routed = routed_changes(*_topic_and_rules(spark, data_dir), types=CHANGE_TYPES)
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    routed = routed_changes(messages, rules, types=CHANGE_TYPES)
     return dimensions.net_changes(routed, *INCREMENT)
 
 
 def dim_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension rows that several databases or tables overwrite."""
-    return dimensions.key_collisions(routed_changes(*_topic_and_rules(spark, data_dir)))
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    return dimensions.key_collisions(routed_changes(messages, rules))
 
 
 def dim_product_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write products with their brand and category as one typed table."""
-    return write_table(wide_products(*_topic_and_rules(spark, data_dir)), scratch_folder(spark))
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    return write_table(wide_products(messages, rules), scratch_folder(spark))
 
 
 def fact_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase line with its product as that stood at the time of the purchase."""
-    sides = facts_and_versions(*_topic_and_rules(spark, data_dir), LINE_PRODUCTS)
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
+    sides = facts_and_versions(messages, rules, LINE_PRODUCTS)
     return lookup_as_of(sides).select(
         F.col("fact.id").alias("line_id"),
         F.col("row_key").alias("product_id"),
         "ts",
-        integer(F.col("fact.quantity")).alias("quantity"),
+        integer("fact.quantity").alias("quantity"),
         F.col("version_ts").alias("product_ts"),
         "version.title",
         "version.brand_id",
-        typed(F.col("version.price"), MONEY).alias("price"),
+        typed("version.price", MONEY).alias("price"),
     )
 
 
@@ -135,7 +142,7 @@ def stream_fact_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase line with its live product, waiting up to an hour for one that is not there."""
     shop = Shop(spark, data_dir)
     output, options = drained_run(spark)
-    job = FactEnricher(spark, output, lambda: shop.table("routing_rules"), LINE_PRODUCTS)
+    job = FactEnricher(spark, output, shop.first_rules, LINE_PRODUCTS)
     job.run(shop.stream("dim_topic"), options)
     job.finish()
     return job.output.read().select(
@@ -152,11 +159,6 @@ def stream_dim_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Only those changes that really alter a dimension row, for example to refresh caches."""
     shop = Shop(spark, data_dir)
     output, options = drained_run(spark)
-    job = ChangeFeed(spark, output, lambda: shop.table("routing_rules"))
+    job = ChangeFeed(spark, output, shop.first_rules)
     job.run(shop.stream("dim_topic"), options)
     return job.output.read()
-
-
-def _topic_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    shop = Shop(spark, data_dir)
-    return shop.table("dim_topic"), shop.table("routing_rules")

@@ -21,7 +21,7 @@ _HEADER = (*POSITION, "source_db", "source_table", "change_type", "ts", "xid")
 
 
 def dim_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension job: drop bad messages and deletes, and prune and tag each change by its rule."""
+    """The dimension job: drop bad messages and deletes; prune and tag each change by its rule."""
     shop = Shop(spark, data_dir)
     output, options = drained_run(spark)
     rules = creating_tables(shop.final_rules, DimensionTables(spark, output))
@@ -31,50 +31,48 @@ def dim_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_live_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dimension job with the topic and the rule changes as two streams that run side by side."""
+    """The dimension job with the topic and the rule changes as two streams, side by side."""
     shop = Shop(spark, data_dir)
     output, options = drained_run(spark)
     keeper = RuleKeeper(spark, output, CONFIG, DimensionTables(spark, output))
-    keeper.load_snapshot(shop.table("routing_rules"))
-    messages, rule_log = shop.stream("dim_topic"), shop.stream("rule_changes")
-    return enriched(run_live_routing(messages, rule_log, keeper, output, options).routed())
+    keeper.load_snapshot(shop.first_rules())
+    router = DimensionRouter(spark, output, keeper.current)
+    run_live_routing(router, shop.stream("dim_topic"), keeper, shop.stream("rule_changes"), options)
+    return enriched(router.routed())
 
 
 def cdc_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of every envelope; a malformed message gives no row and stops nothing."""
     envelopes = decode_envelopes(Shop(spark, data_dir).table("dim_topic"), data=UNREAD)
-    return envelopes.where(~F.col("malformed")).select(*_HEADER, "commit", "xoffset")
+    return envelopes.where("NOT malformed").select(*_HEADER, "commit", "xoffset")
 
 
 def cdc_filter_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The envelopes that the dimension job keeps: inserts, updates and rows of a table load."""
-    return cdc_parse(spark, data_dir).where(F.col("change_type").isin(*WRITE_TYPES)).select(*_HEADER)
+    headers = cdc_parse(spark, data_dir)
+    return headers.where(F.col("change_type").isin(*WRITE_TYPES)).select(*_HEADER)
 
 
 def dim_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension row that each routed change goes to."""
-    shop = Shop(spark, data_dir)
-    routed = routed_changes(shop.table("dim_topic"), shop.table("routing_rules"))
+    routed = routed_changes(*Shop(spark, data_dir).topic_and_rules())
     return routed.select(*_HEADER, "sink_table", "row_key")
 
 
 def dim_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns that each routed change keeps, one row per column."""
-    shop = Shop(spark, data_dir)
-    routed = routed_changes(shop.table("dim_topic"), shop.table("routing_rules"))
+    routed = routed_changes(*Shop(spark, data_dir).topic_and_rules())
     return routed.select(*POSITION, "sink_table", F.explode("data").alias("column_name", "value"))
 
 
 def dim_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dimension job's output for a stored topic, computed in one pass without writing it."""
-    shop = Shop(spark, data_dir)
-    return enriched(routed_changes(shop.table("dim_topic"), shop.table("routing_rules"), old=WHOLE))
+    return enriched(routed_changes(*Shop(spark, data_dir).topic_and_rules(), old=WHOLE))
 
 
 def dim_enriched_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each routed change as its own envelope, pruned and tagged, with value types intact."""
-    shop = Shop(spark, data_dir)
-    messages, rules = shop.table("dim_topic"), shop.table("routing_rules")
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
     return export_envelopes(messages, rules, scratch_folder(spark))
 
 
@@ -89,28 +87,24 @@ def dim_route_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The traffic that is dropped because no rule covers its table."""
-    shop = Shop(spark, data_dir)
-    messages, rules = shop.table("dim_topic"), shop.table("routing_rules")
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
     return accounting.keep_unmatched(messages, rules, scratch_folder(spark))
 
 
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that the dimension job cannot use, with its bytes and the reason."""
-    shop = Shop(spark, data_dir)
-    messages, rules = shop.table("dim_topic"), shop.table("routing_rules")
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
     quarantine = accounting.write_quarantine(messages, rules, scratch_folder(spark))
     return quarantine.select(*POSITION, "msg_time", "reason", "msg_value")
 
 
 def cdc_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many messages were routed and how many were dropped for each reason."""
-    shop = Shop(spark, data_dir)
-    messages, rules = shop.table("dim_topic"), shop.table("routing_rules")
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
     return accounting.audit_topic(messages, rules, scratch_folder(spark))
 
 
 def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routed changes recovered from messages that were wrapped or doubly encoded."""
-    shop = Shop(spark, data_dir)
-    messages, rules = shop.table("dim_topic"), shop.table("routing_rules")
+    messages, rules = Shop(spark, data_dir).topic_and_rules()
     return accounting.replay_quarantine(messages, rules, scratch_folder(spark))

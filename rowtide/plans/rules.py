@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide.functions.json_text import UNREAD
 from rowtide.operators import rule_review, rules
 from rowtide.operators.envelopes import read_changes
+from rowtide.operators.small_side import SmallSide
 from rowtide.plans.shop import CONFIG, STORE_SCHEMA, Shop, drained_run
+from rowtide.schemas import RULE_COLUMNS
 from rowtide.sources.datasets import write_table
 from rowtide.sources.dimension_tables import DimensionTables
 from rowtide.sources.scratch import scratch_folder
@@ -17,15 +19,16 @@ def dim_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     output, options = drained_run(spark)
     keeper = RuleKeeper(spark, output, CONFIG, DimensionTables(spark, output))
-    keeper.load_snapshot(shop.table("routing_rules"))
+    keeper.load_snapshot(shop.first_rules())
     keeper.run(shop.stream("rule_changes"), options)
     return keeper.tables.columns()
 
 
 def config_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source table's last rule with defaults filled in; the active ones are also written."""
-    last = rules.last_stored_rules(Shop(spark, data_dir).rule_steps())
-    return write_table(last, scratch_folder(spark), by=["active"])
+    last = SmallSide(rules.last_stored_rules(Shop(spark, data_dir).rule_steps())).rows
+    write_table(last.where("active").select(*RULE_COLUMNS).hint("rebalance"), scratch_folder(spark))
+    return last
 
 
 def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,28 +38,25 @@ def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistakes in the rules that would break table creation or silently lose data."""
-    shop = Shop(spark, data_dir)
-    changes = read_changes(shop.table("dim_topic"), data=UNREAD)
-    return rules.rule_problems(shop.table("routing_rules"), changes)
+    messages, first_rules = Shop(spark, data_dir).topic_and_rules()
+    return rules.rule_problems(first_rules, read_changes(messages, data=UNREAD))
 
 
 def dim_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable rule's create-table statement for an external store."""
-    usable = rules.usable_rules(Shop(spark, data_dir).table("routing_rules"))
+    usable = rules.usable_rules(Shop(spark, data_dir).first_rules())
     return usable.select("source_table", rules.create_statement(STORE_SCHEMA).alias("ddl"))
 
 
 def rule_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's column list against the columns that really arrive."""
-    shop = Shop(spark, data_dir)
-    return rule_review.column_coverage(shop.table("dim_topic"), shop.table("routing_rules"))
+    return rule_review.column_coverage(*Shop(spark, data_dir).topic_and_rules())
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the final rules against the original ones over the whole topic."""
     shop = Shop(spark, data_dir)
-    messages = shop.table("dim_topic")
-    return rule_review.change_impact(messages, shop.table("routing_rules"), shop.final_rules())
+    return rule_review.change_impact(*shop.topic_and_rules(), shop.final_rules())
 
 
 def dim_rule_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

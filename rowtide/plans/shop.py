@@ -31,45 +31,61 @@ SCHEMAS = {
 }
 
 # Compressed JSON takes far longer to parse than to read, yet Spark gives each task several
-# megabytes of it. Inputs too small to occupy every core that way are dealt out in finer shares.
-_JSON_TABLES = ("dim_topic", "cart_topic", "binlog_events")
+# megabytes of it. Inputs too small to occupy half the cores that way are dealt out by position.
+_DEALT_BY = {"dim_topic": "msg_offset", "cart_topic": "msg_offset", "binlog_events": "event_no"}
 _COARSE_SHARE_BYTES = 4 * 2**20
-_FINE_SHARE_BYTES = 2**19
+_FINE_SHARE_BYTES = 2**18
 
 
 class Shop:
-    """Reads the tables of a data folder with their declared schemas."""
+    """Reads the tables of a data folder with their declared schemas.
+
+    Plans that do not parse the messages pass ``parsed=False``, which never adds a shuffle.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
         self._data_dir = data_dir
 
-    def table(self, name: str) -> DataFrame:
+    def path(self, name: str) -> str:
+        """Where a table is stored."""
+        return f"{self._data_dir}/{name}.parquet"
+
+    def table(self, name: str, *, parsed: bool = True) -> DataFrame:
         """A table as it is stored."""
-        return self._spread(name, self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name)))
+        rows = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self._spread(name, rows) if parsed else rows
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, *, parsed: bool = True) -> DataFrame:
         """A table's files as a stream."""
-        return self._spread(name, stream_files(self._spark, self._path(name), SCHEMAS[name]))
+        rows = stream_files(self._spark, self.path(name), SCHEMAS[name])
+        return self._spread(name, rows) if parsed else rows
+
+    def topic_and_rules(self) -> tuple[DataFrame, DataFrame]:
+        """The change topic and the routing rules as they stood at first."""
+        return self.table("dim_topic"), self.first_rules()
+
+    def first_rules(self) -> DataFrame:
+        """The snapshot of the routing rules."""
+        return self.table("routing_rules")
 
     def rule_steps(self) -> DataFrame:
         """The whole past of the routing rules."""
-        return rule_steps(self.table("routing_rules"), self.table("rule_changes"), CONFIG)
+        return rule_steps(self.first_rules(), self.table("rule_changes"), CONFIG)
 
     def final_rules(self) -> DataFrame:
         """The routing rules after every change logged so far; read anew on each call."""
         return current_rules(self.rule_steps())
 
-    def _path(self, name: str) -> str:
-        return f"{self._data_dir}/{name}.parquet"
-
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in _JSON_TABLES:
+        if name not in _DEALT_BY:
             return rows
-        size = Folder(self._spark, self._path(name)).size()
+        size = Folder(self._spark, self.path(name)).size()
         cores = self._spark.sparkContext.defaultParallelism
         shares = min(cores, size // _FINE_SHARE_BYTES)
-        return rows.repartition(shares) if shares > 1 and size < cores * _COARSE_SHARE_BYTES / 2 else rows
+        if shares < 2 or size >= _COARSE_SHARE_BYTES * cores / 2:
+            return rows
+        return rows.repartition(shares, _DEALT_BY[name])
 
 
 def drained_run(spark: SparkSession) -> tuple[str, RunOptions]:

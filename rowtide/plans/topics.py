@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs.json_topics import compact_changelog, materialize_changelog, publish_table
-from rowtide.operators import json_tables, offsets
-from rowtide.operators.json_tables import Changelog
+from rowtide.operators import changelogs, json_tables, offsets
+from rowtide.operators.changelogs import Changelog
 from rowtide.operators.rejects import accepted
 from rowtide.plans.shop import CART_TOPIC, CHANGE_TOPIC, DATABASE, PRODUCT_SCHEMA, Shop, drained_run
 from rowtide.schemas import POSITION
 from rowtide.sources.scratch import scratch_folder
 from rowtide.sources.topics import ORIGIN, FolderTopic
 from rowtide.streaming import relays
-from rowtide.streaming.changelogs import CART_LINES, WIDE_LINES, CartTotals, PurchaseJoin, Retractions
+from rowtide.streaming.changelogs import (
+    CART_LINES,
+    WIDE_LINES,
+    CartTotals,
+    PurchaseJoin,
+    Retractions,
+)
 from rowtide.streaming.feeds import Deduplicator
 from rowtide.streaming.group_reader import GroupReader
 
@@ -22,7 +28,7 @@ PRODUCTS = Changelog(PRODUCT_SCHEMA, keys=("id",))
 
 def kafka_value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the change topic as text: empty for a null value, null if not UTF-8."""
-    messages = Shop(spark, data_dir).table("dim_topic")
+    messages = Shop(spark, data_dir).table("dim_topic", parsed=False)
     return messages.select(*POSITION, json_tables.message_text().alias("value"))
 
 
@@ -30,7 +36,7 @@ def exactly_once_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every text message of the change topic to another topic exactly once."""
     output, options = drained_run(spark)
     target = FolderTopic(output, "RELAY_TOPIC")
-    relays.run_relay(Shop(spark, data_dir).stream("dim_topic"), target, options)
+    relays.run_relay(Shop(spark, data_dir).stream("dim_topic", parsed=False), target, options)
     value = F.col("msg_value").cast("string").alias("value")
     return target.read(spark).select(*POSITION, "topic", value)
 
@@ -79,7 +85,7 @@ def json_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table's changes as the messages of a keyed changelog."""
     messages = Shop(spark, data_dir).table("dim_topic")
-    return _keyed_texts(json_tables.encode_changes(messages, DATABASE, "product", PRODUCTS))
+    return _keyed_texts(changelogs.encode_changes(messages, DATABASE, "product", PRODUCTS))
 
 
 def upsert_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +113,8 @@ def upsert_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart topic shrunk to each key's last message, keeping the last day's tombstones."""
-    return compact_changelog(Shop(spark, data_dir).table("cart_topic"), scratch_folder(spark))
+    messages = Shop(spark, data_dir).table("cart_topic", parsed=False)
+    return compact_changelog(messages, scratch_folder(spark))
 
 
 def stream_upsert_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,15 +131,15 @@ def stream_purchase_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     target = FolderTopic(f"{output}/topic", "PURCHASE_LINE_TOPIC")
     job = PurchaseJoin(spark, output, DATABASE, target)
     job.run(Shop(spark, data_dir).stream("dim_topic"), options)
-    updates = json_tables.last_updates(target.read(spark), WIDE_LINES, order=POSITION)
-    return json_tables.live_rows(updates, WIDE_LINES)
+    updates = changelogs.last_updates(target.read(spark), WIDE_LINES, order=POSITION)
+    return changelogs.live_rows(updates, WIDE_LINES)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each consumer group has left to read in each partition of both topics."""
     shop = Shop(spark, data_dir)
-    changes = shop.table("dim_topic").withColumn("topic", F.lit(CHANGE_TOPIC))
-    carts = shop.table("cart_topic").withColumn("topic", F.lit(CART_TOPIC))
+    changes = shop.table("dim_topic", parsed=False).withColumn("topic", F.lit(CHANGE_TOPIC))
+    carts = shop.table("cart_topic", parsed=False).withColumn("topic", F.lit(CART_TOPIC))
     return offsets.consumer_lag(shop.table("group_offsets"), changes.unionByName(carts))
 
 

@@ -1,10 +1,9 @@
 """The shapes of the library's inputs and the orders defined on them."""
 
 # A topic: one row per message.
-MESSAGE_SCHEMA = (
-    "msg_partition bigint, msg_offset bigint, msg_time timestamp_ntz, "
-    "msg_key binary, msg_value binary"
-)
+POSITION_SCHEMA = "msg_partition bigint, msg_offset bigint"
+ARRIVAL_SCHEMA = f"{POSITION_SCHEMA}, msg_time timestamp_ntz"
+MESSAGE_SCHEMA = f"{ARRIVAL_SCHEMA}, msg_key binary, msg_value binary"
 POSITION = ("msg_partition", "msg_offset")
 MESSAGE_COLUMNS = (*POSITION, "msg_time", "msg_key", "msg_value")
 

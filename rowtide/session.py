@@ -1,0 +1,26 @@
+"""A Spark session for the command line. The library itself works in any session."""
+
+from collections.abc import Mapping
+
+from pyspark import SparkConf, SparkContext
+from pyspark.sql import SparkSession
+
+# Jobs cache a result and write several outputs from it. Without this setting each output would
+# have a file for every shuffle partition, however few rows there are.
+COALESCE_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    COALESCE_CACHED_PLANS: "true",
+    # Streaming jobs build their plans anew for every batch, and recording the Python call site of
+    # each expression takes longer than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``DEFAULTS``, except where ``spark-submit`` or ``settings`` say otherwise."""
+    given = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    in_force = SparkContext.getOrCreate(given).getConf()
+    missing = {key: value for key, value in DEFAULTS.items() if not in_force.contains(key)}
+    return SparkSession.builder.config(map=missing).getOrCreate()

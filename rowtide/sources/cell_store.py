@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.cells import PLACED_CELL_SCHEMA, migrated_rows, placed_cells
+from rowtide.operators.small_side import SmallSide
 from rowtide.schemas import CELL, CELL_COLUMNS, CHANGE_ORDER
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.dimension_tables import DimensionTables, TableRegistry, part_of, text_columns
@@ -36,14 +37,15 @@ class CellStore:
     def table(self, sink_table: str) -> DataFrame:
         """One table as it is now, with a text column for each column that it was created with."""
         layout = self.tables.definition(sink_table)
-        cells = self.cells.read([part_of(layout)])
-        return migrated_rows(cells, self.tables.definitions.read()).select(*text_columns(layout))
+        cells, layouts = self.cells.read([part_of(layout)]), self.tables.definitions.read()
+        return migrated_rows(cells, SmallSide(layouts)).select(*text_columns(layout))
 
 
 def publish_tables(cells: DataFrame, layouts: DataFrame, tables: DimensionTables) -> DataFrame:
-    """Write cells as tables with exactly the listed columns; returns the rows that were written."""
-    rows = migrated_rows(cells, layouts)
+    """Write cells as tables with exactly the listed columns, and return the rows written."""
+    known = SmallSide(layouts)
+    rows = migrated_rows(cells, known)
     by_table = Dataset(tables.spark, scratch_folder(tables.spark), rows.schema, by=["sink_table"])
     by_table.replace(rows)
-    tables.replace(layouts, lambda part: by_table.read(parts=[part]))
+    tables.replace(known.rows, lambda part: by_table.read(parts=[part]))
     return by_table.read()

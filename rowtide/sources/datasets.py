@@ -33,17 +33,20 @@ class Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
+        """The name of the commit's folder."""
         return f"commit={self.number:08d}-{self.kind}-{self.token}"
 
     @classmethod
     def of(cls, path: str) -> "Commit":
+        """The commit in which a path, relative to its dataset, lies."""
         number, kind, token = path.split("/")[0].removeprefix("commit=").split("-", 2)
         return cls(int(number), kind, token)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    return spark.read.schema(schema).parquet().limit(0)
+    row = F.lit(None).cast(_struct_type(schema)).alias("row")
+    return spark.range(0).select(row).select("row.*").where("false")
 
 
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +80,7 @@ class Dataset:
         gather: bool = True,
     ):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _struct_type(schema)
         self._folder = Folder(spark, path)
         self._by = tuple(by)
         self._part_depth = part_depth or len(by)
@@ -211,7 +214,7 @@ class Dataset:
             rows = rows.hint("rebalance", *self._by)
         (
             rows.withColumns(labels)
-            .select(*map(quoted, self.schema.names), *labels)
+            .selectExpr(*map(quoted, self.schema.names), *labels)
             .write.format(self._format)
             .partitionBy(*labels)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
@@ -232,8 +235,12 @@ class Dataset:
         return reader.option("recursiveFileLookup", "true").load(paths)
 
 
+def _struct_type(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def _label(rows: DataFrame, name: str) -> Column:
     """The value of a column as it appears in a folder's name."""
     if isinstance(rows.schema[name].dataType, StringType):
-        return storage_name(F.col(name))
+        return storage_name(name)
     return F.col(name).cast("string")

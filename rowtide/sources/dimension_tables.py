@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import members
-from rowtide.functions.names import quoted, storage_name
-from rowtide.operators.keyed import SmallSide, earliest
+from rowtide.functions.names import literal, quoted, storage_name
+from rowtide.operators.keyed import earliest
 from rowtide.operators.rules import lists_key, table_options, usable_rules
+from rowtide.operators.small_side import SmallSide
 from rowtide.schemas import RULE_COLUMNS, RULE_SCHEMA
 from rowtide.sources.datasets import Dataset, no_rows
 
@@ -142,10 +143,10 @@ class DimensionTables(TableRegistry):
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet "
-            f"LOCATION {_literal(table.location(table.commits()[0]))} "
-            f"TBLPROPERTIES ('store' = {_literal(self._path)}, "
-            f"'key_column' = {_literal(layout.key_column)}, "
-            f"'sink_extend' = {_literal(layout.sink_extend)})"
+            f"LOCATION {literal(table.location(table.commits()[0]))} "
+            f"TBLPROPERTIES ('store' = {literal(self._path)}, "
+            f"'key_column' = {literal(layout.key_column)}, "
+            f"'sink_extend' = {literal(layout.sink_extend)})"
         )
 
     def _for_each(self, layouts: Iterable[Row], action: Callable[[Row], None]) -> None:
@@ -183,7 +184,3 @@ def stored_column_names(listed: Sequence[str]) -> list[str]:
 def _listed(layouts: DataFrame) -> list[Row]:
     """The descriptions of the tables to act on, one small row each."""
     return layouts.withColumn("stored_as", storage_name(F.col("sink_table"))).collect()
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

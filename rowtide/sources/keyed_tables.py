@@ -22,7 +22,7 @@ BLOCKS = 512
 def block_of(rising: Column, width: int) -> Column:
     """A folder number for a value that rises with time, shared by runs of ``width`` values.
 
-    Numbers come round again after ``BLOCKS`` runs, so stray values cannot multiply the folders.
+    Numbers repeat after ``BLOCKS`` runs, so stray values cannot multiply the folders.
     """
     return F.pmod(floor_div(F.zeroifnull(rising), width), F.lit(BLOCKS))
 

@@ -13,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the cluster's shared checkpoint folder; it lasts as long as the application."""
+    """A new folder in the cluster's shared checkpoint folder; it ends with the application."""
     return Folder(spark, _shared_folder(spark)).make_temporary(f"rowtide-{uuid.uuid4().hex}")
 
 

@@ -39,7 +39,8 @@ class SqlStore:
             with closing(connect()) as connection:
                 for batch in batches:
                     for statement, rows in groupby(batch.to_pylist(), itemgetter("statement")):
-                        connection.cursor().executemany(statement, [row["arguments"] for row in rows])
+                        arguments = [row["arguments"] for row in rows]
+                        connection.cursor().executemany(statement, arguments)
                     connection.commit()
                     yield batch.slice(0, 0)
 

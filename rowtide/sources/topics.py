@@ -1,8 +1,8 @@
 """Topics: on Kafka, or in a folder of Parquet files that stands in for one.
 
 Both kinds read as ``MESSAGE_SCHEMA`` and take the records that ``records`` builds. A record carries
-its *origin*, the position of the input it came from, so consumers can recognise copies. Its *lane*
-is "live", or a reason that sends it to a dead-letter topic in the same write.
+its *origin*, the position of the input it came from, so that consumers can recognise copies. Its
+*lane* is "live", or a reason that sends it to a dead-letter topic in the same write.
 
 Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
 """
@@ -14,7 +14,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from rowtide.functions.times import in_utc
 from rowtide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, POSITION
@@ -28,17 +27,19 @@ _OFFSET_BITS = 48
 
 
 def records(rows: DataFrame, value: Column, *, reason: Column | None = None) -> DataFrame:
-    """Outgoing records for rows that have a position and may have a time, ``msg_key`` and ``seq``."""
+    """Outgoing records for rows with a position and perhaps a time, ``msg_key`` and ``seq``."""
     now = in_utc(F.current_timestamp())
     defaults = {"msg_time": now, "msg_key": F.lit(None), "seq": F.lit(0)}
     missing = {name: default for name, default in defaults.items() if name not in rows.columns}
-    return rows.withColumns(missing).select(
-        *(F.col(name).cast("long") for name in POSITION),
+    lane = F.lit(LIVE) if reason is None else F.coalesce(reason, F.lit(LIVE))
+    return rows.withColumns({**missing, "msg_value": value, "lane": lane}).selectExpr(
+        "bigint(msg_partition) AS msg_partition",
+        "bigint(msg_offset) AS msg_offset",
         "msg_time",
-        F.col("msg_key").cast("binary"),
-        value.cast("binary").alias("msg_value"),
+        "binary(msg_key) AS msg_key",
+        "binary(msg_value) AS msg_value",
         "seq",
-        (F.lit(LIVE) if reason is None else F.coalesce(reason, F.lit(LIVE))).alias("lane"),
+        "lane",
     )
 
 
@@ -66,7 +67,7 @@ def as_log(messages: DataFrame, *further: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType | str, options: Mapping[str, str] | None = None
+    spark: SparkSession, path: str, schema: str, options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Parquet files as a stream: those in a folder as they appear, or a single file."""
     if Folder(spark, path).is_file():
@@ -176,7 +177,7 @@ class KafkaTopic:
         return received.select(
             origin("msg_partition", F.col("partition")).alias("msg_partition"),
             origin("msg_offset", F.col("offset")).alias("msg_offset"),
-            in_utc(F.col("timestamp")).alias("msg_time"),
+            in_utc("timestamp").alias("msg_time"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
             origin("seq", F.lit(0)).cast("int").alias("seq"),

@@ -32,12 +32,12 @@ class LogArchive(MicroBatchJob):
         self._compact_after = compact_after
 
     def process(self, batch: DataFrame, token: str) -> None:
-        day = day_of(floor_div(F.col("changed_ms"), 1000))
-        decoded = decode_events(without_repeats(batch), images=UNREAD).withColumn("day", day)
-        with cached(decoded.select(*LOG_COLUMNS, *FOLDERS, "malformed")) as rows:
+        events = decode_events(without_repeats(batch), before=UNREAD, after=UNREAD)
+        dated = events.withColumn("day", day_of(floor_div("changed_ms", 1000)))
+        with cached(dated.select(*LOG_COLUMNS, *FOLDERS, "malformed")) as rows:
             malformed = rows.where("malformed").withColumn("reason", F.lit("malformed"))
             self.set_aside.append(malformed, token)
-            self.events.append(rows.where(~F.col("malformed")), token)
+            self.events.append(rows.where("NOT malformed"), token)
         self.events.compact(without_repeats, self._compact_after)
 
     def run(self, stream: DataFrame, options: RunOptions) -> None:

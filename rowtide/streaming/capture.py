@@ -14,9 +14,9 @@ RAW_TOPIC = "ODS_DATA_TOPIC"
 
 def captured_records(log: DataFrame, database: str) -> DataFrame:
     """Records for the database's events but snapshot reads; malformed rows get their own lane."""
-    events = decode_events(log, images=UNREAD).where(F.col("malformed") | is_live_event(database))
-    reason = F.when(F.col("malformed"), "malformed")
-    return records(log_positions(events), F.col("envelope"), reason=reason)
+    events, malformed = decode_events(log, before=UNREAD, after=UNREAD), F.col("malformed")
+    taken = log_positions(events.where(malformed | is_live_event(database)))
+    return records(taken, F.col("envelope"), reason=F.when(malformed, "malformed"))
 
 
 def capture_stages(

@@ -1,9 +1,9 @@
 """Jobs over keyed changelogs, where a new value takes back the one before it."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.json_tables import Changelog, decode_updates, encode_difference, retractions
+from rowtide.operators.changelogs import Changelog, decode_updates, encode_difference, retractions
 from rowtide.operators.keyed import matching
 from rowtide.operators.rejects import accepted
 from rowtide.operators.wide_tables import (
@@ -12,7 +12,7 @@ from rowtide.operators.wide_tables import (
     purchase_parts,
     wide_lines,
 )
-from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER
+from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION_SCHEMA
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.scratch import cached
@@ -39,7 +39,7 @@ class Retractions(MicroBatchJob):
     name = "retractions"
 
     def __init__(self, spark: SparkSession, path: str, changelog: Changelog):
-        columns = f"msg_partition bigint, msg_offset bigint, kind string, {changelog.columns}"
+        columns = f"{POSITION_SCHEMA}, kind string, {changelog.columns}"
         self.output = Dataset(spark, f"{path}/rows", columns)
         self._changelog = changelog
         self._held = KeyedTable(
@@ -72,7 +72,9 @@ class CartTotals(MicroBatchJob):
         self._lines = KeyedTable(
             spark, f"{path}/lines", CART_LINES.update_schema, CART_LINES.keys, order=ARRIVAL_ORDER
         )
-        self._totals = KeyedTable(spark, f"{path}/totals", _TOTALS_SCHEMA, ["product_id"], merge=_add_up)
+        self._totals = KeyedTable(
+            spark, f"{path}/totals", _TOTALS_SCHEMA, ["product_id"], merge=_add_up
+        )
 
     def process(self, batch: DataFrame, token: str) -> None:
         self._lines.upsert(accepted(decode_updates(batch, CART_LINES)), token)
@@ -97,8 +99,9 @@ class PurchaseJoin(MicroBatchJob):
     def __init__(self, spark: SparkSession, path: str, database: str, target: Topic):
         self._database = database
         self._target = target
+        keys = ["source_table", "row_id"]
         self._parts = KeyedTable(
-            spark, f"{path}/parts", PURCHASE_PART_SCHEMA, ["source_table", "row_id"], order=CHANGE_ORDER
+            spark, f"{path}/parts", PURCHASE_PART_SCHEMA, keys, order=CHANGE_ORDER
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
@@ -118,23 +121,21 @@ class PurchaseJoin(MicroBatchJob):
                     self._publish(before, parts.merge(before.unionByName(involved)), token)
 
     def _publish(self, before: DataFrame, after: DataFrame, token: str) -> None:
-        origin = {"msg_partition": F.lit(0), "msg_offset": F.lit(self._parts.dataset.revision(token))}
+        revision = self._parts.dataset.revision(token)
+        origin = {"msg_partition": F.lit(0), "msg_offset": F.lit(revision)}
         messages = encode_difference(wide_lines(before), wide_lines(after), WIDE_LINES)
         self._target.send(records(messages.withColumns(origin), F.col("msg_value")))
 
 
 def _terms(lines: DataFrame, sign: int) -> DataFrame:
     """What live cart lines add to their product's totals, or with ``sign`` -1 take from them."""
-
-    def signed(value: Column) -> Column:
-        return F.zeroifnull(value if sign > 0 else -value)
-
-    quantity = F.col("row.quantity").cast("decimal(19,0)")
-    return lines.dropna(subset="row").select(
+    minus = "-" if sign < 0 else ""
+    quantity = f"{minus}cast(row.quantity AS decimal(19,0))"
+    return lines.where("row IS NOT NULL").selectExpr(
         "product_id",
-        F.lit(sign).cast("long").alias("cart_lines"),
-        signed(quantity).cast("decimal(38,0)").alias("quantity"),
-        signed(quantity * F.col("row.unit_price")).cast("decimal(38,2)").alias("amount"),
+        f"bigint({sign}) AS cart_lines",
+        f"cast(zeroifnull({quantity}) AS decimal(38,0)) AS quantity",
+        f"cast(zeroifnull({quantity} * row.unit_price) AS decimal(38,2)) AS amount",
     )
 
 

@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.operators.keyed import SmallSide
 from rowtide.operators.rules import (
     STEP_ORDER,
     STEP_SCHEMA,
@@ -16,28 +15,25 @@ from rowtide.operators.rules import (
     rule_steps,
     snapshot_steps,
 )
-from rowtide.schemas import LOG_SCHEMA, RULE_SCHEMA
+from rowtide.operators.small_side import SmallSide
+from rowtide.sources.addresses import read_log
 from rowtide.sources.dimension_tables import TableRegistry
 from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_log_rows
+from rowtide.sources.topics import Topic
 from rowtide.streaming.runner import MicroBatchJob
 
 # Gives the rules in force. Jobs call it for every batch, so that edits need no restart.
 RuleSource = Callable[[], DataFrame]
 
 
-def rules_from_files(
-    spark: SparkSession, snapshot: str, changes: str | None, config: ConfigTable
-) -> RuleSource:
-    """The rules of a stored snapshot after whatever its change log holds by now."""
+def rules_from_log(snapshot: RuleSource, changes: Topic, config: ConfigTable) -> RuleSource:
+    """The rules of a snapshot after whatever the table's change log holds by now."""
 
     def load() -> DataFrame:
-        rules = spark.read.schema(RULE_SCHEMA).parquet(snapshot)
-        if changes is None:
-            return rules
-        log = spark.read.schema(LOG_SCHEMA).parquet(changes)
-        return current_rules(rule_steps(rules, log, config))
+        rules = snapshot()
+        return current_rules(rule_steps(rules, read_log(rules.sparkSession, changes), config))
 
     return load
 

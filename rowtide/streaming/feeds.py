@@ -16,16 +16,19 @@ from rowtide.operators.facts import FactLookup, facts_and_versions, lookup_on_ar
 from rowtide.operators.keyed import earliest
 from rowtide.operators.routing import routed_changes
 from rowtide.operators.timeline import Timeline, max_before
-from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, DIMENSION_ROW
+from rowtide.schemas import (
+    ARRIVAL_ORDER,
+    ARRIVAL_SCHEMA,
+    CHANGE_ORDER,
+    DIMENSION_ROW,
+    POSITION_SCHEMA,
+)
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.keyed_tables import KeyedTable, block_of
 from rowtide.sources.scratch import cached
 from rowtide.streaming.configuration import RuleSource
 from rowtide.streaming.runner import MicroBatchJob
 
-_POSITION = "msg_partition bigint, msg_offset bigint"
-_ARRIVAL = f"{_POSITION}, msg_time timestamp_ntz"
-
 
 class Deduplicator(MicroBatchJob):
     """Passes on the first of all byte-identical envelopes, however far apart they arrive.
@@ -38,11 +41,12 @@ class Deduplicator(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str):
         identity = "day bigint, digest binary"
-        self._output = Dataset(spark, f"{path}/messages", f"{_ARRIVAL}, value string, {identity}")
+        columns = f"{ARRIVAL_SCHEMA}, value string, {identity}"
+        self._output = Dataset(spark, f"{path}/messages", columns)
         self._seen = KeyedTable(spark, f"{path}/seen", identity, ["digest"], by=["day"])
 
     def process(self, batch: DataFrame, token: str) -> None:
-        envelopes = decode_envelopes(batch, data=UNREAD).where(~F.col("malformed"))
+        envelopes = decode_envelopes(batch, data=UNREAD).where("NOT malformed")
         identified = envelopes.select(
             block_of(F.col("ts"), DAY).alias("day"),
             digest("msg_value").alias("digest"),
@@ -67,31 +71,32 @@ class ChangeFeed(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str, rules: RuleSource):
         row = "sink_table string, row_key string"
-        self.output = Dataset(
-            spark, f"{path}/feed", f"{_POSITION}, {row}, action string, ts bigint, data {ENTRIES}"
-        )
+        columns = f"{POSITION_SCHEMA}, {row}, action string, ts bigint, data {ENTRIES}"
+        self.output = Dataset(spark, f"{path}/feed", columns)
         self._rules = rules
         self._held = KeyedTable(
             spark,
             f"{path}/held",
-            f"{row}, ts bigint, xid bigint, {_POSITION}, data {ENTRIES}",
+            f"{row}, ts bigint, xid bigint, {POSITION_SCHEMA}, data {ENTRIES}",
             DIMENSION_ROW,
             order=CHANGE_ORDER,
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        routed = routed_changes(batch, self._rules()).dropna(subset="row_key")
-        changes = routed.select(*DIMENSION_ROW, "msg_time", *CHANGE_ORDER, entries("data").alias("data"))
+        changes = (
+            routed_changes(batch, self._rules())
+            .where("row_key IS NOT NULL")
+            .select(*DIMENSION_ROW, "msg_time", *CHANGE_ORDER, entries("data").alias("data"))
+        )
+        change = F.struct(*CHANGE_ORDER, "data")
+        alters = (change > F.col("before")) & F.expr("data != before.data")
+        action = F.when(F.isnull("before"), "insert").when(alters, "update")
         with cached(changes), cached(self._held.lookup(changes, without=token)) as held:
             # A held row has no arrival time, which puts it before the batch's own changes.
             both = changes.unionByName(held, allowMissingColumns=True)
-            change, before = F.struct(*CHANGE_ORDER, "data"), F.col("before")
-            scanned = Timeline.of(both, DIMENSION_ROW, ARRIVAL_ORDER).scan(before=max_before(change))
-            action = F.when(before.isNull(), "insert").when(
-                (change > before) & (F.col("data") != before["data"]), "update"
-            )
-            feed = scanned.rows.withColumn("action", action).dropna(subset=["msg_time", "action"])
-            self.output.append(feed, token)
+            timeline = Timeline.of(both, DIMENSION_ROW, ARRIVAL_ORDER)
+            feed = timeline.scan(before=max_before(change)).rows.withColumn("action", action)
+            self.output.append(feed.dropna(subset=["msg_time", "action"]), token)
             self._held.upsert(changes, token)
 
 
@@ -113,7 +118,7 @@ class FactEnricher(MicroBatchJob):
     ):
         fact = f"fact struct<{members(*lookup.fact_members).toDDL()}>"
         version = f"version struct<{members(*lookup.dimension_members).toDDL()}>"
-        keyed = f"row_key string, {_ARRIVAL}"
+        keyed = f"row_key string, {ARRIVAL_SCHEMA}"
         self.output = Dataset(spark, f"{path}/facts", f"{keyed}, {fact}, status string, {version}")
         self._waiting = Dataset(spark, f"{path}/waiting", f"{keyed}, {fact}")
         self._versions = KeyedTable(
@@ -143,5 +148,6 @@ class FactEnricher(MicroBatchJob):
             return
         token = f"end.{self._waiting.commits()[-1].number}"
         nothing = F.lit(None).cast(self.output.schema["version"].dataType)
-        self.output.append(waiting.withColumns({"status": F.lit("missing"), "version": nothing}), token)
+        given_up = waiting.withColumns({"status": F.lit("missing"), "version": nothing})
+        self.output.append(given_up, token)
         self._waiting.replace(waiting.limit(0), token)

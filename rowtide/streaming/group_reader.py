@@ -8,7 +8,7 @@ from rowtide.functions.times import in_utc
 from rowtide.operators.json_tables import decode_rows
 from rowtide.operators.offsets import positions, unread_messages
 from rowtide.operators.rejects import accepted, rejected
-from rowtide.schemas import OFFSET_SCHEMA
+from rowtide.schemas import OFFSET_SCHEMA, POSITION_SCHEMA
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_messages
@@ -33,8 +33,7 @@ class GroupReader(MicroBatchJob):
         schema: StructType,
         commits: DataFrame,
     ):
-        columns = f"msg_partition bigint, msg_offset bigint, {schema.toDDL()}"
-        self.rows = Dataset(spark, f"{path}/rows", columns)
+        self.rows = Dataset(spark, f"{path}/rows", f"{POSITION_SCHEMA}, {schema.toDDL()}")
         self.set_aside = rejected_messages(spark, path)
         self._recorded = Dataset(spark, f"{path}/positions", OFFSET_SCHEMA)
         self._starts = Dataset(spark, f"{path}/starts", OFFSET_SCHEMA)
@@ -47,17 +46,20 @@ class GroupReader(MicroBatchJob):
         return positions(self._commits.unionByName(self._recorded.read()))
 
     def process(self, batch: DataFrame, token: str) -> None:
-        standing = self.positions()
-        self._starts.append(standing, run_of(token))
-        unread = unread_messages(batch, self._starts.written(run_of(token)))
-        with cached(decode_rows(unread, self._schema)) as rows:
+        self._starts.append(self.positions(), run_of(token))
+        start = self._starts.written(run_of(token))
+        with cached(decode_rows(unread_messages(batch, start), self._schema)) as rows:
             self.set_aside.append(rejected(rows), token)
             self.rows.append(accepted(rows), token)
-        reached = unread.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
-        stamped = reached.withColumns({**self._reader, "committed_at": in_utc(F.current_timestamp())})
-        furthest = (
-            standing.unionByName(stamped)
-            .groupBy(*self._reader, "msg_partition")
+        self._recorded.replace(self._positions_after(batch, start), token)
+
+    def _positions_after(self, batch: DataFrame, start: DataFrame) -> DataFrame:
+        stamp = {**self._reader, "committed_at": in_utc(F.current_timestamp())}
+        return (
+            batch.selectExpr("msg_partition", "msg_offset + 1 AS next_offset")
+            .withColumns(stamp)
+            .unionByName(start)
+            .unionByName(self._recorded.read())
+            .groupBy("group_id", "topic", "msg_partition")
             .agg(*(F.max(name).alias(name) for name in ("next_offset", "committed_at")))
         )
-        self._recorded.replace(furthest, token)

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import WHOLE
-from rowtide.operators.routing import ROUTED, classify
+from rowtide.operators.envelopes import CHANGE_TYPES, WRITE_TYPES
+from rowtide.operators.outcomes import DROPPED, OUTCOMES, ROUTED, SET_ASIDE, classify
 from rowtide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from rowtide.sources.datasets import Dataset
 from rowtide.streaming.configuration import RuleKeeper, RuleSource
@@ -15,10 +16,6 @@ from rowtide.streaming.runner import MicroBatchJob, RunOptions, run
 
 log = logging.getLogger(__name__)
 
-SET_ASIDE = ("malformed", "unmatched", "no_data")
-DROPPED = ("delete", "other_type")
-OUTCOMES = (ROUTED, *SET_ASIDE, *DROPPED)
-
 _OUTPUT_SCHEMA = (
     f"{MESSAGE_SCHEMA}, outcome string, source_db string, source_table string, change_type string, "
     "ts bigint, xid bigint, sink_table string, data map<string,string>, old map<string,string>"
@@ -29,13 +26,17 @@ class DimensionRouter(MicroBatchJob):
     """Writes routed changes by sink table and keeps the messages it could not route.
 
     A batch is parsed once and written in one commit, without a shuffle, so each message is either
-    routed or set aside exactly once. Deletes and markers are only counted.
+    routed or set aside exactly once. Markers are only counted, and so are deletes unless
+    ``propagate_deletes`` is set.
     """
 
     name = "routing"
 
-    def __init__(self, spark: SparkSession, path: str, rules: RuleSource):
+    def __init__(
+        self, spark: SparkSession, path: str, rules: RuleSource, propagate_deletes: bool = False
+    ):
         self._rules = rules
+        self._types = CHANGE_TYPES if propagate_deletes else WRITE_TYPES
         self._output = Dataset(
             spark,
             f"{path}/changes",
@@ -46,13 +47,18 @@ class DimensionRouter(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        outcome, counts = F.col("outcome"), Observation()
-        tallies = [F.count_if(outcome == name).alias(name) for name in OUTCOMES]
-        classified = classify(batch, self._rules(), old=WHOLE).observe(counts, *tallies)
-        is_routed = outcome == ROUTED
-        decoded = {name: F.when(is_routed, F.col(name)) for name in ("data", "old")}
-        original = {name: F.when(~is_routed, F.col(name)) for name in ("msg_key", "msg_value")}
-        kept = classified.where(~outcome.isin(*DROPPED)).withColumns(decoded | original)
+        counts = Observation()
+        tallies = [F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES]
+        is_routed = f"outcome = '{ROUTED}'"
+        # A routed change is stored decoded, and any other message as it came.
+        decoded = {name: F.expr(f"if({is_routed}, {name}, NULL)") for name in ("data", "old")}
+        raw = {name: F.expr(f"if({is_routed}, NULL, {name})") for name in ("msg_key", "msg_value")}
+        kept = (
+            classify(batch, self._rules(), types=self._types, old=WHOLE)
+            .observe(counts, *tallies)
+            .where(~F.col("outcome").isin(*DROPPED))
+            .withColumns(decoded | raw)
+        )
         if self._output.append(kept, token):
             log.info("Batch %s: %s", token, counts.get)
 
@@ -62,21 +68,23 @@ class DimensionRouter(MicroBatchJob):
 
     def set_aside(self) -> DataFrame:
         """All messages set aside so far, unchanged, with the ``reason``."""
-        return self._read(*SET_ASIDE).select(*MESSAGE_COLUMNS, F.col("outcome").alias("reason"))
+        return self._read(*SET_ASIDE).selectExpr(*MESSAGE_COLUMNS, "outcome AS reason")
 
     def _read(self, *outcomes: str) -> DataFrame:
         return self._output.read(parts=[f"by_outcome={outcome}" for outcome in outcomes])
 
 
 def run_live_routing(
-    messages: DataFrame, rule_log: DataFrame, keeper: RuleKeeper, path: str, options: RunOptions
-) -> DimensionRouter:
-    """Route with both inputs live: a message meets the rules that have arrived when its batch runs.
+    router: DimensionRouter,
+    messages: DataFrame,
+    keeper: RuleKeeper,
+    rule_log: DataFrame,
+    options: RunOptions,
+) -> None:
+    """Run a router beside the keeper of its rules: a batch meets the rules that have arrived.
 
     The backlog of rule changes is taken first. Otherwise a job that starts, or resumes after a long
     stop, would race its own configuration and set aside changes whose rule was long since made.
     """
-    router = DimensionRouter(messages.sparkSession, path, keeper.current)
     keeper.run(rule_log, replace(options, drain=True))
     run({keeper.name: keeper.writer(rule_log), router.name: router.writer(messages)}, options)
-    return router

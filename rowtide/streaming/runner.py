@@ -11,6 +11,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from rowtide.session import COALESCE_CACHED_PLANS
+
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 1
@@ -94,6 +96,8 @@ class MicroBatchJob(ABC):
             # The query's id lasts as long as its checkpoint. With it in the token, a job that is
             # given a new checkpoint does not mistake its batch 0 for an earlier run's.
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            # This session is the stream's own copy, so the caller's settings stay as they are.
+            batch.sparkSession.conf.set(COALESCE_CACHED_PLANS, "true")
             self.process(batch, f"{query_id}.{batch_id}")
 
         return stream.writeStream.foreachBatch(handle)

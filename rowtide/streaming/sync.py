@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rowtide.functions.json_text import UNREAD
 from rowtide.operators.binlog import (
     as_changes,
     decode_events,
@@ -16,9 +17,10 @@ from rowtide.operators.binlog import (
     snapshot_versions,
 )
 from rowtide.operators.cells import last_of_each_shape, written_cells
-from rowtide.operators.keyed import SmallSide, latest
+from rowtide.operators.keyed import latest
+from rowtide.operators.outcomes import ROUTED, classify
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
-from rowtide.operators.routing import ROUTED, apply_routes, classify, routes
+from rowtide.operators.routing import apply_routes, routes
 from rowtide.operators.rules import sink_layouts
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW, EVENT_ORDER, LOG_COLUMNS, MESSAGE_COLUMNS
 from rowtide.sources.cell_store import CellStore
@@ -72,17 +74,17 @@ class LogSync(MicroBatchJob):
         self._rules = rules
 
     def process(self, batch: DataFrame, token: str) -> None:
-        small_routes = SmallSide(routes(self._rules()))
-        matched = apply_routes(as_changes(decode_events(batch)), small_routes, "left")
-        is_row = is_row_event(self.database)
-        writes = F.col("op").isin("c", "u") & F.col("sink_table").isNotNull()
-        reason = (
-            F.when(F.col("malformed"), "malformed")
-            .when(~is_row, "no_row")
-            .when(F.col("row_key").isNull(), "no_key")
-        )
-        changes = matched.where(writes | ~is_row).select(
-            *DIMENSION_ROW, *EVENT_ORDER, "ts", "data", rejection(reason, LOG_COLUMNS)
+        events = as_changes(decode_events(batch, before=UNREAD), data=F.col("after"))
+        reason = """
+            CASE WHEN malformed THEN 'malformed'
+                 WHEN NOT is_row THEN 'no_row'
+                 WHEN row_key IS NULL THEN 'no_key' END"""
+        unusable = rejection(F.expr(reason), LOG_COLUMNS)
+        changes = (
+            apply_routes(events, routes(self._rules()), "left")
+            .withColumn("is_row", is_row_event(self.database))
+            .where("NOT is_row OR (op IN ('c', 'u') AND sink_table IS NOT NULL)")
+            .select(*DIMENSION_ROW, *EVENT_ORDER, "ts", "data", unusable)
         )
         with cached(latest(changes, [*DIMENSION_ROW, REJECTED], EVENT_ORDER)) as decisive:
             self.set_aside.append(rejected(decisive), token)
@@ -94,7 +96,7 @@ class LogSync(MicroBatchJob):
 
 
 def run_both_layers(log: DataFrame, raw_topic: Topic, sync: LogSync, options: RunOptions) -> None:
-    """Capture a log into the raw topic and sync dimensions from it; each stage resumes on its own."""
+    """Capture a log into the raw topic and sync dimensions from it; each stage resumes alone."""
     stages = capture_stages(log, sync.database, raw_topic)
     stages[sync.name] = sync.writer(as_log(raw_topic.stream(log.sparkSession)))
     run_chained(stages, options)
@@ -123,7 +125,7 @@ class TableReplica(MicroBatchJob):
         self._versions = KeyedTable(spark, f"{path}/rows", columns, [key], order=EVENT_ORDER)
 
     def load_snapshot(self, dump: DataFrame) -> None:
-        """Start from a dump of the table with a ``read_at`` column, unless the job has run before."""
+        """Start from a dump of the table, with a ``read_at`` column, unless the job ran before."""
         self._versions.seed(snapshot_versions(dump, self._key))
 
     def process(self, batch: DataFrame, token: str) -> None:
@@ -134,4 +136,4 @@ class TableReplica(MicroBatchJob):
 
     def read(self) -> DataFrame:
         """The table's rows, each with the ``event_no`` that wrote it; null for a snapshot row."""
-        return self._versions.read().where(~F.col("deleted")).select(*self._schema.names, "event_no")
+        return self._versions.read().where("NOT deleted").select(*self._schema.names, "event_no")
