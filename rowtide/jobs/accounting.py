@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.json_text import WHOLE
 from rowtide.operators import outcomes, quarantine
-from rowtide.schemas import POSITION
+from rowtide.operators.routing import enriched
+from rowtide.schemas import MESSAGE_COLUMNS, POSITION
 from rowtide.sources.datasets import write_table
-from rowtide.sources.scratch import staged
+from rowtide.sources.scratch import cached, staged
+from rowtide.sources.set_aside import rejected_messages
 
 
 class AuditError(RuntimeError):
@@ -29,6 +32,16 @@ def keep_unmatched(messages: DataFrame, rules: DataFrame, path: str) -> DataFram
     return outcomes.unmatched_traffic(kept, rules)
 
 
+def replay_unmatched(set_aside: DataFrame, rules: DataFrame, path: str) -> DataFrame:
+    """Route messages that were set aside for lack of a rule; those still unusable are kept."""
+    retried = outcomes.classify(set_aside.select(*MESSAGE_COLUMNS), rules, old=WHOLE)
+    is_routed = F.col("outcome") == outcomes.ROUTED
+    with cached(retried):
+        left_over = retried.where(~is_routed).withColumnRenamed("outcome", "reason")
+        rejected_messages(set_aside.sparkSession, path).replace(left_over)
+        return write_table(enriched(retried.where(is_routed)), f"{path}/changes", ["sink_table"])
+
+
 def write_quarantine(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:
     """Replace the quarantine by the topic's unusable messages, in one folder per reason."""
     return write_table(quarantine.quarantined(messages, rules), path, ["reason"])
@@ -40,5 +53,5 @@ def replay_quarantine(messages: DataFrame, rules: DataFrame, path: str) -> DataF
     changes = quarantine.recovered_changes(malformed, rules)
     recovered = write_table(changes, f"{path}/recovered", ["sink_table"])
     beyond_repair = malformed.join(recovered, list(POSITION), "left_anti")
-    write_table(beyond_repair, f"{path}/quarantine", ["reason"])
+    rejected_messages(messages.sparkSession, path).replace(beyond_repair)
     return recovered

@@ -30,7 +30,7 @@ _ROW_SCHEMA = (
 def rebuild_dimensions(
     messages: DataFrame, rules: DataFrame, path: str, database: str | None = None
 ) -> DataFrame:
-    """Replace all dimension tables by the topic's latest routed row per key, and return the rows."""
+    """Replace all dimension tables by the topic's latest routed row per key; return the rows."""
     spark = messages.sparkSession
     keyless = rejection(F.when(F.col("row_key").isNull(), "no_key"), MESSAGE_COLUMNS)
     changes = routed_changes(messages, rules).select(
@@ -54,7 +54,9 @@ def merge_into_store(
     return store.read()
 
 
-def refresh_table(dump: DataFrame, table: str, rules: DataFrame, store: CellStore) -> DataFrame:
+def refresh_table(
+    dump: DataFrame, table: str, rules: DataFrame, store: CellStore, key: str = "id"
+) -> DataFrame:
     """Make the dimension fed by ``table`` equal to a dump of it, and return the actions taken.
 
     Only that dimension's folder in the store is read and exchanged.
@@ -62,7 +64,7 @@ def refresh_table(dump: DataFrame, table: str, rules: DataFrame, store: CellStor
     sink = usable_rules(rules).where(F.col("source_table") == table)
     parts = store.cells.dataset.parts_of(sink)
     stored = store.cells.read(parts)
-    actions = staged(cells.refresh_actions(dump, table, rules, stored))
+    actions = staged(cells.refresh_actions(dump, table, rules, stored, key))
     store.cells.dataset.replace_parts(cells.apply_refresh(stored, actions), also=parts)
     return actions
 
@@ -87,7 +89,7 @@ def write_daily_snapshots(
 
 
 def export_envelopes(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:
-    """Write routed changes as JSON lines by sink table, and as a table that adds their positions."""
+    """Write routed changes as JSON lines by sink table, and as a table with their positions."""
     envelopes = write_table(enriched_envelopes(messages, rules), f"{path}/index")
     lines = Dataset(
         messages.sparkSession,

@@ -69,6 +69,28 @@ def merge_with_deletes(cells: DataFrame, routed: DataFrame) -> DataFrame:
     )
 
 
+def store_drift(cells: DataFrame, routed: DataFrame) -> DataFrame:
+    """Count each column's cells by how they compare with the last routed change that writes them.
+
+    A cell is "missing" from the store, "unwritten" by the changes or "equal". One that differs is
+    "behind", so that a sync would replace it, or "ahead", as after a repair by hand.
+    """
+    changes = routed.where("row_key IS NOT NULL").select(*DIMENSION_ROW, *CHANGE_ORDER, "data")
+    writes = latest(written_cells(last_of_each_shape(changes)), CELL, CHANGE_ORDER)
+    state = """
+        CASE WHEN stored IS NULL THEN 'missing'
+             WHEN written IS NULL THEN 'unwritten'
+             WHEN stored.cell_value <=> written.cell_value THEN 'equal'
+             WHEN stored.ts <= written.ts THEN 'behind'
+             ELSE 'ahead' END AS state"""
+    return (
+        cells.selectExpr(*CELL, "struct(cell_value, ts) AS stored")
+        .join(writes.selectExpr(*CELL, "struct(cell_value, ts) AS written"), list(CELL), "full")
+        .groupBy("sink_table", "column_name", F.expr(state))
+        .agg(F.count("*").alias("cells"))
+    )
+
+
 def stored_rows(cells: DataFrame, layouts: SmallSide) -> DataFrame:
     """Gather the cells of the tables in ``layouts`` into rows.
 

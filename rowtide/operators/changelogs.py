@@ -122,14 +122,15 @@ def encode_changes(
 
     data, old = F.col("data"), F.col("old")
     before = F.struct(*(F.coalesce(old[name], data[name]).alias(name) for name in keys))
-    sent_keys = """posexplode(array(if(change_type = 'update' AND former != key, former, NULL), key))
-        AS (seq, sent_key)"""
+    sent_keys = """stack(2,
+        0, if(change_type = 'update' AND former != key, former, NULL),
+        1, key) AS (seq, sent_key)"""
     has_value = F.expr("seq = 1 AND change_type != 'delete'")
     value = F.when(has_value, encode_row(typed_columns("data", schema)))
     return (
         changes.withColumn("before", before)
         .withColumns({"key": key_of("data"), "former": key_of("before")})
-        .selectExpr("*", sent_keys)
+        .selectExpr(*ARRIVAL_ORDER, "change_type", "data", sent_keys)
         .where("sent_key IS NOT NULL")
         .select(*ARRIVAL_ORDER, "seq", F.expr("sent_key AS msg_key"), value.alias("msg_value"))
     )

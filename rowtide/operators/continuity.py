@@ -72,6 +72,14 @@ def out_of_order(messages: DataFrame) -> DataFrame:
     )
 
 
+def scattered_rows(messages: DataFrame) -> DataFrame:
+    """Rows whose changes lie in several partitions, between which a broker keeps no order."""
+    changes = of_source_rows(read_changes(messages, data=ID_ONLY))
+    shares = changes.groupBy(*SOURCE_ROW, "msg_partition").agg(F.expr("count(*) AS changes"))
+    totals = F.expr("count(*) AS partitions"), F.expr("sum(changes) AS changes")
+    return shares.groupBy(*SOURCE_ROW).agg(*totals).where("partitions > 1")
+
+
 def table_loads(messages: DataFrame) -> DataFrame:
     """Initial table loads, each from its start marker to the next, and whether it completed."""
     table, types = ["source_db", "source_table"], [LOAD_START, LOAD_ROW, LOAD_END]

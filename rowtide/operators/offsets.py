@@ -1,10 +1,17 @@
-"""Consumer groups: where each stands in a topic and how much it has left to read."""
+"""Consumer groups: where each stands in a topic, what it has left, and where to rewind it to."""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.json_text import UNREAD
+from rowtide.functions.times import epoch_of
+from rowtide.operators.envelopes import read_changes
 from rowtide.operators.keyed import latest
 from rowtide.operators.small_side import SmallSide
+from rowtide.operators.timeline import Timeline, last_before
+from rowtide.sources.scratch import staged
 
 _PARTITION = ["topic", "msg_partition"]
 
@@ -69,3 +76,28 @@ def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
             unread["oldest"].alias("oldest_unread"),
         )
     )
+
+
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a group backwards, after which it read messages a second time."""
+    reader = ["group_id", *_PARTITION]
+    moments = commits.groupBy(*reader, "committed_at").agg(F.max("next_offset").alias("to_offset"))
+    return (
+        Timeline.of(staged(moments), reader, ["committed_at"])
+        .scan(from_offset=last_before(F.col("to_offset")))
+        .rows.where("to_offset < from_offset")
+        .select(*reader, "committed_at", "from_offset", "to_offset")
+    )
+
+
+def replay_offsets(messages: DataFrame, since: datetime) -> DataFrame:
+    """Per partition, the offset to read from to meet every change made from ``since`` on.
+
+    A broker can only look offsets up by arrival, which misses changes stamped ahead of it.
+    """
+    return (
+        read_changes(messages, data=UNREAD)
+        .where(F.col("ts") >= epoch_of(since))
+        .groupBy("msg_partition")
+        .agg(F.min("msg_offset").alias("next_offset"), F.count("*").alias("changes"))
+    )

@@ -11,6 +11,7 @@ from rowtide.plans.terms_sql import (
     integer,
     last_of,
     member,
+    millis,
     routed,
 )
 
@@ -73,9 +74,9 @@ SNAPSHOT_ENVELOPES = f"""
 WITH {DUMP}
 SELECT id, '{{"before":null,"after":{{' || {PRODUCT_MEMBERS}
     || '}},"source":{{"version":"0.9.1","connector":"mysql","name":"shop_capture","ts_ms":'
-    || epoch_ms(read_at) || ',"snapshot":"false","db":"shop_app","sequence":null,"table":"product",'
+    || {millis("read_at")} || ',"snapshot":"false","db":"shop_app","sequence":null,"table":"product",'
     || '"server_id":0,"gtid":null,"file":"","pos":0,"row":0,"thread":null,"query":null}},'
-    || '"op":"r","ts_ms":' || epoch_ms(read_at) || ',"transaction":null}}' AS envelope
+    || '"op":"r","ts_ms":' || {millis("read_at")} || ',"transaction":null}}' AS envelope
 FROM dump
 """
 

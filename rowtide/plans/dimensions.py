@@ -9,7 +9,7 @@ from rowtide.functions.json_text import WHOLE
 from rowtide.functions.payloads import entries
 from rowtide.functions.values import integer, typed
 from rowtide.jobs import dimensions as jobs
-from rowtide.operators import dimensions
+from rowtide.operators import cells, dimensions
 from rowtide.operators.envelopes import CHANGE_TYPES
 from rowtide.operators.facts import FactLookup, facts_and_versions, lookup_as_of
 from rowtide.operators.routing import routed_changes
@@ -78,6 +78,13 @@ def dim_store_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("data", entries("data"))
 
 
+def dim_store_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored cells are from the topic: a dry run of ``dim_sync_job``."""
+    shop = Shop(spark, data_dir)
+    routed = routed_changes(shop.table("dim_topic"), shop.final_rules())
+    return cells.store_drift(shop.table("dim_cells"), routed)
+
+
 def dim_external_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the upserts that bring an external SQL store to the latest dimension rows."""
     messages, rules = Shop(spark, data_dir).topic_and_rules()

@@ -100,6 +100,19 @@ FROM (
     FROM in_store JOIN wanted USING (sink_table))
 """
 
+CELL_DRIFT = f"""
+WITH {TOPIC}, {RULES},
+writes AS (
+    FROM ({_stored_and_written(routed("changes", "final_rules"))}) WHERE msg_offset NOTNULL
+    {last_of(f"{_ROW}, column_name", CHANGE_ORDER)})
+SELECT sink_table, column_name,
+    CASE WHEN c.ts IS NULL THEN 'missing' WHEN msg_offset IS NULL THEN 'unwritten'
+        WHEN c.cell_value IS NOT DISTINCT FROM w.cell_value THEN 'equal'
+        WHEN c.ts <= w.ts THEN 'behind' ELSE 'ahead' END AS state,
+    count(*) AS cells
+FROM dim_cells c FULL JOIN writes w USING ({_ROW}, column_name) GROUP BY ALL
+"""
+
 UPSERT_STATEMENTS = f"""
 WITH {ROUTED}
 SELECT {_ROW},

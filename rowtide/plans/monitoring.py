@@ -48,7 +48,7 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that hold at least 1% of a partition and would skew keyed work."""
-    return statistics.hot_keys(Shop(spark, data_dir).table("dim_topic"))
+    return statistics.hot_keys(Shop(spark, data_dir).table("dim_topic", parsed=False))
 
 
 def traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

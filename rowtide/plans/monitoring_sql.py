@@ -1,6 +1,6 @@
 """The results of the monitoring plans, or the exact figures they estimate, in DuckDB's SQL."""
 
-from rowtide.plans.terms_sql import POSITION, TOPIC, first_of
+from rowtide.plans.terms_sql import POSITION, TOPIC, first_of, millis
 
 WINDOW_COUNTS = f"""
 WITH {TOPIC}
@@ -38,7 +38,8 @@ FROM changes WHERE source_db NOTNULL AND row_id NOTNULL GROUP BY source_db, sour
 
 SORTED_LAGS = f"""
 WITH {TOPIC}
-SELECT source_table, msg_time::DATE AS day, list_sort(list(epoch_ms(msg_time) - 1000 * ts)) AS lags
+SELECT source_table, msg_time::DATE AS day,
+    list_sort(list({millis("msg_time")} - 1000 * ts)) AS lags
 FROM changes WHERE change_type <> 'bootstrap-insert' AND ts BETWEEN 0 AND 253402300799 GROUP BY ALL
 """
 

@@ -95,6 +95,12 @@ SELECT {POSITION}, {_SOURCE_ROW}, ts,
 FROM of_rows QUALIFY ts < newest_ts
 """
 
+SCATTERED_ROWS = f"""
+WITH {_OF_ROWS}
+SELECT {_SOURCE_ROW}, count(DISTINCT msg_partition) AS partitions, count(*) AS changes
+FROM of_rows GROUP BY ALL HAVING count(DISTINCT msg_partition) > 1
+"""
+
 TABLE_LOADS = f"""
 WITH {TOPIC},
 marks AS (FROM envelopes WHERE source_db NOTNULL AND source_table NOTNULL AND ts NOTNULL),

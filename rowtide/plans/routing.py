@@ -8,6 +8,7 @@ from rowtide.functions.payloads import entries
 from rowtide.jobs import accounting
 from rowtide.jobs.dimensions import export_envelopes
 from rowtide.operators.envelopes import WRITE_TYPES, decode_envelopes
+from rowtide.operators.outcomes import unmatched_messages
 from rowtide.operators.routing import enriched, routed_as_of, routed_changes
 from rowtide.operators.rules import rule_versions
 from rowtide.plans.shop import CONFIG, Shop, drained_run
@@ -80,9 +81,8 @@ def dim_route_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the topic, routing each change by the rule that applied when it happened."""
     shop = Shop(spark, data_dir)
     routed = routed_as_of(shop.table("dim_topic"), rule_versions(shop.rule_steps()))
-    return routed.select(
-        *POSITION, "source_table", "ts", "sink_table", "rule_event_no", entries("data").alias("data")
-    )
+    data = entries("data").alias("data")
+    return routed.select(*POSITION, "source_table", "ts", "sink_table", "rule_event_no", data)
 
 
 def dim_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +91,13 @@ def dim_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounting.keep_unmatched(messages, rules, scratch_folder(spark))
 
 
+def unmatched_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route the messages that had no rule at first and that the final rules cover."""
+    shop = Shop(spark, data_dir)
+    unmatched = unmatched_messages(*shop.topic_and_rules())
+    return accounting.replay_unmatched(unmatched, shop.final_rules(), scratch_folder(spark))
+
+
 def cdc_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that the dimension job cannot use, with its bytes and the reason."""
     messages, rules = Shop(spark, data_dir).topic_and_rules()

@@ -76,6 +76,13 @@ FROM (
     FROM outcomes WHERE outcome = 'unmatched' GROUP BY ALL) t
 """
 
+ROUTED_AT_SECOND_TRY = f"""
+WITH {TOPIC}, {RULES},
+unmatched AS (FROM changes ANTI JOIN (FROM rules WHERE usable) USING (source_table))
+SELECT {_HEADER}, sink_table, data, old
+FROM ({routed("unmatched", "final_rules")}) WHERE change_type <> 'delete'
+"""
+
 QUARANTINED_MESSAGES = rf"""
 WITH {_OUTCOMES},
 keyless AS (SELECT {POSITION}, true AS no_key FROM ({routed("changes", "rules")}) WHERE row_key IS NULL)

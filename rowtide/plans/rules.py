@@ -15,7 +15,7 @@ from rowtide.streaming.configuration import RuleKeeper
 
 
 def dim_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the configuration table, creating sink tables, and list the created tables' columns."""
+    """Follow the configuration table, creating sink tables, and list those tables' columns."""
     shop = Shop(spark, data_dir)
     output, options = drained_run(spark)
     keeper = RuleKeeper(spark, output, CONFIG, DimensionTables(spark, output))

@@ -22,6 +22,11 @@ def boolean(text: str) -> str:
     return f"CASE {text} WHEN 'true' THEN true WHEN 'false' THEN false END"
 
 
+def millis(time: str) -> str:
+    """The epoch millisecond in which a time lies; ``epoch_ms`` would give the nearest."""
+    return f"(epoch_us({time}) // 1000)"
+
+
 def member(payload: str, name: str) -> str:
     """The text of a payload's member; ``name`` is an expression."""
     return f"list_filter({payload}, lambda m: m.key = {name})[1].value"

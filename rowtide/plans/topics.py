@@ -1,5 +1,7 @@
 """Plans that move data between topics and tables: as text, as JSON rows and as keyed changelogs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from rowtide.streaming.group_reader import GroupReader
 MEMBERS = Changelog("id bigint, nickname string, tier string, points bigint", keys=("id",))
 PRODUCTS = Changelog(PRODUCT_SCHEMA, keys=("id",))
 
+REPLAY_SINCE = datetime(2025, 3, 15)
+
 
 def kafka_value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the change topic as text: empty for a null value, null if not UTF-8."""
@@ -143,6 +147,16 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return offsets.consumer_lag(shop.table("group_offsets"), changes.unionByName(carts))
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits by which a consumer group went back, which explain copies downstream of it."""
+    return offsets.rewinds(Shop(spark, data_dir).table("group_offsets"))
+
+
+def replay_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where to rewind a reader of the change topic so that it sees all from ``REPLAY_SINCE`` on."""
+    return offsets.replay_offsets(Shop(spark, data_dir).table("dim_topic"), REPLAY_SINCE)
+
+
 def _keyed_texts(messages: DataFrame) -> DataFrame:
     return messages.select(
         *ORIGIN,

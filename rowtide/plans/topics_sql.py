@@ -149,3 +149,17 @@ SELECT group_id, topic, msg_partition, next_offset, count(*) FILTER (is_unread)
     min(msg_time) FILTER (is_unread) AS oldest_unread
 FROM seen GROUP BY ALL
 """
+
+REWOUND_COMMITS = """
+SELECT group_id, topic, msg_partition, committed_at,
+    lag(max(next_offset)) OVER reader AS from_offset, max(next_offset) AS to_offset
+FROM group_offsets GROUP BY group_id, topic, msg_partition, committed_at
+WINDOW reader AS (PARTITION BY group_id, topic, msg_partition ORDER BY committed_at)
+QUALIFY to_offset < from_offset
+"""
+
+REPLAY_STARTS = f"""
+WITH {TOPIC}
+SELECT msg_partition, min(msg_offset) AS next_offset, count(*) AS changes
+FROM changes WHERE ts >= epoch(DATE '2025-03-15')::BIGINT GROUP BY ALL
+"""

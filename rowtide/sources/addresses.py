@@ -30,7 +30,7 @@ def read_log(spark: SparkSession, source: Topic) -> DataFrame:
     """A change log so far: files of ``LOG_SCHEMA``, or the topic that a log reader publishes to."""
     if isinstance(source, KafkaTopic):
         return as_log(source.read(spark))
-    return spark.read.schema(LOG_SCHEMA).parquet(source.path)
+    return spark.read.schema(LOG_SCHEMA).options(**source.options).parquet(source.path)
 
 
 def stream_log(spark: SparkSession, source: Topic) -> DataFrame:

@@ -191,4 +191,4 @@ Topic = FolderTopic | KafkaTopic
 def _of_lane(stored: DataFrame, lane: str) -> DataFrame:
     """Files that this library did not write have no lanes, and all their messages are live."""
     in_lane = F.coalesce(F.col("lane"), F.lit(LIVE)) == lane
-    return stored.where(in_lane).select(*MESSAGE_COLUMNS, "seq", "topic")
+    return stored.where(in_lane).selectExpr(*MESSAGE_COLUMNS, "zeroifnull(seq) AS seq", "topic")

@@ -28,14 +28,9 @@ from rowtide.streaming.runner import MicroBatchJob
 RuleSource = Callable[[], DataFrame]
 
 
-def rules_from_log(snapshot: RuleSource, changes: Topic, config: ConfigTable) -> RuleSource:
+def rules_from_log(snapshot: DataFrame, changes: Topic, config: ConfigTable) -> DataFrame:
     """The rules of a snapshot after whatever the table's change log holds by now."""
-
-    def load() -> DataFrame:
-        rules = snapshot()
-        return current_rules(rule_steps(rules, read_log(rules.sparkSession, changes), config))
-
-    return load
+    return current_rules(rule_steps(snapshot, read_log(snapshot.sparkSession, changes), config))
 
 
 def creating_tables(rules: RuleSource, tables: TableRegistry) -> RuleSource:

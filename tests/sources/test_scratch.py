@@ -1,0 +1,9 @@
+"""Intermediate results lie in the folder that the cluster shares."""
+
+from rowtide.sources.scratch import SHARED_FOLDER_SETTING, staged
+
+
+def test_staged_rows_are_read_from_the_shared_folder(spark):
+    rows = staged(spark.range(5))
+    assert rows.count() == 5
+    assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in rows.inputFiles())
