@@ -14,6 +14,7 @@ from rowtide.sources.cell_store import CellStore, publish_tables
 from rowtide.sources.datasets import write_table
 from rowtide.sources.dimension_tables import DimensionTables
 from rowtide.sources.sql_store import SqlStore
+from rowtide.streaming.routing import DimensionRouter
 
 
 @command("topic output", f"{RULES} catalog-database {READING}")
@@ -88,6 +89,13 @@ def recover(inputs: Inputs, args: Namespace) -> None:
     accounting.replay_quarantine(inputs.messages(), inputs.rules(), args.output)
 
 
+@command("routed output", f"{RULES} kafka-config")
+def reroute(inputs: Inputs, args: Namespace) -> None:
+    """Route what the command route has set aside, now that there may be rules for it."""
+    set_aside = DimensionRouter(inputs.spark, args.routed, inputs.rules).set_aside()
+    accounting.replay_unmatched(set_aside, inputs.rules(), args.output)
+
+
 @command("source database output", f"{RULES} {READING}")
 def mirror(inputs: Inputs, args: Namespace) -> None:
     """Rebuild the current rows of all of a database's tables from its log."""

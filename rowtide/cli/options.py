@@ -76,6 +76,7 @@ OPTIONS = {
     "rows": _option("PATH", "the Parquet table to publish"),
     "cells": _option("PATH", "Parquet cells of an earlier store, taken over on the first run"),
     "commits": _option("PATH", "Parquet log of the positions that groups have committed"),
+    "routed": _option("PATH", "the output of the command route"),
     "data": _option("PATH", "folder of the shop's tables"),
     # Outputs.
     "output": _option("PATH", "folder for the job's outputs"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from rowtide.functions.names import quoted
+from rowtide.functions.payloads import computed_once
 
 # Ways to read a nested object: every member as text, every member with its JSON type, or no
 # member at all, which still tells whether the object is there. See also ``members``.
@@ -21,8 +22,9 @@ _READ_OPTIONS = {
 _WRITE_OPTIONS = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSS"}
 
 # ``from_json`` passes fractions through a double, so 12345678.25 comes out as 1.234567825E7, and it
-# escapes emoji inside nested values. These find the few texts to which either can happen.
-_EXTREME_FRACTION = r"\.(?:(?<=\d{8}\.)\d|000|\d{9})"
+# escapes emoji inside nested values. These find the few texts to which either can happen: those
+# with a very large, small or long fraction that ends as a bare number does, or with such a letter.
+_EXTREME_FRACTION = r"\.(?:(?<=\d{8}\.)|(?<=0\.)000|\d{8})\d++(?![^,}\]\s])"
 _BEYOND_BASIC_PLANE = r"[\x{10000}-\x{10FFFF}]|\\u[dD]"
 
 
@@ -66,9 +68,6 @@ def with_object(
     A value is malformed unless it is valid UTF-8 and one JSON object in which every member declared
     as an object is an object, null or absent. Members of the ``payload`` keep their exact text.
     Those of the ``header`` are names and whole numbers, which need no such care.
-
-    The parser sits inside a generator because Catalyst copies a plain projection into every filter
-    it pushes down, which would parse each text several times.
     """
     text = f"string({source})"
     schema = StructType([*header, *payload, *members(_CORRUPT)])
@@ -77,7 +76,7 @@ def with_object(
     if texts.fields:
         corrected = _with_exact_texts(parsed, text, schema, texts)
         parsed = F.when(_may_be_altered(text), corrected).otherwise(parsed)
-    once = rows.withColumn(name, F.explode(F.array(parsed)))
+    once = rows.withColumn(name, computed_once(parsed))
     return once.withColumn(name, F.expr(f"if({name}.{_CORRUPT} IS NULL, {name}, NULL)"))
 
 

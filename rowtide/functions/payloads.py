@@ -31,3 +31,11 @@ def overlaid_entries(payload: Column, overlay: Column) -> Column:
 def digest(value: Column | str) -> Column:
     """A SHA-256 stand-in for a message's bytes, so that copies are found without moving them."""
     return F.unhex(F.sha2(value, 256))
+
+
+def computed_once(costly: Column) -> Column:
+    """The value behind a one-row generator, for use as a column of its own.
+
+    Catalyst copies a plain projection into every filter that it pushes down, but not a generator.
+    """
+    return F.explode(F.array(costly))

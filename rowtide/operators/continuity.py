@@ -1,10 +1,10 @@
 """Check that the change topic tells a whole story: nothing lost, reordered or left unfinished."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import UNREAD, WHOLE
-from rowtide.functions.payloads import digest, overlaid_entries
+from rowtide.functions.payloads import computed_once, digest
 from rowtide.operators.envelopes import (
     ID_ONLY,
     decode_envelopes,
@@ -39,22 +39,19 @@ def lost_changes(messages: DataFrame) -> DataFrame:
     # A table load restates a row and a new id has another row's past, so neither is checked.
     renumbered = "change_type = 'update' AND old IS NOT NULL AND map_contains_key(old, 'id')"
     checked = f"previous IS NOT NULL AND change_type != '{LOAD_ROW}' AND NOT ({renumbered})"
+    unequal = """map_filter(previous.data, (name, text) -> if(
+        map_contains_key(old, name),
+        text IS DISTINCT FROM old[name],
+        text IS DISTINCT FROM data[name] AND map_contains_key(data, name)))"""
     comparable = "change_type != 'insert' AND previous.data IS NOT NULL"
-    # Nearly always ``old`` is exactly what is gone, which spares the comparison member by member.
-    explained = "array_except(map_entries(previous.data), map_entries(data)) <=> map_entries(old)"
-    left = F.col("previous.data")
-
-    def is_unequal(entry: Column) -> Column:
-        return F.map_contains_key(left, entry.key) & ~entry.value.eqNullSafe(left[entry.key])
-
-    unequal = F.filter(overlaid_entries(F.col("data"), F.col("old")), is_unequal)["key"]
+    differing = F.expr(f"if({comparable}, sort_array(map_keys({unequal})), array())")
     problem = """
         CASE WHEN change_type = 'insert' THEN if(previous.data IS NULL, NULL, 'missing_delete')
              WHEN previous.data IS NULL THEN 'missing_insert'
              WHEN size(differing) > 0 THEN 'missing_update' END AS problem"""
     return (
-        paired.where(f"{checked} AND NOT ({comparable} AND {explained})")
-        .withColumn("differing", F.when(F.expr(comparable), unequal).otherwise(F.array()))
+        paired.where(checked)
+        .withColumn("differing", computed_once(differing))
         .selectExpr(*POSITION, *SOURCE_ROW, problem, "differing")
         .where("problem IS NOT NULL")
     )

@@ -15,9 +15,13 @@ from pyspark.sql.types import ArrayType
 
 from rowtide.functions.names import quoted
 
-SLICE_ROWS = 100_000
+# Several slices share a task, so that a hot key's slices spread evenly.
+SLICES_PER_TASK = 8
 MAX_SLICES = 32_768
+MIN_SLICE_ROWS = 10_000
 SAMPLES_PER_SLICE = 16
+# Inputs up to this size are not worth sampling: one task could sort them whole.
+UNSLICED_ROWS = 200_000
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -140,9 +144,10 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     These enter the plan as one constant array, as a join would copy a key's points to every row.
     """
     total = rows.count()
-    slice_rows = max(SLICE_ROWS, total // MAX_SLICES)
-    if total <= 2 * slice_rows:
+    if total <= UNSLICED_ROWS:
         return None
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_rows = max(MIN_SLICE_ROWS, total // min(MAX_SLICES, tasks * SLICES_PER_TASK))
     key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
     point = F.struct(F.expr(f"{key_hash} AS key_hash"), *order)
     stride = min(SAMPLES_PER_SLICE, slice_rows)

@@ -10,15 +10,17 @@ from rowtide.operators.dimensions import latest_rows
 from rowtide.operators.envelopes import of_source_rows, read_changes
 from rowtide.operators.keyed import aggregate
 from rowtide.operators.routing import routed_changes
-from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW
+from rowtide.schemas import CHANGE_ORDER, CHANGE_ORDER_SCHEMA, DIMENSION_ROW
 from rowtide.sources.scratch import staged
 
 MONEY = DecimalType(12, 2)
 
+# A purchase's own row, its lines and its payments are its *parts*.
+PART = ("source_table", "row_id")
+PART_OWNER_SCHEMA = f"source_table string, row_id string, purchase_id string, {CHANGE_ORDER_SCHEMA}"
 PURCHASE_PART_SCHEMA = (
-    "source_table string, row_id string, purchase_id string, live boolean, product_id string, "
-    "quantity bigint, unit_price decimal(12,2), member_id string, status string, "
-    "amount decimal(12,2), ts bigint, xid bigint, msg_partition bigint, msg_offset bigint"
+    f"{PART_OWNER_SCHEMA}, live boolean, product_id string, quantity bigint, "
+    "unit_price decimal(12,2), member_id string, status string, amount decimal(12,2)"
 )
 WIDE_LINE_SCHEMA = (
     "line_id string, purchase_id string, product_id string, quantity bigint, "
@@ -86,9 +88,27 @@ def purchase_parts(messages: DataFrame, database: str) -> DataFrame:
     )
 
 
+def filed_by_purchase(arrived: DataFrame, owners: DataFrame) -> DataFrame:
+    """The arrived parts that are newer than what ``owners`` knows of them, under their purchase.
+
+    A part that has moved also appears, as no longer live, under the purchase it belonged to.
+    """
+    order = F.struct(*CHANGE_ORDER)
+    known = owners.select(*PART, F.expr("purchase_id AS former_id"), order.alias("known_at"))
+    places = """stack(2,
+        purchase_id, live,
+        nullif(former_id, purchase_id), false) AS (purchase_id, live)"""
+    return (
+        arrived.join(known, list(PART), "left")
+        .where(F.isnull("known_at") | (order > F.col("known_at")))
+        .selectExpr(*arrived.drop("purchase_id", "live").columns, places)
+        .where("purchase_id IS NOT NULL")
+    )
+
+
 def wide_lines(parts: DataFrame) -> DataFrame:
     """Join the current parts: each live line of a live purchase, with that purchase's payments."""
-    live = parts.where("live AND purchase_id IS NOT NULL")
+    live = parts.where("live")
     paid = "sum(cast(amount AS decimal(28,2))) FILTER (WHERE source_table = 'payment')"
     purchases = aggregate(
         live.where("source_table != 'purchase_line'"),

@@ -35,7 +35,8 @@ WHERE op IN ('c', 'u') AND row_key NOTNULL {last_of("sink_table, row_key", EVENT
 PRODUCT_REPLICA = f"""
 WITH {LOG}, {DUMP},
 products AS (
-    SELECT {TYPED_PRODUCT}, op, changed_ms, event_no FROM row_events WHERE source_table = 'product'),
+    SELECT {TYPED_PRODUCT}, op, changed_ms, event_no
+    FROM row_events WHERE source_table = 'product'),
 deciding AS (
     SELECT p.* FROM products p LEFT JOIN dump d USING (id)
     WHERE id NOTNULL AND changed_ms NOTNULL
@@ -64,17 +65,18 @@ SELECT event_no, malformed, op, source_db, source_table,
 FROM log_rows
 """
 
-# A product's members as JSON text, without the braces.
+# A product's members as JSON text, without the braces. The price keeps both of its decimals.
 PRODUCT_MEMBERS = " || ',' || ".join(
-    f"""'"{name}":' || coalesce({name if name == "price" else f"to_json({name})"}::VARCHAR, 'null')"""
+    f"""'"{name}":' || coalesce(to_json({name})::VARCHAR, 'null')"""
     for name in ["id", *PRODUCT_COLUMNS.split(", ")]
-)
+).replace("to_json(price)", "price")
 
 SNAPSHOT_ENVELOPES = f"""
 WITH {DUMP}
 SELECT id, '{{"before":null,"after":{{' || {PRODUCT_MEMBERS}
     || '}},"source":{{"version":"0.9.1","connector":"mysql","name":"shop_capture","ts_ms":'
-    || {millis("read_at")} || ',"snapshot":"false","db":"shop_app","sequence":null,"table":"product",'
+    || {millis("read_at")}
+    || ',"snapshot":"false","db":"shop_app","sequence":null,"table":"product",'
     || '"server_id":0,"gtid":null,"file":"","pos":0,"row":0,"thread":null,"query":null}},'
     || '"op":"r","ts_ms":' || {millis("read_at")} || ',"transaction":null}}' AS envelope
 FROM dump
@@ -84,7 +86,8 @@ BRIDGED_CHANGES = f"""
 WITH {LOG}
 SELECT event_no, source_db, source_table, change_type, ts, data,
     CASE WHEN op = 'u' THEN list_filter(
-        before_image, lambda b: b.value IS DISTINCT FROM {member("after_image", "b.key")}) END AS old
+        before_image, lambda b: b.value IS DISTINCT FROM {member("after_image", "b.key")})
+    END AS old
 FROM row_events
 """
 

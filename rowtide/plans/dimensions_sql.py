@@ -76,7 +76,8 @@ loaded AS (
 dumped AS (FROM ({routed("loaded", "rules")}) WHERE row_key NOTNULL {last_of("row_key", "id")}),
 in_store AS (
     SELECT row_key, list({{key: column_name, value: cell_value}}) AS cells
-    FROM dim_cells JOIN rules USING (sink_table) WHERE usable AND source_table = 'product' GROUP BY ALL)
+    FROM dim_cells JOIN rules USING (sink_table) WHERE usable AND source_table = 'product'
+    GROUP BY ALL)
 SELECT row_key,
     CASE WHEN cells IS NULL THEN 'insert' WHEN data IS NULL THEN 'delete'
         WHEN list_filter(data, lambda d: d.value IS DISTINCT FROM {member("cells", "d.key")}) = []
@@ -91,7 +92,8 @@ wanted AS (
     SELECT sink_table, list_sort(list_distinct(flatten(list(listed)))) AS wanted_names
     FROM final_rules WHERE usable GROUP BY ALL),
 in_store AS (
-    SELECT {_ROW}, list({{key: column_name, value: cell_value}}) AS cells FROM dim_cells GROUP BY ALL)
+    SELECT {_ROW}, list({{key: column_name, value: cell_value}}) AS cells FROM dim_cells
+    GROUP BY ALL)
 SELECT {_ROW},
     list_transform(wanted_names, lambda c: {{key: c, value: {member("cells", "c")}}}) AS data,
     (len(wanted_names) - common)::INT AS added, (len(cells) - common)::INT AS dropped
@@ -121,7 +123,8 @@ SELECT {_ROW},
     list_transform(data, lambda d: d.value) AS arguments
 FROM keyed
 WHERE change_type <> 'delete' AND list_bool_and(list_transform(
-    list_append({names("data")}, sink_table), lambda s: regexp_full_match(s, '[A-Za-z][A-Za-z0-9_]*')))
+    list_append({names("data")}, sink_table),
+    lambda s: regexp_full_match(s, '[A-Za-z][A-Za-z0-9_]*')))
 {last_of(_ROW, CHANGE_ORDER)}
 """
 
@@ -137,7 +140,8 @@ FROM last_marks JOIN latest USING ({_ROW}) WHERE reason NOTNULL
 ROW_VERSIONS = f"""
 WITH {ROUTED}, {_STATES},
 seconds AS (FROM states {last_of(f"{_ROW}, ts", CHANGE_ORDER)}),
-turns AS (FROM seconds QUALIFY data IS DISTINCT FROM lag(data) OVER (PARTITION BY {_ROW} ORDER BY ts))
+turns AS (
+    FROM seconds QUALIFY data IS DISTINCT FROM lag(data) OVER (PARTITION BY {_ROW} ORDER BY ts))
 SELECT {_ROW}, count(data) OVER w AS version, ts AS valid_from, lead(ts) OVER w AS valid_to, data
 FROM turns WINDOW w AS (PARTITION BY {_ROW} ORDER BY ts) QUALIFY data NOTNULL
 """
@@ -157,7 +161,8 @@ def _states_before(day: str) -> str:
 NET_CHANGES = f"""
 WITH {ROUTED}, {_STATES}
 SELECT {_ROW},
-    CASE WHEN a.data IS NULL THEN 'insert' WHEN b.data IS NULL THEN 'delete' ELSE 'update' END AS action,
+    CASE WHEN a.data IS NULL THEN 'insert' WHEN b.data IS NULL THEN 'delete'
+        ELSE 'update' END AS action,
     a.data AS data_before, b.data AS data_after
 FROM ({_states_before("2025-03-10")}) a FULL JOIN ({_states_before("2025-03-14")}) b USING ({_ROW})
 WHERE a.data IS DISTINCT FROM b.data
@@ -190,20 +195,23 @@ WITH {ROUTED}, {_PRODUCTS_AND_LINES},
 facts AS (FROM lines WHERE row_id NOTNULL AND ts NOTNULL {first_of("row_id", CHANGE_ORDER)}),
 seconds AS (FROM products WHERE ts NOTNULL {last_of("row_key, ts", CHANGE_ORDER)})
 SELECT f.row_id AS line_id, product_id, f.ts, {integer(field("f.data", "quantity"))} AS quantity,
-    p.ts AS product_ts, {field("p.data", "title")} AS title, {field("p.data", "brand_id")} AS brand_id,
+    p.ts AS product_ts, {field("p.data", "title")} AS title,
+    {field("p.data", "brand_id")} AS brand_id,
     {money(field("p.data", "price"))} AS price
 FROM facts f ASOF LEFT JOIN seconds p ON p.row_key = f.product_id AND p.ts <= f.ts
 """
 
 LINES_WITH_LIVE_PRODUCT = f"""
 WITH {ROUTED}, {_PRODUCTS_AND_LINES},
-arrivals AS (SELECT {POSITION}, row_number() OVER (ORDER BY {ARRIVAL_ORDER}) AS place FROM dim_topic),
+arrivals AS (
+    SELECT {POSITION}, row_number() OVER (ORDER BY {ARRIVAL_ORDER}) AS place FROM dim_topic),
 facts AS (FROM lines JOIN arrivals USING ({POSITION})),
 candidates AS (FROM products JOIN arrivals USING ({POSITION})),
 matched AS (
     SELECT f.msg_partition, f.msg_offset, f.row_id AS line_id, product_id,
         CASE WHEN a.place NOTNULL THEN 'ready'
-            WHEN b.msg_time <= f.msg_time + INTERVAL 1 HOUR THEN 'waited' ELSE 'missing' END AS status,
+            WHEN b.msg_time <= f.msg_time + INTERVAL 1 HOUR THEN 'waited'
+            ELSE 'missing' END AS status,
         CASE status WHEN 'ready' THEN a.data WHEN 'waited' THEN b.data END AS used
     FROM facts f ASOF LEFT JOIN candidates a ON a.row_key = product_id AND a.place < f.place
         ASOF LEFT JOIN candidates b ON b.row_key = product_id AND b.place > f.place)

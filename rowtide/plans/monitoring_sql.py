@@ -33,7 +33,8 @@ EXACT_DISTINCT_ROWS = f"""
 WITH {TOPIC}
 SELECT source_db, source_table, msg_time::DATE AS day, count(*) AS changes,
     count(DISTINCT row_id) AS distinct_rows
-FROM changes WHERE source_db NOTNULL AND row_id NOTNULL GROUP BY source_db, source_table, ROLLUP (day)
+FROM changes WHERE source_db NOTNULL AND row_id NOTNULL
+GROUP BY source_db, source_table, ROLLUP (day)
 """
 
 SORTED_LAGS = f"""

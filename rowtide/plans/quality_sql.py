@@ -48,7 +48,8 @@ steps AS (
     UNION ALL
     SELECT source_table, former_id, {CHANGE_ORDER}, was, NULL FROM recent WHERE former_id NOTNULL)
 SELECT source_table, row_id,
-    CASE WHEN a.was IS NULL THEN 'delete' WHEN b.became IS NULL THEN 'insert' ELSE 'update' END AS action,
+    CASE WHEN a.was IS NULL THEN 'delete' WHEN b.became IS NULL THEN 'insert'
+        ELSE 'update' END AS action,
     a.was AS data
 FROM (FROM steps {first_of("source_table, row_id", CHANGE_ORDER)}) a
     JOIN (FROM steps {last_of("source_table, row_id", CHANGE_ORDER)}) b USING (source_table, row_id)
@@ -106,7 +107,9 @@ WITH {TOPIC},
 marks AS (FROM envelopes WHERE source_db NOTNULL AND source_table NOTNULL AND ts NOTNULL),
 runs AS (
     SELECT *, lead(started_ts) OVER (PARTITION BY {_TABLE} ORDER BY started_ts) AS next_ts
-    FROM (SELECT DISTINCT {_TABLE}, ts AS started_ts FROM marks WHERE change_type = 'bootstrap-start'))
+    FROM (
+        SELECT DISTINCT {_TABLE}, ts AS started_ts FROM marks
+        WHERE change_type = 'bootstrap-start'))
 SELECT {_TABLE}, started_ts, min(ts) FILTER (change_type = 'bootstrap-complete') AS completed_ts,
     count(*) FILTER (change_type = 'bootstrap-insert') AS messages,
     count(DISTINCT row_id) FILTER (change_type = 'bootstrap-insert') AS distinct_ids
@@ -115,7 +118,8 @@ WHERE ts >= started_ts AND coalesce(ts < next_ts, true) GROUP BY ALL
 """
 
 _UNEQUAL_COLUMNS = ", ".join(
-    f"if(d.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)" for name in PRODUCT_COLUMNS.split(", ")
+    f"if(d.{name} IS DISTINCT FROM l.{name}, '{name}', NULL)"
+    for name in PRODUCT_COLUMNS.split(", ")
 )
 
 DUMP_FINDINGS = f"""
@@ -140,7 +144,8 @@ ONE_SIDED_MARKS = f"""
 WITH {_OF_ROWS}, {LOG},
 live AS (FROM of_rows WHERE source_db = 'shop_app' AND change_type <> 'bootstrap-insert'),
 topic_marks AS (
-    SELECT source_table, row_id, ts, if(former_id IS NULL, change_type, 'insert') AS change_type FROM live
+    SELECT source_table, row_id, ts, if(former_id IS NULL, change_type, 'insert') AS change_type
+    FROM live
     UNION SELECT source_table, former_id, ts, 'delete' FROM live),
 log_marks AS (
     SELECT source_table, {field("data", "id")}, ts, change_type FROM row_events WHERE op <> 'r')
@@ -173,12 +178,15 @@ FINAL_IDS = f"""
 WITH RECURSIVE {_OF_ROWS},
 moves AS (FROM of_rows WHERE former_id NOTNULL {first_of("msg_value", CHANGE_ORDER)}),
 retired AS (
-    FROM (SELECT {_SOURCE_ROW}, former_id, {CHANGE_ORDER}, unnest([former_id, row_id]) AS id FROM moves)
+    FROM (
+        SELECT {_SOURCE_ROW}, former_id, {CHANGE_ORDER}, unnest([former_id, row_id]) AS id
+        FROM moves)
     {last_of(f"{_TABLE}, id", CHANGE_ORDER)} AND id = former_id),
 walk AS (
     SELECT {_TABLE}, former_id, row_id AS id, 1 AS hops FROM retired
     UNION ALL
-    SELECT {_TABLE}, walk.former_id, retired.row_id, hops + 1 FROM walk JOIN retired USING ({_TABLE}, id))
+    SELECT {_TABLE}, walk.former_id, retired.row_id, hops + 1
+    FROM walk JOIN retired USING ({_TABLE}, id))
 SELECT {_TABLE}, former_id, id AS final_id, hops FROM walk {last_of(f"{_TABLE}, former_id", "hops")}
 """
 

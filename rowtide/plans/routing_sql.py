@@ -1,5 +1,7 @@
 """The results of the routing plans, in DuckDB's SQL."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from rowtide.plans.rules_sql import ROUTED_THEN
 from rowtide.plans.terms_sql import (
     FIRST_RULES,
@@ -62,7 +64,7 @@ outcomes AS (
 
 
 def _loose(name: str) -> str:
-    return f"translate(trim({name}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+    return f"translate(trim({name}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
 UNMATCHED_TRAFFIC = f"""
@@ -85,7 +87,8 @@ FROM ({routed("unmatched", "final_rules")}) WHERE change_type <> 'delete'
 
 QUARANTINED_MESSAGES = rf"""
 WITH {_OUTCOMES},
-keyless AS (SELECT {POSITION}, true AS no_key FROM ({routed("changes", "rules")}) WHERE row_key IS NULL)
+keyless AS (
+    SELECT {POSITION}, true AS no_key FROM ({routed("changes", "rules")}) WHERE row_key IS NULL)
 SELECT {POSITION}, msg_time,
     CASE WHEN msg_value IS NULL OR regexp_full_match(text, '[ \t\r\n]*') THEN 'empty'
         WHEN text IS NULL THEN 'bad_utf8'

@@ -26,8 +26,9 @@ WITH {RULES},
 created AS (
     FROM rule_versions WHERE usable AND list_contains(listed, key_column)
     {first_of("sink_table", f"{EVENT_ORDER}, source_table")})
-SELECT sink_table, column_name, list_position(listed, column_name) AS ordinal, 'string' AS data_type,
-    column_name = key_column AS is_key, coalesce(sink_extend, '') AS sink_extend
+SELECT sink_table, column_name, list_position(listed, column_name) AS ordinal,
+    'string' AS data_type, column_name = key_column AS is_key,
+    coalesce(sink_extend, '') AS sink_extend
 FROM (SELECT *, unnest(listed) AS column_name FROM created)
 """
 
@@ -54,10 +55,12 @@ UNION SELECT source_table, 'key_not_listed' FROM sound WHERE NOT list_contains(l
 UNION SELECT source_table, 'bad_name'
     FROM (FROM named WHERE name <> '' UNION SELECT source_table, sink_table FROM sound)
     WHERE NOT regexp_full_match(name, '[A-Za-z][A-Za-z0-9_]*')
-UNION SELECT source_table, 'empty_name' FROM sound WHERE regexp_matches(',' || sink_columns, ',,[^,]')
+UNION SELECT source_table, 'empty_name' FROM sound
+    WHERE regexp_matches(',' || sink_columns, ',,[^,]')
 UNION SELECT source_table, 'repeated_name' FROM named WHERE name <> ''
     GROUP BY source_table, name HAVING count(*) > 1
-UNION SELECT source_table, 'shared_sink' FROM sound QUALIFY count(*) OVER (PARTITION BY sink_table) > 1
+UNION SELECT source_table, 'shared_sink' FROM sound
+    QUALIFY count(*) OVER (PARTITION BY sink_table) > 1
 UNION SELECT source_table, 'no_traffic' FROM sound ANTI JOIN changes USING (source_table)
 """
 
@@ -65,7 +68,8 @@ CREATE_STATEMENTS = f"""
 WITH {FIRST_RULES}
 SELECT source_table, 'create table if not exists DIM_STORE.' || sink_table || '('
     || array_to_string(
-        list_transform(listed, lambda c: c || ' varchar' || if(c = key_column, ' primary key', '')), ',')
+        list_transform(listed, lambda c: c || ' varchar' || if(c = key_column, ' primary key', '')),
+        ',')
     || ')' || coalesce(' ' || nullif(sink_extend, ''), '') AS ddl
 FROM rules WHERE usable
 """
@@ -75,11 +79,13 @@ WITH {ROUTED}, taken AS (FROM routed WHERE change_type <> 'delete'),
 arrived AS (
     SELECT source_table, pair.key AS column_name, count(*) AS present, count(pair.value) AS filled
     FROM (SELECT source_table, unnest(whole) AS pair FROM taken) GROUP BY ALL),
-wanted AS (SELECT source_table, unnest(listed) AS column_name, true AS is_listed FROM rules WHERE usable),
+wanted AS (
+    SELECT source_table, unnest(listed) AS column_name, true AS is_listed FROM rules WHERE usable),
 totals AS (SELECT source_table, count(*) AS total FROM taken GROUP BY ALL)
-SELECT source_table, column_name, coalesce(is_listed, false) AS listed, coalesce(total, 0) AS changes,
-    coalesce(present, 0) AS present, coalesce(filled, 0) AS filled
-FROM arrived FULL JOIN wanted USING (source_table, column_name) LEFT JOIN totals USING (source_table)
+SELECT source_table, column_name, coalesce(is_listed, false) AS listed,
+    coalesce(total, 0) AS changes, coalesce(present, 0) AS present, coalesce(filled, 0) AS filled
+FROM arrived FULL JOIN wanted USING (source_table, column_name)
+    LEFT JOIN totals USING (source_table)
 """
 
 RULE_EFFECTS = f"""

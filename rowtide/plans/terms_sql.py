@@ -14,7 +14,7 @@ def integer(text: str) -> str:
 def money(text: str) -> str:
     """A text as a decimal with two places, or null."""
     number = r"'-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?'"
-    return f"CASE WHEN regexp_full_match({text}, {number}) THEN try_cast({text} AS DECIMAL(12,2)) END"
+    return f"if(regexp_full_match({text}, {number}), try_cast({text} AS DECIMAL(12,2)), NULL)"
 
 
 def boolean(text: str) -> str:
@@ -132,7 +132,8 @@ def _row_events(events: str) -> str:
             WHEN 'r' THEN 'bootstrap-insert' END AS change_type,
         if(op = 'd', before_image, after_image) AS data
     FROM {events}
-    WHERE source_db = 'shop_app' AND source_table NOTNULL AND change_type NOTNULL AND data NOTNULL"""
+    WHERE source_db = 'shop_app' AND source_table NOTNULL AND change_type NOTNULL
+        AND data NOTNULL"""
 
 
 def _described(rules: str) -> str:
@@ -144,7 +145,7 @@ def _described(rules: str) -> str:
 
 
 def routed(changes: str, rules: str) -> str:
-    """A query for the changes that rules route, deletes included; ``whole`` is the unpruned data."""
+    """A query for the changes that rules route, deletes included; ``whole`` is unpruned."""
     return f"""
     SELECT *, {member("data", "key_column")} AS row_key
     FROM (
@@ -156,7 +157,8 @@ def routed(changes: str, rules: str) -> str:
 # Defines ``messages``, ``envelopes`` and ``changes``.
 TOPIC = f"""
 texts AS (
-    SELECT *, {document("text")} AS j FROM (SELECT *, try(decode(msg_value)) AS text FROM dim_topic)),
+    SELECT *, {document("text")} AS j
+    FROM (SELECT *, try(decode(msg_value)) AS text FROM dim_topic)),
 messages AS ({decoded_messages("texts")}),
 envelopes AS (FROM messages WHERE NOT malformed),
 changes AS (
@@ -180,17 +182,20 @@ rule_events AS (
 rule_steps AS (
     SELECT *, true AS stores FROM routing_rules
     UNION ALL BY NAME
-    SELECT {field("before_image", "source_table")} AS source_table, changed_ms, event_no, false AS stores
+    SELECT {field("before_image", "source_table")} AS source_table, changed_ms, event_no,
+        false AS stores
     FROM rule_events
     UNION ALL BY NAME
-    SELECT {field("data", "source_table")} AS source_table, {field("data", "sink_table")} AS sink_table,
+    SELECT {field("data", "source_table")} AS source_table,
+        {field("data", "sink_table")} AS sink_table,
         {field("data", "sink_columns")} AS sink_columns, {field("data", "sink_pk")} AS sink_pk,
         {field("data", "sink_extend")} AS sink_extend, changed_ms, event_no, true AS stores
     FROM rule_events WHERE op <> 'd'),
 rule_periods AS (
     SELECT *, changed_ms AS from_ms, lead(changed_ms) OVER w AS to_ms,
         lead(event_no) OVER w IS NULL AS is_current
-    FROM rule_steps WINDOW w AS (PARTITION BY source_table ORDER BY {ascending(EVENT_ORDER)}, stores)
+    FROM rule_steps
+    WINDOW w AS (PARTITION BY source_table ORDER BY {ascending(EVENT_ORDER)}, stores)
     QUALIFY stores),
 rule_versions AS ({_described("rule_periods")}),
 final_rules AS (FROM rule_versions WHERE is_current)"""

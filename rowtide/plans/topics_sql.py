@@ -97,7 +97,8 @@ paired AS (
     SELECT *, lag(has_row, 1, false) OVER w AS had_row,
         lag(struct_pack(quantity, unit_price, note)) OVER w AS previous
     FROM cart_updates WINDOW w AS (PARTITION BY member_id, product_id ORDER BY {ARRIVAL_ORDER}))
-SELECT {POSITION}, if(had_row, '+U', '+I') AS kind, member_id, product_id, quantity, unit_price, note
+SELECT {POSITION}, if(had_row, '+U', '+I') AS kind, member_id, product_id,
+    quantity, unit_price, note
 FROM paired WHERE has_row
 UNION ALL
 SELECT {POSITION}, if(has_row, '-U', '-D'), member_id, product_id, previous.*
@@ -111,7 +112,8 @@ SELECT {POSITION}, msg_time, msg_key, msg_value FROM cart_topic WHERE msg_key NO
 """
 
 CART_TOTALS = f"""
-SELECT product_id, count(*) AS cart_lines, try_cast(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+SELECT product_id, count(*) AS cart_lines,
+    try_cast(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
     coalesce(sum(quantity::DECIMAL(20,0) * unit_price), 0)::DECIMAL(38,2) AS amount
 FROM ({LIVE_CART_LINES}) GROUP BY ALL
 """

@@ -34,3 +34,4 @@ SOURCE_ROW = ("source_db", "source_table", "row_id")
 ARRIVAL_ORDER = ("msg_time", *POSITION)
 CHANGE_ORDER = ("ts", "xid", *POSITION)
 EVENT_ORDER = ("changed_ms", "event_no")
+CHANGE_ORDER_SCHEMA = f"ts bigint, xid bigint, {POSITION_SCHEMA}"

@@ -4,7 +4,8 @@ An upsert costs as much as its batch, not as its table. All merging is ordinary
 hot key is reduced on the map side, whereas a per-key state function gets all its rows in one task.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,12 +15,14 @@ from pyspark.sql.types import StructType
 from rowtide.functions.times import floor_div
 from rowtide.operators.keyed import latest, matching
 from rowtide.sources.datasets import Dataset
+from rowtide.sources.scratch import cached
 
 COMPACT_AFTER = 24
-BLOCKS = 512
+BLOCKS = 64
+IDS_PER_BLOCK = 2**26
 
 
-def block_of(rising: Column, width: int) -> Column:
+def block_of(rising: Column | str, width: int = IDS_PER_BLOCK) -> Column:
     """A folder number for a value that rises with time, shared by runs of ``width`` values.
 
     Numbers repeat after ``BLOCKS`` runs, so stray values cannot multiply the folders.
@@ -90,10 +93,21 @@ class KeyedTable:
         stored = self.dataset.read(without=without, parts=self.dataset.parts_of(wanted))
         return self._merged(matching(stored, wanted, on or self.keys), without)
 
-    def touched(self, token: str, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with one of the token's batch in the columns ``on``."""
+    @contextmanager
+    def transition(
+        self, token: str, on: Sequence[str] | None = None
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The rows that a written batch touches, as they were before it and as they are after it.
+
+        It touches those that agree with one of its own in the key, or in the key's columns ``on``.
+        """
         batch = self.dataset.written(token)
-        return batch if self.is_empty(without=token) else self.lookup(batch, on)
+        before = self.lookup(batch, on, without=token)
+        if self.is_empty(without=token):
+            yield before, batch
+        else:
+            with cached(before):
+                yield before, self.merge(before.unionByName(batch))
 
     def _merged(self, stored: DataFrame, without: str | None = None) -> DataFrame:
         return self.merge(stored) if len(self.dataset.commits(without)) > 1 else stored

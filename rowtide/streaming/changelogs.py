@@ -1,20 +1,26 @@
 """Jobs over keyed changelogs, where a new value takes back the one before it."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowtide.functions.values import integer
 from rowtide.operators.changelogs import Changelog, decode_updates, encode_difference, retractions
-from rowtide.operators.keyed import matching
+from rowtide.operators.keyed import latest
 from rowtide.operators.rejects import accepted
 from rowtide.operators.wide_tables import (
+    PART,
+    PART_OWNER_SCHEMA,
     PURCHASE_PART_SCHEMA,
     WIDE_LINE_SCHEMA,
+    filed_by_purchase,
     purchase_parts,
     wide_lines,
 )
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION_SCHEMA
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.keyed_tables import KeyedTable
+from rowtide.sources.keyed_tables import KeyedTable, block_of
 from rowtide.sources.scratch import cached
 from rowtide.sources.topics import Topic, records
 from rowtide.streaming.runner import MicroBatchJob
@@ -78,9 +84,8 @@ class CartTotals(MicroBatchJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         self._lines.upsert(accepted(decode_updates(batch, CART_LINES)), token)
-        before = self._lines.lookup(self._lines.dataset.written(token), without=token)
-        after = self._lines.touched(token)
-        self._totals.upsert(_terms(after, 1).unionByName(_terms(before, -1)), token)
+        with self._lines.transition(token) as (before, after):
+            self._totals.upsert(_terms(after, 1).unionByName(_terms(before, -1)), token)
 
     def read(self) -> DataFrame:
         """The totals of the products that are in some cart."""
@@ -90,8 +95,9 @@ class CartTotals(MicroBatchJob):
 class PurchaseJoin(MicroBatchJob):
     """Joins purchases, lines and payments as they change, and publishes the rows that differ.
 
-    Only the purchases that a batch touches are joined again. Records carry the batch's revision as
-    their offset, so a replayed batch repeats them exactly.
+    Only the purchases that a batch touches are joined again, and since ids rise with time, few
+    blocks of the stored rows are read for that. Records carry the batch's revision as their offset,
+    so a replayed batch repeats them exactly.
     """
 
     name = "purchases"
@@ -99,32 +105,27 @@ class PurchaseJoin(MicroBatchJob):
     def __init__(self, spark: SparkSession, path: str, database: str, target: Topic):
         self._database = database
         self._target = target
-        keys = ["source_table", "row_id"]
-        self._parts = KeyedTable(
-            spark, f"{path}/parts", PURCHASE_PART_SCHEMA, keys, order=CHANGE_ORDER
+        blocked = partial(KeyedTable, spark, order=CHANGE_ORDER, by=["block"])
+        self._owners = blocked(f"{path}/owners", f"{PART_OWNER_SCHEMA}, block bigint", PART)
+        self._parts = blocked(
+            f"{path}/parts", f"{PURCHASE_PART_SCHEMA}, block bigint", ["purchase_id", *PART]
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        parts = self._parts
-        parts.upsert(purchase_parts(batch, self._database), token)
-        arrived = parts.dataset.written(token)
-        if parts.is_empty(without=token):
-            self._publish(arrived.limit(0), arrived, token)
-            return
-        # A line or payment may have moved, which also affects the purchase it belonged to.
-        with cached(parts.lookup(arrived, without=token)) as previous:
-            involved = arrived.unionByName(previous)
-            versions = matching(parts.dataset.read(without=token), involved, ["purchase_id"])
-            with cached(versions.select(*parts.keys)) as ever_members:
-                held = parts.lookup(ever_members, without=token)
-                with cached(matching(held, involved, ["purchase_id"])) as before:
-                    self._publish(before, parts.merge(before.unionByName(involved)), token)
-
-    def _publish(self, before: DataFrame, after: DataFrame, token: str) -> None:
+        arrived = latest(purchase_parts(batch, self._database), PART, CHANGE_ORDER)
+        with cached(_in_blocks(arrived, "row_id")) as arrived:
+            filed = filed_by_purchase(arrived, self._owners.lookup(arrived, without=token))
+            self._parts.put(_in_blocks(filed, "purchase_id"), token)
+            self._owners.put(arrived, token)
         revision = self._parts.dataset.revision(token)
         origin = {"msg_partition": F.lit(0), "msg_offset": F.lit(revision)}
-        messages = encode_difference(wide_lines(before), wide_lines(after), WIDE_LINES)
-        self._target.send(records(messages.withColumns(origin), F.col("msg_value")))
+        with self._parts.transition(token, ["purchase_id"]) as (before, after):
+            messages = encode_difference(wide_lines(before), wide_lines(after), WIDE_LINES)
+            self._target.send(records(messages.withColumns(origin), F.col("msg_value")))
+
+
+def _in_blocks(rows: DataFrame, id_column: str) -> DataFrame:
+    return rows.withColumn("block", block_of(integer(id_column)))
 
 
 def _terms(lines: DataFrame, sign: int) -> DataFrame:

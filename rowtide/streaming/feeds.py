@@ -20,6 +20,7 @@ from rowtide.schemas import (
     ARRIVAL_ORDER,
     ARRIVAL_SCHEMA,
     CHANGE_ORDER,
+    CHANGE_ORDER_SCHEMA,
     DIMENSION_ROW,
     POSITION_SCHEMA,
 )
@@ -48,7 +49,7 @@ class Deduplicator(MicroBatchJob):
     def process(self, batch: DataFrame, token: str) -> None:
         envelopes = decode_envelopes(batch, data=UNREAD).where("NOT malformed")
         identified = envelopes.select(
-            block_of(F.col("ts"), DAY).alias("day"),
+            block_of("ts", DAY).alias("day"),
             digest("msg_value").alias("digest"),
             *ARRIVAL_ORDER,
             F.col("msg_value").cast("string").alias("value"),
@@ -77,7 +78,7 @@ class ChangeFeed(MicroBatchJob):
         self._held = KeyedTable(
             spark,
             f"{path}/held",
-            f"{row}, ts bigint, xid bigint, {POSITION_SCHEMA}, data {ENTRIES}",
+            f"{row}, {CHANGE_ORDER_SCHEMA}, data {ENTRIES}",
             DIMENSION_ROW,
             order=CHANGE_ORDER,
         )

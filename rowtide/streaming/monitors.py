@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.times import HOUR
@@ -21,7 +20,6 @@ from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.streaming.runner import MicroBatchJob
 
-_BLOCK_TRANSACTIONS = 2**28
 _SILENCE_SCHEMA = "source_table string, silent_from timestamp_ntz, silent_until timestamp_ntz"
 
 
@@ -62,10 +60,10 @@ class TransactionMonitor(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        block = block_of(F.col("xid"), _BLOCK_TRANSACTIONS)
+        block = block_of("xid")
         self._parts.upsert(transaction_parts(batch).withColumn("block", block), token)
-        status = transaction_status(self._parts.touched(token, ["xid"]))
-        self._status.put(status.withColumn("block", block), token)
+        with self._parts.transition(token, ["xid"]) as (_, parts):
+            self._status.put(transaction_status(parts).withColumn("block", block), token)
 
     def read(self) -> DataFrame:
         """The status of every transaction so far."""

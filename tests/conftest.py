@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rowtide.operators import timeline
 from rowtide.session import build_session
 from tests.support.odd_shop import write_odd_shop
 
@@ -51,3 +52,15 @@ def odd_shop(tmp_path_factory):
     folder = tmp_path_factory.mktemp("odd_shop")
     write_odd_shop(folder)
     return str(folder)
+
+
+@pytest.fixture
+def slice_into(monkeypatch):
+    """Make timelines cut even small inputs, into slices of about the given number of rows."""
+
+    def configure(rows):
+        monkeypatch.setattr(timeline, "UNSLICED_ROWS", rows)
+        monkeypatch.setattr(timeline, "MIN_SLICE_ROWS", rows)
+        monkeypatch.setattr(timeline, "SLICES_PER_TASK", timeline.MAX_SLICES)
+
+    return configure

@@ -14,6 +14,7 @@ TEXTS = {
     "-1.5": "-1.5",
     "9007199254740993": "9007199254740993",
     "1" * 45: "1" * 45,
+    "[0.00001 , 12345678.5]": "[0.00001,12345678.5]",
     "true": "true",
     "null": None,
     '"1.0E7"': "1.0E7",
@@ -25,7 +26,8 @@ TEXTS = {
 
 @pytest.mark.parametrize("reading", [WHOLE, members("x")], ids=["whole", "one member"])
 def test_members_keep_their_text(spark, reading):
-    rows = frame(spark, "sent string, text string", *((t, f'{{"data":{{"x":{t}}}}}') for t in TEXTS))
+    texts = [(sent, '{"data":{"x":' + sent + "}}") for sent in TEXTS]
+    rows = frame(spark, "sent string, text string", *texts)
     parsed = with_object(rows, "parsed", "text", StructType().add("data", reading))
     assert dict(parsed.select("sent", "parsed.data.x").collect()) == TEXTS
 

@@ -11,7 +11,8 @@ from tests.support.results import rows_of
 
 def test_division_goes_down_or_up_on_both_sides_of_zero(spark):
     numbers = frame(spark, "n bigint", *zip([-(2**63), -1001, -1000, -1, 0, 1, 1000, 2**63 - 1]))
-    for n, low, high in rows_of(numbers, "n", times.floor_div("n", 1000), times.ceil_div("n", 1000)):
+    quotients = times.floor_div("n", 1000), times.ceil_div("n", 1000)
+    for n, low, high in rows_of(numbers, "n", *quotients):
         assert (low, high) == (n // 1000, -(-n // 1000))
 
 

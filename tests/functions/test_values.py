@@ -29,4 +29,4 @@ def test_text_is_read_only_if_it_fits(spark, data_type, fitting, unfit):
 def test_decimals_are_spelled_without_trailing_zeros(spark):
     spellings = ["100", "12.5", "0", "-0.05"]
     prices = frame(spark, "price decimal(12,2)", *zip(map(Decimal, spellings)))
-    assert [text for (text,) in prices.select(as_text(F.col("price"), MONEY)).collect()] == spellings
+    assert prices.select(as_text(F.col("price"), MONEY)).collect() == list(zip(spellings))

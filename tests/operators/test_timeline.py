@@ -5,7 +5,6 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.operators import timeline
 from rowtide.operators.timeline import Timeline, count_before, first_after, last_before, max_before
 from tests.support.builders import frame
 from tests.support.results import rows_of
@@ -20,16 +19,16 @@ def by_loop(rows):
 
 
 @pytest.mark.parametrize("slice_rows", [1, 20, 1000])
-def test_scans_equal_a_loop_over_each_key(spark, monkeypatch, slice_rows):
-    monkeypatch.setattr(timeline, "SLICE_ROWS", slice_rows)
+def test_scans_equal_a_loop_over_each_key(spark, slice_into, slice_rows):
+    slice_into(slice_rows)
     chance = random.Random(1)
     rows = [
-        (chance.choice(["hot"] * 9 + ["", str(place)]), place, chance.choice([None, None, place % 7]))
-        for place in chance.sample(range(-150, 150), 300)
+        (chance.choice(["hot"] * 9 + ["", str(n)]), n, chance.choice([None, None, n % 7]))
+        for n in chance.sample(range(-150, 150), 300)
     ]
     value = F.col("value")
-    ordered = Timeline.of(frame(spark, "key string, place int, value int", *rows), ["key"], ["place"])
-    scanned = ordered.scan(
+    given = frame(spark, "key string, place int, value int", *rows)
+    scanned = Timeline.of(given, ["key"], ["place"]).scan(
         previous=last_before(value),
         following=first_after(value),
         greatest=max_before(value),
@@ -39,8 +38,8 @@ def test_scans_equal_a_loop_over_each_key(spark, monkeypatch, slice_rows):
     assert rows_of(scanned.rows) == sorted(by_loop(rows), key=repr)
 
 
-def test_a_hot_key_is_split_even_if_all_its_rows_share_one_time(spark, monkeypatch):
-    monkeypatch.setattr(timeline, "SLICE_ROWS", 1000)
+def test_a_hot_key_is_split_even_if_all_its_rows_share_one_time(spark, slice_into):
+    slice_into(1000)
     rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "0 AS ts", "id")
     slices = Timeline.of(rows, ["key"], ["ts", "id"]).frame.groupBy("key", "_slice").count()
     assert slices.agg(F.max("count")).first()[0] < 3000

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rowtide.operators import small_side, timeline
+from rowtide.operators import small_side
 from rowtide.plans import dimensions, monitoring, quality, routing, rules, topics
 from tests.support.results import assert_matches_sql
 from tests.support.statements import STATEMENTS
@@ -21,14 +21,19 @@ from tests.support.statements import STATEMENTS
         topics.upsert_retractions,
     ],
 )
-def test_result_is_the_same_when_hot_keys_are_sliced(spark, odd_shop, monkeypatch, plan):
-    monkeypatch.setattr(timeline, "SLICE_ROWS", 3)
+def test_result_is_the_same_when_hot_keys_are_sliced(spark, odd_shop, slice_into, plan):
+    slice_into(3)
     assert_matches_sql(plan(spark, odd_shop), STATEMENTS[plan], odd_shop)
 
 
 @pytest.mark.parametrize(
     "plan",
-    [routing.dim_enriched, rules.dim_rule_backfill, topics.consumer_lag, monitoring.approx_hot_keys],
+    [
+        routing.dim_enriched,
+        rules.dim_rule_backfill,
+        topics.consumer_lag,
+        monitoring.approx_hot_keys,
+    ],
 )
 def test_result_is_the_same_when_a_side_is_too_large_to_broadcast(
     spark, odd_shop, monkeypatch, plan

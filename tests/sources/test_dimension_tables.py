@@ -9,7 +9,8 @@ from tests.support.results import rows_of
 
 def test_the_first_rule_defines_a_table_and_later_ones_leave_it_alone(spark, tmp_path):
     tables = DimensionTables(spark, str(tmp_path), "first_rule")
-    first = rules(("b", "dim", "id"), ("a", "dim", "code,Code, x", "code", "it's"), ("c", "no", "x"))
+    defining = ("a", "dim", "code,Code, x", "code", "it's")
+    first = rules(("b", "dim", "id"), defining, ("c", "no", "x"))
     for given in (first, first, rules(("a", "dim", "id,more"))):
         tables.create_missing(spark.createDataFrame(given))
     columns = [("code", "string"), ("Code_", "string"), (" x", "string")]

@@ -49,7 +49,7 @@ def test_a_waiting_fact_takes_a_product_from_a_later_batch(spark, tmp_path):
     job = FactEnricher(spark, str(tmp_path), lambda: known, dimensions.LINE_PRODUCTS)
     lines = [change("purchase_line", id=number, product_id=number) for number in (1, 2)]
     feed(spark, job, messages(*lines), messages(change("product", id=1, title="t"), first_offset=9))
-    assert rows_of(job.output.read(), "row_key", "status", "version.title") == [("1", "waited", "t")]
+    assert rows_of(job.output.read(), "status", "version.title") == [("waited", "t")]
     job.finish()
     assert rows_of(job.output.read(), "row_key", "status") == [("1", "waited"), ("2", "missing")]
 
@@ -68,7 +68,8 @@ def test_a_late_update_does_not_bring_a_deleted_row_back(spark, tmp_path):
     dump = frame(spark, "id bigint, read_at timestamp_ntz", (1, read_at), (2, read_at))
     replica = TableReplica(spark, str(tmp_path), "shop_app", "brand", row_schema(dump))
     replica.load_snapshot(dump)
-    deleted, late = event("brand", "d", 9, before={"id": 1}), event("brand", "u", 5, after={"id": 1})
+    deleted = event("brand", "d", 9, before={"id": 1})
+    late = event("brand", "u", 5, after={"id": 1})
     feed(spark, replica, log(deleted), log(late, "{", first_number=2))
     replica.load_snapshot(dump)
     assert rows_of(replica.read()) == [(2, None)]

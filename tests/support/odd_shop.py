@@ -73,6 +73,20 @@ FIRST_RULES = [
     ("../a=b|é", "../Dim `é`", "id,name", None, None),
 ]
 
+_DUMP = pa.schema(
+    {
+        "id": pa.int64(),
+        "title": pa.string(),
+        "brand_id": pa.int64(),
+        "category_id": pa.int64(),
+        "price": pa.decimal128(12, 2),
+        "stock": pa.int64(),
+        "on_sale": pa.bool_(),
+        "description": pa.string(),
+        "read_at": pa.timestamp("us"),
+    }
+)
+
 
 def write_odd_shop(folder, seed=0):
     """Write all tables of the shop into a folder."""
@@ -220,8 +234,7 @@ class _Maker(random.Random):
             for key in (1, 2, 3, 4, 8, -7, 9007199254740993)
             for micros in self.sample([0, 500, 999_999, 1_000_000], 2)
         ]
-        dump = pa.Table.from_pylist(rows + rows[:2])
-        return dump.set_column(4, "price", dump["price"].cast(pa.decimal128(12, 2)))
+        return pa.Table.from_pylist(rows + rows[:2], _DUMP)
 
     def cells(self):
         rows = [

@@ -9,6 +9,7 @@ from rowtide.cli import batches, main, streams
 from rowtide.cli.options import Command
 from rowtide.plans import dimensions_sql
 from rowtide.sources.cell_store import CellStore
+from tests.support.builders import deliver, rules
 from tests.support.results import assert_matches_sql
 
 TOPIC = "--topic {shop}/dim_topic.parquet"
@@ -19,6 +20,7 @@ CELLS = "--cells {shop}/dim_cells.parquet"
 RULES = "--rules {shop}/routing_rules.parquet"
 EDITS = "--rule-changes {shop}/rule_changes.parquet --config-table shop_app.table_process"
 LINES = "--columns 'member_id bigint, quantity bigint'"
+KEYED = f"{LINES} --keys member_id"
 DATABASE = "--database shop_app"
 RUN = "--checkpoint {work}/checkpoint --drain"
 
@@ -33,8 +35,8 @@ COMMANDS = {
     "relay": f"{TOPIC} {RUN} --read-option maxFilesPerTrigger=1 --target",
     "sql": f"{TOPIC} {RUN} --query 'SELECT data.id FROM topic_db' --output",
     "read-table": f"{CARTS} {LINES} {RUN} --group one --output",
-    "publish-upserts": f"{TOPIC} {DATABASE} {RUN} --table purchase {LINES} --keys member_id --target",
-    "retractions": f"{CARTS} {LINES} {RUN} --keys member_id --output",
+    "publish-upserts": f"{TOPIC} {DATABASE} {RUN} --table purchase {KEYED} --target",
+    "retractions": f"{CARTS} {KEYED} {RUN} --output",
     "dedup": f"{TOPIC} {RUN} --output",
     "change-feed": f"{TOPIC} {RULES} {RUN} --output",
     "monitor": f"{TOPIC} {DATABASE} {RUN} --output",
@@ -56,7 +58,7 @@ COMMANDS = {
     "bridge": f"{LOG} {DATABASE} --target",
     "publish-dump": f"{DUMP} {DATABASE} --output",
     "publish-table": "--rows {shop}/product_snapshot.parquet --target",
-    "materialize": f"{CARTS} {LINES} --keys member_id --output",
+    "materialize": f"{CARTS} {KEYED} --output",
     "compact": f"{CARTS} --output",
     "report": "--plan dim_ddl --data {shop} --output",
 }
@@ -86,10 +88,17 @@ def test_the_synced_store_can_be_read_by_another_program(spark, outputs, sample_
     assert_matches_sql(store.read(), dimensions_sql.SYNCED_CELLS, sample_shop)
 
 
+def test_messages_set_aside_by_route_can_be_routed_later(outputs, tmp_path):
+    added = deliver(tmp_path / "rules", rules(("purchase", "dim_purchase", "id")))
+    routed, output = outputs["route"].result(), tmp_path / "output"
+    main(["reroute", "--routed", str(routed), "--rules", added, "--output", str(output)])
+    assert any(output.glob("changes/*/by_sink_table=dim_purchase/part-*"))
+
+
 def test_no_command_is_left_untried():
     defined = {**vars(streams), **vars(batches)}
-    names = [name.replace("_", "-") for name, value in defined.items() if isinstance(value, Command)]
-    assert sorted(names) == sorted(COMMANDS)
+    names = {name for name, value in defined.items() if isinstance(value, Command)}
+    assert {name.replace("_", "-") for name in names} == {*COMMANDS, "reroute"}
 
 
 def test_missing_rules_are_refused_before_anything_runs(capsys):
