@@ -1,8 +1,9 @@
 """Change-data-capture routing and dimension sync on Spark.
 
-``functions`` holds column expressions, ``operators`` transformations of DataFrames, ``sources``
-the places data is read from and written to, ``jobs`` and ``streaming`` the batch and streaming
-jobs that join those up, and ``plans`` ready-made runs over a folder of a shop's tables.
+Each package builds only on those before it: ``runtime`` (session and scratch space), ``functions``
+(column expressions), ``operators`` (transformations of DataFrames), ``sources`` (topics and stored
+tables), ``jobs`` and ``streaming`` (batch and streaming jobs), ``plans`` (ready-made runs over a
+folder of a shop's tables) and ``cli``.
 """
 
 __version__ = "0.1.0"

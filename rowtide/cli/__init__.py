@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from rowtide.cli import batches, streams
 from rowtide.cli.options import OPTIONS, Command, Inputs
-from rowtide.session import build_session
+from rowtide.runtime.session import build_session
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -81,6 +81,7 @@ OPTIONS = {
     # Outputs.
     "output": _option("PATH", "folder for the job's outputs"),
     "store": _option("PATH", "folder of the dimension store"),
+    "tables": _option("PATH", "after draining, also write the rows there as plain tables"),
     "catalog-database": _option("NAME", "also create the tables in this database of the catalog"),
     "store-schema": _option("NAME", "schema in the external SQL store", default="DIM_STORE"),
     "connect": _option("MODULE:FUNCTION", "opens a DB-API connection to the external store"),

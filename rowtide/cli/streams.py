@@ -1,15 +1,18 @@
 """Commands that follow a stream until they are stopped, or with ``--drain`` until it is empty."""
 
 from argparse import Namespace
+from dataclasses import replace
 
 from pyspark.sql.types import StructType
 
 from rowtide.cli.options import READING, RULES, RUNNING, Inputs, command
 from rowtide.operators.binlog import row_schema
 from rowtide.plans.dimensions import LINE_PRODUCTS
+from rowtide.runtime.session import for_small_state
 from rowtide.schemas import CELL_SCHEMA, OFFSET_SCHEMA
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.dimension_tables import DimensionTables
+from rowtide.sources.topics import KafkaTopic
 from rowtide.streaming import changelogs, feeds, monitors, relays
 from rowtide.streaming.archive import LogArchive
 from rowtide.streaming.capture import run_capture
@@ -72,11 +75,13 @@ def sync(inputs: Inputs, args: Namespace) -> None:
     CellSync(store, inputs.rules).run(inputs.message_stream(), inputs.run_options())
 
 
-@command("source database topic output checkpoint", f"{RULES} {RUNNING}")
+@command("source database topic output checkpoint", f"{RULES} tables {RUNNING}")
 def sync_log(inputs: Inputs, args: Namespace) -> None:
     """Run both layers: capture a log into the raw topic, and keep dimension rows from that."""
     job = LogSync(inputs.spark, args.output, args.database, inputs.rules)
     run_both_layers(inputs.log_stream(), inputs.topic(args.topic), job, inputs.run_options())
+    if args.tables:
+        job.publish(DimensionTables(inputs.spark, args.tables))
 
 
 @command("topic target checkpoint", RUNNING)
@@ -99,9 +104,11 @@ def sql(inputs: Inputs, args: Namespace) -> None:
 def read_table(inputs: Inputs, args: Namespace) -> None:
     """Read a JSON topic as a typed table, starting where a consumer group left off."""
     topic, schema = inputs.main_input(args.topic), StructType.fromDDL(args.columns)
+    if isinstance(topic, KafkaTopic):
+        topic = replace(topic, by_origin=False)
     commits = inputs.table(args.commits, OFFSET_SCHEMA)
     reader = GroupReader(inputs.spark, args.output, args.group, topic.name, schema, commits)
-    reader.run(inputs.message_stream(), inputs.run_options())
+    reader.run(topic.stream(inputs.spark), inputs.run_options())
 
 
 @command("topic database table columns keys target checkpoint", RUNNING)
@@ -141,12 +148,16 @@ def change_feed(inputs: Inputs, args: Namespace) -> None:
 @command("topic database output checkpoint", RUNNING)
 def monitor(inputs: Inputs, args: Namespace) -> None:
     """Keep tables of the topic's traffic, its transactions and the silences of its tables."""
-    jobs = (
-        monitors.TrafficMonitor(inputs.spark, f"{args.output}/traffic"),
-        monitors.TransactionMonitor(inputs.spark, f"{args.output}/transactions"),
-        monitors.SilenceMonitor(inputs.spark, args.output, args.database),
-    )
-    run({job.name: job.writer(inputs.message_stream()) for job in jobs}, inputs.run_options())
+    spark, topic = inputs.spark, inputs.main_input(args.topic)
+    traffic = monitors.TrafficMonitor(spark, f"{args.output}/traffic")
+    transactions = monitors.TransactionMonitor(spark, f"{args.output}/transactions")
+    silences = monitors.SilenceMonitor(spark, args.output, args.database)
+    stages = {
+        traffic.name: traffic.writer(topic.stream(spark)),
+        transactions.name: transactions.writer(topic.stream(spark)),
+        silences.name: silences.writer(topic.stream(for_small_state(spark))),
+    }
+    run(stages, inputs.run_options())
 
 
 @command("topic output checkpoint", f"{RULES} {RUNNING}")

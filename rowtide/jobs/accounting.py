@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_text import WHOLE
 from rowtide.operators import outcomes, quarantine
 from rowtide.operators.routing import enriched
+from rowtide.runtime.scratch import cached, staged
 from rowtide.schemas import MESSAGE_COLUMNS, POSITION
 from rowtide.sources.datasets import write_table
-from rowtide.sources.scratch import cached, staged
 from rowtide.sources.set_aside import rejected_messages
 
 

@@ -13,11 +13,11 @@ from rowtide.operators.keyed import latest
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
 from rowtide.operators.routing import enriched_envelopes, routed_changes
 from rowtide.operators.rules import create_statement, lists_key, sink_layouts, usable_rules
+from rowtide.runtime.scratch import cached, staged
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW, MESSAGE_COLUMNS
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.datasets import Dataset, write_table
 from rowtide.sources.dimension_tables import DimensionTables
-from rowtide.sources.scratch import cached, staged
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.sources.sql_store import SqlStore
 

@@ -7,16 +7,19 @@ from rowtide.functions.times import DAY
 from rowtide.operators.changelogs import Changelog, compact, last_updates, live_rows
 from rowtide.operators.json_tables import encode_row
 from rowtide.operators.rejects import rejected
+from rowtide.runtime.scratch import cached
 from rowtide.sources.datasets import write_table
-from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.sources.topics import Topic, records
 
 
 def publish_table(rows: DataFrame, target: Topic) -> None:
-    """Publish every row, repeated ones too, as one JSON message."""
+    """Publish every row, repeated ones too, as one JSON message.
+
+    Rows have no position, so their origin is the time of publication and a running number.
+    """
     numbered = rows.select(
-        F.spark_partition_id().alias("msg_partition"),
+        F.unix_millis(F.current_timestamp()).alias("msg_partition"),
         F.monotonically_increasing_id().alias("msg_offset"),
         encode_row(rows.columns).alias("value"),
     )

@@ -8,9 +8,9 @@ from rowtide.operators.keyed import latest
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
 from rowtide.operators.rules import key_column
 from rowtide.operators.small_side import SmallSide
+from rowtide.runtime.scratch import cached
 from rowtide.schemas import EVENT_ORDER, LOG_COLUMNS
 from rowtide.sources.datasets import Dataset, write_table
-from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_log_rows
 from rowtide.sources.topics import Topic, log_positions, records
 

@@ -15,8 +15,8 @@ from rowtide.operators.envelopes import former_key
 from rowtide.operators.keyed import aggregate, latest
 from rowtide.operators.routing import apply_routes, routes
 from rowtide.operators.small_side import SmallSide
+from rowtide.runtime.scratch import staged
 from rowtide.schemas import CELL, CELL_COLUMNS, CELL_SCHEMA, CHANGE_ORDER, DIMENSION_ROW, POSITION
-from rowtide.sources.scratch import staged
 
 # A cell together with the rest of its writer's place in change order.
 PLACED_CELL_SCHEMA = f"{CELL_SCHEMA}, xid bigint, msg_partition bigint, msg_offset bigint"

@@ -14,8 +14,8 @@ from rowtide.operators.envelopes import (
 )
 from rowtide.operators.keyed import earliest
 from rowtide.operators.timeline import Timeline, last_before, max_before
+from rowtide.runtime.scratch import staged
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION, SOURCE_ROW
-from rowtide.sources.scratch import staged
 
 LOAD_START, LOAD_ROW, LOAD_END = "bootstrap-start", "bootstrap-insert", "bootstrap-complete"
 

@@ -15,8 +15,8 @@ from rowtide.functions.times import DAY, day_of, epoch_of
 from rowtide.operators.envelopes import former_key
 from rowtide.operators.keyed import aggregate, latest
 from rowtide.operators.timeline import Timeline, count_before, first_after, last_before
+from rowtide.runtime.scratch import staged
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW
-from rowtide.sources.scratch import staged
 
 
 def latest_rows(routed: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from rowtide.operators.envelopes import WRITE_TYPES, read_changes
 from rowtide.operators.keyed import aggregate
 from rowtide.operators.routing import routes
 from rowtide.operators.timeline import Timeline, first_after, last_before
+from rowtide.runtime.scratch import staged
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER
-from rowtide.sources.scratch import staged
 
 
 @dataclass(frozen=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowtide.operators.keyed import aggregate
-from rowtide.sources.scratch import staged
+from rowtide.runtime.scratch import staged
 
 # How a chain ends: at a node without a parent, at a parent that is no node, or never.
 ROOTED, ORPHAN, LOOP = "rooted", "orphan", "loop"

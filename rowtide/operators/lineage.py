@@ -9,8 +9,8 @@ from rowtide.functions.times import HOUR, floor_to
 from rowtide.operators import graphs
 from rowtide.operators.envelopes import ID_ONLY, former_key, of_source_rows, read_changes
 from rowtide.operators.keyed import aggregate, earliest, latest
+from rowtide.runtime.scratch import staged
 from rowtide.schemas import CHANGE_ORDER, POSITION, SOURCE_ROW
-from rowtide.sources.scratch import staged
 
 
 def hierarchy_paths(

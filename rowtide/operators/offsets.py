@@ -11,7 +11,7 @@ from rowtide.operators.envelopes import read_changes
 from rowtide.operators.keyed import latest
 from rowtide.operators.small_side import SmallSide
 from rowtide.operators.timeline import Timeline, last_before
-from rowtide.sources.scratch import staged
+from rowtide.runtime.scratch import staged
 
 _PARTITION = ["topic", "msg_partition"]
 

@@ -9,7 +9,7 @@ balances the work: any cut points give the same result.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -78,12 +78,15 @@ def count_before(condition: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows ordered within their keys. Any number of scans and filters share one shuffle."""
+    """Rows ordered within their keys. Any number of scans and filters share one shuffle.
+
+    ``is_cut`` tells the rows of keys that have been cut into slices; it is None if none has.
+    """
 
     frame: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    sliced: bool
+    is_cut: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Timeline":
@@ -91,10 +94,20 @@ class Timeline:
 
         Rows with a null key must not supply values to a scan.
         """
-        slice_number = _slice_number(rows, keys, order)
-        if slice_number is None:
-            return cls(rows, tuple(keys), tuple(order), sliced=False)
-        return cls(rows.withColumn("_slice", slice_number), tuple(keys), tuple(order), sliced=True)
+        key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
+        point = F.struct(F.expr(f"{key_hash} AS key_hash"), *order)
+        points = rows.select(point.alias("point"))
+        cuts = _cut_points(points)
+        if not cuts:
+            return cls(rows, tuple(keys), tuple(order))
+        # The cuts enter the plan as one constant array; a join would copy them to every row.
+        listing = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
+        bounds = F.from_json(listing, ArrayType(points.schema["point"].dataType), _EXACT_TIMES)
+        passed = _count_at_most(F.sort_array(bounds), len(cuts), point)
+        cut_hashes = ", ".join({f"{cut.key_hash}L" for cut in cuts})
+        is_cut = F.expr(f"{key_hash} IN ({cut_hashes})")
+        sliced = rows.withColumn("_slice", F.when(is_cut, passed).otherwise(0))
+        return cls(sliced, tuple(keys), tuple(order), is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -107,11 +120,11 @@ class Timeline:
 
     def scan(self, **scans: Scan) -> "Timeline":
         """Add one column per scan."""
-        group = [*self.keys, "_slice"] if self.sliced else list(self.keys)
+        group = [*self.keys, "_slice"] if self.is_cut is not None else list(self.keys)
         values = self.frame.withColumns({name: scan.value for name, scan in scans.items()})
         within = Window.partitionBy(*group).orderBy(*self.order)
         frame = values.withColumns({name: scan.over(name, within) for name, scan in scans.items()})
-        if self.sliced:
+        if self.is_cut is not None:
             corrected = {
                 name: scan.combine(F.col(name), F.col("_beyond")[name])
                 for name, scan in scans.items()
@@ -124,7 +137,7 @@ class Timeline:
         """For each slice of a cut key, the result of every scan over the key's other slices."""
         place = F.struct(*self.order)
         summaries = (
-            values.where(F.col("_slice") > 0)
+            values.where(self.is_cut)
             .groupBy(*self.keys, "_slice")
             .agg(*(scan.summarise(F.col(name), place).alias(name) for name, scan in scans.items()))
         )
@@ -137,35 +150,25 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """A number that is 0 for short keys and rises along long ones; None if no key is long.
+def _cut_points(points: DataFrame) -> list[Row]:
+    """Where to cut the long keys: the ``key_hash`` and the ``text`` of some sampled points.
 
-    Slices grow with the input so that there are never many more than ``MAX_SLICES`` cut points.
-    These enter the plan as one constant array, as a join would copy a key's points to every row.
+    Slices grow with the input, so there are never many more than ``MAX_SLICES`` cuts.
     """
-    total = rows.count()
+    total = points.count()
     if total <= UNSLICED_ROWS:
-        return None
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return []
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_rows = max(MIN_SLICE_ROWS, total // min(MAX_SLICES, tasks * SLICES_PER_TASK))
-    key_hash = f"xxhash64({', '.join(map(quoted, keys))})"
-    point = F.struct(F.expr(f"{key_hash} AS key_hash"), *order)
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(point.alias("point")).sample(stride / slice_rows, seed=0)
     rank = F.row_number().over(Window.partitionBy("point.key_hash").orderBy("point"))
-    cuts = (
-        sample.withColumn("rank", rank)
+    return (
+        points.sample(stride / slice_rows, seed=0)
+        .withColumn("rank", rank)
         .where(f"rank % {stride} = 0")
         .select("point.key_hash", F.to_json("point", _EXACT_TIMES).alias("text"))
         .collect()
     )
-    if not cuts:
-        return None
-    listing = F.lit("[" + ",".join(cut.text for cut in cuts) + "]")
-    points = F.from_json(listing, ArrayType(sample.schema["point"].dataType), _EXACT_TIMES)
-    passed = _count_at_most(F.sort_array(points), len(cuts), point)
-    long_keys = ", ".join({f"{cut.key_hash}L" for cut in cuts})
-    return F.when(F.expr(f"{key_hash} IN ({long_keys})"), passed + 1).otherwise(0)
 
 
 def _count_at_most(ascending: Column, length: int, value: Column) -> Column:

@@ -10,8 +10,8 @@ from rowtide.operators.dimensions import latest_rows
 from rowtide.operators.envelopes import of_source_rows, read_changes
 from rowtide.operators.keyed import aggregate
 from rowtide.operators.routing import routed_changes
+from rowtide.runtime.scratch import staged
 from rowtide.schemas import CHANGE_ORDER, CHANGE_ORDER_SCHEMA, DIMENSION_ROW
-from rowtide.sources.scratch import staged
 
 MONEY = DecimalType(12, 2)
 

@@ -9,8 +9,8 @@ from rowtide.jobs.raw_layer import bridge_log, mirror_database, publish_snapshot
 from rowtide.operators import binlog
 from rowtide.operators.envelopes import read_changes
 from rowtide.plans.shop import CHANGE_TOPIC, DATABASE, Shop, drained_run
+from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import DIMENSION_ROW
-from rowtide.sources.scratch import scratch_folder
 from rowtide.sources.topics import FolderTopic, as_log
 from rowtide.streaming.archive import LogArchive
 from rowtide.streaming.capture import RAW_TOPIC, run_capture

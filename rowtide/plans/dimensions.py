@@ -16,11 +16,11 @@ from rowtide.operators.routing import routed_changes
 from rowtide.operators.rules import sink_layouts
 from rowtide.operators.wide_tables import MONEY, wide_products
 from rowtide.plans.shop import DATABASE, STORE_SCHEMA, Shop, drained_run
+from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import POSITION
 from rowtide.sources.cell_store import CellStore, publish_tables
 from rowtide.sources.datasets import write_table
 from rowtide.sources.dimension_tables import DimensionTables
-from rowtide.sources.scratch import scratch_folder
 from rowtide.streaming.feeds import ChangeFeed, FactEnricher
 from rowtide.streaming.sync import CellSync
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators import statistics, traffic
 from rowtide.plans.shop import DATABASE, Shop, drained_run
+from rowtide.runtime.session import for_small_state
 from rowtide.streaming.monitors import SilenceMonitor, TrafficMonitor, TransactionMonitor
 
 # Eleven days are learnt from and the three after them are forecast.
@@ -32,7 +33,7 @@ def stream_table_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than two hours in which no change of a table arrived."""
     output, options = drained_run(spark)
     monitor = SilenceMonitor(spark, output, DATABASE)
-    monitor.run(Shop(spark, data_dir).stream("dim_topic"), options)
+    monitor.run(Shop(for_small_state(spark), data_dir).stream("dim_topic"), options)
     return monitor.report.read()
 
 

@@ -12,9 +12,9 @@ from rowtide.operators.outcomes import unmatched_messages
 from rowtide.operators.routing import enriched, routed_as_of, routed_changes
 from rowtide.operators.rules import rule_versions
 from rowtide.plans.shop import CONFIG, Shop, drained_run
+from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import POSITION
 from rowtide.sources.dimension_tables import DimensionTables
-from rowtide.sources.scratch import scratch_folder
 from rowtide.streaming.configuration import RuleKeeper, creating_tables
 from rowtide.streaming.routing import DimensionRouter, run_live_routing
 

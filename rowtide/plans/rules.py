@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.functions.json_text import UNREAD
-from rowtide.operators import rule_review, rules
+from rowtide.operators import rule_traffic, rules
 from rowtide.operators.envelopes import read_changes
 from rowtide.operators.small_side import SmallSide
 from rowtide.plans.shop import CONFIG, STORE_SCHEMA, Shop, drained_run
+from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import RULE_COLUMNS
 from rowtide.sources.datasets import write_table
 from rowtide.sources.dimension_tables import DimensionTables
-from rowtide.sources.scratch import scratch_folder
 from rowtide.streaming.configuration import RuleKeeper
 
 
@@ -50,18 +50,18 @@ def dim_ddl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_column_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's column list against the columns that really arrive."""
-    return rule_review.column_coverage(*Shop(spark, data_dir).topic_and_rules())
+    return rule_traffic.column_coverage(*Shop(spark, data_dir).topic_and_rules())
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the final rules against the original ones over the whole topic."""
     shop = Shop(spark, data_dir)
-    return rule_review.change_impact(*shop.topic_and_rules(), shop.final_rules())
+    return rule_traffic.change_impact(*shop.topic_and_rules(), shop.final_rules())
 
 
 def dim_rule_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the rows to repair because their rule came or changed after their last change."""
     shop = Shop(spark, data_dir)
     versions = rules.rule_versions(shop.rule_steps())
-    repairs = rule_review.rows_to_backfill(shop.table("dim_topic"), versions)
+    repairs = rule_traffic.rows_to_backfill(shop.table("dim_topic"), versions)
     return write_table(repairs, scratch_folder(spark), by=["sink_table"])

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.rules import ConfigTable, current_rules, rule_steps
+from rowtide.runtime.files import Folder
+from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import CELL_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, OFFSET_SCHEMA, RULE_SCHEMA
-from rowtide.sources.files import Folder
-from rowtide.sources.scratch import scratch_folder
 from rowtide.sources.topics import stream_files
 from rowtide.streaming.runner import RunOptions
 

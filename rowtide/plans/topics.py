@@ -10,8 +10,8 @@ from rowtide.operators import changelogs, json_tables, offsets
 from rowtide.operators.changelogs import Changelog
 from rowtide.operators.rejects import accepted
 from rowtide.plans.shop import CART_TOPIC, CHANGE_TOPIC, DATABASE, PRODUCT_SCHEMA, Shop, drained_run
+from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import POSITION
-from rowtide.sources.scratch import scratch_folder
 from rowtide.sources.topics import ORIGIN, FolderTopic
 from rowtide.streaming import relays
 from rowtide.streaming.changelogs import (

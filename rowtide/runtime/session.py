@@ -1,4 +1,4 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""Spark sessions with settings that suit the jobs. The library itself works in any session."""
 
 from collections.abc import Mapping
 
@@ -24,3 +24,13 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     in_force = SparkContext.getOrCreate(given).getConf()
     missing = {key: value for key, value in DEFAULTS.items() if not in_force.contains(key)}
     return SparkSession.builder.config(map=missing).getOrCreate()
+
+
+def for_small_state(spark: SparkSession, stores: int = 4) -> SparkSession:
+    """A session to open a stream in whose state is small.
+
+    Spark keeps a state store per shuffle partition and writes every one of them in each batch.
+    """
+    own = spark.newSession()
+    own.conf.set("spark.sql.shuffle.partitions", stores)
+    return own

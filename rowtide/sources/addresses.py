@@ -23,7 +23,7 @@ def open_topic(
         return FolderTopic(address, name, options or {})
     if not url.netloc or not name:
         raise ValueError(f"Expected kafka://SERVERS/TOPIC, not {address!r}")
-    return KafkaTopic(url.netloc, name, group, options=options or {})
+    return KafkaTopic(url.netloc, name, group, options or {})
 
 
 def read_log(spark: SparkSession, source: Topic) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.cells import PLACED_CELL_SCHEMA, migrated_rows, placed_cells
 from rowtide.operators.small_side import SmallSide
+from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import CELL, CELL_COLUMNS, CHANGE_ORDER
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.dimension_tables import DimensionTables, TableRegistry, part_of, text_columns
 from rowtide.sources.keyed_tables import KeyedTable
-from rowtide.sources.scratch import scratch_folder
 
 
 class CellStore:

@@ -1,9 +1,9 @@
 """Job outputs as numbered folders, so that a failed or replayed write is never visible.
 
 Every write goes to a new folder ``commit=<number>-<kind>-<token>`` and counts only once Spark has
-put ``_SUCCESS`` there. Nothing is overwritten or renamed, which suits object stores as well as
-HDFS. A dataset has one writer at a time and any number of readers. A writer frees only superseded
-folders that it made itself.
+put ``_SUCCESS`` there. This takes the place of overwriting, which would destroy the previous output
+before the new one is safe. A dataset has one writer at a time and any number of readers. A writer
+frees only superseded folders that it made itself.
 """
 
 import uuid
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from rowtide.functions.names import quoted, storage_name
-from rowtide.sources.files import Folder
+from rowtide.runtime.files import Folder
 
 # What a commit does to the rows before it: adds to them, replaces all, or replaces some parts.
 ADD, FULL, PARTS = "add", "full", "parts"
@@ -79,6 +79,8 @@ class Dataset:
         file_format: str = "parquet",
         gather: bool = True,
     ):
+        if set(path) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {path!r} as a pattern, not as one folder")
         self.spark = spark
         self.schema = _struct_type(schema)
         self._folder = Folder(spark, path)

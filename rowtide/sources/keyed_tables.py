@@ -14,8 +14,8 @@ from pyspark.sql.types import StructType
 
 from rowtide.functions.times import floor_div
 from rowtide.operators.keyed import latest, matching
+from rowtide.runtime.scratch import cached
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.scratch import cached
 
 COMPACT_AFTER = 24
 BLOCKS = 64

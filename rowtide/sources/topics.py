@@ -7,7 +7,6 @@ its *origin*, the position of the input it came from, so that consumers can reco
 Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.times import in_utc
+from rowtide.runtime.files import Folder
 from rowtide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, POSITION
-from rowtide.sources.files import Folder
 
 LIVE = "live"
 ORIGIN = (*POSITION, "seq")
@@ -110,15 +109,16 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Spark writes it at least once; origins travel in the record headers.
 
-    ``start`` says where a stream without a checkpoint begins: "earliest", "latest", or the next
-    offset of every partition. ``options`` go to the connector as they are, security included.
+    Tasks publish side by side, so only origins keep the input's order. Messages are therefore
+    placed at their origin, unless ``by_origin`` is off, as it must be to match committed offsets.
+    ``options`` go to the connector as they are, security included.
     """
 
     servers: str
     name: str
     group: str | None = None
-    start: str | Mapping[int, int] = "earliest"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    by_origin: bool = True
 
     def read(self, spark: SparkSession, lane: str = LIVE) -> DataFrame:
         """The messages so far."""
@@ -144,9 +144,8 @@ class KafkaTopic:
 
     def stream_options(self) -> dict[str, str]:
         """The connector's options for following the topic."""
-        start = self.start if isinstance(self.start, str) else json.dumps({self.name: self.start})
         group = {"kafka.group.id": self.group} if self.group else {}
-        reading = {"subscribe": self.name, "startingOffsets": start, "includeHeaders": "true"}
+        reading = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
         return {**reading, **group, **self.client_options()}
 
     def encode(self, outgoing: DataFrame) -> DataFrame:
@@ -166,11 +165,12 @@ class KafkaTopic:
             F.array(*headers).alias("headers"),
         )
 
-    @staticmethod
-    def decode(received: DataFrame) -> DataFrame:
-        """The connector's rows as messages, placed at their origin if they carry one."""
+    def decode(self, received: DataFrame) -> DataFrame:
+        """The connector's rows as messages; one without an origin keeps its place in the topic."""
 
         def origin(name: str, otherwise: Column) -> Column:
+            if not self.by_origin:
+                return otherwise.cast("long")
             header = F.get(F.filter("headers", lambda entry: entry.key == f"origin.{name}"), 0)
             return F.coalesce(header["value"].cast("string").try_cast("long"), otherwise)
 

@@ -8,17 +8,15 @@ from rowtide.functions.times import day_of, floor_div
 from rowtide.operators.binlog import decode_events, without_repeats
 from rowtide.schemas import LOG_COLUMNS, LOG_SCHEMA
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.scratch import cached
-from rowtide.sources.set_aside import rejected_log_rows
 from rowtide.streaming.runner import MicroBatchJob, RunOptions
 
 FOLDERS = ("source_db", "source_table", "day")
 
-_SCHEMA = f"{LOG_SCHEMA}, source_db string, source_table string, day date"
+_SCHEMA = f"{LOG_SCHEMA}, malformed boolean, source_db string, source_table string, day date"
 
 
 class LogArchive(MicroBatchJob):
-    """JSON-lines files of events with their envelopes unchanged.
+    """JSON-lines files of events with their envelopes unchanged; malformed rows lie apart.
 
     Each batch adds files to the folders of its events' own days. Every ``compact_after`` batches,
     and when a run ends, the folders that have grown are rewritten without repeats.
@@ -27,27 +25,33 @@ class LogArchive(MicroBatchJob):
     name = "archive"
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 72):
-        self.events = Dataset(spark, f"{path}/events", _SCHEMA, by=FOLDERS, file_format="json")
-        self.set_aside = rejected_log_rows(spark, path)
+        self._rows = Dataset(spark, path, _SCHEMA, by=["malformed", *FOLDERS], file_format="json")
         self._compact_after = compact_after
 
     def process(self, batch: DataFrame, token: str) -> None:
         events = decode_events(without_repeats(batch), before=UNREAD, after=UNREAD)
-        dated = events.withColumn("day", day_of(floor_div("changed_ms", 1000)))
-        with cached(dated.select(*LOG_COLUMNS, *FOLDERS, "malformed")) as rows:
-            malformed = rows.where("malformed").withColumn("reason", F.lit("malformed"))
-            self.set_aside.append(malformed, token)
-            self.events.append(rows.where("NOT malformed"), token)
-        self.events.compact(without_repeats, self._compact_after)
+        self._rows.append(events.withColumn("day", day_of(floor_div("changed_ms", 1000))), token)
+        self._rows.compact(without_repeats, self._compact_after)
 
     def run(self, stream: DataFrame, options: RunOptions) -> None:
         super().run(stream, options)
-        self.events.compact(without_repeats)
+        self._rows.compact(without_repeats)
+
+    def events(self, slices: DataFrame | None = None) -> DataFrame:
+        """The archived events: all, or those in the ``FOLDERS`` that rows of ``slices`` name."""
+        if slices is None:
+            return self._read("by_malformed=false/")
+        wanted = self._rows.parts_of(slices.withColumn("malformed", F.lit(False)))
+        return self._rows.read(parts=wanted).drop("malformed")
+
+    def set_aside(self) -> DataFrame:
+        """The malformed rows of the log."""
+        return self._read("by_malformed=true/").select(*LOG_COLUMNS)
 
     def inventory(self) -> DataFrame:
         """What each folder holds."""
         return (
-            self.events.read()
+            self.events()
             .groupBy(*FOLDERS)
             .agg(
                 F.count("*").alias("events"),
@@ -56,3 +60,7 @@ class LogArchive(MicroBatchJob):
                 F.sum(F.octet_length("envelope")).alias("envelope_bytes"),
             )
         )
+
+    def _read(self, folder: str) -> DataFrame:
+        parts = {part for part in self._rows.parts() if part.startswith(folder)}
+        return self._rows.read(parts=parts).drop("malformed")

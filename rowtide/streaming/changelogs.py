@@ -18,10 +18,10 @@ from rowtide.operators.wide_tables import (
     purchase_parts,
     wide_lines,
 )
+from rowtide.runtime.scratch import cached
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION_SCHEMA
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.keyed_tables import KeyedTable, block_of
-from rowtide.sources.scratch import cached
 from rowtide.sources.topics import Topic, records
 from rowtide.streaming.runner import MicroBatchJob
 

@@ -16,10 +16,10 @@ from rowtide.operators.rules import (
     snapshot_steps,
 )
 from rowtide.operators.small_side import SmallSide
+from rowtide.runtime.scratch import cached
 from rowtide.sources.addresses import read_log
 from rowtide.sources.dimension_tables import TableRegistry
 from rowtide.sources.keyed_tables import KeyedTable
-from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_log_rows
 from rowtide.sources.topics import Topic
 from rowtide.streaming.runner import MicroBatchJob

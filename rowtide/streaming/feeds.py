@@ -16,6 +16,7 @@ from rowtide.operators.facts import FactLookup, facts_and_versions, lookup_on_ar
 from rowtide.operators.keyed import earliest
 from rowtide.operators.routing import routed_changes
 from rowtide.operators.timeline import Timeline, max_before
+from rowtide.runtime.scratch import cached
 from rowtide.schemas import (
     ARRIVAL_ORDER,
     ARRIVAL_SCHEMA,
@@ -26,7 +27,6 @@ from rowtide.schemas import (
 )
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.keyed_tables import KeyedTable, block_of
-from rowtide.sources.scratch import cached
 from rowtide.streaming.configuration import RuleSource
 from rowtide.streaming.runner import MicroBatchJob
 

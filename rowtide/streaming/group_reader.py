@@ -8,9 +8,9 @@ from rowtide.functions.times import in_utc
 from rowtide.operators.json_tables import decode_rows
 from rowtide.operators.offsets import positions, unread_messages
 from rowtide.operators.rejects import accepted, rejected
+from rowtide.runtime.scratch import cached
 from rowtide.schemas import OFFSET_SCHEMA, POSITION_SCHEMA
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.streaming.runner import MicroBatchJob, run_of
 

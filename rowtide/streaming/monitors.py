@@ -14,9 +14,9 @@ from rowtide.operators.continuity import (
     transaction_status,
 )
 from rowtide.operators.rejects import accepted, rejected
+from rowtide.runtime.scratch import cached
 from rowtide.sources.datasets import Dataset
 from rowtide.sources.keyed_tables import KeyedTable, block_of
-from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.streaming.runner import MicroBatchJob
 

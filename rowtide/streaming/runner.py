@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from rowtide.session import COALESCE_CACHED_PLANS
+from rowtide.runtime.session import COALESCE_CACHED_PLANS
 
 log = logging.getLogger(__name__)
 

@@ -22,11 +22,11 @@ from rowtide.operators.outcomes import ROUTED, classify
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
 from rowtide.operators.routing import apply_routes, routes
 from rowtide.operators.rules import sink_layouts
+from rowtide.runtime.scratch import cached
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW, EVENT_ORDER, LOG_COLUMNS, MESSAGE_COLUMNS
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.dimension_tables import DimensionTables
 from rowtide.sources.keyed_tables import KeyedTable
-from rowtide.sources.scratch import cached
 from rowtide.sources.set_aside import rejected_log_rows, rejected_messages
 from rowtide.sources.topics import Topic, as_log
 from rowtide.streaming.capture import capture_stages

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from rowtide.operators import timeline
-from rowtide.session import build_session
+from rowtide.runtime.session import build_session
 from tests.support.odd_shop import write_odd_shop
 
 pytest.register_assert_rewrite("tests.support.results")

@@ -34,7 +34,7 @@ def test_scans_equal_a_loop_over_each_key(spark, slice_into, slice_rows):
         greatest=max_before(value),
         filled=count_before(value.isNotNull()),
     )
-    assert scanned.sliced == (slice_rows < 1000)
+    assert (scanned.is_cut is None) == (slice_rows == 1000)
     assert rows_of(scanned.rows) == sorted(by_loop(rows), key=repr)
 
 

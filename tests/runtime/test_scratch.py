@@ -1,6 +1,6 @@
 """Intermediate results lie in the folder that the cluster shares."""
 
-from rowtide.sources.scratch import SHARED_FOLDER_SETTING, staged
+from rowtide.runtime.scratch import SHARED_FOLDER_SETTING, staged
 
 
 def test_staged_rows_are_read_from_the_shared_folder(spark):

@@ -20,6 +20,11 @@ def test_a_new_dataset_is_empty(dataset):
     assert dataset.read().isEmpty()
 
 
+def test_a_path_that_could_not_be_read_back_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Dataset(spark, str(tmp_path / "run[1]"), COLUMNS)
+
+
 def test_a_token_is_written_once(spark, dataset):
     written = [dataset.append(frame(spark, COLUMNS, ("a", 1)), t) for t in ("11", "1", "11")]
     assert written == [True, True, False]

@@ -3,6 +3,7 @@
 No broker takes part, and the server names are made up for the tests.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -45,6 +46,7 @@ def test_records_delivered_twice_by_kafka_are_read_once(spark):
         ("OUT", 0, 6, b"same"),
         ("OUT.empty", 0, 7, None),
     ]
+    assert rows_of(replace(topic, by_origin=False).decode(received), "msg_partition") == [(3,)] * 6
     foreign = topic.decode(received.withColumn("headers", F.slice("headers", 1, 0))).first()
     assert (foreign.msg_partition, foreign.msg_time) == (3, datetime(1970, 1, 1, 0, 1))
 

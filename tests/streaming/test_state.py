@@ -4,18 +4,21 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from rowtide.operators.binlog import row_schema
 from rowtide.operators.changelogs import Changelog
 from rowtide.plans import dimensions, dimensions_sql
 from rowtide.plans.shop import Shop
-from rowtide.schemas import ARRIVAL_ORDER
+from rowtide.schemas import ARRIVAL_ORDER, OFFSET_SCHEMA
 from rowtide.sources.addresses import stream_log
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.dimension_tables import DimensionTables
 from rowtide.sources.topics import FolderTopic
+from rowtide.streaming.archive import LogArchive
 from rowtide.streaming.changelogs import PurchaseJoin, Retractions
 from rowtide.streaming.feeds import FactEnricher
+from rowtide.streaming.group_reader import GroupReader
 from rowtide.streaming.monitors import TrafficMonitor
 from rowtide.streaming.sync import CellSync, LogSync, TableReplica, run_both_layers
 from tests.support.builders import change, deliver, event, frame, log, messages, rules
@@ -110,3 +113,27 @@ def test_a_change_that_comes_too_late_is_kept_but_not_counted(spark, tmp_path):
     feed(spark, monitor, messages(change(ts=1)))
     assert monitor.counts.read().isEmpty()
     assert rows_of(monitor.set_aside.read(), "reason") == [("too_late",)]
+
+
+def test_the_archive_compacts_its_folders_and_replays_one_slice(spark, tmp_path):
+    first = log(event("brand", "c"), event("shelf", "c"), "{")
+    for rows in (first, first, log(event("brand", "d"), first_number=4)):
+        files = FolderTopic(deliver(tmp_path / "log", rows), options={"maxFilesPerTrigger": "1"})
+    archive = LogArchive(spark, str(tmp_path / "archive"))
+    archive.run(stream_log(spark, files), draining(tmp_path))
+    brands = archive.events(archive.inventory().where("source_table = 'brand'"))
+    assert rows_of(brands, "event_no") == [(1,), (4,)]
+    assert len(brands.inputFiles()) == 1
+    assert rows_of(archive.set_aside()) == [(3, "{")]
+
+
+def test_a_group_that_has_read_everything_reads_nothing_in_a_new_run(spark, tmp_path):
+    sent = messages('{"n":0}', '{"n":1}', "{", None)
+    stream = FolderTopic(deliver(tmp_path / "topic", sent)).stream(spark)
+    commits = frame(spark, OFFSET_SCHEMA, ("group", "T", 0, 1, datetime(2025, 3, 1)))
+    reader = GroupReader(spark, str(tmp_path), "group", "T", StructType.fromDDL("n int"), commits)
+    for run in ("first", "second"):
+        reader.run(stream, draining(tmp_path / run))
+    assert rows_of(reader.rows.read(), "n") == [(1,)]
+    assert rows_of(reader.set_aside.read(), "msg_offset") == [(2,)]
+    assert rows_of(reader.positions(), "next_offset") == [(4,)]

@@ -22,6 +22,7 @@ EDITS = "--rule-changes {shop}/rule_changes.parquet --config-table shop_app.tabl
 LINES = "--columns 'member_id bigint, quantity bigint'"
 KEYED = f"{LINES} --keys member_id"
 DATABASE = "--database shop_app"
+STATE = "--output {work}/state"
 RUN = "--checkpoint {work}/checkpoint --drain"
 
 COMMANDS = {
@@ -31,7 +32,7 @@ COMMANDS = {
     "follow-rules": f"{EDITS} {RUN} --output",
     "route": f"{TOPIC} {RULES} {EDITS} {RUN} --group one --output",
     "sync": f"{TOPIC} {RULES} {EDITS} {CELLS} {RUN} --store",
-    "sync-log": f"{LOG} {DATABASE} {RULES} {RUN} --topic {{work}}/raw --output",
+    "sync-log": f"{LOG} {DATABASE} {RULES} {RUN} {STATE} --topic {{work}}/raw --tables",
     "relay": f"{TOPIC} {RUN} --read-option maxFilesPerTrigger=1 --target",
     "sql": f"{TOPIC} {RUN} --query 'SELECT data.id FROM topic_db' --output",
     "read-table": f"{CARTS} {LINES} {RUN} --group one --output",
@@ -41,7 +42,7 @@ COMMANDS = {
     "change-feed": f"{TOPIC} {RULES} {RUN} --output",
     "monitor": f"{TOPIC} {DATABASE} {RUN} --output",
     "enrich-lines": f"{TOPIC} {RULES} {RUN} --output",
-    "join-purchases": f"{TOPIC} {DATABASE} {RUN} --output {{work}}/state --target",
+    "join-purchases": f"{TOPIC} {DATABASE} {RUN} {STATE} --target",
     "cart-totals": f"{CARTS} {RUN} --output",
     "rebuild": f"{TOPIC} {RULES} --output",
     "merge": f"{TOPIC} {RULES} {CELLS} --store",
