@@ -117,12 +117,12 @@ class Inputs:
 
     def topic(self, address: str) -> Topic:
         """A topic to publish to, or to read beside the main input."""
-        return open_topic(address, options=self._args.kafka_config)
+        return open_topic(address, kafka_options=self._args.kafka_config)
 
     def main_input(self, address: str) -> Topic:
         """The topic or log to which the group and the read options apply."""
-        options = {**(self._args.kafka_config or {}), **dict(self._args.read_option or ())}
-        return open_topic(address, getattr(self._args, "group", None), options)
+        group, options = getattr(self._args, "group", None), dict(self._args.read_option or ())
+        return open_topic(address, group, options, self._args.kafka_config)
 
     def messages(self) -> DataFrame:
         """The topic's messages so far."""

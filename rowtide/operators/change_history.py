@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import WHOLE, WHOLE_TYPED
 from rowtide.functions.payloads import entries, overlaid_entries
-from rowtide.functions.times import epoch_of
 from rowtide.operators.envelopes import LIVE_TYPES, former_key, of_source_rows, read_changes
 from rowtide.operators.keyed import aggregate
 from rowtide.schemas import CHANGE_ORDER, POSITION
@@ -45,7 +44,7 @@ def column_changes(messages: DataFrame) -> DataFrame:
 
 def rollback_steps(messages: DataFrame, database: str, moment: datetime) -> DataFrame:
     """The one insert, update or delete per row that takes a database back to ``moment``."""
-    changes = read_changes(messages, types=LIVE_TYPES, database=database, old=WHOLE)
+    changes = read_changes(messages, types=LIVE_TYPES, database=database, since=moment, old=WHOLE)
     # An update of the id ends the former row and begins a new one.
     touches = """stack(2,
         row_id, change_type != 'insert' AND former_id IS NULL, change_type != 'delete',
@@ -53,7 +52,6 @@ def rollback_steps(messages: DataFrame, database: str, moment: datetime) -> Data
     old = "if(change_type = 'update', old, NULL) AS old"
     touched = (
         of_source_rows(changes)
-        .where(F.col("ts") >= epoch_of(moment))
         .withColumn("former_id", former_key())
         .selectExpr("source_table", *CHANGE_ORDER, "data", old, touches)
         .where("row_id IS NOT NULL")

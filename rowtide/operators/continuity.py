@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import UNREAD, WHOLE
 from rowtide.functions.payloads import computed_once, digest
-from rowtide.operators.envelopes import (
-    ID_ONLY,
-    decode_envelopes,
-    of_source_rows,
-    read_changes,
-    skip_unwanted,
-)
+from rowtide.operators import prefilter
+from rowtide.operators.envelopes import ID_ONLY, decode_envelopes, of_source_rows, read_changes
 from rowtide.operators.keyed import earliest
 from rowtide.operators.timeline import Timeline, last_before, max_before
 from rowtide.runtime.scratch import staged
@@ -82,7 +77,7 @@ def table_loads(messages: DataFrame) -> DataFrame:
     table, types = ["source_db", "source_table"], [LOAD_START, LOAD_ROW, LOAD_END]
     follows = f"change_type != '{LOAD_START}' AS follows"
     marks = staged(
-        decode_envelopes(skip_unwanted(messages, types), data=ID_ONLY)
+        decode_envelopes(prefilter.of_kinds(messages, types), data=ID_ONLY)
         .where(F.col("change_type").isin(types))
         .dropna(subset=[*table, "ts"])
         .selectExpr(*table, "ts", follows, *POSITION, "change_type", "data.id")

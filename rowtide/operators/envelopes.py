@@ -5,15 +5,17 @@ other message is *malformed*. A *change* is an envelope that inserts, updates or
 named table and has ``data``. Everything here works on batches and streams alike.
 """
 
-import re
 from collections.abc import Collection
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from rowtide.functions.json_text import UNREAD, WHOLE, members, with_object
+from rowtide.functions.times import epoch_of
 from rowtide.functions.values import boolean, integer
+from rowtide.operators import prefilter
 from rowtide.schemas import POSITION
 
 WRITE_TYPES = ("insert", "update", "bootstrap-insert")
@@ -24,7 +26,6 @@ LIVE_TYPES = ("insert", "update", "delete")
 ID_ONLY = members("id")
 
 _HEADER = members("database", "table", "type", "ts", "xid", "commit", "xoffset")
-_PLAIN_TEXT = r'[^"\\]*+'
 
 
 def decode_envelopes(
@@ -65,35 +66,24 @@ def read_changes(
     types: Collection[str] = CHANGE_TYPES,
     database: str | None = None,
     tables: Collection[str] | None = None,
+    since: datetime | None = None,
     data: DataType = WHOLE,
     old: DataType = UNREAD,
 ) -> DataFrame:
-    """The decoded changes of the given types, optionally of one database and some tables."""
+    """The decoded changes of the given types, optionally of one database, tables or period."""
     if tables is not None or not {"insert", "update"} <= set(types):
-        messages = skip_unwanted(messages, types, tables)
+        messages = prefilter.of_kinds(messages, types, tables)
     wanted = is_change(types)
     if database is not None:
         wanted &= F.col("source_db") == database
     if tables is not None:
         wanted &= F.col("source_table").isin(list(tables))
+    if since is not None:
+        messages = prefilter.made_since(messages, epoch_of(since))
+        wanted &= F.col("ts") >= epoch_of(since)
     return decode_envelopes(messages, data=data, old=old).where(wanted)
 
 
-def skip_unwanted(
-    messages: DataFrame, types: Collection[str], tables: Collection[str] | None = None
-) -> DataFrame:
-    """Spare the parser, the costliest step, the messages that cannot be of these types and tables.
-
-    Producers begin an envelope with its database, table and type. A message is skipped only if it
-    begins in exactly that way and names something else. All others go on to be parsed in full.
-    """
-    table = _PLAIN_TEXT if tables is None else _any_of(tables)
-    wanted = f'{table}","type":"{_any_of(types)}"'
-    anything = f'{_PLAIN_TEXT}","type":"{_PLAIN_TEXT}"'
-    unwanted = rf'\A\{{"database":"{_PLAIN_TEXT}","table":"(?!{wanted}){anything}'
-    return messages.where(~F.expr("string(msg_value)").rlike(unwanted))
-
-
 def of_source_rows(changes: DataFrame) -> DataFrame:
     """The changes that name a database, a table and an id, which becomes ``row_id``."""
     identified = changes.withColumn("row_id", F.expr("data.id"))
@@ -133,7 +123,3 @@ def changelog_table(envelopes: DataFrame) -> DataFrame:
         "old",
         "current_timestamp() AS pt",
     )
-
-
-def _any_of(texts: Collection[str]) -> str:
-    return "(?:" + "|".join(map(re.escape, texts)) + ")"

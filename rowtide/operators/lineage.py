@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_text import members
 from rowtide.functions.payloads import digest
 from rowtide.functions.times import HOUR, floor_to
-from rowtide.operators import graphs
+from rowtide.operators import graphs, prefilter
 from rowtide.operators.envelopes import ID_ONLY, former_key, of_source_rows, read_changes
 from rowtide.operators.keyed import aggregate, earliest, latest
 from rowtide.runtime.scratch import staged
@@ -37,7 +37,8 @@ def hierarchy_paths(
 
 def key_lineage(messages: DataFrame) -> DataFrame:
     """For each id that was given up, the id its row has now and the number of moves between."""
-    updates = read_changes(messages, types=["update"], data=ID_ONLY, old=ID_ONLY)
+    candidates = prefilter.replacing(messages, "id")
+    updates = read_changes(candidates, types=["update"], data=ID_ONLY, old=ID_ONLY)
     sent = (
         of_source_rows(updates)
         .withColumn("former_id", former_key())

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import UNREAD
-from rowtide.functions.times import epoch_of
 from rowtide.operators.envelopes import read_changes
 from rowtide.operators.keyed import latest
 from rowtide.operators.small_side import SmallSide
@@ -26,7 +25,7 @@ def unread_messages(messages: DataFrame, start: DataFrame) -> DataFrame:
     known = SmallSide(start.select("msg_partition", "next_offset")).frame
     return (
         messages.join(known, "msg_partition", "left")
-        .where(F.col("next_offset").isNull() | (F.col("msg_offset") >= F.col("next_offset")))
+        .where("next_offset IS NULL OR msg_offset >= next_offset")
         .drop("next_offset")
     )
 
@@ -96,8 +95,7 @@ def replay_offsets(messages: DataFrame, since: datetime) -> DataFrame:
     A broker can only look offsets up by arrival, which misses changes stamped ahead of it.
     """
     return (
-        read_changes(messages, data=UNREAD)
-        .where(F.col("ts") >= epoch_of(since))
+        read_changes(messages, since=since, data=UNREAD)
         .groupBy("msg_partition")
         .agg(F.min("msg_offset").alias("next_offset"), F.count("*").alias("changes"))
     )

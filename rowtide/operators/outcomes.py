@@ -8,6 +8,7 @@ from pyspark.sql.types import DataType
 
 from rowtide.functions.json_text import UNREAD, WHOLE
 from rowtide.functions.names import loose_name
+from rowtide.operators import prefilter
 from rowtide.operators.envelopes import WRITE_TYPES, decode_envelopes
 from rowtide.operators.routing import keyed_and_pruned, routes
 from rowtide.schemas import MESSAGE_COLUMNS
@@ -62,8 +63,14 @@ def daily_outcomes(messages: DataFrame, rules: DataFrame) -> DataFrame:
 
 def unmatched_messages(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """The messages, unchanged, that would be routed if their table had a usable rule."""
-    unmatched = classify(messages, rules, data=UNREAD).where("outcome = 'unmatched'")
-    return unmatched.select(*MESSAGE_COLUMNS, "source_db", "source_table")
+    known = routes(rules)
+    candidates = prefilter.not_of_tables(messages, known.values("source_table") or ())
+    return (
+        decode_envelopes(candidates, data=UNREAD)
+        .where(F.col("change_type").isin(*WRITE_TYPES))
+        .join(known.frame, "source_table", "left_anti")
+        .select(*MESSAGE_COLUMNS, "source_db", "source_table")
+    )
 
 
 def unmatched_traffic(unmatched: DataFrame, rules: DataFrame) -> DataFrame:

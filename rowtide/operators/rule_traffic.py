@@ -1,10 +1,12 @@
-"""Check routing rules against the traffic: unused names, the effect of edits, and missed rows."""
+"""Check routing rules against the traffic: mistakes, the effect of edits, and missed rows."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.json_text import UNREAD
+from rowtide.functions.names import is_safe_name
 from rowtide.functions.payloads import entries
-from rowtide.operators.envelopes import WRITE_TYPES, read_changes
+from rowtide.operators.envelopes import CHANGE_TYPES, WRITE_TYPES, read_changes
 from rowtide.operators.keyed import latest
 from rowtide.operators.routing import (
     applied_then,
@@ -13,6 +15,7 @@ from rowtide.operators.routing import (
     routable_changes,
     routes,
 )
+from rowtide.operators.rules import describe_rules, is_usable, lists_key
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW
 
 # A change is compared under two routes: ``was``, a struct, and the present one, as plain columns.
@@ -23,6 +26,28 @@ _PRUNED_DIFFERENTLY = """was.listed != listed AND
 """
 
 
+def rule_problems(messages: DataFrame, rules: DataFrame) -> DataFrame:
+    """One row per rule and mistake that would break table creation or silently lose data."""
+    changes = routable_changes(messages, routes(rules), types=CHANGE_TYPES, data=UNREAD)
+    traffic = changes.selectExpr("source_table", "true AS has_traffic").distinct()
+    sink_users = F.count_if(is_usable()).over(Window.partitionBy("sink_table"))
+    checked = describe_rules(rules).withColumn("sink_users", sink_users)
+    names = F.split(F.regexp_replace("sink_columns", r",+\z", ""), ",")
+    checks = {
+        "key_not_listed": ~lists_key(),
+        "bad_name": ~F.forall(F.expr("array_append(listed, sink_table)"), is_safe_name),
+        "empty_name": F.array_contains(names, ""),
+        "repeated_name": F.size(F.array_remove(names, "")) > F.size("listed"),
+        "shared_sink": F.expr("sink_users > 1"),
+        "no_traffic": F.isnull("has_traffic"),
+    }
+    found = F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
+    problems = F.when(is_usable(), found).otherwise(F.array(F.lit("unusable")))
+    return checked.join(traffic, "source_table", "left").select(
+        "source_table", F.explode(problems).alias("problem")
+    )
+
+
 def column_coverage(messages: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule and column that is listed or arrives: how often it was present and not null."""
     known = routes(rules)

@@ -1,4 +1,4 @@
-"""Routing rules: what a rule says, how the rules change over time, and what is wrong with them.
+"""Routing rules: what a rule says, and how the rules change over time.
 
 A rule's *listed* columns are the names in ``sink_columns``, untrimmed, without empty names and
 repeats. Its *key column* is ``sink_pk``, by default ``id``. It is *usable* if it names a sink table
@@ -9,11 +9,10 @@ The rules' past is a set of *steps*, each of which stores or removes the rule of
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import members
-from rowtide.functions.names import is_safe_name
 from rowtide.operators.binlog import decode_events, image, is_row_event
 from rowtide.operators.keyed import latest
 from rowtide.schemas import EVENT_ORDER, RULE_COLUMNS, RULE_SCHEMA
@@ -158,24 +157,3 @@ def create_statement(schema: str) -> Column:
         F.array_join(definitions, ","),
     )
     return F.concat_ws(" ", statement, F.expr("nullif(sink_extend, '')"))
-
-
-def rule_problems(rules: DataFrame, changes: DataFrame) -> DataFrame:
-    """One row per rule and mistake that would break table creation or silently lose data."""
-    traffic = changes.selectExpr("source_table", "true AS has_traffic").distinct()
-    sink_users = F.count_if(is_usable()).over(Window.partitionBy("sink_table"))
-    checked = describe_rules(rules).withColumn("sink_users", sink_users)
-    names = F.split(F.regexp_replace("sink_columns", r",+\z", ""), ",")
-    checks = {
-        "key_not_listed": ~lists_key(),
-        "bad_name": ~F.forall(F.expr("array_append(listed, sink_table)"), is_safe_name),
-        "empty_name": F.array_contains(names, ""),
-        "repeated_name": F.size(F.array_remove(names, "")) > F.size("listed"),
-        "shared_sink": F.expr("sink_users > 1"),
-        "no_traffic": F.isnull("has_traffic"),
-    }
-    found = F.array_compact(F.array(*(F.when(failed, name) for name, failed in checks.items())))
-    problems = F.when(is_usable(), found).otherwise(F.array(F.lit("unusable")))
-    return checked.join(traffic, "source_table", "left").select(
-        "source_table", F.explode(problems).alias("problem")
-    )

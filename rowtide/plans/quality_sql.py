@@ -76,7 +76,7 @@ paired AS (
     SELECT *, lag(change_type) OVER w AS previous_type, lag(data) OVER w AS previous,
         {overlaid("data", "old")} AS former
     FROM originals WINDOW w AS (PARTITION BY {_SOURCE_ROW} ORDER BY {ascending(CHANGE_ORDER)})),
-judged AS (
+compared AS (
     SELECT *, list_filter(former, lambda f: list_contains({names("previous")}, f.key)
         AND f.value IS DISTINCT FROM {member("previous", "f.key")}) AS unequal
     FROM paired WHERE previous_type NOTNULL AND change_type <> 'bootstrap-insert'
@@ -86,7 +86,7 @@ SELECT {POSITION}, {_SOURCE_ROW},
         WHEN previous_type = 'delete' THEN 'missing_insert'
         WHEN len(unequal) > 0 THEN 'missing_update' END AS problem,
     if(problem = 'missing_update', {names("unequal")}, []) AS differing
-FROM judged WHERE problem NOTNULL
+FROM compared WHERE problem NOTNULL
 """
 
 OVERTAKEN_CHANGES = f"""

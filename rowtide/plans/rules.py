@@ -2,9 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.functions.json_text import UNREAD
 from rowtide.operators import rule_traffic, rules
-from rowtide.operators.envelopes import read_changes
 from rowtide.operators.small_side import SmallSide
 from rowtide.plans.shop import CONFIG, STORE_SCHEMA, Shop, drained_run
 from rowtide.runtime.scratch import scratch_folder
@@ -38,8 +36,7 @@ def config_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def config_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mistakes in the rules that would break table creation or silently lose data."""
-    messages, first_rules = Shop(spark, data_dir).topic_and_rules()
-    return rules.rule_problems(first_rules, read_changes(messages, data=UNREAD))
+    return rule_traffic.rule_problems(*Shop(spark, data_dir).topic_and_rules())
 
 
 def dim_ddl(spark: SparkSession, data_dir: str) -> DataFrame:

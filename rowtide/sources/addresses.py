@@ -14,16 +14,22 @@ from rowtide.sources.topics import FolderTopic, KafkaTopic, Topic, as_log, strea
 
 
 def open_topic(
-    address: str, group: str | None = None, options: Mapping[str, str] | None = None
+    address: str,
+    group: str | None = None,
+    options: Mapping[str, str] | None = None,
+    kafka_options: Mapping[str, str] | None = None,
 ) -> Topic:
-    """The topic at an address. ``options`` go to Spark's Kafka connector or file source."""
+    """The topic at an address.
+
+    ``options`` go to whichever of Spark's sources reads it, ``kafka_options`` only ever to Kafka's.
+    """
     url = urlsplit(address)
     name = url.path.rstrip("/").rpartition("/")[2]
     if url.scheme != "kafka":
         return FolderTopic(address, name, options or {})
     if not url.netloc or not name:
         raise ValueError(f"Expected kafka://SERVERS/TOPIC, not {address!r}")
-    return KafkaTopic(url.netloc, name, group, options or {})
+    return KafkaTopic(url.netloc, name, group, {**(kafka_options or {}), **(options or {})})
 
 
 def read_log(spark: SparkSession, source: Topic) -> DataFrame:

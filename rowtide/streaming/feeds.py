@@ -55,6 +55,7 @@ class Deduplicator(MicroBatchJob):
             F.col("msg_value").cast("string").alias("value"),
         )
         firsts = earliest(identified, ["digest"], ARRIVAL_ORDER)
+        # The first batch, often a long backlog, has nothing to look up and so needs no cache.
         with nullcontext() if self._seen.is_empty(without=token) else cached(firsts):
             known = self._seen.lookup(firsts, without=token)
             self._output.append(firsts.join(known, "digest", "left_anti"), token)
@@ -138,9 +139,9 @@ class FactEnricher(MicroBatchJob):
             earlier = waiting.unionByName(held, allowMissingColumns=True)
             both = sides.unionByName(earlier, allowMissingColumns=True)
             with cached(lookup_on_arrival(both, self._patience, now)) as facts:
-                self.output.append(facts.dropna(subset="status"), token)
-                self._waiting.replace(facts.where(F.col("status").isNull()), token)
-            self._versions.upsert(sides.dropna(subset="version"), token)
+                self.output.append(facts.where("status IS NOT NULL"), token)
+                self._waiting.replace(facts.where("status IS NULL"), token)
+            self._versions.upsert(sides.where("version IS NOT NULL"), token)
 
     def finish(self) -> None:
         """At the end of the input, give up on the facts that are still waiting."""

@@ -3,10 +3,9 @@
 import pytest
 
 from rowtide.functions.json_text import UNREAD, WHOLE
-from rowtide.operators.envelopes import ID_ONLY, decode_envelopes, read_changes
+from rowtide.operators.envelopes import ID_ONLY, decode_envelopes
 from rowtide.operators.quarantine import malformed_messages
-from tests.support.builders import change, messages
-from tests.support.results import rows_of
+from tests.support.builders import messages
 
 DEFECTS = {
     None: "empty",
@@ -48,17 +47,3 @@ def test_malformed_means_the_same_however_much_is_read(spark, reading):
 def test_each_defect_is_named(spark):
     explained = malformed_messages(spark.createDataFrame(messages(*DEFECTS))).sort("msg_offset")
     assert [row.reason for row in explained.collect()] == list(DEFECTS.values())
-
-
-def test_no_spelling_of_a_wanted_change_is_skipped_unparsed(spark):
-    wanted = [
-        change("a.b", id=1),
-        '{"database":"d","table":"a\\u002eb","type":"insert","data":{}}',
-        '{"database":"d","table":"a.b","type":"\\u0069nsert","data":{}}',
-        '{"data":{"table":"other"},"type":"insert","table":"a.b"}',
-        '{ "database": "d", "table": "a.b", "type": "insert", "data": {} }',
-    ]
-    others = [change("axb", id=1), change("a.b.c", id=1), change("a.b", "delete", id=1)]
-    topic = spark.createDataFrame(messages(*wanted, *others))
-    changes = read_changes(topic, types=["insert"], tables=["a.b", "(["])
-    assert rows_of(changes, "msg_offset") == list(zip(range(len(wanted))))

@@ -16,7 +16,8 @@ from tests.support.results import rows_of
 
 
 def test_an_address_names_a_kafka_topic_or_a_folder():
-    assert open_topic("s3a://bucket/raw/") == topics.FolderTopic("s3a://bucket/raw/", "raw")
+    folder = open_topic("/topics/raw/", kafka_options={"kafka.security.protocol": "SSL"})
+    assert folder == topics.FolderTopic("/topics/raw/", "raw")
     topic = open_topic("kafka://a.invalid:1,b.invalid:2/RAW", "g", {"startingOffsets": "latest"})
     assert topic.stream_options() == {
         "kafka.bootstrap.servers": "a.invalid:1,b.invalid:2",
