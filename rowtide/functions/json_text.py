@@ -74,26 +74,43 @@ def with_object(
     parsed = F.from_json(F.expr(f"try_validate_utf8({text})"), schema, _READ_OPTIONS)
     texts = StructType([field for field in payload if field.dataType not in (UNREAD, WHOLE_TYPED)])
     if texts.fields:
-        corrected = _with_exact_texts(parsed, text, schema, texts)
-        parsed = F.when(_may_be_altered(text), corrected).otherwise(parsed)
+        correction = F.expr(f"rough -> {_made_exact('rough', text, schema, texts)}")
+        parsed = F.get(F.call_function("transform", F.array(parsed), correction), 0)
     once = rows.withColumn(name, computed_once(parsed))
     return once.withColumn(name, F.expr(f"if({name}.{_CORRUPT} IS NULL, {name}, NULL)"))
 
 
-def _may_be_altered(text: str) -> Column:
-    """Whether ``from_json`` may alter a value in a text; ASCII is spared the costlier pattern."""
+def _made_exact(rough: str, text: str, schema: StructType, texts: StructType) -> str:
+    """SQL for a parsed object whose fields ``texts`` are read again if they may have been altered.
+
+    That takes the variant parser, which is exact but twice as slow.
+    """
+    exact = f"try_cast(try_parse_json({text}) AS struct<{texts.toDDL()}>)"
+    corrected = _corrected_struct(rough, "exact", schema, texts)
+    suspect = _may_be_altered(text)
+    if values := _text_fields(rough, texts):
+        # A few values are quicker to search than the whole text, and rarely hold either character.
+        suspect = rf"concat_ws('', {', '.join(values)}) RLIKE r'[.\\]' AND ({suspect})"
+    return f"if({suspect}, transform(array({exact}), exact -> {corrected})[0], {rough})"
+
+
+def _may_be_altered(text: str) -> str:
+    """SQL for whether a text holds a value at risk. ASCII is spared the costlier pattern."""
     beyond_ascii = rf"length({text}) < octet_length({text}) OR contains({text}, r'\u')"
-    return F.expr(
+    return (
         f"{text} RLIKE r'{_EXTREME_FRACTION}'"
         f" OR (({beyond_ascii}) AND {text} RLIKE r'{_BEYOND_BASIC_PLANE}')"
     )
 
 
-def _with_exact_texts(parsed: Column, text: str, schema: StructType, texts: StructType) -> Column:
-    """Correct the fields ``texts`` of a parsed object by the slower, exact variant parser."""
-    exact = F.try_variant_get(F.expr(f"try_parse_json({text})"), "$", f"struct<{texts.toDDL()}>")
-    correct = F.expr(f"(rough, exact) -> {_corrected_struct('rough', 'exact', schema, texts)}")
-    return F.get(F.call_function("zip_with", F.array(parsed), F.array(exact), correct), 0)
+def _text_fields(value: str, data_type: DataType) -> list[str] | None:
+    """SQL for each text within a value; None if it holds a map, whose members cannot be listed."""
+    if data_type == WHOLE:
+        return None
+    if not isinstance(data_type, StructType):
+        return [value]
+    nested = [_text_fields(f"{value}.{quoted(field.name)}", field.dataType) for field in data_type]
+    return None if None in nested else [text for texts in nested for text in texts]
 
 
 def _corrected(rough: str, exact: str, data_type: DataType) -> str:

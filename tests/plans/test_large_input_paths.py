@@ -46,7 +46,7 @@ def test_result_is_the_same_when_a_side_is_too_large_to_broadcast(
 def test_routing_parses_once_and_shuffles_nothing(spark, sample_shop, capsys, plan):
     plan(spark, sample_shop).explain()
     steps = capsys.readouterr().out.splitlines()
-    assert sum("from_json" in step for step in steps) == 1
+    assert sum(step.count("from_json(") for step in steps) == 1
     assert sum("BroadcastHashJoin" in step for step in steps) == 1
     assert not any(" Exchange " in step for step in steps)
 
