@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql.types import StructType
 
@@ -53,18 +54,22 @@ def follow_rules(inputs: Inputs, args: Namespace) -> None:
     _rule_keeper(inputs, args).run(inputs.rule_log_stream(), inputs.run_options())
 
 
-@command("topic output checkpoint", f"{RULES} propagate-deletes catalog-database {RUNNING}")
+@command("topic output checkpoint", f"{RULES} target propagate-deletes catalog-database {RUNNING}")
 def route(inputs: Inputs, args: Namespace) -> None:
     """Prune and tag each change by its table's rule, and write it by sink table."""
     messages, options = inputs.message_stream(), inputs.run_options()
+    router = partial(
+        DimensionRouter,
+        inputs.spark,
+        args.output,
+        propagate_deletes=args.propagate_deletes,
+        target=inputs.topic(args.target) if args.target else None,
+    )
     if args.rule_changes:
-        keeper = _rule_keeper(inputs, args)
-        router = DimensionRouter(inputs.spark, args.output, keeper.current, args.propagate_deletes)
-        run_live_routing(router, messages, keeper, inputs.rule_log_stream(), options)
+        keeper, rule_log = _rule_keeper(inputs, args), inputs.rule_log_stream()
+        run_live_routing(router(keeper.current), messages, keeper, rule_log, options)
     else:
-        rules = creating_tables(inputs.rules, _sink_tables(inputs, args))
-        router = DimensionRouter(inputs.spark, args.output, rules, args.propagate_deletes)
-        router.run(messages, options)
+        router(creating_tables(inputs.rules, _sink_tables(inputs, args))).run(messages, options)
 
 
 @command("topic store checkpoint", f"{RULES} cells {RUNNING}")

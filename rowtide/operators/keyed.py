@@ -44,7 +44,7 @@ def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
         key_hash = F.xxhash64(*keys)
         hashes = F.broadcast(values.select(key_hash.alias("_wanted")))
         rows = rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
-    return rows.join(values, list(keys), "left_semi")
+    return rows.join(values, list(keys), "left_semi").select(*map(quoted, rows.columns))
 
 
 def _pick(function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from rowtide.functions.json_text import UNREAD, WHOLE, set_members, typed_members
+from rowtide.functions.json_text import UNREAD, WHOLE, typed_members
 from rowtide.functions.payloads import entries, prune
 from rowtide.functions.times import ceil_div
 from rowtide.operators.envelopes import WRITE_TYPES, change_envelope, read_changes
@@ -109,22 +109,29 @@ def enriched(routed: DataFrame) -> DataFrame:
     )
 
 
-def enriched_envelopes(messages: DataFrame, rules: DataFrame) -> DataFrame:
+def enriched_envelopes(
+    messages: DataFrame, rules: DataFrame, *further: str, types: Collection[str] = WRITE_TYPES
+) -> DataFrame:
     """Each routed change as its own envelope, with ``data`` pruned and ``sinkTable`` set.
 
-    All other members stay, and values keep their JSON types.
+    All other members stay, and values keep their JSON types. ``further`` names columns to pass on.
     """
-    known = routes(rules)
+    known = routes(rules, F.expr("to_json(cast(sink_table AS variant)) AS sink_json"))
     text = F.expr("string(msg_value)")
     routed = (
-        routable_changes(messages, known, data=UNREAD)
+        routable_changes(messages, known, types=types, data=UNREAD)
         .join(known.frame, "source_table")
         .withColumn("original", typed_members(F.try_parse_json(text)))
     )
-    with_types = set_members(
-        "original",
-        data=F.to_variant_object(prune(typed_members("original.data"), "kept")),
-        sinkTable=F.expr("cast(sink_table AS variant)"),
+    # Spark writes maps much faster than variants, so the parts are joined as text.
+    others = F.expr("map_filter(original, (name, _) -> name NOT IN ('data', 'sinkTable'))")
+    with_types = F.concat(
+        F.lit('{"sinkTable":'),
+        F.col("sink_json"),
+        F.lit(',"data":'),
+        F.to_json(prune(typed_members("original.data"), "kept")),
+        F.lit(","),
+        F.substr(F.to_json(others), F.lit(2)),
     )
     # The variant parser refuses near-JSON, such as repeated names; those values go out as text.
     payloads = F.from_json(
@@ -132,5 +139,5 @@ def enriched_envelopes(messages: DataFrame, rules: DataFrame) -> DataFrame:
     )
     tags = "xid", "commit", "xoffset", F.expr("sink_table AS sinkTable")
     as_text = change_envelope(prune(payloads["data"], "kept"), payloads["old"], *tags)
-    value = F.when(F.isnotnull("original"), F.to_json(with_types)).otherwise(as_text)
-    return routed.select(*POSITION, "sink_table", value.alias("value"))
+    value = F.when(F.isnotnull("original"), with_types).otherwise(as_text)
+    return routed.select(*POSITION, "sink_table", value.alias("value"), *further)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_text import WHOLE
 from rowtide.operators.envelopes import CHANGE_TYPES, WRITE_TYPES
 from rowtide.operators.outcomes import DROPPED, OUTCOMES, ROUTED, SET_ASIDE, classify
+from rowtide.operators.routing import enriched_envelopes
 from rowtide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
 from rowtide.sources.datasets import Dataset
+from rowtide.sources.topics import Topic, records
 from rowtide.streaming.configuration import RuleKeeper, RuleSource
 from rowtide.streaming.runner import MicroBatchJob, RunOptions, run
 
@@ -27,15 +29,23 @@ class DimensionRouter(MicroBatchJob):
 
     A batch is parsed once and written in one commit, without a shuffle, so each message is either
     routed or set aside exactly once. Markers are only counted, and so are deletes unless
-    ``propagate_deletes`` is set.
+    ``propagate_deletes`` is set. With a ``target`` the routed changes are also published there, at
+    least once, as JSON envelopes under their original keys.
     """
 
     name = "routing"
 
     def __init__(
-        self, spark: SparkSession, path: str, rules: RuleSource, propagate_deletes: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: RuleSource,
+        *,
+        propagate_deletes: bool = False,
+        target: Topic | None = None,
     ):
         self._rules = rules
+        self._target = target
         self._types = CHANGE_TYPES if propagate_deletes else WRITE_TYPES
         self._output = Dataset(
             spark,
@@ -47,20 +57,11 @@ class DimensionRouter(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        counts = Observation()
-        tallies = [F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES]
-        is_routed = f"outcome = '{ROUTED}'"
-        # A routed change is stored decoded, and any other message as it came.
-        decoded = {name: F.expr(f"if({is_routed}, {name}, NULL)") for name in ("data", "old")}
-        raw = {name: F.expr(f"if({is_routed}, NULL, {name})") for name in ("msg_key", "msg_value")}
-        kept = (
-            classify(batch, self._rules(), types=self._types, old=WHOLE)
-            .observe(counts, *tallies)
-            .where(~F.col("outcome").isin(*DROPPED))
-            .withColumns(decoded | raw)
-        )
-        if self._output.append(kept, token):
-            log.info("Batch %s: %s", token, counts.get)
+        rules = self._rules()
+        self._store(classify(batch, rules, types=self._types, old=WHOLE), token)
+        if self._target is not None:
+            envelopes = enriched_envelopes(batch, rules, "msg_time", "msg_key", types=self._types)
+            self._target.send(records(envelopes, F.col("value")))
 
     def routed(self) -> DataFrame:
         """All changes routed so far."""
@@ -70,6 +71,17 @@ class DimensionRouter(MicroBatchJob):
         """All messages set aside so far, unchanged, with the ``reason``."""
         return self._read(*SET_ASIDE).selectExpr(*MESSAGE_COLUMNS, "outcome AS reason")
 
+    def _store(self, classified: DataFrame, token: str) -> None:
+        counts = Observation()
+        tallies = [F.expr(f"count_if(outcome = '{name}') AS {name}") for name in OUTCOMES]
+        is_routed = f"outcome = '{ROUTED}'"
+        # A routed change is stored decoded, and any other message as it came.
+        decoded = {name: F.expr(f"if({is_routed}, {name}, NULL)") for name in ("data", "old")}
+        raw = {name: F.expr(f"if({is_routed}, NULL, {name})") for name in ("msg_key", "msg_value")}
+        kept = classified.observe(counts, *tallies).where(~F.col("outcome").isin(*DROPPED))
+        if self._output.append(kept.withColumns(decoded | raw), token):
+            log.info("Batch %s: %s", token, counts.get)
+
     def _read(self, *outcomes: str) -> DataFrame:
         return self._output.read(parts=[f"by_outcome={outcome}" for outcome in outcomes])
 

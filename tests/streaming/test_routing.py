@@ -1,5 +1,6 @@
 """The dimension job while its rules change. The corrupted texts are made up for the tests."""
 
+import json
 from dataclasses import replace
 
 from rowtide.operators.rules import ConfigTable
@@ -65,3 +66,14 @@ def test_every_message_is_counted_and_deletes_pass_only_on_request(spark, tmp_pa
     assert rows_of(router.set_aside(), "msg_offset", "reason") == [(1, "malformed"), (2, "no_data")]
     counts = dict(routed=1, malformed=1, unmatched=0, no_data=1, delete=0, other_type=1)
     assert str(counts) in caplog.text
+
+
+def test_routed_changes_can_be_published_under_their_keys(spark, tmp_path):
+    sent = messages(("key", change(id=1, unlisted=2)), change("shelf", id=1))
+    stream = FolderTopic(deliver(tmp_path / "topic", sent)).stream(spark)
+    known, target = spark.createDataFrame(rules(BRANDS)), FolderTopic(str(tmp_path / "target"))
+    router = DimensionRouter(spark, str(tmp_path), lambda: known, target=target)
+    router.run(stream, draining(tmp_path))
+    ((key, value),) = rows_of(target.read(spark), "msg_key", "msg_value")
+    assert key == b"key"
+    assert json.loads(value) == json.loads(change(id=1)) | {"sinkTable": "dim_brand"}

@@ -9,7 +9,7 @@ from rowtide.cli import batches, main, streams
 from rowtide.cli.options import Command
 from rowtide.plans import dimensions_sql
 from rowtide.sources.cell_store import CellStore
-from tests.support.builders import deliver, rules
+from tests.support.builders import change, deliver, messages, rules
 from tests.support.results import assert_matches_sql
 
 TOPIC = "--topic {shop}/dim_topic.parquet"
@@ -96,6 +96,14 @@ def test_messages_set_aside_by_route_can_be_routed_later(outputs, tmp_path):
     assert any(output.glob("changes/*/by_sink_table=dim_purchase/part-*"))
 
 
+def test_route_also_takes_a_plain_table_of_rules(spark, tmp_path):
+    topic = deliver(tmp_path / "topic", messages(change(id=1)))
+    known = deliver(tmp_path / "rules", rules(("brand", "dim_brand", "id")))
+    folders = [f"--{name}={tmp_path / name}" for name in ("output", "target", "checkpoint")]
+    main(["route", "--topic", topic, "--rules", known, "--drain", *folders])
+    assert spark.read.parquet(str(tmp_path / "target")).count() == 1
+
+
 def test_no_command_is_left_untried():
     defined = {**vars(streams), **vars(batches)}
     names = {name for name, value in defined.items() if isinstance(value, Command)}
