@@ -96,6 +96,7 @@ OPTIONS = {
     ),
     # Single jobs.
     "propagate-deletes": _flag("route deletes too instead of dropping them"),
+    "gather": _flag("shuffle each batch into few files per sink table"),
     "query": _option("SQL", "query of the view topic_db", default="TABLE topic_db"),
     "first-day": _option("DATE", "first day to write", type=date.fromisoformat),
     "last-day": _option("DATE", "last day to write", type=date.fromisoformat),

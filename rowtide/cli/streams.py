@@ -54,7 +54,10 @@ def follow_rules(inputs: Inputs, args: Namespace) -> None:
     _rule_keeper(inputs, args).run(inputs.rule_log_stream(), inputs.run_options())
 
 
-@command("topic output checkpoint", f"{RULES} target propagate-deletes catalog-database {RUNNING}")
+@command(
+    "topic output checkpoint",
+    f"{RULES} target propagate-deletes gather catalog-database {RUNNING}",
+)
 def route(inputs: Inputs, args: Namespace) -> None:
     """Prune and tag each change by its table's rule, and write it by sink table."""
     messages, options = inputs.message_stream(), inputs.run_options()
@@ -64,6 +67,7 @@ def route(inputs: Inputs, args: Namespace) -> None:
         args.output,
         propagate_deletes=args.propagate_deletes,
         target=inputs.topic(args.target) if args.target else None,
+        gather=args.gather,
     )
     if args.rule_changes:
         keeper, rule_log = _rule_keeper(inputs, args), inputs.rule_log_stream()

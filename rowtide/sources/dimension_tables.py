@@ -39,22 +39,15 @@ class TableRegistry:
         The first rule in ``order`` defines a table, and no existing table is altered. A rule that
         does not list its key column is refused: it is reported and creates nothing.
         """
-        usable = usable_rules(rules)
+        usable, rule = usable_rules(rules), F.struct(*RULE_COLUMNS)
         first = earliest(usable.where(lists_key()), ["sink_table"], order)
         new = first.join(self.definitions.read(), "sink_table", "left_anti")
-        rule = F.struct(*RULE_COLUMNS)
         reported = self.refused.read().select(rule.alias("rule"))
         unreported = usable.where(~lists_key()).join(reported, rule == F.col("rule"), "left_anti")
+        # Usually there is nothing to do, which one query tells for both kinds.
         pending = SmallSide(new.unionByName(unreported)).rows
-
-        layouts = pending.where(lists_key()).withColumn("sink_extend", table_options())
-        if tables := _listed(layouts):
-            self._create(tables)
-            self.definitions.append(layouts.coalesce(1))
-        refused = pending.where(~lists_key())
-        if names := {row.source_table for row in _listed(refused)}:
-            log.warning("No table for the rules of %s: the key column is not listed", sorted(names))
-            self.refused.append(refused.coalesce(1).select(*RULE_COLUMNS).distinct())
+        self._define(pending.where(lists_key()).withColumn("sink_extend", table_options()))
+        self._refuse(pending.where(~lists_key()))
 
     def definition(self, sink_table: str) -> Row:
         """One table's ``listed`` columns, ``key_column``, options and the name it is stored as."""
@@ -75,6 +68,16 @@ class TableRegistry:
             "sink_extend",
         )
 
+    def _define(self, layouts: DataFrame) -> None:
+        if tables := _listed(layouts):
+            self._create(tables)
+            self.definitions.append(layouts.coalesce(1))
+
+    def _refuse(self, rules: DataFrame) -> None:
+        if names := sorted({rule.source_table for rule in _listed(rules)}):
+            log.warning("No table for the rules of %s: the key column is not listed", names)
+            self.refused.append(rules.coalesce(1).select(*RULE_COLUMNS).distinct())
+
     def _create(self, layouts: Sequence[Row]) -> None:
         """Prepare new tables just before they are recorded; after a failure it is called again."""
         log.info("New sink tables: %s", sorted(layout.sink_table for layout in layouts))

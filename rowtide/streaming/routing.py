@@ -27,10 +27,13 @@ _OUTPUT_SCHEMA = (
 class DimensionRouter(MicroBatchJob):
     """Writes routed changes by sink table and keeps the messages it could not route.
 
-    A batch is parsed once and written in one commit, without a shuffle, so each message is either
-    routed or set aside exactly once. Markers are only counted, and so are deletes unless
-    ``propagate_deletes`` is set. With a ``target`` the routed changes are also published there, at
-    least once, as JSON envelopes under their original keys.
+    A batch is parsed once and written in one commit, so each message is either routed or set aside
+    exactly once. Markers are only counted, and so are deletes unless ``propagate_deletes`` is set.
+    With a ``target`` the routed changes are also published there, at least once, as JSON envelopes
+    under their original keys.
+
+    Nothing is shuffled, so every task writes a file for each sink table that it meets. Where that
+    makes too many small files, ``gather`` spends a shuffle on fewer and larger ones.
     """
 
     name = "routing"
@@ -43,6 +46,7 @@ class DimensionRouter(MicroBatchJob):
         *,
         propagate_deletes: bool = False,
         target: Topic | None = None,
+        gather: bool = False,
     ):
         self._rules = rules
         self._target = target
@@ -53,7 +57,7 @@ class DimensionRouter(MicroBatchJob):
             _OUTPUT_SCHEMA,
             by=["outcome", "sink_table"],
             part_depth=1,
-            gather=False,
+            gather=gather,
         )
 
     def process(self, batch: DataFrame, token: str) -> None:

@@ -100,7 +100,7 @@ def test_route_also_takes_a_plain_table_of_rules(spark, tmp_path):
     topic = deliver(tmp_path / "topic", messages(change(id=1)))
     known = deliver(tmp_path / "rules", rules(("brand", "dim_brand", "id")))
     folders = [f"--{name}={tmp_path / name}" for name in ("output", "target", "checkpoint")]
-    main(["route", "--topic", topic, "--rules", known, "--drain", *folders])
+    main(["route", "--topic", topic, "--rules", known, "--drain", "--gather", *folders])
     assert spark.read.parquet(str(tmp_path / "target")).count() == 1
 
 
