@@ -26,6 +26,19 @@ class Folder:
         """Remove a child folder that the caller created."""
         self._system.delete(self._at(child), True)
 
+    def uri(self) -> str:
+        """The folder's full address, which means the same to a reader outside Hadoop."""
+        return self._system.makeQualified(self._at("")).toUri().toString().rstrip("/")
+
+    def put(self, child: str, content: bytes) -> str:
+        """Create a small new file and give its path."""
+        stream = self._system.create(self._at(child), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return f"{self.path}/{child}"
+
     def is_file(self) -> bool:
         """Whether the path names a single file after all."""
         return self._system.isFile(self._at(""))
