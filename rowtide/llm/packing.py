@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.llm.tokens import ID_TYPE, Vocabulary
+from rowtide.llm.tokens import ID_TYPE, Vocabulary, encodable
 from rowtide.llm.workers import map_batches, tuples
 
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long"
@@ -44,7 +44,7 @@ def pack_documents(
     """
     if window < 1 or pool_documents < 1:
         raise ValueError("window and pool_documents must be positive")
-    texts = documents.select("doc_id", "text")
+    texts = encodable(documents)
     vocabulary = Vocabulary(documents.sparkSession, tokenizer_file)
     pools = max(1, ceil(texts.count() / pool_documents))
 

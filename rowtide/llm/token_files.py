@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.text import text_key
-from rowtide.llm.tokens import ID_TYPE, Vocabulary
+from rowtide.llm.tokens import ID_TYPE, Vocabulary, encodable
 from rowtide.llm.workers import create_file, map_batches, open_file, tuples
 from rowtide.runtime.files import Folder
 
@@ -78,7 +78,7 @@ class TokenFiles:
 
         order = ("doc_id", text_key())
         ranges = order if shards is None else (shards, *order)
-        texts = documents.select("doc_id", "text").repartitionByRange(*ranges)
+        texts = encodable(documents).repartitionByRange(*ranges)
         written = map_batches(texts.sortWithinPartitions(*order), write_shard, _MANIFEST)
         written.write.parquet(self._manifest)
 

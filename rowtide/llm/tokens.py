@@ -5,14 +5,16 @@ integers, which Spark moves without looking at each id.
 """
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -23,10 +25,16 @@ ID_TYPE = np.dtype("<u4")
 # A worker remembers the ids of the words it has met, up to about this much memory.
 CACHE_BYTES = 128 * 2**20
 _ENTRY_BYTES = 120
+_WORDS_PER_CALL = 512
 # The next-to-last bytes of all white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
 
+def encodable(documents: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``text`` that ``Vocabulary.encode`` takes; invalid bytes become U+FFFD."""
+    return documents.select("doc_id", F.make_valid_utf8("text").alias("text"))
+
+
 class Vocabulary:
     """A tokenizer file, read once and sent to the executors, which need no copy of their own."""
 
@@ -53,8 +61,8 @@ class Vocabulary:
 class _Encoder:
     """Gives exactly the tokenizer's ids, but asks it only once about each distinct word.
 
-    Byte-level BPE never merges across the place where a space follows a visible character, so
-    texts may be cut there. Tokenizers of any other kind are given whole texts.
+    Byte-level BPE never merges from a visible character into white space, nor from a letter into
+    anything else, so texts may be cut there. Tokenizers of any other kind are given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -64,37 +72,53 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self.tokenizer)
+        self._special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # A byte-level vocabulary spells each byte with one character.
+        spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
+        self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        if not self._by_word or not any(raw):
-            return self._tokenize(raw)
         data = b"".join(raw)
+        if not self._by_word or not data:
+            whole = [text.decode() for text in raw]
+            encodings = self.tokenizer.encode_batch_fast(whole, add_special_tokens=False)
+            return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
         bounds = np.cumsum([0, *map(len, raw)])
-        cuts = _word_cuts(np.frombuffer(data, np.uint8), bounds)
+        cuts = _word_cuts(data, bounds, self._special)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        distinct = pa.array(self._look_up(words.dictionary), pa.large_binary())
         _, offsets, ids = distinct.take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(ends.tolist())]
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, distinct: pa.Array) -> list[bytes]:
         if self._known_bytes > CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
+            # Frequent words turn up early, so the older half is the one worth keeping.
+            self._known = dict(islice(self._known.items(), len(self._known) // 2))
+            self._known_bytes = sum(len(w) + len(i) + _ENTRY_BYTES for w, i in self._known.items())
+        words = distinct.to_numpy(zero_copy_only=False).tolist()
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing])):
-            found[place] = self._known[words[place]] = ids
-            self._known_bytes += len(words[place]) + len(ids) + _ENTRY_BYTES
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[start : start + _WORDS_PER_CALL]
+            for place, ids in zip(places, self._tokenize([words[place] for place in places])):
+                found[place] = self._known[words[place]] = ids
         return found
 
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encodings = self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        """Encode words in one call, and tell their ids apart by the bytes that they stand for."""
+        (encoding,) = self.tokenizer.encode_batch_fast(
+            [list(map(bytes.decode, words))], is_pretokenized=True, add_special_tokens=False
+        )
+        ids, word_ends = np.array(encoding.ids, ID_TYPE), np.cumsum([0, *map(len, words)])
+        ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
+        self._known_bytes += word_ends[-1] + ids.nbytes + _ENTRY_BYTES * len(words)
+        packed = ids.tobytes()
+        return [packed[start:stop] for start, stop in pairwise((ends * ids.itemsize).tolist())]
 
 
 @lru_cache(maxsize=1)
@@ -110,16 +134,24 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.rstrip or " " in token.content for token in added)
+        and all(tokenizer.token_to_id(byte) is not None for byte in ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(token.content.isascii() for token in added)
     )
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The texts' ``bounds`` and the places of the spaces that surely follow a visible character."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last = data[spaces - 1]
-    maybe_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
+def _word_cuts(text: bytes, bounds: np.ndarray, special: list[bytes]) -> np.ndarray:
+    """The texts' ``bounds`` and the places, outside ``special`` tokens, where a token surely ends."""
+    data = np.frombuffer(text, np.uint8)
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
+    places = np.flatnonzero(~is_letter[2:] & (data[2:] < 0x80)) + 2
+    here, last = data[places], data[places - 1]
+    maybe_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES))
+    begins_space = ((here == ord(" ")) | (here == ord("\n"))) & ~maybe_space
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[~maybe_space]] = True
+    is_cut[places] = begins_space | is_letter[places - 1]
+    for token in filter(text.__contains__, special):
+        for match in re.finditer(b"(?=%s)" % re.escape(token), text):
+            is_cut[match.start() + 1 : match.start() + len(token)] = False
     is_cut[bounds] = True
     return np.flatnonzero(is_cut)
