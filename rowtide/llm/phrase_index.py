@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowtide.llm.joins import broadcast_if_few, join_null_safe
 from rowtide.llm.text import ROW_KEY, lower_ascii, text_key
+from rowtide.operators.small_side import SmallSide
 from rowtide.runtime.scratch import staged
 
 _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
@@ -20,6 +21,8 @@ _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 _END_MARK = ""
 _POSTINGS = "term long, doc_id long, text_key long, position int"
 _CANDIDATE = ("phrase_key", *ROW_KEY, "start")
+# Candidates meet the remaining postings of their document in stretches of 2^5 words.
+_STRETCH_BITS = 5
 
 
 def phrase_terms(text: Column) -> Column:
@@ -68,75 +71,72 @@ class PhraseIndex:
         """
         if slop < 0:
             raise ValueError("slop must not be negative")
-        slots = staged(self._slots_by_rarity(phrases))
-        return self._complete(staged(self._candidates(slots, slop)), slots, slop)
+        phrases = staged(phrases.select("terms").distinct().select(phrase_key(), "terms"))
+        terms = staged(phrases.select(F.explode("terms").alias("term")).distinct())
+        postings = self._postings().join(broadcast_if_few(terms), "term", "left_semi")
+        rarest = staged(_rarest_terms(phrases, staged(postings.groupBy("term").count())))
+        return _complete(staged(_candidates(self._postings(), rarest, slop)), postings, phrases, slop)
 
     def _postings(self) -> DataFrame:
         return self._spark.read.schema(_POSTINGS).parquet(self._path)
 
-    def _slots_by_rarity(self, phrases: DataFrame) -> DataFrame:
-        """A row per term of each phrase, with its ``rarity``: 1 for the rarest in the corpus."""
-        slots = staged(
-            phrases.select("terms")
-            .distinct()
-            .select(
-                phrase_key(),
-                F.size("terms").alias("length"),
-                F.posexplode("terms").alias("offset", "term"),
-            )
-        )
-        wanted = self._postings().join(broadcast_if_few(slots.select("term")), "term", "left_semi")
-        rarest_first = Window.partitionBy("phrase_key").orderBy(F.zeroifnull("count"), "offset")
-        return (
-            slots.join(wanted.groupBy("term").count(), "term", "left")
-            .withColumn("rarity", F.row_number().over(rarest_first))
-            .withColumn("can_occur", F.first("count").over(rarest_first).isNotNull())
-            .where("can_occur")
-            .drop("count", "can_occur")
-        )
 
-    def _candidates(self, slots: DataFrame, slop: int) -> DataFrame:
-        """Intersect the lists of each phrase's two rarest terms, shifted to the phrase's start."""
-        rarest = broadcast_if_few(slots.where("rarity <= 2"))
-        return (
-            self._postings()
-            .join(rarest, "term")
-            .withColumn("drift", _drifts(slop))
-            .withColumn("start", F.expr("position - offset - drift"))
-            .where("start >= 0")
-            .groupBy(*_CANDIDATE)
-            .agg(F.expr("min(rarity) < max(rarity) OR max(length) = 1").alias("in_both"))
-            .where("in_both")
-            .drop("in_both")
-        )
-
-    def _complete(self, candidates: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
-        """Intersect with the lists of all terms, cut down to the documents that are still open."""
-        open_texts = broadcast_if_few(staged(candidates.select("text_key").distinct()))
-        postings = (
-            self._postings()
-            .join(broadcast_if_few(slots.select("term")), "term", "left_semi")
-            .join(open_texts, "text_key", "left_semi")
-        )
-        expected = (
-            candidates.join(broadcast_if_few(slots), "phrase_key")
-            .withColumn("drift", _drifts(slop))
-            .withColumn("position", F.expr("start + offset + drift"))
-        )
-        # Each term takes its earliest place that is not before the previous term's.
-        chain = """aggregate(
-            array_sort(collect_set(struct(offset, drift))),
-            named_struct('found', 0, 'gaps', 0),
-            (so_far, next) -> if(next.offset = so_far.found AND next.drift >= so_far.gaps,
-                                 named_struct('found', so_far.found + 1, 'gaps', next.drift),
-                                 so_far))"""
-        return (
-            join_null_safe(expected, postings, (*ROW_KEY, "position", "term"), "left_semi")
-            .groupBy(*_CANDIDATE, "length")
-            .agg(F.expr(chain).alias("chain"))
-            .where("chain.found = length")
-            .selectExpr(*_CANDIDATE, "start + length + chain.gaps AS end", "chain.gaps AS gaps")
-        )
+def _rarest_terms(phrases: DataFrame, counts: DataFrame) -> DataFrame:
+    """The two rarest terms, with their ``offset``, of each phrase whose terms are all in the corpus."""
+    rarest_first = Window.partitionBy("phrase_key").orderBy(F.zeroifnull("count"), "offset")
+    return (
+        phrases.selectExpr("phrase_key", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+        .join(broadcast_if_few(counts), "term", "left")
+        .withColumn("rarity", F.row_number().over(rarest_first))
+        .withColumn("lowest_count", F.first("count").over(rarest_first))
+        .where("rarity <= 2 AND lowest_count > 0")
+        .select("phrase_key", "length", "offset", "term")
+    )
+
+
+def _candidates(postings: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
+    """Intersect the lists of each phrase's rarest terms, shifted to where the phrase may start."""
+    earliest = f"position - offset - if(offset = 0, 0, {slop})"
+    return (
+        postings.join(broadcast_if_few(rarest.select("term")), "term", "left_semi")
+        # A posting is shuffled once, and only then copied for all the phrases that want it.
+        .repartition(*ROW_KEY)
+        .join(broadcast_if_few(rarest), "term")
+        .withColumn("start", F.expr(f"explode(sequence({earliest}, position - offset))"))
+        .where("start >= 0")
+        .groupBy(*_CANDIDATE, "length")
+        .agg(F.expr("min(offset) < max(offset) AS in_both"))
+        .where("in_both OR length = 1")
+        .drop("in_both")
+    )
+
+
+def _complete(candidates: DataFrame, postings: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+    """Intersect with the lists of all terms, cut down to the documents that are still open."""
+    open_texts = broadcast_if_few(staged(candidates.select("text_key").distinct()))
+    stretches = (
+        postings.join(open_texts, "text_key", "left_semi")
+        .groupBy(*ROW_KEY, F.shiftright("position", _STRETCH_BITS).alias("stretch"))
+        .agg(F.expr("collect_set(struct(position, term)) AS near"))
+    )
+    last = f"start + length + {slop} - 1"
+    covered = f"sequence(shiftright(start, {_STRETCH_BITS}), shiftright({last}, {_STRETCH_BITS}))"
+    placed = candidates.withColumn("stretch", F.explode(F.expr(covered)))
+    within = f"filter(near, posting -> posting.position >= start AND posting.position <= {last})"
+    # The first term must be at the start; each further one takes its earliest place after that.
+    chain = """aggregate(near, named_struct('found', 0, 'end', start), (so_far, next) -> if(
+        next.term = get(terms, so_far.found) AND (so_far.found > 0 OR next.position = start),
+        named_struct('found', so_far.found + 1, 'end', next.position + 1),
+        so_far))"""
+    return (
+        join_null_safe(placed, stretches, (*ROW_KEY, "stretch"), "inner")
+        .groupBy(*_CANDIDATE)
+        .agg(F.expr(f"sort_array(flatten(collect_list({within}))) AS near"))
+        .join(SmallSide(phrases).frame, "phrase_key")
+        .selectExpr(*_CANDIDATE, "size(terms) AS length", f"inline(array({chain}))")
+        .where("found = length")
+        .selectExpr(*_CANDIDATE, "end", "end - start - length AS gaps")
+    )
 
 
 def _words(text: Column) -> Column:
@@ -145,8 +145,3 @@ def _words(text: Column) -> Column:
 
 def _term(word: Column) -> Column:
     return F.xxhash64(lower_ascii(word))
-
-
-def _drifts(slop: int) -> Column:
-    """A row for each number of other words that may come before a term; the first has none."""
-    return F.explode(F.expr(f"sequence(0, if(offset = 0, 0, {slop}))"))
