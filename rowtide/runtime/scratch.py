@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,17 @@ from rowtide.runtime.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folder of the ``staged_alone`` under way, in which further scratch folders are made.
+_enclosing: ContextVar[str | None] = ContextVar("enclosing_scratch_folder", default=None)
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in the cluster's shared checkpoint folder; it ends with the application."""
-    return Folder(spark, _shared_folder(spark)).make_temporary(f"rowtide-{uuid.uuid4().hex}")
+
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> str:
+    """A new folder in the cluster's shared checkpoint folder.
+
+    It ends with the application or, unless it is ``lasting``, with an enclosing ``staged_alone``.
+    """
+    parent = (None if lasting else _enclosing.get()) or _shared_folder(spark)
+    return Folder(spark, parent).make_temporary(f"rowtide-{uuid.uuid4().hex}")
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -27,6 +35,19 @@ def staged(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def staged_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and then free the scratch space that it used on the way."""
+    own = scratch_folder(spark)
+    previous = _enclosing.set(own)
+    try:
+        rows = compute()
+    finally:
+        _enclosing.reset(previous)
+    result = staged(rows)
+    Folder(spark, own).remove("")
+    return result
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""

@@ -1,9 +1,22 @@
 """Intermediate results lie in the folder that the cluster shares."""
 
-from rowtide.runtime.scratch import SHARED_FOLDER_SETTING, staged
+from pathlib import Path
+
+from rowtide.runtime.scratch import SHARED_FOLDER_SETTING, scratch_folder, staged, staged_alone
 
 
 def test_staged_rows_are_read_from_the_shared_folder(spark):
     rows = staged(spark.range(5))
     assert rows.count() == 5
     assert all(spark.conf.get(SHARED_FOLDER_SETTING) in path for path in rows.inputFiles())
+
+
+def test_only_the_scratch_space_used_on_the_way_to_a_result_is_freed(spark):
+    folders = [scratch_folder(spark)]
+
+    def compute():
+        folders.extend([scratch_folder(spark), scratch_folder(spark, lasting=True)])
+        return staged(spark.range(5)).where("id < 2")
+
+    assert staged_alone(spark, compute).count() == 2
+    assert [Path(folder).exists() for folder in folders] == [True, False, True]
