@@ -9,7 +9,7 @@ from rowtide.llm.joins import broadcast_if_few, join_null_safe
 from rowtide.llm.phrase_index import PhraseIndex, phrase_key, phrase_terms
 from rowtide.llm.text import ROW_KEY, merge_spans, text_key
 from rowtide.operators.small_side import SmallSide
-from rowtide.runtime.scratch import scratch_folder, staged
+from rowtide.runtime.scratch import scratch_folder, staged, staged_alone
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,12 @@ def decontaminate(
 ) -> DataFrame:
     """The rows of ``documents``, with all their columns, that ``contamination`` finds clean."""
     spark = documents.sparkSession
-    index = PhraseIndex(spark, f"{scratch_folder(spark)}/index").build(documents)
-    tainted = staged(contamination(index, benchmark, rule).where("contaminated").select(*ROW_KEY))
+
+    def contaminated() -> DataFrame:
+        index = PhraseIndex(spark, f"{scratch_folder(spark)}/index").build(documents)
+        return contamination(index, benchmark, rule).where("contaminated").select(*ROW_KEY)
+
+    tainted = staged_alone(spark, contaminated)
     same_row = [
         documents["doc_id"].eqNullSafe(tainted["doc_id"]),
         text_key(documents["text"]) == tainted["text_key"],

@@ -33,12 +33,14 @@ MAX_ARCHIVE_BYTES = 10**9
 COMPRESSION_LEVEL = 4
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _CAPTURES = "url_key string, archive string, offset long, length long"
 _RECORDS = (
-    "page_id long, url string, record_type string, refers_to long, payload_bytes long, "
-    "payload_digest string, payload binary"
+    "page_id long, url string, record_type string, refers_to long, refers_to_url string, "
+    "payload_bytes long, payload_digest string, payload binary"
 )
 
 
@@ -63,7 +65,7 @@ class WebArchive:
         rows that tie for the largest id are all responses, and a null id is less than any other.
         An empty table gives an empty archive.
         """
-        date = (captured_at or datetime.now()).astimezone(timezone.utc)
+        date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
         folder = self._archives
 
         def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -71,9 +73,9 @@ class WebArchive:
             for first in rows:
                 name, stream = create_file(folder, ".warc.gz")
                 with stream:
+                    stream.write(_file_record(date, name))
                     for key, *page in chain([first], rows):
-                        member = gzip.compress(_record(date, *page), COMPRESSION_LEVEL, mtime=0)
-                        yield key, name, stream.tell(), stream.write(member)
+                        yield key, name, stream.tell(), stream.write(_page_record(date, *page))
                         if stream.tell() >= MAX_ARCHIVE_BYTES:
                             break
 
@@ -94,9 +96,9 @@ class WebArchive:
     def read(self, captures: DataFrame) -> DataFrame:
         """The records at the places that ``captures`` give.
 
-        Gives ``page_id``, ``url``, ``record_type``, ``refers_to`` (a revisit's response), and the
-        full payload's ``payload_bytes`` and ``payload_digest`` (SHA-1 in base 32). Responses carry
-        their ``payload``; one that does not match its stored digest fails the job.
+        Gives ``page_id``, ``url``, ``record_type``, a revisit's response as ``refers_to`` and
+        ``refers_to_url``, and the full payload's ``payload_bytes`` and ``payload_digest`` (SHA-1 in
+        base 32). Responses carry their ``payload``; one that fails its digest fails the job.
         """
         folder = self._archives
 
@@ -141,25 +143,33 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return join_null_safe(rows, SmallSide(revisits).frame, ("content", "page_id"), "left")
 
 
-def _record(
-    date: datetime,
+def _file_record(date: str, name: str) -> bytes:
+    fields = {
+        "WARC-Type": "warcinfo",
+        "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, name).urn}>",
+        "WARC-Date": date,
+        "WARC-Filename": name,
+        "Content-Type": "application/warc-fields",
+    }
+    return _member(fields, b"software: rowtide\r\nformat: WARC File Format 1.1\r\n")
+
+
+def _page_record(
+    date: str,
     page_id: int | None,
     url: str | None,
     payload: bytes,
     original_id: int | None,
     original_url: str | None,
 ) -> bytes:
-    digest, stamp = _digest(payload), date.strftime("%Y-%m-%dT%H:%M:%SZ")
-    is_revisit = original_id is not None
-    block = _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload)
+    digest, is_revisit = _digest(payload), original_id is not None
     fields = {
         "WARC-Type": REVISIT if is_revisit else RESPONSE,
         "WARC-Record-ID": _record_id(page_id, url, digest),
-        "WARC-Date": stamp,
+        "WARC-Date": date,
         "WARC-Target-URI": _target(url),
         "WARC-Payload-Digest": f"sha1:{digest}",
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": len(block),
         "Page-ID": page_id,
     }
     if is_revisit:
@@ -167,11 +177,17 @@ def _record(
             "WARC-Profile": _REVISIT_PROFILE,
             "WARC-Refers-To": _record_id(original_id, original_url, digest),
             "WARC-Refers-To-Target-URI": _target(original_url),
-            "WARC-Refers-To-Date": stamp,
+            "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original_id,
         }
+    return _member(fields, _HTTP_HEAD % len(payload) + (b"" if is_revisit else payload))
+
+
+def _member(fields: dict[str, str | int | None], block: bytes) -> bytes:
+    """A record as a gzip member; fields without a value are left out."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
-    return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
+    head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
+    return gzip.compress(head + _BLANK_LINE + block + _BLANK_LINE, COMPRESSION_LEVEL, mtime=0)
 
 
 def _parse(record: bytes) -> tuple:
@@ -188,7 +204,8 @@ def _parse(record: bytes) -> tuple:
     page_id, refers_to = (
         int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID")
     )
-    return page_id, fields["WARC-Target-URI"], kind, refers_to, size, digest, payload
+    url, refers_to_url = fields["WARC-Target-URI"], fields.get("WARC-Refers-To-Target-URI")
+    return page_id, url, kind, refers_to, refers_to_url, size, digest, payload
 
 
 def _header_fields(head: bytes) -> dict[str, str]:

@@ -4,8 +4,9 @@ import io
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 
 import numpy as np
@@ -21,25 +22,27 @@ from rowtide.runtime.scratch import scratch_folder
 
 # Vectorised code needs some tens of bytes per byte of text, so it takes this much at a time.
 SLICE_BYTES = 2 * 2**20
-# Rows are turned into Python objects, and back, this many at a time.
-BATCH_ROWS = 512
+# Rows are turned into Python objects, and back, this many at a time, or fewer if they are large.
+BATCH_ROWS, BATCH_BYTES = 512, 32 * 2**20
 
 _supplied_contexts: WeakSet = WeakSet()
+_supplying = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors that do not have it installed."""
     package = Path(__file__).parents[1]
     context = spark.sparkContext
-    if context in _supplied_contexts or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in package.rglob("*.py"):
-            archive.write(source, source.relative_to(package.parent))
-    shared = Folder(spark, scratch_folder(spark))
-    context.addPyFile(shared.put(f"{package.name}-sources.zip", content.getvalue()))
-    _supplied_contexts.add(context)
+    with _supplying:
+        if context in _supplied_contexts or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for source in package.rglob("*.py"):
+                archive.write(source, source.relative_to(package.parent))
+        shared = Folder(spark, scratch_folder(spark, lasting=True))
+        context.addPyFile(shared.put(f"{package.name}-sources.zip", content.getvalue()))
+        _supplied_contexts.add(context)
 
 
 def map_batches(rows: DataFrame, task, schema: str) -> DataFrame:
@@ -48,8 +51,7 @@ def map_batches(rows: DataFrame, task, schema: str) -> DataFrame:
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(task(batches))
-        while some := list(islice(results, BATCH_ROWS)):
+        for some in _in_batches(task(batches)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=layout)
 
     return rows.mapInArrow(run, schema)
@@ -89,3 +91,15 @@ def open_file(uri: str) -> pa.NativeFile:
     if isinstance(system, LocalFileSystem):
         return pa.memory_map(path)
     return system.open_input_file(path)
+
+
+def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    batch, size = [], 0
+    for row in rows:
+        batch.append(row)
+        size += sum(memoryview(v).nbytes for v in row if isinstance(v, (bytes, np.ndarray)))
+        if len(batch) == BATCH_ROWS or size >= BATCH_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch

@@ -62,12 +62,15 @@ def test_files_are_plain_warc_and_small_payloads_are_not_revisits(spark, tmp_pat
         head, block = record.split(b"\r\n\r\n", 1)
         fields = dict(line.split(": ", 1) for line in head.decode().splitlines())
         assert block[int(fields["Content-Length"]) :] == b"\r\n\r\n"
-        heads[int(fields["Page-ID"])] = fields
-    assert [heads[n]["WARC-Type"] for n in range(4)] == ["revisit"] + ["response"] * 3
+        heads[int(fields.get("Page-ID", -1))] = fields
+    kinds = [heads[number]["WARC-Type"] for number in range(-1, 4)]
+    assert kinds == ["warcinfo", "revisit", "response", "response", "response"]
     assert heads[0]["WARC-Refers-To"] == heads[1]["WARC-Record-ID"]
     assert heads[0]["WARC-Date"] == "2025-03-05T12:00:00Z"
     wanted = frame(spark, "url string", ("https://WWW.a.example:443/1#top",), ("http://a.example/9",))
     assert rows_of(archive.fetch(wanted), "page_id", "payload") == [(1, b"hello")]
+    revisit = archive.fetch(frame(spark, "url string", ("http://a.example/0",)))
+    assert rows_of(revisit, "payload", "refers_to_url") == [(None, "http://a.example/1")]
 
 
 def test_a_damaged_payload_is_noticed(spark, tmp_path):
