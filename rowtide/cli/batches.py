@@ -4,8 +4,8 @@ from argparse import Namespace
 from pkgutil import resolve_name
 
 import rowtide
-from rowtide.cli.options import READING, RULES, Inputs, command
-from rowtide.jobs import accounting, dimensions, json_topics, raw_layer
+from rowtide.cli.options import READING, READING_TOPIC, RULES, Inputs, command
+from rowtide.jobs import accounting, dimensions, erasure, json_topics, raw_layer, rekeying
 from rowtide.operators.binlog import SnapshotSource
 from rowtide.operators.rules import sink_layouts
 from rowtide.plans.catalog import PLANS
@@ -17,14 +17,14 @@ from rowtide.sources.sql_store import SqlStore
 from rowtide.streaming.routing import DimensionRouter
 
 
-@command("topic output", f"{RULES} catalog-database {READING}")
+@command("topic output", f"{RULES} catalog-database {READING_TOPIC}")
 def rebuild(inputs: Inputs, args: Namespace) -> None:
     """Replace all dimension tables by the topic's latest routed row per key."""
     messages, rules = inputs.messages(), inputs.rules()
     dimensions.rebuild_dimensions(messages, rules, args.output, args.catalog_database)
 
 
-@command("topic store", f"{RULES} cells {READING}")
+@command("topic store", f"{RULES} cells {READING_TOPIC}")
 def merge(inputs: Inputs, args: Namespace) -> None:
     """Merge the topic into the dimension store, with its deletes and key changes."""
     dimensions.merge_into_store(inputs.messages(), inputs.rules(), _store(inputs, args))
@@ -44,26 +44,26 @@ def publish_store(inputs: Inputs, args: Namespace) -> None:
     publish_tables(_store(inputs, args).read(), sink_layouts(inputs.rules()), tables)
 
 
-@command("topic output", f"{RULES} {READING}")
+@command("topic output", f"{RULES} {READING_TOPIC}")
 def history(inputs: Inputs, args: Namespace) -> None:
     """Write every version of every dimension row with its period of validity."""
     dimensions.write_history(inputs.messages(), inputs.rules(), args.output)
 
 
-@command("topic first-day last-day output", f"{RULES} {READING}")
+@command("topic first-day last-day output", f"{RULES} {READING_TOPIC}")
 def snapshots(inputs: Inputs, args: Namespace) -> None:
     """Write an end-of-day copy of every dimension for each day of a period."""
     days = args.first_day, args.last_day
     dimensions.write_daily_snapshots(inputs.messages(), inputs.rules(), *days, args.output)
 
 
-@command("topic output", f"{RULES} {READING}")
+@command("topic output", f"{RULES} {READING_TOPIC}")
 def export(inputs: Inputs, args: Namespace) -> None:
     """Write the routed changes as JSON envelopes, in one folder per sink table."""
     dimensions.export_envelopes(inputs.messages(), inputs.rules(), args.output)
 
 
-@command("topic output", f"{RULES} connect store-schema {READING}")
+@command("topic output", f"{RULES} connect store-schema {READING_TOPIC}")
 def sync_external(inputs: Inputs, args: Namespace) -> None:
     """Write upserts for the latest dimension rows and, with a connection, send them."""
     store = SqlStore(resolve_name(args.connect)) if args.connect else None
@@ -71,19 +71,19 @@ def sync_external(inputs: Inputs, args: Namespace) -> None:
     dimensions.sync_external(messages, rules, args.store_schema, args.output, store)
 
 
-@command("topic output", f"{RULES} {READING}")
+@command("topic output", f"{RULES} {READING_TOPIC}")
 def audit(inputs: Inputs, args: Namespace) -> None:
     """Count the topic's messages by day and outcome, and fail unless they add up."""
     accounting.audit_topic(inputs.messages(), inputs.rules(), args.output)
 
 
-@command("topic output", f"{RULES} {READING}")
+@command("topic output", f"{RULES} {READING_TOPIC}")
 def quarantine(inputs: Inputs, args: Namespace) -> None:
     """Write the messages that the dimension job cannot use, by reason."""
     accounting.write_quarantine(inputs.messages(), inputs.rules(), args.output)
 
 
-@command("topic output", f"{RULES} {READING}")
+@command("topic output", f"{RULES} {READING_TOPIC}")
 def recover(inputs: Inputs, args: Namespace) -> None:
     """Repair and route the messages that were merely wrapped or doubly encoded."""
     accounting.replay_quarantine(inputs.messages(), inputs.rules(), args.output)
@@ -121,18 +121,33 @@ def publish_table(inputs: Inputs, args: Namespace) -> None:
     json_topics.publish_table(inputs.spark.read.parquet(args.rows), inputs.topic(args.target))
 
 
-@command("topic columns keys output", READING)
+@command("topic columns keys output", READING_TOPIC)
 def materialize(inputs: Inputs, args: Namespace) -> None:
     """Write a keyed changelog as a table: each key's latest value, without deleted keys."""
     json_topics.materialize_changelog(inputs.messages(), inputs.changelog(), args.output)
 
 
-@command("topic output", READING)
+@command("topic output", READING_TOPIC)
 def compact(inputs: Inputs, args: Namespace) -> None:
     """Write a copy of a keyed changelog that has only each key's last message."""
     json_topics.compact_changelog(inputs.messages(), args.output)
 
 
+@command("topic target", f"{RULES} partitions {READING_TOPIC}")
+def rekey(inputs: Inputs, args: Namespace) -> None:
+    """Republish the changes under row keys, so that each row's lie in one partition, in order."""
+    target = inputs.topic(args.target)
+    rekeying.republish_by_row(inputs.messages(), inputs.rules(), target, args.partitions)
+
+
+@command("topic source carts cells database output", READING_TOPIC)
+def erase_members(inputs: Inputs, args: Namespace) -> None:
+    """Write copies of the topics, the log and the cells without the members that were deleted."""
+    carts, cells = inputs.topic(args.carts).read(inputs.spark), inputs.table(args.cells, CELL_SCHEMA)
+    where = erasure.MemberTables(args.database)
+    erasure.erase_members(inputs.messages(), inputs.log(), carts, cells, where, args.output)
+
+
 @command("plan data", "output")
 def report(inputs: Inputs, args: Namespace) -> None:
     """Run a ready-made plan over a folder of the shop's tables; store or preview its result."""

@@ -1,6 +1,6 @@
 """The options that commands share, and the inputs they stand for."""
 
-from argparse import ArgumentTypeError, Namespace
+from argparse import ArgumentTypeError, BooleanOptionalAction, Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -10,14 +10,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.changelogs import Changelog
-from rowtide.operators.rules import ConfigTable
+from rowtide.operators.rules import ConfigTable, rule_steps, snapshot_steps
 from rowtide.plans.catalog import PLANS
 from rowtide.schemas import RULE_SCHEMA
 from rowtide.sources.addresses import open_topic, read_log, stream_log
 from rowtide.sources.datasets import no_rows
-from rowtide.sources.topics import Topic
+from rowtide.sources.topics import KafkaTopic, Topic, without_copies
 from rowtide.streaming.configuration import rules_from_log
-from rowtide.streaming.runner import RunOptions
+from rowtide.streaming.copies import OnceEach
+from rowtide.streaming.runner import MicroBatchJob, RunOptions
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -51,6 +52,16 @@ OPTIONS = {
     "topic": _option("ADDRESS", "the topic: kafka://SERVERS/NAME or a folder"),
     "target": _option("ADDRESS", "the topic to publish to"),
     "group": _option("NAME", "consumer group; each keeps its own progress in the checkpoint"),
+    "carts": _option("ADDRESS", "the keyed topic of cart lines"),
+    "start": _option(
+        "WHERE",
+        "earliest or latest: where a first run begins (default: latest on Kafka, else earliest)",
+        choices=("earliest", "latest"),
+    ),
+    "drop-copies": {
+        "action": BooleanOptionalAction,
+        "help": "take a record that was published twice only once (default: on Kafka)",
+    },
     "read-option": _option(
         "KEY=VALUE",
         "option of Spark's source, such as startingOffsets=latest or maxFilesPerTrigger=100",
@@ -84,6 +95,7 @@ OPTIONS = {
     "tables": _option("PATH", "after draining, also write the rows there as plain tables"),
     "catalog-database": _option("NAME", "also create the tables in this database of the catalog"),
     "store-schema": _option("NAME", "schema in the external SQL store", default="DIM_STORE"),
+    "external": _flag("also write the statements that create the tables in an external store"),
     "connect": _option("MODULE:FUNCTION", "opens a DB-API connection to the external store"),
     "console": _flag("also print what is published"),
     # Running a stream.
@@ -97,7 +109,8 @@ OPTIONS = {
     # Single jobs.
     "propagate-deletes": _flag("route deletes too instead of dropping them"),
     "gather": _flag("shuffle each batch into few files per sink table"),
-    "query": _option("SQL", "query of the view topic_db", default="TABLE topic_db"),
+    "query": _option("SQL", "query of the view topic_db; without one all its rows are stored"),
+    "partitions": _option("N", "partitions of the target topic", type=int, default=12),
     "first-day": _option("DATE", "first day to write", type=date.fromisoformat),
     "last-day": _option("DATE", "last day to write", type=date.fromisoformat),
     "plan": _option("NAME", "one of: %(choices)s", choices=sorted(PLANS)),
@@ -107,6 +120,8 @@ OPTIONS = {
 READING = "read-option kafka-config"
 RULES = "rules rule-changes config-table"
 RUNNING = f"group interval drain restarts restart-seconds {READING}"
+READING_TOPIC = f"drop-copies {READING}"
+FOLLOWING = f"drop-copies {RUNNING}"
 
 
 class Inputs:
@@ -127,7 +142,18 @@ class Inputs:
 
     def messages(self) -> DataFrame:
         """The topic's messages so far."""
-        return self.main_input(self._args.topic).read(self.spark)
+        messages = self.main_input(self._args.topic).read(self.spark)
+        return without_copies(messages) if self._drops_copies() else messages
+
+    def following(self, job: MicroBatchJob) -> MicroBatchJob:
+        """A job for the topic's stream, behind a filter for copies if the topic may have some."""
+        if not self._drops_copies():
+            return job
+        return OnceEach(self.spark, f"{self.run_options().checkpoint}/{job.name}-origins", job)
+
+    def follow(self, job: MicroBatchJob) -> None:
+        """Run a job on the topic's stream."""
+        self.following(job).run(self.message_stream(), self.run_options())
 
     def message_stream(self) -> DataFrame:
         """The topic's messages as they arrive."""
@@ -162,6 +188,13 @@ class Inputs:
         changes = self.topic(self._args.rule_changes)
         return rules_from_log(self.rule_snapshot(), changes, self._args.config_table)
 
+    def rule_steps(self) -> DataFrame:
+        """The whole past of the rules, read anew on each call."""
+        if self._args.rule_changes is None:
+            return snapshot_steps(self.rule_snapshot())
+        changes = read_log(self.spark, self.topic(self._args.rule_changes))
+        return rule_steps(self.rule_snapshot(), changes, self._args.config_table)
+
     def changelog(self) -> Changelog:
         """The table that a keyed topic carries."""
         return Changelog(self._args.columns, tuple(self._args.keys))
@@ -173,6 +206,10 @@ class Inputs:
         restarts = args.restarts, args.restart_seconds
         return RunOptions(checkpoint, args.interval, args.drain, *restarts)
 
+    def _drops_copies(self) -> bool:
+        chosen = getattr(self._args, "drop_copies", None)
+        return isinstance(self.topic(self._args.topic), KafkaTopic) if chosen is None else chosen
+
 
 Action = Callable[[Inputs, Namespace], None]
 

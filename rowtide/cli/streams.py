@@ -3,32 +3,45 @@
 from argparse import Namespace
 from dataclasses import replace
 from functools import partial
+from pkgutil import resolve_name
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from rowtide.cli.options import READING, RULES, RUNNING, Inputs, command
+from rowtide.cli.options import FOLLOWING, READING, RULES, RUNNING, Inputs, command
 from rowtide.operators.binlog import row_schema
 from rowtide.plans.dimensions import LINE_PRODUCTS
 from rowtide.runtime.session import for_small_state
 from rowtide.schemas import CELL_SCHEMA, OFFSET_SCHEMA
+from rowtide.sources.addresses import stream_log
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.dimension_tables import DimensionTables
+from rowtide.sources.sql_store import ExternalTables, SqlStore
 from rowtide.sources.topics import KafkaTopic
 from rowtide.streaming import changelogs, feeds, monitors, relays
 from rowtide.streaming.archive import LogArchive
-from rowtide.streaming.capture import run_capture
+from rowtide.streaming.capture import Capture
 from rowtide.streaming.configuration import RuleKeeper, creating_tables
+from rowtide.streaming.copies import EventReader, OnceEach
 from rowtide.streaming.group_reader import GroupReader
 from rowtide.streaming.routing import DimensionRouter, run_live_routing
 from rowtide.streaming.runner import run
-from rowtide.streaming.sync import CellSync, LogSync, TableReplica, run_both_layers
+from rowtide.streaming.sync import CellSync, LogSync, TableReplica, TableServer, run_both_layers
 
 
-@command("source database topic checkpoint", f"console {RUNNING}")
+@command("source database topic checkpoint", f"start console {RUNNING}")
 def capture(inputs: Inputs, args: Namespace) -> None:
     """Publish a database's live log events, unchanged, to the raw topic."""
-    topic = inputs.topic(args.topic)
-    run_capture(inputs.log_stream(), args.database, topic, inputs.run_options(), args.console)
+    job = Capture(args.database, inputs.topic(args.topic), args.console)
+    job.run(_log_from_start(inputs, args, job), inputs.run_options())
+
+
+@command("topic output checkpoint", RUNNING)
+def read_events(inputs: Inputs, args: Namespace) -> None:
+    """Append each event of the raw topic to a table once, however often it was published."""
+    reader = EventReader(inputs.spark, args.output)
+    job = OnceEach(inputs.spark, f"{args.output}/origins", reader)
+    job.run(inputs.message_stream(), inputs.run_options())
 
 
 @command("source output checkpoint", RUNNING)
@@ -48,19 +61,25 @@ def replicate(inputs: Inputs, args: Namespace) -> None:
     replica.run(inputs.log_stream(), inputs.run_options())
 
 
-@command("rule-changes config-table output checkpoint", f"rules catalog-database {RUNNING}")
+@command(
+    "rule-changes config-table output checkpoint",
+    f"rules catalog-database external connect store-schema {RUNNING}",
+)
 def follow_rules(inputs: Inputs, args: Namespace) -> None:
     """Follow the configuration table and create each sink table when a rule first names it."""
-    _rule_keeper(inputs, args).run(inputs.rule_log_stream(), inputs.run_options())
+    external = None
+    if args.external or args.connect:
+        store = SqlStore(resolve_name(args.connect)) if args.connect else None
+        external = ExternalTables(inputs.spark, args.output, args.store_schema, store)
+    _rule_keeper(inputs, args, external).run(inputs.rule_log_stream(), inputs.run_options())
 
 
 @command(
     "topic output checkpoint",
-    f"{RULES} target propagate-deletes gather catalog-database {RUNNING}",
+    f"{RULES} target propagate-deletes gather catalog-database {FOLLOWING}",
 )
 def route(inputs: Inputs, args: Namespace) -> None:
     """Prune and tag each change by its table's rule, and write it by sink table."""
-    messages, options = inputs.message_stream(), inputs.run_options()
     router = partial(
         DimensionRouter,
         inputs.spark,
@@ -71,24 +90,36 @@ def route(inputs: Inputs, args: Namespace) -> None:
     )
     if args.rule_changes:
         keeper, rule_log = _rule_keeper(inputs, args), inputs.rule_log_stream()
-        run_live_routing(router(keeper.current), messages, keeper, rule_log, options)
+        job = inputs.following(router(keeper.current))
+        run_live_routing(job, inputs.message_stream(), keeper, rule_log, inputs.run_options())
     else:
-        router(creating_tables(inputs.rules, _sink_tables(inputs, args))).run(messages, options)
+        inputs.follow(router(creating_tables(inputs.rules, _sink_tables(inputs, args))))
 
 
-@command("topic store checkpoint", f"{RULES} cells {RUNNING}")
+@command("topic store checkpoint", f"{RULES} cells catalog-database {FOLLOWING}")
 def sync(inputs: Inputs, args: Namespace) -> None:
-    """Upsert the topic's routed changes into the dimension store."""
-    store = CellStore(inputs.spark, args.store)
+    """Upsert the topic's changes into the dimension store, routed by the rules in force."""
+    store = CellStore(inputs.spark, args.store, args.catalog_database)
     store.seed(inputs.table(args.cells, CELL_SCHEMA))
-    CellSync(store, inputs.rules).run(inputs.message_stream(), inputs.run_options())
+    inputs.follow(CellSync(store, inputs.rules))
+
+
+@command("topic store catalog-database checkpoint", f"{RULES} {FOLLOWING}")
+def serve(inputs: Inputs, args: Namespace) -> None:
+    """Keep all dimension tables current and queryable, routing by the rules at each arrival."""
+    store = CellStore(inputs.spark, args.store, args.catalog_database)
+    inputs.follow(TableServer(store, inputs.rule_steps))
 
 
-@command("source database topic output checkpoint", f"{RULES} tables {RUNNING}")
+@command(
+    "source database topic output checkpoint", f"{RULES} start catalog-database tables {RUNNING}"
+)
 def sync_log(inputs: Inputs, args: Namespace) -> None:
     """Run both layers: capture a log into the raw topic, and keep dimension rows from that."""
-    job = LogSync(inputs.spark, args.output, args.database, inputs.rules)
-    run_both_layers(inputs.log_stream(), inputs.topic(args.topic), job, inputs.run_options())
+    raw_topic = inputs.topic(args.topic)
+    job = LogSync(inputs.spark, args.output, args.database, inputs.rules, args.catalog_database)
+    log = _log_from_start(inputs, args, Capture(args.database, raw_topic))
+    run_both_layers(log, raw_topic, job, inputs.run_options())
     if args.tables:
         job.publish(DimensionTables(inputs.spark, args.tables))
 
@@ -102,8 +133,11 @@ def relay(inputs: Inputs, args: Namespace) -> None:
 @command("topic output checkpoint", f"query {RUNNING}")
 def sql(inputs: Inputs, args: Namespace) -> None:
     """Append a streaming SQL query of the change topic, named topic_db, to a Parquet table."""
-    messages = inputs.message_stream()
-    relays.run_changelog_query(messages, args.output, inputs.run_options(), args.query)
+    messages, options = inputs.message_stream(), inputs.run_options()
+    if args.query:
+        relays.run_changelog_query(messages, args.query, args.output, options)
+    else:
+        relays.ChangelogTable(inputs.spark, args.output).run(messages, options)
 
 
 @command(
@@ -133,11 +167,11 @@ def publish_upserts(inputs: Inputs, args: Namespace) -> None:
     )
 
 
-@command("topic columns keys output checkpoint", RUNNING)
+@command("topic columns keys output checkpoint", FOLLOWING)
 def retractions(inputs: Inputs, args: Namespace) -> None:
     """Expand a keyed changelog into inserts, before and after images, and deletes."""
     job = changelogs.Retractions(inputs.spark, args.output, inputs.changelog())
-    job.run(inputs.message_stream(), inputs.run_options())
+    inputs.follow(job)
 
 
 @command("topic output checkpoint", RUNNING)
@@ -147,14 +181,14 @@ def dedup(inputs: Inputs, args: Namespace) -> None:
     job.run(inputs.message_stream(), inputs.run_options())
 
 
-@command("topic output checkpoint", f"{RULES} {RUNNING}")
+@command("topic output checkpoint", f"{RULES} {FOLLOWING}")
 def change_feed(inputs: Inputs, args: Namespace) -> None:
     """Pass on only the changes that really alter a dimension row."""
     job = feeds.ChangeFeed(inputs.spark, args.output, inputs.rules)
-    job.run(inputs.message_stream(), inputs.run_options())
+    inputs.follow(job)
 
 
-@command("topic database output checkpoint", RUNNING)
+@command("topic database output checkpoint", FOLLOWING)
 def monitor(inputs: Inputs, args: Namespace) -> None:
     """Keep tables of the topic's traffic, its transactions and the silences of its tables."""
     spark, topic = inputs.spark, inputs.main_input(args.topic)
@@ -162,40 +196,54 @@ def monitor(inputs: Inputs, args: Namespace) -> None:
     transactions = monitors.TransactionMonitor(spark, f"{args.output}/transactions")
     silences = monitors.SilenceMonitor(spark, args.output, args.database)
     stages = {
-        traffic.name: traffic.writer(topic.stream(spark)),
+        traffic.name: inputs.following(traffic).writer(topic.stream(spark)),
         transactions.name: transactions.writer(topic.stream(spark)),
         silences.name: silences.writer(topic.stream(for_small_state(spark))),
     }
     run(stages, inputs.run_options())
 
 
-@command("topic output checkpoint", f"{RULES} {RUNNING}")
+@command("topic output checkpoint", f"{RULES} {FOLLOWING}")
 def enrich_lines(inputs: Inputs, args: Namespace) -> None:
     """Attach the live product to the shop's purchase lines, waiting up to an hour for it."""
     job = feeds.FactEnricher(inputs.spark, args.output, inputs.rules, LINE_PRODUCTS)
-    job.run(inputs.message_stream(), inputs.run_options())
+    inputs.follow(job)
 
 
-@command("topic database target output checkpoint", RUNNING)
+@command("topic database target output checkpoint", FOLLOWING)
 def join_purchases(inputs: Inputs, args: Namespace) -> None:
     """Publish the shop's lines, joined with their purchase and payments, as a keyed changelog."""
     target = inputs.topic(args.target)
     job = changelogs.PurchaseJoin(inputs.spark, args.output, args.database, target)
-    job.run(inputs.message_stream(), inputs.run_options())
+    inputs.follow(job)
 
 
-@command("topic output checkpoint", RUNNING)
+@command("topic output checkpoint", FOLLOWING)
 def cart_totals(inputs: Inputs, args: Namespace) -> None:
     """Keep totals per product over the shop's keyed topic of cart lines."""
     job = changelogs.CartTotals(inputs.spark, args.output)
-    job.run(inputs.message_stream(), inputs.run_options())
+    inputs.follow(job)
 
 
 def _sink_tables(inputs: Inputs, args: Namespace) -> DimensionTables:
     return DimensionTables(inputs.spark, args.output, args.catalog_database)
 
 
-def _rule_keeper(inputs: Inputs, args: Namespace) -> RuleKeeper:
-    keeper = RuleKeeper(inputs.spark, args.output, args.config_table, _sink_tables(inputs, args))
+def _log_from_start(inputs: Inputs, args: Namespace, job: Capture) -> DataFrame:
+    """The log's stream, with a new checkpoint set to where the capture is to begin."""
+    source = inputs.main_input(args.source)
+    if isinstance(source, KafkaTopic):
+        return stream_log(inputs.spark, replace(source, start=args.start or "latest"))
+    log = stream_log(inputs.spark, source)
+    if args.start == "latest":
+        job.skip_history(log, inputs.run_options())
+    return log
+
+
+def _rule_keeper(
+    inputs: Inputs, args: Namespace, external: ExternalTables | None = None
+) -> RuleKeeper:
+    tables = _sink_tables(inputs, args)
+    keeper = RuleKeeper(inputs.spark, args.output, args.config_table, tables, external)
     keeper.load_snapshot(inputs.rule_snapshot())
     return keeper

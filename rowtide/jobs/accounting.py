@@ -8,7 +8,7 @@ from rowtide.operators import outcomes, quarantine
 from rowtide.operators.routing import enriched
 from rowtide.runtime.scratch import cached, staged
 from rowtide.schemas import MESSAGE_COLUMNS, POSITION
-from rowtide.sources.datasets import write_table
+from rowtide.sources.datasets import Dataset, write_table
 from rowtide.sources.set_aside import rejected_messages
 
 
@@ -43,8 +43,11 @@ def replay_unmatched(set_aside: DataFrame, rules: DataFrame, path: str) -> DataF
 
 
 def write_quarantine(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:
-    """Replace the quarantine by the topic's unusable messages, in one folder per reason."""
-    return write_table(quarantine.quarantined(messages, rules), path, ["reason"])
+    """Add the topic's unusable messages to the quarantine, by reason, unless it has them already."""
+    unusable = quarantine.quarantined(messages, rules)
+    stored = Dataset(messages.sparkSession, path, unusable.schema, by=["reason"])
+    stored.append(unusable.join(stored.read(), list(POSITION), "left_anti"))
+    return stored.read()
 
 
 def replay_quarantine(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:

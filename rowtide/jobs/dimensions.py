@@ -13,36 +13,32 @@ from rowtide.operators.keyed import latest
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
 from rowtide.operators.routing import enriched_envelopes, routed_changes
 from rowtide.operators.rules import create_statement, lists_key, sink_layouts, usable_rules
+from rowtide.operators.small_side import SmallSide
 from rowtide.runtime.scratch import cached, staged
-from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW, MESSAGE_COLUMNS
+from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW, MESSAGE_COLUMNS, POSITION
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.datasets import Dataset, write_table
 from rowtide.sources.dimension_tables import DimensionTables
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.sources.sql_store import SqlStore
 
-_ROW_SCHEMA = (
-    "sink_table string, row_key string, source_table string, ts bigint, xid bigint, "
-    "data map<string,string>"
-)
-
 
 def rebuild_dimensions(
     messages: DataFrame, rules: DataFrame, path: str, database: str | None = None
 ) -> DataFrame:
-    """Replace all dimension tables by the topic's latest routed row per key; return the rows."""
-    spark = messages.sparkSession
+    """Replace all dimension tables by the topic's latest routed row per key; return the rows.
+
+    The changes are shuffled once and each row is written once.
+    """
+    spark, rules = messages.sparkSession, SmallSide(rules).rows
     keyless = rejection(F.when(F.col("row_key").isNull(), "no_key"), MESSAGE_COLUMNS)
     changes = routed_changes(messages, rules).select(
         *DIMENSION_ROW, "source_table", *CHANGE_ORDER, "data", keyless
     )
-    rows = Dataset(spark, f"{path}/rows", _ROW_SCHEMA, by=["sink_table"])
+    tables = DimensionTables(spark, path, database)
     with cached(latest(changes, [*DIMENSION_ROW, REJECTED], CHANGE_ORDER)) as last:
         rejected_messages(spark, path).replace(rejected(last))
-        rows.replace(accepted(last))
-    tables = DimensionTables(spark, path, database)
-    tables.replace(sink_layouts(rules), lambda part: rows.read(parts=[part]))
-    return rows.read()
+        return tables.replace(sink_layouts(rules), accepted(last).drop(*POSITION))
 
 
 def merge_into_store(
@@ -66,6 +62,7 @@ def refresh_table(
     stored = store.cells.read(parts)
     actions = staged(cells.refresh_actions(dump, table, rules, stored, key))
     store.cells.dataset.replace_parts(cells.apply_refresh(stored, actions), also=parts)
+    store.tables.refresh()
     return actions
 
 
@@ -113,7 +110,8 @@ def sync_external(
     statements = dimensions.upsert_statements(routed_changes(messages, rules), schema)
     upserts = write_table(statements, path)
     if store is not None:
-        layouts = sink_layouts(rules).withColumn("listed", F.filter("listed", is_safe_name))
+        safe_columns = F.array_join(F.filter(F.split("sink_columns", ","), is_safe_name), ",")
+        layouts = sink_layouts(rules.withColumn("sink_columns", safe_columns))
         creatable = layouts.where(is_safe_name(F.col("sink_table")) & lists_key())
         store.create_tables(creatable.select(create_statement(schema).alias("ddl")))
         store.send(upserts)

@@ -12,15 +12,21 @@ from rowtide.sources.datasets import write_table
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.sources.topics import Topic, records
 
+# Far more than a task can send, so that two publications never overlap.
+_OFFSETS_PER_MILLISECOND = 2**20
+
 
 def publish_table(rows: DataFrame, target: Topic) -> None:
     """Publish every row, repeated ones too, as one JSON message.
 
-    Rows have no position, so their origin is the time of publication and a running number.
+    Rows have no position. As their origin, each task is a partition, and its offsets count on from
+    the time of publication, so that a later publication continues the same partitions.
     """
+    row_number = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    start = F.unix_millis(F.current_timestamp()) * _OFFSETS_PER_MILLISECOND
     numbered = rows.select(
-        F.unix_millis(F.current_timestamp()).alias("msg_partition"),
-        F.monotonically_increasing_id().alias("msg_offset"),
+        F.spark_partition_id().alias("msg_partition"),
+        (start + row_number).alias("msg_offset"),
         encode_row(rows.columns).alias("value"),
     )
     target.send(records(numbered, F.col("value")))

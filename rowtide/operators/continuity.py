@@ -7,7 +7,7 @@ from rowtide.functions.json_text import UNREAD, WHOLE
 from rowtide.functions.payloads import computed_once, digest
 from rowtide.operators import prefilter
 from rowtide.operators.envelopes import ID_ONLY, decode_envelopes, of_source_rows, read_changes
-from rowtide.operators.keyed import earliest
+from rowtide.operators.keyed import aggregate
 from rowtide.operators.timeline import Timeline, last_before, max_before
 from rowtide.runtime.scratch import staged
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION, SOURCE_ROW
@@ -24,12 +24,11 @@ TRANSACTION_SCHEMA = (
 
 def lost_changes(messages: DataFrame) -> DataFrame:
     """Changes that do not continue from their row's previous one, so that one between was lost."""
-    sent = messages.select(digest("msg_value").alias("digest"), *POSITION, "msg_value")
-    changes = of_source_rows(read_changes(earliest(sent, ["digest"], POSITION), old=WHOLE))
+    changes = of_source_rows(read_changes(messages, old=WHOLE)).where("ts IS NOT NULL")
     columns = (*SOURCE_ROW, *CHANGE_ORDER, "change_type", "data", "old")
-    originals = staged(changes.where("ts IS NOT NULL").select(*columns))
+    sent = staged(changes.select(*columns, digest("msg_value").alias("digest")))
     state = F.expr("struct(if(change_type = 'delete', NULL, data) AS data)")
-    paired = Timeline.of(originals, SOURCE_ROW, CHANGE_ORDER).scan(previous=last_before(state)).rows
+    paired = _timeline_of_originals(sent).scan(previous=last_before(state)).rows
 
     # A table load restates a row and a new id has another row's past, so neither is checked.
     renumbered = "change_type = 'update' AND old IS NOT NULL AND map_contains_key(old, 'id')"
@@ -123,3 +122,25 @@ def transaction_status(parts: DataFrame) -> DataFrame:
     gapless = "numbers = 0 OR (lowest = 0 AND highest = numbers - 1)"
     complete = f"commits = 1 AND numbers = changes - 1 AND ({gapless}) AS complete"
     return totals.selectExpr("xid", "changes", "source_tables", "first_ts", complete)
+
+
+def _timeline_of_originals(sent: DataFrame) -> Timeline:
+    """Each row's stored changes in change order, of those with one ``digest`` only the first.
+
+    Copies are found on the narrow columns. Each gets a mark that sorts just ahead of it, so they
+    drop out within the timeline's own shuffle, the only one of the payloads.
+    """
+    position, place = F.struct(*POSITION), (*SOURCE_ROW, *CHANGE_ORDER)
+    firsts = aggregate(sent, ["digest"], F.min(position).alias("first"), F.expr("count(*) AS times"))
+    marks = staged(
+        sent.select(*place, "digest")
+        .join(firsts.where("times > 1"), "digest")
+        .where(position > F.col("first"))
+        .select(*place, position.alias("copy_at"))
+    )
+    both = sent.drop("digest").unionByName(marks, allowMissingColumns=True)
+    return (
+        Timeline.of(both, SOURCE_ROW, [*CHANGE_ORDER, "change_type"])
+        .scan(marked=last_before(F.col("copy_at")))
+        .where(F.isnotnull("change_type") & ~F.equal_null("marked", position))
+    )

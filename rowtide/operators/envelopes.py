@@ -16,7 +16,7 @@ from rowtide.functions.json_text import UNREAD, WHOLE, members, with_object
 from rowtide.functions.times import epoch_of
 from rowtide.functions.values import boolean, integer
 from rowtide.operators import prefilter
-from rowtide.schemas import POSITION
+from rowtide.schemas import POSITION, POSITION_SCHEMA
 
 WRITE_TYPES = ("insert", "update", "bootstrap-insert")
 CHANGE_TYPES = (*WRITE_TYPES, "delete")
@@ -25,6 +25,11 @@ LIVE_TYPES = ("insert", "update", "delete")
 
 ID_ONLY = members("id")
 
+CHANGELOG_SCHEMA = (
+    f"{POSITION_SCHEMA}, database string, table string, type string, ts bigint, xid bigint, "
+    "data map<string,string>, old map<string,string>, pt timestamp"
+)
+
 _HEADER = members("database", "table", "type", "ts", "xid", "commit", "xoffset")
 
 

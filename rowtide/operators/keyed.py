@@ -35,16 +35,24 @@ def earliest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
 
 
 def matching(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys occur in ``wanted``, which should be stored or cached.
+    """The rows whose keys occur in ``wanted``, which should be stored or cached."""
+    values = aggregate(wanted, keys)
+    candidates, _ = split_by_keys(rows, values, keys)
+    return candidates.join(values, list(keys), "left_semi").select(*map(quoted, rows.columns))
+
 
-    Few enough keys are first broadcast as hashes, so that the other rows are never shuffled.
+def split_by_keys(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in ``wanted``, and the rest, without shuffling either.
+
+    Few enough keys are broadcast as hashes. If there are more, any row may be wanted.
     """
-    values = aggregate(wanted, keys)
-    if values.count() <= MAX_BROADCAST_HASHES:
-        key_hash = F.xxhash64(*keys)
-        hashes = F.broadcast(values.select(key_hash.alias("_wanted")))
-        rows = rows.join(hashes, key_hash == F.col("_wanted"), "left_semi")
-    return rows.join(values, list(keys), "left_semi").select(*map(quoted, rows.columns))
+    if wanted.count() > MAX_BROADCAST_HASHES:
+        return rows, rows.where("false")
+    key_hash = F.xxhash64(*keys)
+    hashes, found = F.broadcast(wanted.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted")
+    return rows.join(hashes, found, "left_semi"), rows.join(hashes, found, "left_anti")
 
 
 def _pick(function: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -59,6 +59,32 @@ def key_lineage(messages: DataFrame) -> DataFrame:
     )
 
 
+def deleted_identities(messages: DataFrame, database: str, table: str) -> DataFrame:
+    """Every id, as ``row_id``, that a since deleted row of a table ever had.
+
+    Ids that updates link, in either direction and over any number of steps, are one row. It is
+    deleted if the last change under any of them is a delete, which gives ``last_id``, ``deleted_ts``.
+    """
+    changes = read_changes(messages, database=database, tables=[table], data=ID_ONLY, old=ID_ONLY)
+    sent = of_source_rows(changes).select(
+        "row_id", former_key().alias("former_id"), "change_type", *CHANGE_ORDER
+    )
+    last = staged(latest(sent, ["row_id", "former_id"], CHANGE_ORDER))
+    ids = last.selectExpr("stack(2, row_id, former_id) AS row_id").dropna().distinct()
+    nodes = staged(ids.sortWithinPartitions("row_id").withColumn("node", F.monotonically_increasing_id()))
+    edges = (
+        last.join(nodes.toDF("former_id", "former"), "former_id")
+        .join(nodes, "row_id")
+        .selectExpr("0 AS scope", "least(node, former) AS low", "greatest(node, former) AS high")
+    )
+    joined = nodes.join(graphs.components(edges), "node", "left")
+    identities = staged(joined.selectExpr("row_id", "coalesce(component, node) AS identity"))
+    final = latest(last.join(identities, "row_id"), ["identity"], CHANGE_ORDER)
+    deleted = final.where("change_type = 'delete'")
+    ends = deleted.selectExpr("identity", "row_id AS last_id", "ts AS deleted_ts")
+    return identities.join(ends, "identity").drop("identity")
+
+
 def replay_groups(messages: DataFrame) -> DataFrame:
     """Group each hour's transactions so that no two groups change the same row.
 

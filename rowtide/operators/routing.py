@@ -13,7 +13,7 @@ from pyspark.sql.types import DataType
 
 from rowtide.functions.json_text import UNREAD, WHOLE, typed_members
 from rowtide.functions.payloads import entries, prune
-from rowtide.functions.times import ceil_div
+from rowtide.functions.times import ceil_div, epoch_millis
 from rowtide.operators.envelopes import WRITE_TYPES, change_envelope, read_changes
 from rowtide.operators.rules import lists_key, usable_rules
 from rowtide.operators.small_side import SmallSide
@@ -48,6 +48,13 @@ def applied_then() -> Column:
     return F.expr("(from_ts IS NULL OR from_ts <= ts) AND (to_ts IS NULL OR ts < to_ts)")
 
 
+def applied_on_arrival() -> Column:
+    """Whether the route of a rule version, with its period, applied at a message's ``msg_time``."""
+    now = epoch_millis("msg_time")
+    begun = F.isnull("from_ms") | (F.col("from_ms") <= now)
+    return begun & (F.col("is_current") | (now < F.col("to_ms")))
+
+
 def routable_changes(
     messages: DataFrame,
     known: SmallSide,

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import members
+from rowtide.functions.names import is_safe_name
 from rowtide.operators.binlog import decode_events, image, is_row_event
 from rowtide.operators.keyed import latest
 from rowtide.schemas import EVENT_ORDER, RULE_COLUMNS, RULE_SCHEMA
@@ -52,6 +53,12 @@ def is_usable() -> Column:
     return F.expr("coalesce(sink_table, '') != '' AND size(listed) > 0")
 
 
+def is_creatable() -> Column:
+    """Whether a described rule's table can be created in an external store, its names unquoted."""
+    safe_columns = F.forall("listed", lambda name: is_safe_name(F.trim(name)))
+    return is_usable() & lists_key() & is_safe_name(F.col("sink_table")) & safe_columns
+
+
 def describe_rules(rules: DataFrame) -> DataFrame:
     """Add ``listed`` and ``key_column`` to each rule."""
     listed = F.expr("array_distinct(array_remove(split(coalesce(sink_columns, ''), ','), ''))")
@@ -101,6 +108,12 @@ def current_rules(steps: DataFrame) -> DataFrame:
     return last.where("stored").select(*RULE_COLUMNS, "event_no")
 
 
+def stored_rules(steps: DataFrame) -> DataFrame:
+    """Every rule that a step stores, with ``seen``: snapshot rows by name, then in event order."""
+    seen = F.struct(*EVENT_ORDER, "source_table").alias("seen")
+    return steps.where("stored").select(*RULE_COLUMNS, seen)
+
+
 def last_stored_rules(steps: DataFrame) -> DataFrame:
     """Each source table's last rule with defaults filled in; ``active`` unless since removed."""
     place = F.struct(*STEP_ORDER)
@@ -134,14 +147,20 @@ def rule_versions(steps: DataFrame) -> DataFrame:
 
 
 def sink_layouts(rules: DataFrame) -> DataFrame:
-    """One row per sink table: all columns its rules list, and the first rule's key and options."""
-    rule = F.struct("source_table", "listed", "key_column", table_options().alias("sink_extend"))
-    sharing = usable_rules(rules).groupBy("sink_table")
-    return sharing.agg(F.sort_array(F.collect_list(rule)).alias("rules")).selectExpr(
-        "sink_table",
-        "array_distinct(flatten(rules.listed)) AS listed",
-        "rules[0].key_column AS key_column",
-        "rules[0].sink_extend AS sink_extend",
+    """One row per sink table with all columns that its rules list.
+
+    Key and options are those of its first rule that lists its key, or else of its first rule.
+    """
+    defining = F.min_by(
+        F.struct("key_column", table_options().alias("sink_extend")),
+        F.struct(~lists_key(), "source_table"),
+    )
+    lists = F.sort_array(F.collect_list(F.struct("source_table", "listed")))["listed"]
+    return (
+        usable_rules(rules)
+        .groupBy("sink_table")
+        .agg(F.array_distinct(F.flatten(lists)).alias("listed"), defining.alias("defining"))
+        .select("sink_table", "listed", "defining.*")
     )
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.runtime.scratch import staged
+
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 * 2**20
 # More values than this are not worth spelling out in a plan.
@@ -12,9 +14,9 @@ MAX_LISTED_VALUES = 200
 class SmallSide:
     """A join side that is expected to be small, such as the routing rules.
 
-    Within the limits ``rows`` is a fixed copy, so every output of a batch sees the same rows, and
-    ``frame`` is that copy marked for broadcast, so the large side is not shuffled. Beyond them both
-    are the input itself and joins shuffle, with adaptive execution splitting hot keys.
+    ``rows`` is a fixed copy, so every output of a batch sees the same rows. Within the limits
+    ``frame`` is that copy marked for broadcast, so the large side is not shuffled. Beyond them the
+    copy is a scratch table and joins shuffle, with adaptive execution splitting hot keys.
     """
 
     def __init__(self, rows: DataFrame):
@@ -25,7 +27,7 @@ class SmallSide:
             self.frame = F.broadcast(self.rows)
         else:
             self._table = None
-            self.rows = self.frame = rows
+            self.rows = self.frame = staged(rows)
 
     def values(self, column: str) -> list | None:
         """A column's distinct non-null values, or None if there are too many to list."""

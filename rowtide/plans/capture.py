@@ -13,7 +13,7 @@ from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import DIMENSION_ROW
 from rowtide.sources.topics import FolderTopic, as_log
 from rowtide.streaming.archive import LogArchive
-from rowtide.streaming.capture import RAW_TOPIC, run_capture
+from rowtide.streaming.capture import RAW_TOPIC, Capture
 from rowtide.streaming.sync import LogSync, TableReplica, run_both_layers
 
 PRODUCT_DUMP = binlog.SnapshotSource(DATABASE, "product", "shop_capture", "0.9.1")
@@ -23,7 +23,7 @@ def ods_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the shop's live log events unchanged, and read each back once from the raw topic."""
     output, options = drained_run(spark)
     topic = FolderTopic(output, RAW_TOPIC)
-    run_capture(Shop(spark, data_dir).stream("binlog_events"), DATABASE, topic, options)
+    Capture(DATABASE, topic).run(Shop(spark, data_dir).stream("binlog_events"), options)
     published = binlog.without_repeats(as_log(topic.read(spark), "topic"))
     return published.select("event_no", "topic", F.col("envelope").alias("value"))
 

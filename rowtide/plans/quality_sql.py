@@ -2,6 +2,7 @@
 
 from rowtide.plans.terms_sql import (
     ARRIVAL_ORDER,
+    CARTS,
     CHANGE_ORDER,
     DUMP,
     LOG,
@@ -194,3 +195,27 @@ SELECT {_TABLE}, former_id, id AS final_id, hops FROM walk {last_of(f"{_TABLE},
 TRANSACTION_TOUCHES = f"""
 WITH {_OF_ROWS} SELECT xid, ts, {_SOURCE_ROW} FROM of_rows WHERE xid NOTNULL AND ts NOTNULL
 """
+
+ERASED_MEMBERS = f"""
+WITH RECURSIVE {TOPIC}, {LOG}, {CARTS},
+own AS (
+    SELECT *, if(change_type = 'update', {field("old", "id")}, NULL) AS former_id
+    FROM changes WHERE source_db = 'shop_app' AND source_table = 'member' AND row_id NOTNULL),
+links AS (SELECT DISTINCT unnest([row_id, former_id]) AS a, unnest([former_id, row_id]) AS b FROM own),
+aliases(member_id, row_id) AS (
+    SELECT a, a FROM links WHERE a NOTNULL
+    UNION SELECT member_id, b FROM aliases JOIN links ON row_id = a),
+ends AS (FROM aliases JOIN own USING (row_id) {last_of("member_id", CHANGE_ORDER)}),
+traces AS (
+    SELECT 'changes' AS copy, row_id AS member_id FROM changes
+    WHERE source_db = 'shop_app' AND source_table IN ('member', 'member_archive')
+    UNION ALL SELECT 'events', {field("data", "id")}
+    FROM row_events JOIN binlog_events USING (event_no)
+    WHERE source_table IN ('member', 'member_archive')
+    UNION ALL SELECT 'carts', k ->> '$.member_id' FROM cart_messages
+    UNION ALL SELECT 'cells', row_key FROM dim_cells WHERE sink_table = 'dim_member')
+SELECT member_id, row_id AS last_id, ts AS deleted_ts,
+    count(*) FILTER (copy = 'changes') AS changes, count(*) FILTER (copy = 'events') AS events,
+    count(*) FILTER (copy = 'carts') AS cart_messages, count(*) FILTER (copy = 'cells') AS cells
+FROM ends LEFT JOIN traces USING (member_id) WHERE change_type = 'delete' GROUP BY ALL
+"""

@@ -9,6 +9,7 @@ from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import RULE_COLUMNS
 from rowtide.sources.datasets import write_table
 from rowtide.sources.dimension_tables import DimensionTables
+from rowtide.sources.sql_store import ExternalTables
 from rowtide.streaming.configuration import RuleKeeper
 
 
@@ -22,6 +23,16 @@ def dim_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return keeper.tables.columns()
 
 
+def dim_external_config_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the configuration table, and list what each rule makes an external store create."""
+    shop = Shop(spark, data_dir)
+    output, options = drained_run(spark)
+    keeper = RuleKeeper(spark, output, CONFIG, external=ExternalTables(spark, output, STORE_SCHEMA))
+    keeper.load_snapshot(shop.first_rules())
+    keeper.run(shop.stream("rule_changes"), options)
+    return keeper.external.report()
+
+
 def config_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source table's last rule with defaults filled in; the active ones are also written."""
     last = SmallSide(rules.last_stored_rules(Shop(spark, data_dir).rule_steps())).rows

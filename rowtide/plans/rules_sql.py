@@ -64,14 +64,15 @@ UNION SELECT source_table, 'shared_sink' FROM sound
 UNION SELECT source_table, 'no_traffic' FROM sound ANTI JOIN changes USING (source_table)
 """
 
-CREATE_STATEMENTS = f"""
-WITH {FIRST_RULES}
-SELECT source_table, 'create table if not exists DIM_STORE.' || sink_table || '('
+_SAFE = "[A-Za-z][A-Za-z0-9_]*"
+_STATEMENT = """'create table if not exists DIM_STORE.' || sink_table || '('
     || array_to_string(
         list_transform(listed, lambda c: c || ' varchar' || if(c = key_column, ' primary key', '')),
         ',')
-    || ')' || coalesce(' ' || nullif(sink_extend, ''), '') AS ddl
-FROM rules WHERE usable
+    || ')' || coalesce(' ' || nullif(sink_extend, ''), '')"""
+
+CREATE_STATEMENTS = f"""
+WITH {FIRST_RULES} SELECT source_table, {_STATEMENT} AS ddl FROM rules WHERE usable
 """
 
 COLUMN_COVERAGE = f"""
@@ -120,3 +121,19 @@ SELECT sink_table, row_key,
     ts, data
 FROM compared WHERE reason NOTNULL
 """
+
+EXTERNAL_STATEMENTS = f"""
+WITH {RULES},
+judged AS (
+    SELECT *, if(usable AND list_contains(listed, key_column)
+        AND regexp_full_match(sink_table, '{_SAFE}')
+        AND regexp_full_match(sink_columns || ',', '(( *{_SAFE} *)?,)*'), {_STATEMENT}, NULL) AS ddl
+    FROM rule_versions)
+SELECT source_table, event_no, sink_table,
+    CASE WHEN ddl IS NULL THEN 'refused'
+        WHEN row_number() OVER (PARTITION BY sink_table, ddl IS NULL
+            ORDER BY {ascending(EVENT_ORDER)}, source_table) = 1 THEN 'first'
+        ELSE 'later' END AS outcome,
+    ddl
+FROM judged
+"""

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.rules import ConfigTable, current_rules, rule_steps
-from rowtide.runtime.files import Folder
 from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import CELL_SCHEMA, LOG_SCHEMA, MESSAGE_SCHEMA, OFFSET_SCHEMA, RULE_SCHEMA
 from rowtide.sources.topics import stream_files
@@ -30,18 +29,9 @@ SCHEMAS = {
     "dim_cells": CELL_SCHEMA,
 }
 
-# Compressed JSON takes far longer to parse than to read, yet Spark gives each task several
-# megabytes of it. Inputs too small to occupy half the cores that way are dealt out by position.
-_DEALT_BY = {"dim_topic": "msg_offset", "cart_topic": "msg_offset", "binlog_events": "event_no"}
-_COARSE_SHARE_BYTES = 4 * 2**20
-_FINE_SHARE_BYTES = 2**18
-
 
 class Shop:
-    """Reads the tables of a data folder with their declared schemas.
-
-    Plans that do not parse the messages pass ``parsed=False``, which never adds a shuffle.
-    """
+    """Reads the tables of a data folder with their declared schemas."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -51,15 +41,13 @@ class Shop:
         """Where a table is stored."""
         return f"{self._data_dir}/{name}.parquet"
 
-    def table(self, name: str, *, parsed: bool = True) -> DataFrame:
+    def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
-        rows = self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
-        return self._spread(name, rows) if parsed else rows
+        return self._spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, *, parsed: bool = True) -> DataFrame:
+    def stream(self, name: str) -> DataFrame:
         """A table's files as a stream."""
-        rows = stream_files(self._spark, self.path(name), SCHEMAS[name])
-        return self._spread(name, rows) if parsed else rows
+        return stream_files(self._spark, self.path(name), SCHEMAS[name])
 
     def topic_and_rules(self) -> tuple[DataFrame, DataFrame]:
         """The change topic and the routing rules as they stood at first."""
@@ -77,16 +65,6 @@ class Shop:
         """The routing rules after every change logged so far; read anew on each call."""
         return current_rules(self.rule_steps())
 
-    def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        if name not in _DEALT_BY:
-            return rows
-        size = Folder(self._spark, self.path(name)).size()
-        cores = self._spark.sparkContext.defaultParallelism
-        shares = min(cores, size // _FINE_SHARE_BYTES)
-        if shares < 2 or size >= _COARSE_SHARE_BYTES * cores / 2:
-            return rows
-        return rows.repartition(shares, _DEALT_BY[name])
-
 
 def drained_run(spark: SparkSession) -> tuple[str, RunOptions]:
     """An output folder and the options for working off a stream once, from its beginning."""

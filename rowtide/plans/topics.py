@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.jobs.json_topics import compact_changelog, materialize_changelog, publish_table
+from rowtide.jobs.rekeying import numbered_by_key, republish_by_row
 from rowtide.operators import changelogs, json_tables, offsets
 from rowtide.operators.changelogs import Changelog
 from rowtide.operators.rejects import accepted
 from rowtide.plans.shop import CART_TOPIC, CHANGE_TOPIC, DATABASE, PRODUCT_SCHEMA, Shop, drained_run
 from rowtide.runtime.scratch import scratch_folder
 from rowtide.schemas import POSITION
-from rowtide.sources.topics import ORIGIN, FolderTopic
+from rowtide.sources.topics import ORIGIN, PLACE, FolderTopic
 from rowtide.streaming import relays
 from rowtide.streaming.changelogs import (
     CART_LINES,
@@ -32,7 +33,7 @@ REPLAY_SINCE = datetime(2025, 3, 15)
 
 def kafka_value_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the change topic as text: empty for a null value, null if not UTF-8."""
-    messages = Shop(spark, data_dir).table("dim_topic", parsed=False)
+    messages = Shop(spark, data_dir).table("dim_topic")
     return messages.select(*POSITION, json_tables.message_text().alias("value"))
 
 
@@ -40,7 +41,7 @@ def exactly_once_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every text message of the change topic to another topic exactly once."""
     output, options = drained_run(spark)
     target = FolderTopic(output, "RELAY_TOPIC")
-    relays.run_relay(Shop(spark, data_dir).stream("dim_topic", parsed=False), target, options)
+    relays.run_relay(Shop(spark, data_dir).stream("dim_topic"), target, options)
     value = F.col("msg_value").cast("string").alias("value")
     return target.read(spark).select(*POSITION, "topic", value)
 
@@ -56,9 +57,18 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_db_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the change topic into a typed table, which stays queryable as ``topic_db``."""
     output, options = drained_run(spark)
-    table = relays.run_changelog_query(Shop(spark, data_dir).stream("dim_topic"), output, options)
-    table.createOrReplaceTempView(relays.CHANGELOG_VIEW)
-    return spark.table(relays.CHANGELOG_VIEW)
+    table = relays.ChangelogTable(spark, output)
+    table.run(Shop(spark, data_dir).stream("dim_topic"), options)
+    return table.register()
+
+
+def topic_rekey_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Republish the changes under row keys into 12 partitions, and read the records back."""
+    target = FolderTopic(scratch_folder(spark), "KEYED_TOPIC")
+    republish_by_row(*Shop(spark, data_dir).topic_and_rules(), target, partitions=12)
+    return numbered_by_key(target.read_placed(spark)).selectExpr(
+        *POSITION, "string(msg_key) AS out_key", "key_seq", *PLACE, "string(msg_value) AS value"
+    )
 
 
 def kafka_json_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +127,7 @@ def upsert_retractions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cart topic shrunk to each key's last message, keeping the last day's tombstones."""
-    messages = Shop(spark, data_dir).table("cart_topic", parsed=False)
+    messages = Shop(spark, data_dir).table("cart_topic")
     return compact_changelog(messages, scratch_folder(spark))
 
 
@@ -142,8 +152,8 @@ def stream_purchase_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each consumer group has left to read in each partition of both topics."""
     shop = Shop(spark, data_dir)
-    changes = shop.table("dim_topic", parsed=False).withColumn("topic", F.lit(CHANGE_TOPIC))
-    carts = shop.table("cart_topic", parsed=False).withColumn("topic", F.lit(CART_TOPIC))
+    changes = shop.table("dim_topic").withColumn("topic", F.lit(CHANGE_TOPIC))
+    carts = shop.table("cart_topic").withColumn("topic", F.lit(CART_TOPIC))
     return offsets.consumer_lag(shop.table("group_offsets"), changes.unionByName(carts))
 
 

@@ -5,13 +5,16 @@ from rowtide.plans.terms_sql import (
     ARRIVAL_ORDER,
     CARTS,
     CHANGE_ORDER,
+    FIRST_RULES,
     POSITION,
     TOPIC,
     TYPED_PRODUCT,
+    ascending,
     field,
     first_of,
     integer,
     last_of,
+    member,
     money,
 )
 
@@ -165,3 +168,16 @@ WITH {TOPIC}
 SELECT msg_partition, min(msg_offset) AS next_offset, count(*) AS changes
 FROM changes WHERE ts >= epoch(DATE '2025-03-15')::BIGINT GROUP BY ALL
 """
+
+# Without the places in the target topic, which are open.
+REKEYED_CHANGES = f"""
+WITH {TOPIC}, {FIRST_RULES},
+keyed AS (
+    SELECT *, {member("data", "coalesce(key_column, 'id')")} AS row_key
+    FROM changes LEFT JOIN rules USING (source_table))
+SELECT {POSITION},
+    json_object('database', source_db, 'table', source_table, 'key', row_key)::VARCHAR AS out_key,
+    row_number() OVER (PARTITION BY out_key ORDER BY {ascending(CHANGE_ORDER)}) AS key_seq,
+    text AS value
+FROM keyed WHERE source_db NOTNULL AND row_key NOTNULL
+"""

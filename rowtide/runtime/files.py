@@ -1,8 +1,17 @@
 """Folder operations on whichever file system a path names: HDFS, an object store or local."""
 
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
 
+class Usage(NamedTuple):
+    """What is stored at or below a path."""
+
+    bytes: int
+    files: int
+
+
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
 
@@ -26,6 +35,10 @@ class Folder:
         """Remove a child folder that the caller created."""
         self._system.delete(self._at(child), True)
 
+    def full_path(self) -> str:
+        """The path with its file system, so that it does not depend on who resolves it."""
+        return self._system.makeQualified(self._at("")).toString()
+
     def uri(self) -> str:
         """The folder's full address, which means the same to a reader outside Hadoop."""
         return self._system.makeQualified(self._at("")).toUri().toString().rstrip("/")
@@ -43,9 +56,10 @@ class Folder:
         """Whether the path names a single file after all."""
         return self._system.isFile(self._at(""))
 
-    def size(self) -> int:
-        """The bytes stored at or below the path."""
-        return self._system.getContentSummary(self._at("")).getLength()
+    def usage(self, child: str = "") -> Usage:
+        """What the folder, or a child of it, holds."""
+        summary = self._system.getContentSummary(self._at(child))
+        return Usage(summary.getLength(), summary.getFileCount())
 
     def find(self, pattern: str) -> list[str]:
         """The paths that match a glob, relative to the folder and sorted."""

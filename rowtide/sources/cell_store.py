@@ -4,31 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.operators.cells import PLACED_CELL_SCHEMA, migrated_rows, placed_cells
 from rowtide.operators.small_side import SmallSide
-from rowtide.runtime.scratch import scratch_folder
+from rowtide.runtime.scratch import cached
 from rowtide.schemas import CELL, CELL_COLUMNS, CHANGE_ORDER
-from rowtide.sources.datasets import Dataset
-from rowtide.sources.dimension_tables import DimensionTables, TableRegistry, part_of, text_columns
+from rowtide.sources.dimension_tables import (
+    DimensionTables,
+    ServedTables,
+    TableRegistry,
+    part_of,
+    text_columns,
+)
 from rowtide.sources.keyed_tables import KeyedTable
 
+_LATEST_TEXT = f"max_by(cell_value, if(column_name = {{}}, struct({', '.join(CHANGE_ORDER)}), NULL))"
+
 
 class CellStore:
-    """A store under one folder, with a sub-folder per sink table. One job writes it at a time."""
+    """A store under one folder, with a sub-folder per sink table. One job writes it at a time.
+
+    With ``database`` its tables can be queried by name there, and show every write at once.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
         self.spark = spark
         self.path = path
         self.cells = KeyedTable(
             spark, f"{path}/cells", PLACED_CELL_SCHEMA, CELL, order=CHANGE_ORDER, by=["sink_table"]
         )
-        self.tables = TableRegistry(spark, path)
+        self.tables = (
+            ServedTables(path, database, self.cells.dataset, _LATEST_TEXT.format)
+            if database
+            else TableRegistry(spark, path)
+        )
 
     def seed(self, cells: DataFrame) -> None:
         """Take over the cells of an earlier store, unless this one is in use already."""
         self.cells.seed(placed_cells(cells))
+        self.tables.refresh()
+
+    def upsert(self, placed: DataFrame, token: str) -> None:
+        """Merge a batch of cells with their places in change order, unless that has been done."""
+        self.cells.upsert(placed, token)
+        self.tables.refresh()
 
     def replace(self, cells: DataFrame) -> None:
         """Exchange all cells at once; until that has succeeded, readers see the previous ones."""
         self.cells.dataset.replace(placed_cells(cells))
+        self.tables.refresh()
 
     def read(self) -> DataFrame:
         """The current cells."""
@@ -44,8 +65,5 @@ class CellStore:
 def publish_tables(cells: DataFrame, layouts: DataFrame, tables: DimensionTables) -> DataFrame:
     """Write cells as tables with exactly the listed columns, and return the rows written."""
     known = SmallSide(layouts)
-    rows = migrated_rows(cells, known)
-    by_table = Dataset(tables.spark, scratch_folder(tables.spark), rows.schema, by=["sink_table"])
-    by_table.replace(rows)
-    tables.replace(known.rows, lambda part: by_table.read(parts=[part]))
-    return by_table.read()
+    with cached(migrated_rows(cells, known)) as rows:
+        return tables.replace(known.rows, rows)

@@ -1,13 +1,15 @@
 """Job outputs as numbered folders, so that a failed or replayed write is never visible.
 
-Every write goes to a new folder ``commit=<number>-<kind>-<token>`` and counts only once Spark has
-put ``_SUCCESS`` there. This takes the place of overwriting, which would destroy the previous output
-before the new one is safe. A dataset has one writer at a time and any number of readers. A writer
-frees only superseded folders that it made itself.
+Every write goes to a new folder ``page=<number / 64>/commit=<number>-<kind>-<token>`` and counts only
+once Spark has put ``_SUCCESS`` there. This takes the place of overwriting, which would destroy the
+previous output before the new one is safe. Appending looks at the last pages only, however long the
+history is. A dataset has one writer at a time and any number of readers. A writer frees only
+superseded folders that it made itself.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,11 +20,20 @@ from rowtide.functions.names import quoted, storage_name
 from rowtide.runtime.files import Folder
 
 # What a commit does to the rows before it: adds to them, replaces all, or replaces some parts.
-ADD, FULL, PARTS = "add", "full", "parts"
+# FOLD is followed by a number and replaces its parts only as far back as that commit.
+ADD, FULL, PARTS, FOLD = "add", "full", "parts", "fold"
+
+PAGE_COMMITS = 64
+# Compaction rewrites older rows only if they are at most so many times the newer ones in bytes.
+REWRITE_RATIO = 2
+# An append-only output gathers every so many batches, if their files are smaller than this.
+FOLD_AFTER, SMALL_FILE_BYTES = 24, 32 * 2**20
 
 # How Spark spells null in a folder's name.
 _NULL_LABEL = "__HIVE_DEFAULT_PARTITION__"
 
+Rewrite = Callable[[DataFrame], DataFrame]
+
 
 class Commit(NamedTuple):
     """One write. Its token names the unit of work, such as a micro-batch."""
@@ -31,24 +42,45 @@ class Commit(NamedTuple):
     kind: str
     token: str
 
+    @property
+    def page(self) -> str:
+        """The folder that the commit shares with its neighbours."""
+        return f"page={self.number // PAGE_COMMITS:06d}"
+
     @property
     def folder(self) -> str:
-        """The name of the commit's folder."""
-        return f"commit={self.number:08d}-{self.kind}-{self.token}"
+        """The commit's folder, relative to its dataset."""
+        return f"{self.page}/commit={self.number:08d}-{self.kind}-{self.token}"
+
+    @property
+    def since(self) -> int:
+        """The number of the first commit whose rows this one stands for, in its own parts."""
+        if self.kind.startswith(FOLD):
+            return int(self.kind.removeprefix(FOLD))
+        return self.number if self.kind == ADD else 0
+
+    def part(self, name: str) -> str:
+        """The folder of one of the commit's parts."""
+        return f"{self.folder}/{name}".rstrip("/")
 
     @classmethod
     def of(cls, path: str) -> "Commit":
         """The commit in which a path, relative to its dataset, lies."""
-        number, kind, token = path.split("/")[0].removeprefix("commit=").split("-", 2)
+        number, kind, token = path.split("/")[1].removeprefix("commit=").split("-", 2)
         return cls(int(number), kind, token)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it cost nothing."""
-    row = F.lit(None).cast(_struct_type(schema)).alias("row")
+    row = F.lit(None).cast(struct_type(schema)).alias("row")
     return spark.range(0).select(row).select("row.*").where("false")
 
 
+def struct_type(schema: StructType | str) -> StructType:
+    """A schema that may have been given as DDL."""
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace the dataset at ``path`` by ``rows`` and read it back."""
     dataset = Dataset(rows.sparkSession, path, rows.schema, by=by)
@@ -63,9 +95,9 @@ class Dataset:
     ``by_sink_table=dim_brand``. The columns also stay in the files, because a folder name cannot
     hold every text. The first ``part_depth`` levels, by default all, make up a *part*: the unit
     that ``replace_parts`` exchanges. Each folder's rows are first gathered into files of a good
-    size, which ``gather=False`` leaves out to save the shuffle.
+    size, which ``gather=False`` leaves out to save the shuffle. Files are sorted by ``sorted_by``.
 
-    A write whose ``token`` is already committed is skipped, which makes replays harmless.
+    A write whose ``token`` was committed lately is skipped, which makes replays harmless.
     """
 
     def __init__(
@@ -76,78 +108,116 @@ class Dataset:
         *,
         by: Sequence[str] = (),
         part_depth: int | None = None,
+        sorted_by: Sequence[str] = (),
         file_format: str = "parquet",
         gather: bool = True,
     ):
         if set(path) & set("*?[]{}"):
             raise ValueError(f"Spark would read {path!r} as a pattern, not as one folder")
         self.spark = spark
-        self.schema = _struct_type(schema)
+        self.schema = struct_type(schema)
         self._folder = Folder(spark, path)
         self._by = tuple(by)
         self._part_depth = part_depth or len(by)
+        self._sorted_by = tuple(sorted_by)
         self._format = file_format
         self._gather = gather
         self._made_here: set[Commit] = set()
+        self._pages_made_here: set[str] = set()
 
     def append(self, rows: DataFrame, token: str | None = None) -> bool:
         """Add rows. Returns whether anything was written."""
-        return self._write(rows, ADD, token)
+        if token and self.has(token):
+            return False
+        self._commit(self._gathered(rows), ADD, token)
+        return True
 
     def replace(self, rows: DataFrame, token: str | None = None) -> bool:
         """Replace all rows. Returns whether anything was written."""
-        return self._write(rows, FULL, token)
+        if token and self.has(token):
+            return False
+        self._supersede(self._gathered(rows), FULL, token)
+        return True
 
     def replace_parts(self, rows: DataFrame, also: Iterable[str] = ()) -> None:
         """Replace the parts in which ``rows`` fall, and the parts ``also`` even if none does."""
-        self._write(rows, PARTS, None, also)
+        self._supersede(self._gathered(rows), PARTS, None, also)
 
-    def compact(self, merge: Callable[[DataFrame], DataFrame], after: int = 1) -> None:
+    def compact(self, merge: Rewrite, after: int = 1, merge_newer: Rewrite | None = None) -> None:
         """Once ``after`` appends have piled up, rewrite through ``merge`` the parts they added to.
 
-        Other parts are not read, so the cost follows the recent traffic and not the whole history.
+        Other parts are not read. If the newer commits can be merged on their own, by ``merge_newer``,
+        older ones that are much larger stay as they are too. A row is then rewritten, and a part
+        holds commits, a logarithmic number of times.
         """
-        recent = self.commits()[1:][-after:]
-        if [commit.kind for commit in recent] != [ADD] * after:
+        recent = list(islice(self._newest_first(), after + 1))
+        if len(recent) <= after or any(commit.kind != ADD for commit in recent[:after]):
             return
-        if not self._by:
-            self.replace(merge(self.read()))
-            return
-        grown = {part for part, holders in self.parts().items() if holders[-1].kind == ADD}
-        self.replace_parts(merge(self.read(parts=grown)).hint("rebalance", *self._by), also=grown)
+        grown = {part: held for part, held in self.parts().items() if held[-1].kind == ADD}
+        since = self._worth_rewriting(grown) if merge_newer else 0
+        newer = [c.part(part) for part, held in grown.items() for c in held if c.number >= since]
+        if all(held[0].number >= since for held in grown.values()):
+            rows, kind = merge(self.load(newer)), PARTS if self._by else FULL
+        else:
+            rows, kind = merge_newer(self.load(newer)), f"{FOLD}{since}"
+        if self._sorted_by:
+            # Files with disjoint ranges let a filter on that order skip most of them whole.
+            rows = rows.repartitionByRange(*self._by, *self._sorted_by)
+        else:
+            rows = rows.hint("rebalance", *self._by)
+        self._supersede(rows, kind, None, grown)
 
     def read(
         self, *, without: str | None = None, parts: Collection[str] | None = None
     ) -> DataFrame:
         """The current rows, optionally as if the token ``without`` had not been written."""
         commits = self.commits(without)
-        if parts is None and all(commit.kind != PARTS for commit in commits[1:]):
-            return self._load([commit.folder for commit in commits])
-        return self._load(self._held_folders(without, parts))
+        if parts is None and all(commit.kind == ADD for commit in commits[1:]):
+            return self.load([commit.folder for commit in commits])
+        return self.load(self._held_folders(without, parts))
+
+    def load(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some folders of commits or of their parts."""
+        if not folders:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.format(self._format).schema(self.schema)
+        paths = [f"{self._folder.path}/{folder}" for folder in folders]
+        return reader.option("recursiveFileLookup", "true").load(paths)
+
+    def size(self, folders: Iterable[str]) -> int:
+        """The bytes in some folders of commits or of their parts."""
+        return sum(self._folder.usage(folder).bytes for folder in folders)
 
     def written(self, token: str) -> DataFrame:
-        """The rows that one token wrote."""
-        return self._load([commit.folder for commit in self._complete(token)])
+        """The rows that a recent token wrote."""
+        return self.load([commit.folder for commit in self._recent() if commit.token == token])
 
     def has(self, token: str) -> bool:
-        """Whether the token's write is committed."""
-        return bool(self._complete(token))
+        """Whether a recent commit is of the token or, for ``<run>.<batch>``, of a later batch."""
+        run, batch = _run_and_batch(token)
+        recent = (_run_and_batch(commit.token) for commit in self._recent())
+        return any(other_run == run and other >= batch for other_run, other in recent)
+
+    def last(self, without: str | None = None) -> Commit | None:
+        """The newest commit, if there is one."""
+        return next(self._newest_first(without), None)
 
     def commits(self, without: str | None = None) -> list[Commit]:
-        """The commits that make up the current rows, oldest first."""
-        commits = [commit for commit in self._complete() if commit.token != without]
-        fulls = [index for index, commit in enumerate(commits) if commit.kind == FULL]
-        return commits[max(fulls, default=0) :]
+        """The commits from the last full one on, oldest first."""
+        commits = []
+        for commit in self._newest_first(without):
+            commits.append(commit)
+            if commit.kind == FULL:
+                break
+        return commits[::-1]
 
     def parts(self, without: str | None = None) -> dict[str, list[Commit]]:
         """Each part's path within a commit, with the commits that hold its current rows."""
-        current = set(self.commits(without))
         holders: dict[str, list[Commit]] = {}
-        for path in self._part_folders():
-            commit, part = Commit.of(path), path.partition("/")[2]
-            if commit in current:
-                earlier = holders.get(part, []) if commit.kind == ADD else []
-                holders[part] = [*earlier, commit]
+        for path in self._part_folders(self.commits(without)):
+            commit, part = Commit.of(path), "/".join(path.split("/")[2:])
+            earlier = [held for held in holders.get(part, ()) if held.number < commit.since]
+            holders[part] = [*earlier, commit]
         return holders
 
     def parts_of(self, rows: DataFrame) -> set[str] | None:
@@ -162,83 +232,147 @@ class Dataset:
 
     def revision(self, token: str) -> int:
         """A number for the token's write that exceeds all earlier ones and survives a replay."""
-        return max((commit.number for commit in self.commits(without=token)), default=0) + 1
+        last = self.last(without=token)
+        return last.number + 1 if last else 1
 
-    def location(self, commit: Commit) -> str:
-        """The folder of a commit, for tools that read plain files."""
-        return f"{self._folder.path}/{commit.folder}"
+    def location(self, commit: Commit, part: str = "") -> str:
+        """The folder of a commit or of one of its parts, for tools that read plain files."""
+        return f"{self._folder.path}/{commit.part(part)}"
 
     def superseded(self) -> list[str]:
         """Sub-folders that hold no current rows; whoever operates the job may delete them."""
-        current = self.commits()
-        if not current:
+        return self._unneeded(self._attempts("page=*"))
+
+    def _unneeded(self, candidates: Collection[Commit]) -> list[str]:
+        if not candidates or not (current := self.commits()):
             return []
         held = set(self._held_folders())
         needed = {current[0], *map(Commit.of, held)}
-        commits = [c.folder for c in self._attempts() if c not in needed and c < current[-1]]
-        parts = [p for p in self._part_folders() if Commit.of(p) in needed and p not in held]
-        return commits + parts
+        commits = [c.folder for c in sorted(candidates) if c not in needed and c < current[-1]]
+        parts = self._part_folders(needed.intersection(candidates))
+        return commits + [part for part in parts if part not in held]
+
+    def _worth_rewriting(self, parts: dict[str, list[Commit]]) -> int:
+        """How far back to rewrite: all appends, and then commits that are not much larger."""
+        folders: dict[Commit, list[str]] = {}
+        for part, holders in parts.items():
+            for commit in holders:
+                folders.setdefault(commit, []).append(commit.part(part))
+        since, newer_bytes = max(folders).number, 0
+        for commit in sorted(folders, reverse=True):
+            size = self.size([commit.folder] if commit.kind == ADD else folders[commit])
+            is_due = commit.number >= since or (commit.kind == ADD and commit != min(folders))
+            if not is_due and size > REWRITE_RATIO * newer_bytes:
+                break
+            since, newer_bytes = min(since, commit.since), newer_bytes + size
+        return since
 
     def _held_folders(
         self, without: str | None = None, parts: Collection[str] | None = None
     ) -> list[str]:
         return [
-            f"{commit.folder}/{part}".rstrip("/")
+            commit.part(part)
             for part, holders in self.parts(without).items()
             if parts is None or part in parts
             for commit in holders
         ]
 
-    def _part_folders(self) -> list[str]:
-        return self._folder.find("commit=*" + "/by_*" * self._part_depth)
+    def _part_folders(self, commits: Iterable[Commit]) -> list[str]:
+        wanted = set(commits)
+        return [
+            path
+            for page in sorted({commit.page for commit in wanted})
+            for path in self._folder.find(f"{page}/commit=*" + "/by_*" * self._part_depth)
+            if Commit.of(path) in wanted
+        ]
+
+    def _attempts(self, page: str) -> list[Commit]:
+        return [Commit.of(path) for path in self._folder.find(f"{page}/commit=*")]
+
+    def _newest_first(self, without: str | None = None) -> Iterator[Commit]:
+        """The complete commits. A page is listed only when the caller gets that far."""
+        for page in reversed(self._folder.find("page=*")):
+            complete = map(Commit.of, reversed(self._folder.find(f"{page}/commit=*/_SUCCESS")))
+            yield from (commit for commit in complete if commit.token != without)
 
-    def _attempts(self) -> list[Commit]:
-        return [Commit.of(path) for path in self._folder.find("commit=*")]
+    def _recent(self) -> Iterator[Commit]:
+        return islice(self._newest_first(), PAGE_COMMITS)
 
-    def _complete(self, token: str | None = None) -> list[Commit]:
-        found = self._folder.find(f"commit=*{token or ''}/_SUCCESS")
-        return [commit for commit in map(Commit.of, found) if token in (None, commit.token)]
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        # Adaptive execution splits a large folder's rows over many tasks again.
+        return rows.hint("rebalance", *self._by) if self._by and self._gather else rows
 
-    def _write(
+    def _supersede(
         self, rows: DataFrame, kind: str, token: str | None, empty_parts: Iterable[str] = ()
-    ) -> bool:
-        if token and self.has(token):
-            return False
+    ) -> None:
         # What this write supersedes may still be being read, so it stays until the next one.
-        stale = self.superseded() if kind != ADD and self._made_here else []
-        number = max((commit.number for commit in self._attempts()), default=0) + 1
-        commit = Commit(number, kind, token or uuid.uuid4().hex)
+        stale = self._unneeded(self._made_here)
+        self._commit(rows, kind, token, empty_parts)
+        self._free(stale)
+
+    def _commit(
+        self, rows: DataFrame, kind: str, token: str | None, empty_parts: Iterable[str] = ()
+    ) -> None:
+        pages = self._folder.find("page=*")
+        attempts = next(filter(None, map(self._attempts, reversed(pages))), None)
+        commit = Commit(attempts[-1].number + 1 if attempts else 1, kind, token or uuid.uuid4().hex)
+        if commit.page not in pages:
+            self._pages_made_here.add(commit.page)
         for part in empty_parts:
-            self._folder.make(f"{commit.folder}/{part}")
+            self._folder.make(commit.part(part))
         labels = {f"by_{name}": _label(rows, name) for name in self._by}
-        if self._by and self._gather:
-            # Adaptive execution splits a large folder's rows over many tasks again.
-            rows = rows.hint("rebalance", *self._by)
+        stored = rows.withColumns(labels).selectExpr(*map(quoted, self.schema.names), *labels)
+        if self._sorted_by:
+            stored = stored.sortWithinPartitions(*labels, *self._sorted_by)
         (
-            rows.withColumns(labels)
-            .selectExpr(*map(quoted, self.schema.names), *labels)
-            .write.format(self._format)
+            stored.write.format(self._format)
             .partitionBy(*labels)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .mode("append")
             .save(self.location(commit))
         )
         self._made_here.add(commit)
-        for folder in stale:
-            if Commit.of(folder) in self._made_here:
-                self._folder.remove(folder)
-        return True
 
-    def _load(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.format(self._format).schema(self.schema)
-        paths = [f"{self._folder.path}/{folder}" for folder in folders]
-        return reader.option("recursiveFileLookup", "true").load(paths)
+    def _free(self, folders: Collection[str]) -> None:
+        """Remove folders of commits made here, and the pages made here that this empties."""
+        for folder in folders:
+            self._folder.remove(folder)
+        self._made_here = {commit for commit in self._made_here if commit.folder not in folders}
+        for page in self._pages_made_here & {Commit.of(folder).page for folder in folders}:
+            if not self._folder.find(f"{page}/*"):
+                self._folder.remove(page)
 
 
-def _struct_type(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+class AppendOnly(Dataset):
+    """A dataset that a stream only adds to. Its many small files are gathered, each of them once.
+
+    Only the batches of the running job are gathered, since only their folders may be freed.
+    """
+
+    _gathered_last: Sequence[str] = ()
+
+    def append(self, rows: DataFrame, token: str | None = None) -> bool:
+        if token and not self.has(token):
+            self._gather_small_files()
+        return super().append(rows, token)
+
+    def _gather_small_files(self) -> None:
+        recent = islice(self._newest_first(), FOLD_AFTER)
+        batches = [commit for commit in recent if commit.kind == ADD and commit in self._made_here]
+        if len(batches) < FOLD_AFTER:
+            return
+        folders = [commit.folder for commit in batches]
+        usages = [self._folder.usage(folder) for folder in folders]
+        if sum(usage.bytes - SMALL_FILE_BYTES * usage.files for usage in usages) < 0:
+            rows = self.load(folders).hint("rebalance", *self._by)
+            self._commit(rows, f"{FOLD}{batches[-1].number}", None)
+            self._free(self._gathered_last)
+            self._gathered_last = folders
+
+
+def _run_and_batch(token: str) -> tuple[str, int]:
+    run, _, batch = token.rpartition(".")
+    return (f"{run}.", int(batch)) if run and batch.isdecimal() else (token, 0)
 
 
 def _label(rows: DataFrame, name: str) -> Column:

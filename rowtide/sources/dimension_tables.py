@@ -1,26 +1,31 @@
-"""Sink tables: the record of which exist, and one Parquet table with text columns for each."""
+"""Sink tables: the record of which exist, and two ways to offer them with text columns."""
 
 import logging
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.functions.json_text import members
 from rowtide.functions.names import literal, quoted, storage_name
 from rowtide.operators.keyed import earliest
 from rowtide.operators.rules import lists_key, table_options, usable_rules
 from rowtide.operators.small_side import SmallSide
+from rowtide.runtime.files import Folder
 from rowtide.schemas import RULE_COLUMNS, RULE_SCHEMA
 from rowtide.sources.datasets import Dataset, no_rows
 
 log = logging.getLogger(__name__)
 
-CONCURRENT_TABLES = 8
+# Tables are written together as long as they have at most so many different columns.
+COLUMNS_PER_WRITE = 96
 
 _LAYOUT_SCHEMA = "sink_table string, listed array<string>, key_column string, sink_extend string"
+# Columns that a table's files have beside the listed ones.
+_SINK, _MEMBERS, _FURTHER = "_sink_table", "_members", "_further"
+_RESERVED = (_SINK, f"by_{_SINK}", _MEMBERS, _FURTHER)
 
 
 class TableRegistry:
@@ -33,12 +38,14 @@ class TableRegistry:
         self.definitions = Dataset(spark, f"{path}/definitions", _LAYOUT_SCHEMA)
         self.refused = Dataset(spark, f"{path}/refused_rules", RULE_SCHEMA)
 
-    def create_missing(self, rules: DataFrame, order: Sequence[str] = ("source_table",)) -> None:
+    def create_missing(self, rules: DataFrame) -> None:
         """Create, empty, each table that a usable rule names and that does not exist yet.
 
-        The first rule in ``order`` defines a table, and no existing table is altered. A rule that
-        does not list its key column is refused: it is reported and creates nothing.
+        The rule ``seen`` first defines a table, or without that column the first by source table. No
+        existing table is altered. A rule that does not list its key column is refused: it is
+        reported and creates nothing.
         """
+        order = ["seen" if "seen" in rules.columns else "source_table"]
         usable, rule = usable_rules(rules), F.struct(*RULE_COLUMNS)
         first = earliest(usable.where(lists_key()), ["sink_table"], order)
         new = first.join(self.definitions.read(), "sink_table", "left_anti")
@@ -68,10 +75,14 @@ class TableRegistry:
             "sink_extend",
         )
 
+    def refresh(self) -> None:
+        """Let readers see the store's latest write. Those who read its files need nothing."""
+
     def _define(self, layouts: DataFrame) -> None:
         if tables := _listed(layouts):
             self._create(tables)
             self.definitions.append(layouts.coalesce(1))
+            log.info("New sink tables: %s", sorted(layout.sink_table for layout in tables))
 
     def _refuse(self, rules: DataFrame) -> None:
         if names := sorted({rule.source_table for rule in _listed(rules)}):
@@ -80,92 +91,192 @@ class TableRegistry:
 
     def _create(self, layouts: Sequence[Row]) -> None:
         """Prepare new tables just before they are recorded; after a failure it is called again."""
-        log.info("New sink tables: %s", sorted(layout.sink_table for layout in layouts))
 
 
 class DimensionTables(TableRegistry):
-    """Sink tables as their readers want them: a Parquet table each, with text columns.
+    """Sink tables that batch jobs replace: a folder of Parquet files each, with text columns.
 
-    With ``database`` the tables are also created in Spark's catalog and can be queried by name.
+    Many tables are written in one pass, so a table's files also have the other tables' columns, all
+    null. With ``database`` the tables are created in Spark's catalog, each with just its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, database: str | None = None):
         super().__init__(spark, path)
         self.spark = spark
         self._path = path
-        self._database = database
+        self._catalog = database and _Catalog(spark, database, path)
 
-    def replace(self, layouts: DataFrame, rows_of: Callable[[str], DataFrame]) -> None:
+    def replace(self, layouts: DataFrame, rows: DataFrame) -> DataFrame:
         """Rewrite the tables in ``layouts`` with their listed columns; others stay as they are.
 
-        ``rows_of`` gives, for a table's part name, its rows with their texts in the map ``data``.
+        ``rows`` have ``sink_table`` and their texts in the map ``data``, and should be cached or
+        stored. They are returned as read back from the tables, with all their further columns.
         """
-
-        def write(layout: Row) -> None:
-            self._table(layout).replace(rows_of(part_of(layout)).select(*text_columns(layout)))
-            self._register(layout, again=True)
-
         current = SmallSide(layouts).rows
-        self._for_each(_listed(current), write)
+        tables = _listed(current)
+        written = [self._write(rows, *together) for together in _writable_together(tables)]
+        self._register(tables, again=True)
         others = self.definitions.read().join(current, "sink_table", "left_anti")
         self.definitions.replace(others.unionByName(current).coalesce(1))
+        return reduce(DataFrame.unionByName, written, no_rows(self.spark, rows.schema))
 
     def read(self, sink_table: str) -> DataFrame:
         """The rows of one table."""
-        return self._table(self.definition(sink_table)).read()
-
-    def _table(self, layout: Row) -> Dataset:
-        schema = members(*stored_column_names(layout.listed))
-        return Dataset(self.spark, f"{self._path}/tables/{layout.stored_as}", schema)
-
-    def _create(self, layouts: Sequence[Row]) -> None:
-        def create(layout: Row) -> None:
-            table = self._table(layout)
-            if not table.commits():
-                table.replace(no_rows(self.spark, table.schema))
-            self._register(layout, again=False)
+        layout = self.definition(sink_table)
+        return self._files(_text_schema(layout)).read(parts=[part_of(layout, _SINK)])
+
+    def _files(self, schema: StructType | str = f"{_SINK} string") -> Dataset:
+        return Dataset(self.spark, f"{self._path}/tables", schema, by=[_SINK], gather=False)
+
+    def _write(self, rows: DataFrame, tables: list[Row], columns: Mapping[str, str]) -> DataFrame:
+        further = [quoted(name) for name in rows.columns if name not in ("sink_table", "data")]
+        wide = rows.where(F.col("sink_table").isin([table.sink_table for table in tables])).select(
+            F.col("sink_table").alias(_SINK),
+            F.map_keys("data").alias(_MEMBERS),
+            F.struct(*further).alias(_FURTHER),
+            *(F.expr(f"data[{literal(name)}]").alias(stored) for name, stored in columns.items()),
+        )
+        files, parts = self._files(wide.schema), [part_of(table, _SINK) for table in tables]
+        files.replace_parts(wide, also=parts)
 
-        self._for_each(layouts, create)
-        super()._create(layouts)
+        def text_of(member: Column) -> Column:
+            place = F.nullifzero(F.find_in_set(member, F.lit(",".join(columns))))
+            return F.elt(place, *map(quoted, columns.values()))
 
-    def _register(self, layout: Row, again: bool) -> None:
-        """Point an external catalog table at the current files.
+        data = F.map_from_arrays(_MEMBERS, F.transform(_MEMBERS, text_of)).alias("data")
+        return files.read(parts=parts).select(F.col(_SINK).alias("sink_table"), f"{_FURTHER}.*", data)
 
-        A table of that name that lies elsewhere belongs to someone else and is never dropped.
-        """
-        if self._database is None:
+    def _create(self, layouts: Sequence[Row]) -> None:
+        files = self._files()
+        missing = {part_of(layout, _SINK) for layout in layouts} - files.parts().keys()
+        files.replace_parts(no_rows(self.spark, files.schema), also=missing)
+        self._register(layouts, again=False)
+
+    def _register(self, layouts: Sequence[Row], again: bool) -> None:
+        """Point external catalog tables at the current files."""
+        if not self._catalog:
             return
-        table, name = self._table(layout), f"{quoted(self._database)}.{quoted(layout.stored_as)}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)}")
-        if self.spark.catalog.tableExists(name):
-            store = self.spark.sql(f"SHOW TBLPROPERTIES {name} ('store')").first().value
-            if store != self._path:
-                raise ValueError(f"The table {name} exists and is not part of {self._path}")
-            if not again:
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet "
-            f"LOCATION {literal(table.location(table.commits()[0]))} "
-            f"TBLPROPERTIES ('store' = {literal(self._path)}, "
-            f"'key_column' = {literal(layout.key_column)}, "
-            f"'sink_extend' = {literal(layout.sink_extend)})"
-        )
-
-    def _for_each(self, layouts: Iterable[Row], action: Callable[[Row], None]) -> None:
-        """Tables differ in schema, so each needs its own write; several run at a time."""
-        with ThreadPoolExecutor(CONCURRENT_TABLES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(action), layout)
-                for layout in layouts
-            ]
-        for write in writes:
-            write.result()
+        files = self._files()
+        holders = files.parts()
+        for layout in layouts:
+            name, part = self._catalog.name(layout.stored_as), part_of(layout, _SINK)
+            if self._catalog.has(name):
+                if not again:
+                    continue
+                self.spark.sql(f"DROP TABLE {name}")
+            location = Folder(self.spark, files.location(holders[part][0], part)).full_path()
+            self.spark.sql(
+                f"CREATE TABLE {name} ({_text_schema(layout).toDDL()}) USING parquet "
+                f"LOCATION {literal(location)} {self._catalog.properties(layout)}"
+            )
+
+
+class ServedTables(TableRegistry):
+    """Sink tables that stay current while a stream upserts: a view each, in Spark's catalog.
+
+    The views are made once. They merge the rows of one partitioned table, ``<database>._upserts``,
+    whose partitions are the folders of ``upserts``. So a batch shows as soon as ``refresh`` has
+    added its folders, and nothing is rewritten. ``latest_text`` gives, for a column's name as an SQL
+    literal, the aggregate of a row's upserts that is its text. The key column shows the row key, and
+    a filter on it reaches the files.
+    """
 
+    def __init__(
+        self, path: str, database: str, upserts: Dataset, latest_text: Callable[[str], str]
+    ):
+        super().__init__(upserts.spark, path)
+        self._spark, self._upserts, self._latest_text = upserts.spark, upserts, latest_text
+        self._catalog = _Catalog(self._spark, database, path)
+        self._stored = self._catalog.name("_upserts")
+        if not self._catalog.has(self._stored):
+            root = Folder(self._spark, f"{path}/catalog")
+            root.make()
+            self._spark.sql(
+                f"CREATE TABLE {self._stored} ({upserts.schema.toDDL()}, stored_as string, "
+                "commit_number bigint) USING parquet PARTITIONED BY (stored_as, commit_number) "
+                f"LOCATION {literal(root.full_path())} {self._catalog.properties()}"
+            )
+        self._create(_listed(self.definitions.read()))
+        self.refresh()
+
+    def refresh(self) -> None:
+        current = {
+            (part.partition("=")[2], commit.number): self._upserts.location(commit, part)
+            for part, holders in self._upserts.parts().items()
+            for commit in holders
+        }
+        shown = self._spark.sql(f"SHOW PARTITIONS {self._stored}").collect()
+        levels = ([level.partition("=")[2] for level in name.split("/")] for (name,) in shown)
+        known = {(table, int(number)) for table, number in levels}
+        spec = "PARTITION (stored_as = '{}', commit_number = {})".format
+        # Compacted folders are added before those that they replace go; merging both does no harm.
+        if added := current.keys() - known:
+            paths = {key: Folder(self._spark, current[key]).full_path() for key in added}
+            located = " ".join(f"{spec(*key)} LOCATION {literal(paths[key])}" for key in added)
+            self._spark.sql(f"ALTER TABLE {self._stored} ADD {located}")
+        if gone := known - current.keys():
+            self._spark.sql(f"ALTER TABLE {self._stored} DROP {', '.join(spec(*k) for k in gone)}")
+
+    def rows(self) -> DataFrame:
+        """All tables as read by their names: ``sink_table``, ``row_key`` and the map ``data``."""
+        shape = "sink_table string, row_key string, data map<string,string>"
+        tables = [no_rows(self._spark, shape)]
+        for layout in _listed(self.definitions.read()):
+            columns = dict(zip(layout.listed, map(quoted, stored_column_names(layout.listed))))
+            tables.append(
+                self._spark.table(self._catalog.name(layout.stored_as)).select(
+                    F.lit(layout.sink_table),
+                    columns[layout.key_column],
+                    F.map_from_arrays(F.lit(layout.listed), F.array(*columns.values())),
+                )
+            )
+        return reduce(DataFrame.union, tables)
 
-def part_of(layout: Row) -> str:
+    def _create(self, layouts: Sequence[Row]) -> None:
+        for layout in layouts:
+            name = self._catalog.name(layout.stored_as)
+            if self._catalog.has(name):
+                continue
+            texts = (
+                "row_key" if column == layout.key_column else self._latest_text(literal(column))
+                for column in layout.listed
+            )
+            self._spark.sql(
+                f"CREATE VIEW {name} ({', '.join(map(quoted, stored_column_names(layout.listed)))}) "
+                f"{self._catalog.properties(layout)} "
+                f"AS SELECT {', '.join(f'{text} AS _{at}' for at, text in enumerate(texts))} "
+                f"FROM {self._stored} WHERE stored_as = '{layout.stored_as}' GROUP BY row_key"
+            )
+
+
+class _Catalog:
+    """A store's share of a database in Spark's catalog. Tables of anyone else are never touched."""
+
+    def __init__(self, spark: SparkSession, database: str, store: str):
+        self._spark, self._database, self._store = spark, quoted(database), store
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
+
+    def name(self, table: str) -> str:
+        return f"{self._database}.{quoted(table)}"
+
+    def has(self, name: str) -> bool:
+        if not self._spark.catalog.tableExists(name):
+            return False
+        if self._spark.sql(f"SHOW TBLPROPERTIES {name} ('store')").first().value != self._store:
+            raise ValueError(f"The table {name} exists and is not part of {self._store}")
+        return True
+
+    def properties(self, layout: Row | None = None) -> str:
+        values = {"store": self._store}
+        if layout is not None:
+            values |= {"key_column": layout.key_column, "sink_extend": layout.sink_extend}
+        listing = ", ".join(f"'{key}' = {literal(value)}" for key, value in values.items())
+        return f"TBLPROPERTIES ({listing})"
+
+
+def part_of(layout: Row, column: str = "sink_table") -> str:
     """The part that holds a table's rows in a dataset that is split by sink table."""
-    return f"by_sink_table={layout.stored_as}"
+    return f"by_{column}={layout.stored_as}"
 
 
 def text_columns(layout: Row) -> list[Column]:
@@ -178,12 +289,33 @@ def stored_column_names(listed: Sequence[str]) -> list[str]:
     """The listed names, told apart where they differ only in case, as Spark requires."""
     stored: list[str] = []
     for name in listed:
-        while name.lower() in (taken.lower() for taken in stored):
+        while name.lower() in (taken.lower() for taken in (*stored, *_RESERVED)):
             name += "_"
         stored.append(name)
     return stored
 
 
+def _text_schema(layout: Row) -> StructType:
+    return members(*stored_column_names(layout.listed))
+
+
+def _writable_together(layouts: Sequence[Row]) -> list[tuple[list[Row], dict[str, str]]]:
+    """Groups of tables that can share a schema, each with the stored name of every listed one."""
+    groups: list[tuple[list[Row], dict[str, str]]] = []
+    for layout in layouts:
+        own = dict(zip(layout.listed, stored_column_names(layout.listed), strict=True))
+        for tables, columns in groups:
+            both = columns | own
+            distinct = len({stored.lower() for stored in both.values()})
+            if distinct == len(columns.items() | own.items()) <= COLUMNS_PER_WRITE:
+                tables.append(layout)
+                columns.update(own)
+                break
+        else:
+            groups.append(([layout], own))
+    return groups
+
+
 def _listed(layouts: DataFrame) -> list[Row]:
     """The descriptions of the tables to act on, one small row each."""
     return layouts.withColumn("stored_as", storage_name(F.col("sink_table"))).collect()

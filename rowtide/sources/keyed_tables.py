@@ -4,39 +4,31 @@ An upsert costs as much as its batch, not as its table. All merging is ordinary
 hot key is reduced on the map side, whereas a per-key state function gets all its rows in one task.
 """
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rowtide.functions.times import floor_div
-from rowtide.operators.keyed import latest, matching
+from rowtide.functions.names import quoted
+from rowtide.operators.keyed import latest, matching, split_by_keys
 from rowtide.runtime.scratch import cached
-from rowtide.sources.datasets import Dataset
+from rowtide.sources.datasets import REWRITE_RATIO, Dataset, Rewrite, no_rows, struct_type
+from rowtide.sources.key_ranges import BLOCK, SLOT, near_slots_of, with_slots
 
 COMPACT_AFTER = 24
-BLOCKS = 64
-IDS_PER_BLOCK = 2**26
-
-
-def block_of(rising: Column | str, width: int = IDS_PER_BLOCK) -> Column:
-    """A folder number for a value that rises with time, shared by runs of ``width`` values.
-
-    Numbers repeat after ``BLOCKS`` runs, so stray values cannot multiply the folders.
-    """
-    return F.pmod(floor_div(F.zeroifnull(rising), width), F.lit(BLOCKS))
 
 
 class KeyedTable:
     """One row per key: the last in ``order``, or what the aggregation ``merge`` makes of them.
 
-    With neither, rows that share a key must be equal.
+    With neither, rows that share a key must be equal. Rows for which the SQL condition ``expired``
+    holds, such as tombstones, are dropped once compaction has left nothing older under them.
 
-    ``by`` splits the table into folders by columns that the key determines. Lookups and compaction
-    then leave alone the folders that a batch does not touch.
+    ``by`` splits the table into folders by columns that the key determines. ``ranged_by``, also
+    determined by the key, splits and sorts it by ranges of that column, as a table that is looked
+    up in every batch needs. Lookups and compaction leave alone what a batch does not touch.
 
     Reads take ``without``, a batch's token, to see the table as it was before that batch even
     when the batch is being replayed.
@@ -50,36 +42,61 @@ class KeyedTable:
         keys: Sequence[str],
         *,
         order: Sequence[str] = (),
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows.distinct(),
+        merge: Rewrite = lambda rows: rows.distinct(),
         by: Sequence[str] = (),
+        ranged_by: str | None = None,
+        expired: str = "false",
     ):
-        self.dataset = Dataset(spark, path, schema, by=by, gather=False)
+        self.schema = stored = struct_type(schema)
         self.keys = list(keys)
         self.merge = partial(latest, keys=keys, order=order) if order else merge
+        self._ranged_by, self._expired = ranged_by, expired
+        sorted_by = []
+        if ranged_by:
+            stored = f"{self.schema.toDDL()}, {SLOT} bigint, {BLOCK} bigint"
+            by, sorted_by = [*by, BLOCK], [SLOT]
+        self.dataset = Dataset(spark, path, stored, by=by, sorted_by=sorted_by, gather=False)
 
     def is_empty(self, without: str | None = None) -> bool:
         """Whether nothing has been written yet."""
-        return not self.dataset.commits(without)
+        return self.dataset.last(without) is None
 
     def seed(self, rows: DataFrame) -> None:
         """Start the table as ``rows``, one per key, unless it has been started before."""
         if self.is_empty():
-            self.dataset.replace(rows)
+            self.dataset.replace(self._placed(rows))
 
     def upsert(self, rows: DataFrame, token: str) -> None:
         """Merge a batch into the table, unless its token has been merged already."""
-        self.put(self.merge(rows.select(*self.dataset.schema.names)), token)
+        self.put(self._merged(rows), token)
 
     def put(self, rows: DataFrame, token: str) -> None:
         """As ``upsert``, for a batch that has one row per key already."""
-        if not self.dataset.has(token):
-            # Compacting before the write keeps the batch apart from its past, as a replay needs.
-            self.dataset.compact(self.merge, COMPACT_AFTER)
-            self.dataset.append(rows, token)
+        if self.dataset.has(token):
+            return
+        # Compacting before the write keeps the batch apart from its past, as a replay needs.
+        self.dataset.compact(
+            lambda whole: self._placed(self._merged(whole).where(f"NOT ({self._expired})")),
+            COMPACT_AFTER,
+            merge_newer=lambda newer: self._placed(self._merged(newer)),
+        )
+        self.dataset.append(self._placed(rows), token)
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The whole table, or some of its parts."""
-        return self._merged(self.dataset.read(parts=parts))
+        """The whole table, or some of its parts.
+
+        Where little has been added to a large table, only the added keys are shuffled and merged.
+        """
+        held = {p: commits for p, commits in self.dataset.parts().items() if parts is None or p in parts}
+        oldest = [commits[0].part(part) for part, commits in held.items()]
+        newer = [commit.part(part) for part, commits in held.items() for commit in commits[1:]]
+        if not newer:
+            return self._own(self.dataset.load(oldest))
+        if self.dataset.size(oldest) <= REWRITE_RATIO * self.dataset.size(newer):
+            return self._merged(self.dataset.load(oldest + newer))
+        added = self.dataset.load(newer)
+        touched, untouched = split_by_keys(self.dataset.load(oldest), added, self.keys)
+        return self._merged(touched.unionByName(added)).unionByName(self._own(untouched))
 
     def lookup(
         self, wanted: DataFrame, on: Sequence[str] | None = None, *, without: str | None = None
@@ -89,9 +106,12 @@ class KeyedTable:
         ``wanted`` is read more than once and so should be stored or cached.
         """
         if self.is_empty(without):
-            return self.dataset.read(without=without)
-        stored = self.dataset.read(without=without, parts=self.dataset.parts_of(wanted))
-        return self._merged(matching(stored, wanted, on or self.keys), without)
+            return no_rows(self.dataset.spark, self.schema)
+        placed = self._placed(wanted)
+        stored = self.dataset.read(without=without, parts=self.dataset.parts_of(placed))
+        if self._ranged_by:
+            stored = stored.where(near_slots_of(placed))
+        return self._merged(matching(stored, wanted, on or self.keys))
 
     @contextmanager
     def transition(
@@ -101,7 +121,7 @@ class KeyedTable:
 
         It touches those that agree with one of its own in the key, or in the key's columns ``on``.
         """
-        batch = self.dataset.written(token)
+        batch = self._own(self.dataset.written(token))
         before = self.lookup(batch, on, without=token)
         if self.is_empty(without=token):
             yield before, batch
@@ -109,5 +129,11 @@ class KeyedTable:
             with cached(before):
                 yield before, self.merge(before.unionByName(batch))
 
-    def _merged(self, stored: DataFrame, without: str | None = None) -> DataFrame:
-        return self.merge(stored) if len(self.dataset.commits(without)) > 1 else stored
+    def _own(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*map(quoted, self.schema.names))
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._own(self.merge(self._own(rows)))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return with_slots(rows, quoted(self._ranged_by)) if self._ranged_by else rows

@@ -3,14 +3,14 @@
 from pyspark.sql import SparkSession
 
 from rowtide.schemas import LOG_SCHEMA, MESSAGE_SCHEMA
-from rowtide.sources.datasets import Dataset
+from rowtide.sources.datasets import AppendOnly, Dataset
 
 
 def rejected_messages(spark: SparkSession, path: str) -> Dataset:
     """Messages of a topic that the job writing to ``path`` set aside."""
-    return Dataset(spark, f"{path}/set_aside", f"{MESSAGE_SCHEMA}, reason string", by=["reason"])
+    return AppendOnly(spark, f"{path}/set_aside", f"{MESSAGE_SCHEMA}, reason string", by=["reason"])
 
 
 def rejected_log_rows(spark: SparkSession, path: str) -> Dataset:
     """Rows of a change log that the job writing to ``path`` set aside."""
-    return Dataset(spark, f"{path}/set_aside", f"{LOG_SCHEMA}, reason string", by=["reason"])
+    return AppendOnly(spark, f"{path}/set_aside", f"{LOG_SCHEMA}, reason string", by=["reason"])

@@ -1,5 +1,6 @@
 """An external SQL store that understands ``upsert into``, reached through any DB-API module."""
 
+import logging
 from collections.abc import Callable
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -7,7 +8,19 @@ from itertools import groupby
 from operator import itemgetter
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from rowtide.operators.rules import create_statement, describe_rules, is_creatable
+from rowtide.schemas import EVENT_ORDER
+from rowtide.sources.datasets import Dataset
+
+log = logging.getLogger(__name__)
+
+_STATEMENT_SCHEMA = (
+    "changed_ms bigint, event_no bigint, source_table string, sink_table string, ddl string"
+)
+_STATEMENT_ORDER = (*EVENT_ORDER, "source_table")
 
 
 @dataclass(frozen=True)
@@ -47,3 +60,39 @@ class SqlStore:
         calls = upserts.select("statement", "arguments").repartition(self.connections, "arguments")
         sent = calls.sortWithinPartitions("statement").mapInArrow(send_batches, calls.schema)
         sent.write.format("noop").mode("append").save()
+
+
+class ExternalTables:
+    """Creates each rule's table in an external store, and keeps the statements in a folder.
+
+    Without a ``store`` they are only written there, in the order in which to run them. A rule that
+    is unusable, does not list its key or has an unsafe name is refused and gets no statement.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, store: SqlStore | None = None):
+        self._statements = Dataset(spark, f"{path}/statements", _STATEMENT_SCHEMA, file_format="json")
+        self._schema, self._store = schema, store
+
+    def create(self, rules: DataFrame, token: str) -> None:
+        """Handle rules in the order ``seen``. Statements leave existing tables alone, so may repeat."""
+        ddl = F.when(is_creatable(), create_statement(self._schema)).alias("ddl")
+        judged = describe_rules(rules).select("seen.*", "sink_table", ddl).distinct()
+        if judged.isEmpty():
+            return
+        self._statements.append(judged.orderBy(*_STATEMENT_ORDER), token)
+        written = self._statements.written(token)
+        for rule in written.where("ddl IS NULL").toLocalIterator():
+            log.warning("Refused the rule of %r in event %s", rule.source_table, rule.event_no)
+        if self._store is not None:
+            self._store.create_tables(written.dropna(subset="ddl").orderBy(*_STATEMENT_ORDER))
+
+    def report(self) -> DataFrame:
+        """Each rule so far with its ``ddl`` and ``outcome``: refused, or its table's first or later."""
+        of_table = Window.partitionBy("sink_table").orderBy(*_STATEMENT_ORDER)
+        outcome = (
+            F.when(F.isnull("ddl"), "refused")
+            .when(F.count("ddl").over(of_table) == 1, "first")
+            .otherwise("later")
+        )
+        seen = self._statements.read().distinct()
+        return seen.select("source_table", "event_no", "sink_table", outcome.alias("outcome"), "ddl")

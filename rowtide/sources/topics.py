@@ -1,8 +1,9 @@
 """Topics: on Kafka, or in a folder of Parquet files that stands in for one.
 
 Both kinds read as ``MESSAGE_SCHEMA`` and take the records that ``records`` builds. A record carries
-its *origin*, the position of the input it came from, so that consumers can recognise copies. Its
-*lane* is "live", or a reason that sends it to a dead-letter topic in the same write.
+its *origin*, the position and time of the input it came from, so that consumers can recognise copies
+and restore the order. Its *lane* is "live", or a reason that sends it to a dead-letter topic in the
+same write. Its *place* is the partition and offset at which it lies in this topic.
 
 Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
 """
@@ -15,17 +16,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.times import in_utc
+from rowtide.operators.keyed import aggregate
 from rowtide.runtime.files import Folder
-from rowtide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, POSITION
+from rowtide.runtime.scratch import cached
+from rowtide.schemas import ARRIVAL_ORDER, MESSAGE_COLUMNS, MESSAGE_SCHEMA, POSITION
 
 LIVE = "live"
 ORIGIN = (*POSITION, "seq")
+PLACE = ("out_partition", "out_offset")
 
-_RECORD_SCHEMA = f"{MESSAGE_SCHEMA}, seq int, topic string, lane string"
+_RECORD_SCHEMA = (
+    f"{MESSAGE_SCHEMA}, seq int, out_partition bigint, out_offset bigint, topic string, lane string"
+)
 _OFFSET_BITS = 48
 
 
-def records(rows: DataFrame, value: Column, *, reason: Column | None = None) -> DataFrame:
+def records(
+    rows: DataFrame, value: Column, *further: str, reason: Column | None = None
+) -> DataFrame:
     """Outgoing records for rows with a position and perhaps a time, ``msg_key`` and ``seq``."""
     now = in_utc(F.current_timestamp())
     defaults = {"msg_time": now, "msg_key": F.lit(None), "seq": F.lit(0)}
@@ -38,6 +46,7 @@ def records(rows: DataFrame, value: Column, *, reason: Column | None = None) ->
         "binary(msg_key) AS msg_key",
         "binary(msg_value) AS msg_value",
         "seq",
+        *further,
         "lane",
     )
 
@@ -47,6 +56,15 @@ def without_copies(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates([*ORIGIN, "msg_key"])
 
 
+def last_per_key_apart(outgoing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Cached records in two lots: those that a later one of their key replaces, and the rest."""
+    order = F.struct(*ARRIVAL_ORDER, "seq")
+    last = aggregate(outgoing, ["msg_key"], F.max(order).alias("last"))
+    keyed = outgoing.join(last, "msg_key").withColumn("last", order == F.col("last"))
+    final = keyed.where("last").drop("last").unionByName(outgoing.where("msg_key IS NULL"))
+    return keyed.where("NOT last").drop("last"), final
+
+
 def log_positions(log: DataFrame) -> DataFrame:
     """Give rows of a change log the topic position that stands for their ``event_no``."""
     number = F.col("event_no")
@@ -77,23 +95,31 @@ def stream_files(
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files, with one producer. A stream writes it exactly once."""
+    """A topic kept as Parquet files, with one producer. Its readers order it by origin."""
 
     path: str
     name: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def create(self, spark: SparkSession) -> None:
+        """Make the topic, so that it can be read before anything has been sent."""
+        Folder(spark, self.path).make()
+
     def read(self, spark: SparkSession, lane: str = LIVE) -> DataFrame:
         """The messages so far."""
         return _of_lane(spark.read.schema(_RECORD_SCHEMA).parquet(self.path), lane)
 
+    def read_placed(self, spark: SparkSession) -> DataFrame:
+        """The live messages so far with their ``PLACE``, if they were sent with one."""
+        return _of_lane(spark.read.schema(_RECORD_SCHEMA).parquet(self.path), LIVE, *PLACE)
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they appear."""
         return _of_lane(stream_files(spark, self.path, _RECORD_SCHEMA, self.options), LIVE)
 
     def writer(self, outgoing: DataFrame) -> DataStreamWriter:
-        """Publish a stream of records."""
-        Folder(outgoing.sparkSession, self.path).make()
+        """Publish a stream of records, exactly once."""
+        self.create(outgoing.sparkSession)
         writer = self._named(outgoing).writeStream.format("parquet")
         return writer.partitionBy("lane").option("path", self.path)
 
@@ -101,6 +127,10 @@ class FolderTopic:
         """Publish a batch of records, at least once."""
         self._named(outgoing).write.mode("append").partitionBy("lane").parquet(self.path)
 
+    # Files have no order of their own that sending could disturb.
+    keyed_writer = writer
+    send_placed = send
+
     def _named(self, outgoing: DataFrame) -> DataFrame:
         return outgoing.withColumn("topic", F.lit(self.name).cast("string"))
 
@@ -109,9 +139,10 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic. Spark writes it at least once; origins travel in the record headers.
 
-    Tasks publish side by side, so only origins keep the input's order. Messages are therefore
-    placed at their origin, unless ``by_origin`` is off, as it must be to match committed offsets.
-    ``options`` go to the connector as they are, security included.
+    Tasks publish side by side, so only origins keep the input's order. Messages therefore get the
+    position and time of their origin, unless ``by_origin`` is off, as it must be to match committed
+    offsets. ``options`` go to the connector as they are, security included. ``start`` is where a new
+    stream begins. Each stream joins a consumer group of its own whose name begins with ``group``.
     """
 
     servers: str
@@ -119,12 +150,19 @@ class KafkaTopic:
     group: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     by_origin: bool = True
+    start: str = "earliest"
+
+    def create(self, spark: SparkSession) -> None:
+        """Nothing: topics are made by the broker or whoever runs it."""
 
     def read(self, spark: SparkSession, lane: str = LIVE) -> DataFrame:
         """The messages so far."""
-        topic = self.name if lane == LIVE else f"{self.name}.{lane}"
-        options = {**self.client_options(), "subscribe": topic, "includeHeaders": "true"}
-        return self.decode(spark.read.format("kafka").options(**options).load())
+        return self.decode(self._stored(spark, self.name if lane == LIVE else f"{self.name}.{lane}"))
+
+    def read_placed(self, spark: SparkSession) -> DataFrame:
+        """The live messages so far with their ``PLACE``."""
+        place = F.expr("bigint(partition) AS out_partition"), F.expr("offset AS out_offset")
+        return self.decode(self._stored(spark, self.name), *place)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The messages as they appear."""
@@ -134,9 +172,36 @@ class KafkaTopic:
         """Publish a stream of records."""
         return self.encode(outgoing).writeStream.format("kafka").options(**self.client_options())
 
+    def keyed_writer(self, outgoing: DataFrame) -> DataStreamWriter:
+        """Publish a keyed changelog so that each key ends on its newest value for any consumer.
+
+        A key's last record of a batch is sent only once all its others have been acknowledged. Those
+        may overtake one another, so no task has to send a hot key alone.
+        """
+
+        def send_batch(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                for lot in last_per_key_apart(batch):
+                    self.send(lot)
+
+        return outgoing.writeStream.foreachBatch(send_batch)
+
     def send(self, outgoing: DataFrame) -> None:
         """Publish a batch of records."""
-        self.encode(outgoing).write.format("kafka").options(**self.client_options()).save()
+        self.produce(self.encode(outgoing))
+
+    def send_placed(self, outgoing: DataFrame) -> None:
+        """Publish records to the partitions of their ``PLACE``, in the order of its offsets.
+
+        A broker keeps the order of one producer only, so one task sends each partition.
+        """
+        sender = F.coalesce("out_partition", F.xxhash64(*ORIGIN))
+        in_order = outgoing.repartition(sender).sortWithinPartitions(*PLACE)
+        self.produce(self.encode(in_order, F.expr("int(out_partition) AS partition")))
+
+    def produce(self, encoded: DataFrame) -> None:
+        """Hand rows to the connector."""
+        encoded.write.format("kafka").options(**self.client_options()).save()
 
     def client_options(self) -> dict[str, str]:
         """The connector's options for any access to the topic."""
@@ -144,11 +209,11 @@ class KafkaTopic:
 
     def stream_options(self) -> dict[str, str]:
         """The connector's options for following the topic."""
-        group = {"kafka.group.id": self.group} if self.group else {}
-        reading = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
+        group = {"groupIdPrefix": self.group} if self.group else {}
+        reading = {"subscribe": self.name, "startingOffsets": self.start, "includeHeaders": "true"}
         return {**reading, **group, **self.client_options()}
 
-    def encode(self, outgoing: DataFrame) -> DataFrame:
+    def encode(self, outgoing: DataFrame, *further: Column) -> DataFrame:
         """Records as the rows that the connector sends."""
         lane = F.nullif(F.col("lane"), F.lit(LIVE))
         headers = [
@@ -156,39 +221,45 @@ class KafkaTopic:
                 F.lit(f"origin.{name}").alias("key"),
                 F.col(name).cast("string").cast("binary").alias("value"),
             )
-            for name in ORIGIN
+            for name in (*ORIGIN, "msg_time")
         ]
         return outgoing.select(
             F.concat_ws(".", F.lit(self.name), lane).alias("topic"),
             F.col("msg_key").alias("key"),
             F.col("msg_value").alias("value"),
             F.array(*headers).alias("headers"),
+            *further,
         )
 
-    def decode(self, received: DataFrame) -> DataFrame:
+    def decode(self, received: DataFrame, *further: Column) -> DataFrame:
         """The connector's rows as messages; one without an origin keeps its place in the topic."""
 
-        def origin(name: str, otherwise: Column) -> Column:
-            if not self.by_origin:
-                return otherwise.cast("long")
+        def origin(name: str, data_type: str, otherwise: Column) -> Column:
             header = F.get(F.filter("headers", lambda entry: entry.key == f"origin.{name}"), 0)
-            return F.coalesce(header["value"].cast("string").try_cast("long"), otherwise)
+            sent = header["value"].cast("string").try_cast(data_type)
+            value = F.coalesce(sent, otherwise) if self.by_origin else otherwise
+            return value.cast(data_type).alias(name)
 
         return received.select(
-            origin("msg_partition", F.col("partition")).alias("msg_partition"),
-            origin("msg_offset", F.col("offset")).alias("msg_offset"),
-            in_utc("timestamp").alias("msg_time"),
+            origin("msg_partition", "long", F.col("partition")),
+            origin("msg_offset", "long", F.col("offset")),
+            origin("msg_time", "timestamp_ntz", in_utc("timestamp")),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
-            origin("seq", F.lit(0)).cast("int").alias("seq"),
+            origin("seq", "int", F.lit(0)),
             "topic",
+            *further,
         )
 
+    def _stored(self, spark: SparkSession, topic: str) -> DataFrame:
+        options = {**self.client_options(), "subscribe": topic, "includeHeaders": "true"}
+        return spark.read.format("kafka").options(**options).load()
+
 
 Topic = FolderTopic | KafkaTopic
 
 
-def _of_lane(stored: DataFrame, lane: str) -> DataFrame:
+def _of_lane(stored: DataFrame, lane: str, *further: str) -> DataFrame:
     """Files that this library did not write have no lanes, and all their messages are live."""
-    in_lane = F.coalesce(F.col("lane"), F.lit(LIVE)) == lane
-    return stored.where(in_lane).selectExpr(*MESSAGE_COLUMNS, "zeroifnull(seq) AS seq", "topic")
+    in_lane = stored.where(F.coalesce(F.col("lane"), F.lit(LIVE)) == lane)
+    return in_lane.selectExpr(*MESSAGE_COLUMNS, "zeroifnull(seq) AS seq", "topic", *further)

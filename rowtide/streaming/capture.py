@@ -1,13 +1,17 @@
 """The raw layer: publish every live change of one database, unchanged, to a topic."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.functions.json_text import UNREAD
 from rowtide.operators.binlog import decode_events, is_live_event
+from rowtide.runtime.files import Folder
+from rowtide.runtime.scratch import cached
 from rowtide.sources.topics import LIVE, Topic, as_log, log_positions, records
-from rowtide.streaming.runner import RunOptions, run
+from rowtide.streaming.runner import MicroBatchJob, RunOptions, run
 
 RAW_TOPIC = "ODS_DATA_TOPIC"
 
@@ -19,20 +23,43 @@ def captured_records(log: DataFrame, database: str) -> DataFrame:
     return records(taken, F.col("envelope"), reason=F.when(malformed, "malformed"))
 
 
-def capture_stages(
-    log: DataFrame, database: str, topic: Topic, console: bool = False
-) -> dict[str, DataStreamWriter]:
-    """The capture and, if wanted, a second stage that prints what is published."""
-    outgoing = captured_records(log, database)
-    stages = {"capture": topic.writer(outgoing)}
-    if console:
-        published = as_log(outgoing.where(F.col("lane") == LIVE))
-        stages["console"] = published.writeStream.format("console").option("truncate", "false")
-    return stages
+class Capture(MicroBatchJob):
+    """Captures a streaming change log. Delivery is at least once: repeated rows are repeated.
+
+    With ``console`` every published event is also printed, from the same reading of the log.
+    """
+
+    name = "capture"
+
+    def __init__(self, database: str, topic: Topic, console: bool = False):
+        self._database, self._topic, self._console = database, topic, console
+
+    def skip_history(self, log: DataFrame, options: RunOptions) -> None:
+        """Before a checkpoint's first run, record in it that all of the log so far has been read.
+
+        Nothing is read for that. Later calls do nothing, so a restart skips no event, even if the
+        first run never completed a batch.
+        """
+        checkpoint = Folder(log.sparkSession, options.checkpoint)
+        begun, done = f"{self.name}-skipping", f"{self.name}-skipped"
+        if checkpoint.find(done) or (checkpoint.find(self.name) and not checkpoint.find(begun)):
+            return
+        checkpoint.make(begun)
+        ignoring = log.writeStream.foreachBatch(lambda batch, batch_id: None)
+        run({self.name: ignoring}, replace(options, drain=True))
+        checkpoint.make(done)
 
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        self._topic.create(stream.sparkSession)
+        return super().writer(stream)
 
-def run_capture(
-    log: DataFrame, database: str, topic: Topic, options: RunOptions, console: bool = False
-) -> None:
-    """Capture a streaming change log. Delivery is at least once: repeated rows are repeated."""
-    run(capture_stages(log, database, topic, console), options)
+    def process(self, batch: DataFrame, token: str) -> None:
+        outgoing = captured_records(batch, self._database)
+        if not self._console:
+            self._topic.send(outgoing)
+            return
+        with cached(outgoing):
+            self._topic.send(outgoing)
+            # One partition at a time, so that a batch of any size can be printed.
+            for event in as_log(outgoing.where(F.col("lane") == LIVE)).toLocalIterator():
+                print(event.event_no, event.envelope, sep="\t")

@@ -2,10 +2,9 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.functions.values import integer
 from rowtide.operators.changelogs import Changelog, decode_updates, encode_difference, retractions
 from rowtide.operators.keyed import latest
 from rowtide.operators.rejects import accepted
@@ -20,8 +19,8 @@ from rowtide.operators.wide_tables import (
 )
 from rowtide.runtime.scratch import cached
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION_SCHEMA
-from rowtide.sources.datasets import Dataset
-from rowtide.sources.keyed_tables import KeyedTable, block_of
+from rowtide.sources.datasets import AppendOnly
+from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.topics import Topic, records
 from rowtide.streaming.runner import MicroBatchJob
 
@@ -31,6 +30,9 @@ CART_LINES = Changelog(
 )
 WIDE_LINES = Changelog(WIDE_LINE_SCHEMA, keys=("line_id",))
 
+# Joined lines get their origins in so many partitions; an offset's high bits number the batch.
+ORIGIN_PARTITIONS, BATCH_OFFSET_BITS = 64, 32
+
 _TOTALS_SCHEMA = (
     "product_id bigint, cart_lines bigint, quantity decimal(38,0), amount decimal(38,2)"
 )
@@ -46,7 +48,7 @@ class Retractions(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str, changelog: Changelog):
         columns = f"{POSITION_SCHEMA}, kind string, {changelog.columns}"
-        self.output = Dataset(spark, f"{path}/rows", columns)
+        self.output = AppendOnly(spark, f"{path}/rows", columns)
         self._changelog = changelog
         self._held = KeyedTable(
             spark,
@@ -54,6 +56,8 @@ class Retractions(MicroBatchJob):
             f"{changelog.update_schema}, revision bigint",
             changelog.keys,
             order=["revision", *ARRIVAL_ORDER],
+            ranged_by=changelog.keys[0],
+            expired="row IS NULL",
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
@@ -76,7 +80,12 @@ class CartTotals(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, path: str):
         self._lines = KeyedTable(
-            spark, f"{path}/lines", CART_LINES.update_schema, CART_LINES.keys, order=ARRIVAL_ORDER
+            spark,
+            f"{path}/lines",
+            CART_LINES.update_schema,
+            CART_LINES.keys,
+            order=ARRIVAL_ORDER,
+            ranged_by="member_id",
         )
         self._totals = KeyedTable(
             spark, f"{path}/totals", _TOTALS_SCHEMA, ["product_id"], merge=_add_up
@@ -95,9 +104,8 @@ class CartTotals(MicroBatchJob):
 class PurchaseJoin(MicroBatchJob):
     """Joins purchases, lines and payments as they change, and publishes the rows that differ.
 
-    Only the purchases that a batch touches are joined again, and since ids rise with time, few
-    blocks of the stored rows are read for that. Records carry the batch's revision as their offset,
-    so a replayed batch repeats them exactly.
+    Only the purchases that a batch touches are read and joined again. Every record has an origin of
+    its own, which rises from batch to batch for its key and which a replayed batch repeats exactly.
     """
 
     name = "purchases"
@@ -105,27 +113,28 @@ class PurchaseJoin(MicroBatchJob):
     def __init__(self, spark: SparkSession, path: str, database: str, target: Topic):
         self._database = database
         self._target = target
-        blocked = partial(KeyedTable, spark, order=CHANGE_ORDER, by=["block"])
-        self._owners = blocked(f"{path}/owners", f"{PART_OWNER_SCHEMA}, block bigint", PART)
-        self._parts = blocked(
-            f"{path}/parts", f"{PURCHASE_PART_SCHEMA}, block bigint", ["purchase_id", *PART]
+        table = partial(KeyedTable, spark, order=CHANGE_ORDER)
+        self._owners = table(f"{path}/owners", PART_OWNER_SCHEMA, PART, ranged_by="row_id")
+        self._parts = table(
+            f"{path}/parts", PURCHASE_PART_SCHEMA, ["purchase_id", *PART], ranged_by="purchase_id"
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        arrived = latest(purchase_parts(batch, self._database), PART, CHANGE_ORDER)
-        with cached(_in_blocks(arrived, "row_id")) as arrived:
+        with cached(latest(purchase_parts(batch, self._database), PART, CHANGE_ORDER)) as arrived:
             filed = filed_by_purchase(arrived, self._owners.lookup(arrived, without=token))
-            self._parts.put(_in_blocks(filed, "purchase_id"), token)
+            self._parts.put(filed, token)
             self._owners.put(arrived, token)
         revision = self._parts.dataset.revision(token)
-        origin = {"msg_partition": F.lit(0), "msg_offset": F.lit(revision)}
         with self._parts.transition(token, ["purchase_id"]) as (before, after):
             messages = encode_difference(wide_lines(before), wide_lines(after), WIDE_LINES)
-            self._target.send(records(messages.withColumns(origin), F.col("msg_value")))
+            self._target.send(records(_with_origins(messages, revision), F.col("msg_value")))
 
 
-def _in_blocks(rows: DataFrame, id_column: str) -> DataFrame:
-    return rows.withColumn("block", block_of(integer(id_column)))
+def _with_origins(messages: DataFrame, revision: int) -> DataFrame:
+    """Positions for a batch that has one message per key, so that no partition can be hot."""
+    number = F.row_number().over(Window.partitionBy("msg_partition").orderBy("msg_key"))
+    dealt = messages.withColumn("msg_partition", F.pmod(F.xxhash64("msg_key"), F.lit(ORIGIN_PARTITIONS)))
+    return dealt.withColumn("msg_offset", F.lit(revision << BATCH_OFFSET_BITS) + number)
 
 
 def _terms(lines: DataFrame, sign: int) -> DataFrame:

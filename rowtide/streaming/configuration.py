@@ -11,9 +11,12 @@ from rowtide.operators.rules import (
     ConfigTable,
     current_rules,
     decode_rule_events,
+    describe_rules,
     event_steps,
+    is_creatable,
     rule_steps,
     snapshot_steps,
+    stored_rules,
 )
 from rowtide.operators.small_side import SmallSide
 from rowtide.runtime.scratch import cached
@@ -21,11 +24,14 @@ from rowtide.sources.addresses import read_log
 from rowtide.sources.dimension_tables import TableRegistry
 from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.set_aside import rejected_log_rows
+from rowtide.sources.sql_store import ExternalTables
 from rowtide.sources.topics import Topic
 from rowtide.streaming.runner import MicroBatchJob
 
 # Gives the rules in force. Jobs call it for every batch, so that edits need no restart.
 RuleSource = Callable[[], DataFrame]
+# Likewise gives all steps of the rules so far, for jobs that route by the rules of the past.
+StepSource = Callable[[], DataFrame]
 
 
 def rules_from_log(snapshot: DataFrame, changes: Topic, config: ConfigTable) -> DataFrame:
@@ -33,15 +39,19 @@ def rules_from_log(snapshot: DataFrame, changes: Topic, config: ConfigTable) ->
     return current_rules(rule_steps(snapshot, read_log(snapshot.sparkSession, changes), config))
 
 
-def creating_tables(rules: RuleSource, tables: TableRegistry) -> RuleSource:
-    """The same rules, handed out only once their sink tables exist."""
+def creating_tables(
+    source: RuleSource | StepSource,
+    tables: TableRegistry,
+    as_rules: Callable[[DataFrame], DataFrame] = lambda rules: rules,
+) -> RuleSource | StepSource:
+    """The same rules or steps, handed out only once their sink tables exist."""
     previous: SmallSide | None = None
 
     def load() -> DataFrame:
         nonlocal previous
-        current = SmallSide(rules())
+        current = SmallSide(source())
         if previous is None or not current.repeats(previous):
-            tables.create_missing(current.rows)
+            tables.create_missing(as_rules(current.rows))
             previous = current
         return current.rows
 
@@ -51,15 +61,25 @@ def creating_tables(rules: RuleSource, tables: TableRegistry) -> RuleSource:
 class RuleKeeper(MicroBatchJob):
     """Keeps the current rules in a table and creates each sink table when a rule first names it.
 
-    A table is created before its rule is published, so no routed row finds its table missing.
-    ``current`` is a ``RuleSource``, also for a job in another application.
+    A table is created, among ``tables`` and in the ``external`` store, before its rule is published,
+    so no routed row finds its table missing. If that fails, the rule stays unpublished; if the
+    external store could not take its table, it only ends the rule before it. ``current`` is a
+    ``RuleSource``, also for a job in another application.
     """
 
     name = "rules"
 
-    def __init__(self, spark: SparkSession, path: str, config: ConfigTable, tables: TableRegistry):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        config: ConfigTable,
+        tables: TableRegistry | None = None,
+        external: ExternalTables | None = None,
+    ):
         self.config = config
         self.tables = tables
+        self.external = external
         self.set_aside = rejected_log_rows(spark, path)
         self._steps = KeyedTable(
             spark, f"{path}/rules", STEP_SCHEMA, ["source_table"], order=STEP_ORDER
@@ -68,17 +88,23 @@ class RuleKeeper(MicroBatchJob):
     def load_snapshot(self, snapshot: DataFrame) -> None:
         """Start from a snapshot of the configuration table, unless the job has run before."""
         if self._steps.is_empty():
-            self.tables.create_missing(snapshot)
-            self._steps.seed(snapshot_steps(snapshot))
+            self._steps.seed(self._admit(snapshot_steps(snapshot), "snapshot"))
 
     def process(self, batch: DataFrame, token: str) -> None:
         with cached(decode_rule_events(batch)) as events:
             malformed = events.where("malformed").withColumn("reason", F.lit("malformed"))
             self.set_aside.append(malformed, token)
-            steps = event_steps(events, self.config)
-            self.tables.create_missing(steps.where("stored"), STEP_ORDER)
-            self._steps.upsert(steps, token)
+            self._steps.upsert(self._admit(event_steps(events, self.config), token), token)
 
     def current(self) -> DataFrame:
         """The rules in force."""
         return current_rules(self._steps.dataset.read())
+
+    def _admit(self, steps: DataFrame, token: str) -> DataFrame:
+        """Create the tables that steps call for, and give the steps as they may be published."""
+        if self.external is not None:
+            self.external.create(stored_rules(steps), token)
+            steps = describe_rules(steps).withColumn("stored", F.col("stored") & is_creatable())
+        if self.tables is not None:
+            self.tables.create_missing(stored_rules(steps))
+        return steps

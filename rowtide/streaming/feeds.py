@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import UNREAD, members
 from rowtide.functions.payloads import ENTRIES, digest, entries
-from rowtide.functions.times import DAY, HOUR
+from rowtide.functions.times import HOUR
 from rowtide.operators.envelopes import decode_envelopes
 from rowtide.operators.facts import FactLookup, facts_and_versions, lookup_on_arrival
 from rowtide.operators.keyed import earliest
@@ -25,8 +25,8 @@ from rowtide.schemas import (
     DIMENSION_ROW,
     POSITION_SCHEMA,
 )
-from rowtide.sources.datasets import Dataset
-from rowtide.sources.keyed_tables import KeyedTable, block_of
+from rowtide.sources.datasets import AppendOnly, Dataset
+from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.streaming.configuration import RuleSource
 from rowtide.streaming.runner import MicroBatchJob
 
@@ -35,21 +35,21 @@ class Deduplicator(MicroBatchJob):
     """Passes on the first of all byte-identical envelopes, however far apart they arrive.
 
     Only a digest of each envelope is remembered. Copies share their ``ts``, so digests are stored
-    by its day and a batch consults just the days that its own envelopes are from.
+    by it and a batch consults just the periods that its own envelopes are from.
     """
 
     name = "dedup"
 
     def __init__(self, spark: SparkSession, path: str):
-        identity = "day bigint, digest binary"
+        identity = "ts bigint, digest binary"
         columns = f"{ARRIVAL_SCHEMA}, value string, {identity}"
-        self._output = Dataset(spark, f"{path}/messages", columns)
-        self._seen = KeyedTable(spark, f"{path}/seen", identity, ["digest"], by=["day"])
+        self._output = AppendOnly(spark, f"{path}/messages", columns)
+        self._seen = KeyedTable(spark, f"{path}/seen", identity, ["digest"], ranged_by="ts")
 
     def process(self, batch: DataFrame, token: str) -> None:
         envelopes = decode_envelopes(batch, data=UNREAD).where("NOT malformed")
         identified = envelopes.select(
-            block_of("ts", DAY).alias("day"),
+            "ts",
             digest("msg_value").alias("digest"),
             *ARRIVAL_ORDER,
             F.col("msg_value").cast("string").alias("value"),
@@ -63,7 +63,7 @@ class Deduplicator(MicroBatchJob):
 
     def read(self) -> DataFrame:
         """The messages passed on so far."""
-        return self._output.read().drop("day", "digest")
+        return self._output.read().drop("ts", "digest")
 
 
 class ChangeFeed(MicroBatchJob):
@@ -74,7 +74,7 @@ class ChangeFeed(MicroBatchJob):
     def __init__(self, spark: SparkSession, path: str, rules: RuleSource):
         row = "sink_table string, row_key string"
         columns = f"{POSITION_SCHEMA}, {row}, action string, ts bigint, data {ENTRIES}"
-        self.output = Dataset(spark, f"{path}/feed", columns)
+        self.output = AppendOnly(spark, f"{path}/feed", columns)
         self._rules = rules
         self._held = KeyedTable(
             spark,
@@ -82,6 +82,7 @@ class ChangeFeed(MicroBatchJob):
             f"{row}, {CHANGE_ORDER_SCHEMA}, data {ENTRIES}",
             DIMENSION_ROW,
             order=CHANGE_ORDER,
+            ranged_by="row_key",
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
@@ -121,10 +122,16 @@ class FactEnricher(MicroBatchJob):
         fact = f"fact struct<{members(*lookup.fact_members).toDDL()}>"
         version = f"version struct<{members(*lookup.dimension_members).toDDL()}>"
         keyed = f"row_key string, {ARRIVAL_SCHEMA}"
-        self.output = Dataset(spark, f"{path}/facts", f"{keyed}, {fact}, status string, {version}")
+        enriched = f"{keyed}, {fact}, status string, {version}"
+        self.output = AppendOnly(spark, f"{path}/facts", enriched)
         self._waiting = Dataset(spark, f"{path}/waiting", f"{keyed}, {fact}")
         self._versions = KeyedTable(
-            spark, f"{path}/versions", f"{keyed}, {version}", ["row_key"], order=ARRIVAL_ORDER
+            spark,
+            f"{path}/versions",
+            f"{keyed}, {version}",
+            ["row_key"],
+            order=ARRIVAL_ORDER,
+            ranged_by="row_key",
         )
         self._rules, self._lookup, self._patience = rules, lookup, patience
 

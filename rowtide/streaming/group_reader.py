@@ -10,7 +10,7 @@ from rowtide.operators.offsets import positions, unread_messages
 from rowtide.operators.rejects import accepted, rejected
 from rowtide.runtime.scratch import cached
 from rowtide.schemas import OFFSET_SCHEMA, POSITION_SCHEMA
-from rowtide.sources.datasets import Dataset
+from rowtide.sources.datasets import AppendOnly, Dataset
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.streaming.runner import MicroBatchJob, run_of
 
@@ -33,7 +33,7 @@ class GroupReader(MicroBatchJob):
         schema: StructType,
         commits: DataFrame,
     ):
-        self.rows = Dataset(spark, f"{path}/rows", f"{POSITION_SCHEMA}, {schema.toDDL()}")
+        self.rows = AppendOnly(spark, f"{path}/rows", f"{POSITION_SCHEMA}, {schema.toDDL()}")
         self.set_aside = rejected_messages(spark, path)
         self._recorded = Dataset(spark, f"{path}/positions", OFFSET_SCHEMA)
         self._starts = Dataset(spark, f"{path}/starts", OFFSET_SCHEMA)

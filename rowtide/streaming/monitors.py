@@ -16,7 +16,7 @@ from rowtide.operators.continuity import (
 from rowtide.operators.rejects import accepted, rejected
 from rowtide.runtime.scratch import cached
 from rowtide.sources.datasets import Dataset
-from rowtide.sources.keyed_tables import KeyedTable, block_of
+from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.set_aside import rejected_messages
 from rowtide.streaming.runner import MicroBatchJob
 
@@ -44,30 +44,25 @@ class TrafficMonitor(MicroBatchJob):
 class TransactionMonitor(MicroBatchJob):
     """Reassembles source transactions from all partitions and tells which look complete.
 
-    Transactions are stored in blocks of consecutive ids, of which a batch touches the last few.
+    Transactions are stored by ranges of their ids, of which a batch touches few.
     """
 
     name = "transactions"
 
     def __init__(self, spark: SparkSession, path: str):
-        blocked = partial(KeyedTable, spark, by=["block"])
-        self._parts = blocked(
-            f"{path}/parts", f"{TRANSACTION_PART_SCHEMA}, block bigint", ["xid", "digest"]
-        )
+        ranged = partial(KeyedTable, spark, ranged_by="xid")
+        self._parts = ranged(f"{path}/parts", TRANSACTION_PART_SCHEMA, ["xid", "digest"])
         # A transaction only ever gains changes, so its fullest status is its newest.
-        self._status = blocked(
-            f"{path}/status", f"{TRANSACTION_SCHEMA}, block bigint", ["xid"], order=["changes"]
-        )
+        self._status = ranged(f"{path}/status", TRANSACTION_SCHEMA, ["xid"], order=["changes"])
 
     def process(self, batch: DataFrame, token: str) -> None:
-        block = block_of("xid")
-        self._parts.upsert(transaction_parts(batch).withColumn("block", block), token)
+        self._parts.upsert(transaction_parts(batch), token)
         with self._parts.transition(token, ["xid"]) as (_, parts):
-            self._status.put(transaction_status(parts).withColumn("block", block), token)
+            self._status.put(transaction_status(parts), token)
 
     def read(self) -> DataFrame:
         """The status of every transaction so far."""
-        return self._status.read().drop("block")
+        return self._status.read()
 
 
 class SilenceMonitor(MicroBatchJob):

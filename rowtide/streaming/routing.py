@@ -11,7 +11,7 @@ from rowtide.operators.envelopes import CHANGE_TYPES, WRITE_TYPES
 from rowtide.operators.outcomes import DROPPED, OUTCOMES, ROUTED, SET_ASIDE, classify
 from rowtide.operators.routing import enriched_envelopes
 from rowtide.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA
-from rowtide.sources.datasets import Dataset
+from rowtide.sources.datasets import AppendOnly
 from rowtide.sources.topics import Topic, records
 from rowtide.streaming.configuration import RuleKeeper, RuleSource
 from rowtide.streaming.runner import MicroBatchJob, RunOptions, run
@@ -32,8 +32,8 @@ class DimensionRouter(MicroBatchJob):
     With a ``target`` the routed changes are also published there, at least once, as JSON envelopes
     under their original keys.
 
-    Nothing is shuffled, so every task writes a file for each sink table that it meets. Where that
-    makes too many small files, ``gather`` spends a shuffle on fewer and larger ones.
+    Nothing is shuffled, so every task writes a file for each sink table that it meets. Small files
+    are merged some batches later; ``gather`` spends a shuffle on fewer and larger ones at once.
     """
 
     name = "routing"
@@ -51,7 +51,7 @@ class DimensionRouter(MicroBatchJob):
         self._rules = rules
         self._target = target
         self._types = CHANGE_TYPES if propagate_deletes else WRITE_TYPES
-        self._output = Dataset(
+        self._output = AppendOnly(
             spark,
             f"{path}/changes",
             _OUTPUT_SCHEMA,
@@ -91,7 +91,7 @@ class DimensionRouter(MicroBatchJob):
 
 
 def run_live_routing(
-    router: DimensionRouter,
+    router: MicroBatchJob,
     messages: DataFrame,
     keeper: RuleKeeper,
     rule_log: DataFrame,

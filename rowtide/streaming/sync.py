@@ -4,7 +4,7 @@ Each job upserts by the changes' own order, not by arrival, so neither late chan
 batches can leave an older value behind.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,26 +17,29 @@ from rowtide.operators.binlog import (
     snapshot_versions,
 )
 from rowtide.operators.cells import last_of_each_shape, written_cells
+from rowtide.operators.envelopes import WRITE_TYPES, decode_envelopes, is_change
 from rowtide.operators.keyed import latest
 from rowtide.operators.outcomes import ROUTED, classify
 from rowtide.operators.rejects import REJECTED, accepted, rejected, rejection
-from rowtide.operators.routing import apply_routes, routes
-from rowtide.operators.rules import sink_layouts
+from rowtide.operators.routing import applied_on_arrival, apply_routes, keyed_and_pruned, routes
+from rowtide.operators.rules import rule_versions, sink_layouts, stored_rules
 from rowtide.runtime.scratch import cached
 from rowtide.schemas import CHANGE_ORDER, DIMENSION_ROW, EVENT_ORDER, LOG_COLUMNS, MESSAGE_COLUMNS
 from rowtide.sources.cell_store import CellStore
-from rowtide.sources.dimension_tables import DimensionTables
+from rowtide.sources.datasets import Dataset
+from rowtide.sources.dimension_tables import DimensionTables, ServedTables, TableRegistry
 from rowtide.sources.keyed_tables import KeyedTable
 from rowtide.sources.set_aside import rejected_log_rows, rejected_messages
 from rowtide.sources.topics import Topic, as_log
-from rowtide.streaming.capture import capture_stages
-from rowtide.streaming.configuration import RuleSource, creating_tables
+from rowtide.streaming.capture import Capture
+from rowtide.streaming.configuration import RuleSource, StepSource, creating_tables
 from rowtide.streaming.runner import MicroBatchJob, RunOptions, run_chained
 
 _ROW_SCHEMA = (
     "sink_table string, row_key string, changed_ms bigint, event_no bigint, ts bigint, "
     "data map<string,string>"
 )
+_LATEST_TEXT = f"max_by(data[{{}}], struct({', '.join(EVENT_ORDER)}))"
 
 
 class CellSync(MicroBatchJob):
@@ -52,26 +55,69 @@ class CellSync(MicroBatchJob):
     def process(self, batch: DataFrame, token: str) -> None:
         classified, outcome = classify(batch, self._rules()), F.col("outcome")
         reason = F.when(outcome != ROUTED, outcome).when(F.col("row_key").isNull(), "no_key")
-        changes = classified.where(outcome.isin(ROUTED, "malformed", "no_data")).select(
-            *DIMENSION_ROW, *CHANGE_ORDER, "data", rejection(reason, MESSAGE_COLUMNS)
+        changes = classified.where(outcome.isin(ROUTED, "malformed", "no_data"))
+        _write_cells(changes, reason, self.store, self.set_aside, token)
+
+
+class TableServer(MicroBatchJob):
+    """Keeps the tables of a cell store filled while changes and rules go on arriving.
+
+    A message is routed by the rules that applied at its ``msg_time``, so batching and replays make
+    no difference. The first rule that creates a table fixes its columns and key for good, and a
+    change that is keyed by another column is set aside.
+    """
+
+    name = "serving"
+
+    def __init__(self, store: CellStore, steps: StepSource):
+        self.store = store
+        self.set_aside = rejected_messages(store.spark, store.path)
+        self._steps = creating_tables(steps, store.tables, stored_rules)
+
+    def process(self, batch: DataFrame, token: str) -> None:
+        versions = rule_versions(self._steps())
+        keys = self.store.tables.definitions.read().selectExpr("sink_table", "key_column AS table_key")
+        periods = "from_ms", "to_ms", "is_current"
+        known = routes(versions.join(keys, "sink_table", "left"), *periods, "table_key").frame
+        routed = is_change(WRITE_TYPES) & F.expr("source_table = rule_table") & applied_on_arrival()
+        matched = (
+            decode_envelopes(batch)
+            .join(known.withColumnRenamed("source_table", "rule_table"), routed, "left")
+            .where("malformed OR sink_table IS NOT NULL")
         )
-        with cached(last_of_each_shape(changes, REJECTED)) as decisive:
-            self.set_aside.append(rejected(decisive), token)
-            self.store.cells.upsert(written_cells(accepted(decisive)), token)
+        reason = """
+            CASE WHEN malformed THEN 'malformed'
+                 WHEN row_key IS NULL THEN 'no_key'
+                 WHEN key_column != table_key THEN 'other_key' END"""
+        _write_cells(keyed_and_pruned(matched), F.expr(reason), self.store, self.set_aside, token)
 
 
 class LogSync(MicroBatchJob):
-    """Routes the events of a database log and keeps each row's last image, by sink table."""
+    """Routes the events of a database log and keeps each row's last image, by sink table.
+
+    With ``served_in``, a database of the catalog, the tables can be queried by name there and show
+    every batch at once.
+    """
 
     name = "dimensions"
 
-    def __init__(self, spark: SparkSession, path: str, database: str, rules: RuleSource):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        database: str,
+        rules: RuleSource,
+        served_in: str | None = None,
+    ):
         self.rows = KeyedTable(
             spark, f"{path}/rows", _ROW_SCHEMA, DIMENSION_ROW, order=EVENT_ORDER, by=["sink_table"]
         )
         self.set_aside = rejected_log_rows(spark, path)
         self.database = database
-        self._rules = rules
+        self._rules, self._tables = rules, TableRegistry(spark, path)
+        if served_in:
+            self._tables = ServedTables(path, served_in, self.rows.dataset, _LATEST_TEXT.format)
+            self._rules = creating_tables(rules, self._tables)
 
     def process(self, batch: DataFrame, token: str) -> None:
         events = as_changes(decode_events(batch, before=UNREAD), data=F.col("after"))
@@ -89,15 +135,18 @@ class LogSync(MicroBatchJob):
         with cached(latest(changes, [*DIMENSION_ROW, REJECTED], EVENT_ORDER)) as decisive:
             self.set_aside.append(rejected(decisive), token)
             self.rows.put(accepted(decisive), token)
+        self._tables.refresh()
 
     def publish(self, tables: DimensionTables) -> None:
         """Copy the rows into plain tables with the columns that the rules list now."""
-        tables.replace(sink_layouts(self._rules()), lambda part: self.rows.read([part]))
+        with cached(self.rows.read().select(*DIMENSION_ROW, "data")) as rows:
+            tables.replace(sink_layouts(self._rules()), rows)
 
 
 def run_both_layers(log: DataFrame, raw_topic: Topic, sync: LogSync, options: RunOptions) -> None:
     """Capture a log into the raw topic and sync dimensions from it; each stage resumes alone."""
-    stages = capture_stages(log, sync.database, raw_topic)
+    capture = Capture(sync.database, raw_topic)
+    stages = {capture.name: capture.writer(log)}
     stages[sync.name] = sync.writer(as_log(raw_topic.stream(log.sparkSession)))
     run_chained(stages, options)
 
@@ -137,3 +186,13 @@ class TableReplica(MicroBatchJob):
     def read(self) -> DataFrame:
         """The table's rows, each with the ``event_no`` that wrote it; null for a snapshot row."""
         return self._versions.read().where("NOT deleted").select(*self._schema.names, "event_no")
+
+
+def _write_cells(
+    changes: DataFrame, reason: Column, store: CellStore, set_aside: Dataset, token: str
+) -> None:
+    """Upsert the routed changes that have no ``reason`` against them, and set the others aside."""
+    marked = changes.select(*DIMENSION_ROW, *CHANGE_ORDER, "data", rejection(reason, MESSAGE_COLUMNS))
+    with cached(last_of_each_shape(marked, REJECTED)) as decisive:
+        set_aside.append(rejected(decisive), token)
+        store.upsert(written_cells(accepted(decisive)), token)

@@ -1,7 +1,6 @@
 """What the batch jobs leave behind, also when they run again."""
 
 import json
-import uuid
 from datetime import date, datetime
 from functools import partial
 
@@ -10,9 +9,9 @@ from rowtide.jobs import dimensions
 from rowtide.schemas import CELL_SCHEMA
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.set_aside import rejected_messages
-from rowtide.sources.sql_store import SqlStore
 from tests.support.builders import change, frame, messages, rules
 from tests.support.results import rows_of
+from tests.support.stores import committed_calls, journalled_store
 
 RULES = rules(("brand", "dim_brand", "id,name"), ("shelf", "dim_shelf", "id"))
 
@@ -31,6 +30,18 @@ def test_a_rebuild_replaces_the_tables_and_sets_keyless_changes_aside(spark, tmp
     assert rows_of(set_aside, "msg_offset", "reason") == [(2, "no_key")]
 
 
+def test_a_rebuild_writes_each_row_once_and_all_tables_in_one_pass(spark, tmp_path):
+    names = [f"table{number}" for number in range(20)]
+    known = spark.createDataFrame(rules(*((name, f"dim_{name}", f"id,{name}") for name in names)))
+    sent = spark.createDataFrame(messages(*(change(name, id=1) for name in names)))
+    spark.sparkContext.setJobGroup(tmp_path.name, "")
+    dimensions.rebuild_dimensions(sent, known, str(tmp_path))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_path.name)) < len(names)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["definitions", "set_aside", "tables"]
+    (commit,) = tmp_path.glob("tables/*/commit=*")
+    assert spark.read.parquet(str(commit)).count() == len(names)
+
+
 def test_a_merge_spares_newer_cells_and_can_be_repeated(spark, tmp_path):
     store = CellStore(spark, str(tmp_path))
     cells = [("dim_brand", "1", "id", "1", 5), ("dim_brand", "1", "name", "by hand", 9)]
@@ -70,44 +81,31 @@ def test_running_a_day_again_replaces_only_that_day(spark, tmp_path):
 def test_envelopes_are_exported_as_json_lines_by_sink(spark, tmp_path):
     sent = change(id=1, name="two\nlines"), change("shelf", id=2)
     dimensions.export_envelopes(*inputs(spark, *sent), str(tmp_path))
-    (brands,) = tmp_path.glob("lines/*/by_sink_table=dim_brand/part-*")
+    (brands,) = tmp_path.glob("lines/*/*/by_sink_table=dim_brand/part-*")
     (line,) = brands.read_text().splitlines()
     assert json.loads(line) == json.loads(sent[0]) | {"sinkTable": "dim_brand"}
 
 
 def test_an_external_store_gets_its_tables_and_values_apart(spark, tmp_path):
     journal = tmp_path / "journal"
-    journal.mkdir()
-
-    class Connection:
-        """Stands in for a DB-API connection and notes the calls that it commits."""
-
-        def __init__(self):
-            self.calls = []
-
-        def cursor(self):
-            return self
-
-        def execute(self, statement):
-            self.calls.append([statement])
-
-        def executemany(self, statement, rows):
-            self.calls.extend([statement, *row] for row in rows)
-
-        def commit(self):
-            (journal / uuid.uuid4().hex).write_text(json.dumps(self.calls))
-            self.calls = []
-
-        def close(self):
-            assert not self.calls
-
     # An injection attempt, made up for the test.
     sent = change(id=1, name="'); drop table x"), change(id=2, name=None)
-    store = SqlStore(Connection, connections=2)
+    store = journalled_store(journal)
     dimensions.sync_external(*inputs(spark, *sent), "S", str(tmp_path / "upserts"), store)
-    assert sorted(call for path in journal.iterdir() for call in json.loads(path.read_text())) == [
+    assert committed_calls(journal) == [
         ["create table if not exists S.dim_brand(id varchar primary key,name varchar)"],
         ["create table if not exists S.dim_shelf(id varchar primary key)"],
         ["upsert into S.dim_brand(id,name) values(?,?)", "1", "'); drop table x"],
         ["upsert into S.dim_brand(id,name) values(?,?)", "2", None],
     ]
+
+
+def test_a_shared_external_table_is_keyed_by_the_first_rule_that_can_key_it(spark, tmp_path):
+    sharing = rules(("a", "s", "name", "code"), ("aa", "s", "un safe", "un safe"), ("b", "s", "id,name"))
+    given = map(spark.createDataFrame, (messages(change("b", id=1)), sharing))
+    store = journalled_store(tmp_path / "journal")
+    dimensions.sync_external(*given, "S", str(tmp_path / "upserts"), store)
+    assert committed_calls(tmp_path / "journal") == [
+        ["create table if not exists S.s(name varchar,id varchar primary key)"],
+        ["upsert into S.s(id) values(?)", "1"],
+    ]

@@ -46,5 +46,6 @@ def test_only_plans_with_open_results_lack_a_statement():
         "dim_enriched_json",
         "replay_groups",
         "topic_db_table",
+        "topic_rekey_job",
         "traffic_forecast",
     }

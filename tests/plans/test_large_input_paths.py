@@ -1,9 +1,13 @@
 """What only large or skewed inputs set off gives the same results, and plans keep their shape."""
 
+import os
+
 import pytest
 
-from rowtide.operators import small_side
+from rowtide.operators import continuity, small_side
 from rowtide.plans import dimensions, monitoring, quality, routing, rules, topics
+from rowtide.runtime.scratch import staged
+from tests.support.metrics import shuffled_columns
 from tests.support.results import assert_matches_sql
 from tests.support.statements import STATEMENTS
 
@@ -43,8 +47,9 @@ def test_result_is_the_same_when_a_side_is_too_large_to_broadcast(
 
 
 @pytest.mark.parametrize("plan", [routing.dim_enriched, routing.dim_route_asof])
-def test_routing_parses_once_and_shuffles_nothing(spark, sample_shop, capsys, plan):
-    plan(spark, sample_shop).explain()
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
+def test_routing_parses_once_and_shuffles_nothing(spark, capsys, plan, size):
+    plan(spark, os.path.join(os.environ["TEST_DATA_DIR"], size)).explain()
     steps = capsys.readouterr().out.splitlines()
     assert sum(step.count("from_json(") for step in steps) == 1
     assert sum("BroadcastHashJoin" in step for step in steps) == 1
@@ -54,3 +59,17 @@ def test_routing_parses_once_and_shuffles_nothing(spark, sample_shop, capsys, pl
 def test_hot_keys_never_read_the_message_values(spark, sample_shop, capsys):
     monitoring.approx_hot_keys(spark, sample_shop).explain()
     assert "msg_value" not in capsys.readouterr().out
+
+
+def test_a_side_that_is_too_large_to_broadcast_is_still_a_fixed_copy(spark, monkeypatch):
+    monkeypatch.setattr(small_side, "MAX_BROADCAST_ROWS", 1)
+    side = small_side.SmallSide(spark.range(2).selectExpr("id", "current_timestamp() AS read_at"))
+    assert sorted(side.rows.select("*").collect()) == sorted(side.frame.select("*").collect())
+
+
+def test_finding_lost_changes_shuffles_the_payloads_once(spark, odd_shop, monkeypatch):
+    steps = []
+    monkeypatch.setattr(continuity, "staged", lambda rows: steps.append(rows) or staged(rows))
+    steps.append(quality.cdc_lost_changes(spark, odd_shop))
+    shuffles = [set(columns) for step in steps for columns in shuffled_columns(step)]
+    assert sum(bool(columns & {"data", "msg_value"}) for columns in shuffles) == 1

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from rowtide.sources.datasets import Dataset
+from rowtide.runtime.files import Folder
+from rowtide.sources import datasets
+from rowtide.sources.datasets import ADD, AppendOnly, Commit, Dataset
 from tests.support.builders import frame
 from tests.support.results import rows_of
 
@@ -71,6 +73,37 @@ def test_a_writer_frees_only_its_own_superseded_folders(spark, tmp_path):
     dataset = Dataset(spark, str(tmp_path), COLUMNS)
     for token in ("freed", "previous", "current"):
         dataset.replace(frame(spark, COLUMNS, (token, 1)), token)
-    left = sorted(path.name.rpartition("-")[2] for path in tmp_path.iterdir())
+    left = sorted(path.name.rpartition("-")[2] for path in tmp_path.glob("*/commit=*"))
     assert left == ["current", "earlier", "previous"]
     assert [name.rpartition("-")[2] for name in dataset.superseded()] == ["earlier", "previous"]
+
+
+def test_an_append_lists_only_the_latest_commits(spark, tmp_path, monkeypatch):
+    for number in range(1, 1000):
+        folder = tmp_path / Commit(number, ADD, f"run.{number}").folder
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    listed, find = set(), Folder.find
+
+    def recording(folder, pattern):
+        listed.update(Commit.of(path) for path in find(folder, pattern) if "commit=" in path)
+        return find(folder, pattern)
+
+    monkeypatch.setattr(Folder, "find", recording)
+    monkeypatch.setattr(datasets, "FOLD_AFTER", 2)
+    output, rows = AppendOnly(spark, str(tmp_path), COLUMNS), frame(spark, COLUMNS, ("a", 1))
+    written = [output.append(rows, f"run.{number}") for number in (999, 1000, 1000, 1001, 1002, 5)]
+    assert written == [False, True, False, True, True, False]
+    assert len(listed) <= 2 * datasets.PAGE_COMMITS
+
+
+def test_small_files_of_a_stream_are_gathered_and_freed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(datasets, "FOLD_AFTER", 3)
+    monkeypatch.setattr(datasets, "PAGE_COMMITS", 4)
+    AppendOnly(spark, str(tmp_path), COLUMNS, by=["name"]).append(frame(spark, COLUMNS, ("a", 0)), "r.0")
+    output = AppendOnly(spark, str(tmp_path), COLUMNS, by=["name"])
+    for number in (*range(1, 11), 10, 2):
+        output.append(frame(spark, COLUMNS, ("a", number)), f"r.{number}")
+    assert sorted(rows_of(output.read())) == [("a", number) for number in range(11)]
+    assert len(output.read().inputFiles()) == 5
+    assert [name.rpartition("-")[2] for name in output.superseded()] == ["r.7", "r.8", "r.9"]

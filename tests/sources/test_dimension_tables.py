@@ -2,8 +2,10 @@
 
 import pytest
 
+from rowtide.operators.rules import sink_layouts
+from rowtide.sources import dimension_tables
 from rowtide.sources.dimension_tables import DimensionTables
-from tests.support.builders import rules
+from tests.support.builders import frame, rules
 from tests.support.results import rows_of
 
 
@@ -30,3 +32,21 @@ def test_a_catalog_table_of_another_owner_is_not_touched(spark, tmp_path):
     with pytest.raises(ValueError, match="is not part of"):
         tables.create_missing(spark.createDataFrame(rules(("a", "dim", "id"))))
     assert spark.table("shared.dim").count() == 3
+
+
+@pytest.mark.parametrize("width", [dimension_tables.COLUMNS_PER_WRITE, 1])
+def test_tables_written_together_keep_their_own_columns(spark, tmp_path, monkeypatch, width):
+    monkeypatch.setattr(dimension_tables, "COLUMNS_PER_WRITE", width)
+    listed = {"a": "id,name", "b": "id,Name,name", "B": "id,_sink_table,x.`y", "empty": "id"}
+    layouts = sink_layouts(spark.createDataFrame(rules(*((t, t, c) for t, c in listed.items()))))
+    data = {"a": {"id": "1"}, "b": {"Name": "N", "name": None}, "B": {"_sink_table": "s", "x.`y": "z"}}
+    columns = "sink_table string, n int, data map<string,string>"
+    rows = frame(spark, columns, *((table, 7, texts) for table, texts in data.items()))
+    tables = DimensionTables(spark, str(tmp_path))
+    assert rows_of(tables.replace(layouts, rows)) == rows_of(rows)
+    assert {table: rows_of(tables.read(table)) for table in listed} == {
+        "a": [("1", None)],
+        "b": [(None, "N", None)],
+        "B": [(None, "s", "z")],
+        "empty": [],
+    }

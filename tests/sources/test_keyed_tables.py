@@ -1,11 +1,17 @@
-"""A keyed table keeps its past apart from the latest batch, and does not pile up folders."""
+"""A keyed table keeps its past apart from the latest batch, whose cost follows its own size."""
 
-from rowtide.sources import keyed_tables
+import random
+
+import pytest
+
+from rowtide.sources import datasets, key_ranges, keyed_tables
 from rowtide.sources.keyed_tables import KeyedTable
 from tests.support.builders import frame
+from tests.support.metrics import rows_scanned, rows_shuffled
 from tests.support.results import rows_of
 
 COLUMNS = "block int, id int, version int"
+LARGE = 1_000_000
 
 
 def test_a_replayed_batch_sees_the_same_past_after_compaction(spark, tmp_path, monkeypatch):
@@ -17,7 +23,7 @@ def test_a_replayed_batch_sees_the_same_past_after_compaction(spark, tmp_path, m
     with table.transition("batch5") as (before, after):
         assert (rows_of(before), rows_of(after)) == ([(0, 1, 4)], [(0, 1, 5)])
     assert rows_of(table.read()) == [(0, 1, 5), (9, 99, 0)]
-    assert len(list(tmp_path.iterdir())) == 5
+    assert len(list(tmp_path.glob("*/commit=*"))) == 5
 
 
 def test_a_lookup_reads_only_the_blocks_that_it_needs(spark, tmp_path):
@@ -26,3 +32,56 @@ def test_a_lookup_reads_only_the_blocks_that_it_needs(spark, tmp_path):
     found = table.lookup(frame(spark, "block int, id int", (9, 99)))
     assert rows_of(found) == [(9, 99, 0)]
     assert ["by_block=9" in path for path in found.inputFiles()] == [True]
+
+
+def large_table(spark, folder, key):
+    rows = spark.range(LARGE, numPartitions=2).selectExpr(f"{key} AS id", "0 AS version")
+    table = KeyedTable(spark, str(folder), rows.schema, ["id"], order=["version"], ranged_by="id")
+    table.seed(rows)
+    return table
+
+
+@pytest.mark.parametrize("key", ["id", "id + 9007199254740993", "string(id)", "'code-' || id"])
+def test_a_small_batch_reads_a_small_share_of_a_large_table(spark, tmp_path, key):
+    table = large_table(spark, tmp_path, key)
+    found = table.lookup(frame(spark, "id bigint", (5,), (LARGE - 1,)).selectExpr(f"{key} AS id"))
+    assert rows_scanned(found, tmp_path.name) < 0.13 * LARGE
+    assert found.count() == 2
+
+
+def test_small_batches_neither_rewrite_nor_shuffle_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "COMPACT_AFTER", 2)
+    table = large_table(spark, tmp_path, "id")
+    seeded = set(table.dataset.read().inputFiles())
+    for version in range(1, 10):
+        table.upsert(frame(spark, "id bigint, version int", (version % 3, version)), f"b.{version}")
+    assert seeded < set(table.dataset.read().inputFiles())
+    assert max(map(len, table.dataset.parts().values())) <= 4
+    totals = table.read().selectExpr("count(*)", "sum(version)")
+    assert rows_shuffled(totals) < 100
+    assert rows_of(totals) == [(LARGE, 7 + 8 + 9)]
+
+
+def test_scattered_keys_are_all_found_when_their_ranges_are_condensed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MAX_CELLS", 256)
+    monkeypatch.setattr(key_ranges, "MAX_RANGES", 5)
+    keys = [*map(str, range(0, 90_000, 100)), "-1", " 7", "x", "", str(2**63 - 1), str(2**63)]
+    rows = frame(spark, "id string", *zip(keys))
+    table = KeyedTable(spark, str(tmp_path), rows.schema, ["id"], ranged_by="id")
+    table.seed(rows)
+    assert rows_of(table.lookup(rows)) == rows_of(rows)
+
+
+def test_tombstones_go_only_once_nothing_older_lies_under_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "COMPACT_AFTER", 2)
+    monkeypatch.setattr(datasets, "PAGE_COMMITS", 4)
+    columns, chance, expected = "id int, version int, text string", random.Random(4), {}
+    for version, size in enumerate([3000, *[20] * 8, 3000, 3000, 3000, 3000, 0]):
+        if version % 5 == 0:
+            options = {"order": ["version"], "ranged_by": "id", "expired": "text IS NULL"}
+            table = KeyedTable(spark, str(tmp_path), columns, ["id"], **options)
+        batch = {n: chance.choice([None, str(chance.random())]) for n in chance.sample(range(3000), size)}
+        table.upsert(frame(spark, columns, *((n, version, t) for n, t in batch.items())), f"b.{version}")
+        expected = {n: text for n, text in (expected | batch).items() if text}
+        assert dict(rows_of(table.read().dropna(), "id", "text")) == expected
+    assert table.dataset.read().count() == len(expected)

@@ -9,10 +9,12 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from rowtide.operators.changelogs import Changelog, last_updates, live_rows
 from rowtide.sources import topics
 from rowtide.sources.addresses import open_topic
 from tests.support.builders import frame, messages
 from tests.support.results import rows_of
+from tests.support.streams import as_batch
 
 
 def test_an_address_names_a_kafka_topic_or_a_folder():
@@ -21,7 +23,7 @@ def test_an_address_names_a_kafka_topic_or_a_folder():
     topic = open_topic("kafka://a.invalid:1,b.invalid:2/RAW", "g", {"startingOffsets": "latest"})
     assert topic.stream_options() == {
         "kafka.bootstrap.servers": "a.invalid:1,b.invalid:2",
-        "kafka.group.id": "g",
+        "groupIdPrefix": "g",
         "subscribe": "RAW",
         "startingOffsets": "latest",
         "includeHeaders": "true",
@@ -52,6 +54,34 @@ def test_records_delivered_twice_by_kafka_are_read_once(spark):
     assert (foreign.msg_partition, foreign.msg_time) == (3, datetime(1970, 1, 1, 0, 1))
 
 
+def test_a_changelog_ends_on_its_newest_value_in_whatever_order_it_lands(spark):
+    topic, changelog = topics.KafkaTopic("a.invalid:1", "OUT"), Changelog("id int, v string", ("id",))
+    sent = as_batch(spark, messages(*(('{"id":1}', f'{{"v":"{v}"}}') for v in ("old", "new"))))
+    old, new = topic.encode(topics.records(sent, F.col("msg_value"))).collect()
+    landed = [(*record, 0, at, datetime(2025, 4, 1, at)) for at, record in enumerate([new, new, old, old])]
+    columns = "topic string, key binary, value binary, headers array<struct<key:string,value:binary>>"
+    received = spark.createDataFrame(landed, f"{columns}, partition int, offset long, timestamp timestamp")
+    once = topics.without_copies(topic.decode(received))
+    assert rows_of(once, *sent.columns) == rows_of(sent)
+    assert rows_of(live_rows(last_updates(once, changelog), changelog)) == [(1, "new")]
+
+
+def test_placed_records_reach_their_kafka_partition_in_order_from_one_task(spark, monkeypatch):
+    produced = []
+
+    def produce(_, rows):
+        produced.extend(rows.select("partition", "value", F.spark_partition_id()).collect())
+
+    monkeypatch.setattr(topics.KafkaTopic, "produce", produce)
+    columns = "0 AS msg_partition", "id AS msg_offset", "id % 3 AS out_partition", "99 - id AS out_offset"
+    rows = spark.range(30, numPartitions=4).selectExpr(*columns)
+    outgoing = topics.records(rows, F.col("out_offset").cast("string"), *topics.PLACE)
+    topics.KafkaTopic("a.invalid:1", "OUT").send_placed(outgoing)
+    for number in range(3):
+        offsets, tasks = zip(*((int(value), task) for place, value, task in produced if place == number))
+        assert offsets == tuple(range(72 - number, 100, 3)) and len(set(tasks)) == 1
+
+
 def test_a_log_keeps_its_numbers_through_a_topic(spark, tmp_path):
     rows = [(number, "x") for number in (-(2**63), -1, 0, 2**48, 2**63 - 1)]
     log = frame(spark, "event_no bigint, envelope string", *rows)

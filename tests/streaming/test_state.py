@@ -3,18 +3,17 @@
 from datetime import datetime
 
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from rowtide.operators.binlog import row_schema
 from rowtide.operators.changelogs import Changelog
 from rowtide.plans import dimensions, dimensions_sql
 from rowtide.plans.shop import Shop
-from rowtide.schemas import ARRIVAL_ORDER, OFFSET_SCHEMA
+from rowtide.schemas import ARRIVAL_ORDER, OFFSET_SCHEMA, POSITION
 from rowtide.sources.addresses import stream_log
 from rowtide.sources.cell_store import CellStore
 from rowtide.sources.dimension_tables import DimensionTables
-from rowtide.sources.topics import FolderTopic
+from rowtide.sources.topics import FolderTopic, without_copies
 from rowtide.streaming.archive import LogArchive
 from rowtide.streaming.changelogs import PurchaseJoin, Retractions
 from rowtide.streaming.feeds import FactEnricher
@@ -23,17 +22,11 @@ from rowtide.streaming.monitors import TrafficMonitor
 from rowtide.streaming.sync import CellSync, LogSync, TableReplica, run_both_layers
 from tests.support.builders import change, deliver, event, frame, log, messages, rules
 from tests.support.results import assert_matches_sql, rows_of
-from tests.support.streams import draining, forget_last_batch, instalments
+from tests.support.streams import as_batch, draining, feed, forget_last_batch, instalments
 
 RULES = rules(("brand", "dim_brand", "id,name,origin"))
 
 
-def feed(spark, job, *batches):
-    for number, batch in enumerate(batches):
-        schema = from_arrow_schema(batch.schema, prefer_timestamp_ntz=True)
-        job.process(spark.createDataFrame(batch, schema), f"run.{number}")
-
-
 def test_facts_keep_waiting_across_stops_and_replays(spark, odd_shop, tmp_path):
     known = Shop(spark, odd_shop).first_rules
     for piece in instalments(pq.read_table(f"{odd_shop}/dim_topic.parquet"), ARRIVAL_ORDER, 3):
@@ -101,11 +94,17 @@ def test_what_is_taken_back_is_what_was_sent_even_if_batches_overlap(spark, tmp_
 
 def test_deleting_a_purchase_publishes_tombstones_for_its_lines(spark, tmp_path):
     target = FolderTopic(str(tmp_path / "topic"))
-    made = messages(change("purchase", id=1), change("purchase_line", id=7, purchase_id=1))
-    deleted = messages(change("purchase", "delete", ts=2, id=1), first_offset=2)
-    feed(spark, PurchaseJoin(spark, str(tmp_path), "shop_app", target), made, deleted)
-    published = target.read(spark).selectExpr("msg_offset", "msg_key", "msg_value IS NULL")
-    assert rows_of(published) == [(1, b'{"line_id":"7"}', False), (2, b'{"line_id":"7"}', True)]
+    lines = [change("purchase_line", id=number, purchase_id=1) for number in range(100)]
+    made = messages(change("purchase", id=1), *lines)
+    deleted = messages(change("purchase", "delete", ts=2, id=1), first_offset=200)
+    job = PurchaseJoin(spark, str(tmp_path), "shop_app", target)
+    feed(spark, job, made, deleted)
+    job.process(as_batch(spark, deleted), "run.1")
+    published = without_copies(target.read(spark))
+    assert target.read(spark).count() == 300
+    assert published.count() == published.select(*POSITION).distinct().count() == 200
+    seventh = published.where("""string(msg_key) = '{"line_id":"7"}'""").orderBy(*POSITION)
+    assert [row.msg_value is None for row in seventh.collect()] == [False, True]
 
 
 def test_a_change_that_comes_too_late_is_kept_but_not_counted(spark, tmp_path):

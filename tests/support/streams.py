@@ -1,8 +1,21 @@
 """Feed streams piece by piece, and interrupt them."""
 
+from pyspark.sql.pandas.types import from_arrow_schema
+
 from rowtide.streaming.runner import RunOptions
 
 
+def as_batch(spark, rows):
+    """An Arrow table as the DataFrame that a source would give."""
+    return spark.createDataFrame(rows, from_arrow_schema(rows.schema, prefer_timestamp_ntz=True))
+
+
+def feed(spark, job, *batches):
+    """Hand Arrow tables to a job as the first batches of a run."""
+    for number, batch in enumerate(batches):
+        job.process(as_batch(spark, batch), f"run.{number}")
+
+
 def draining(folder, **options):
     """Options that work off a stream's input, with the checkpoint in a folder."""
     return RunOptions(str(folder / "checkpoint"), drain=True, restart_seconds=0, **options)

@@ -7,8 +7,18 @@ import pytest
 
 from rowtide.cli import batches, main, streams
 from rowtide.cli.options import Command
-from rowtide.plans import dimensions_sql
+from rowtide.plans import (
+    capture_sql,
+    dimensions_sql,
+    monitoring_sql,
+    quality_sql,
+    routing_sql,
+    rules_sql,
+    terms_sql,
+    topics_sql,
+)
 from rowtide.sources.cell_store import CellStore
+from rowtide.sources.datasets import Dataset
 from tests.support.builders import change, deliver, messages, rules
 from tests.support.results import assert_matches_sql
 
@@ -19,8 +29,9 @@ DUMP = "--dump {shop}/product_snapshot.parquet --table product"
 CELLS = "--cells {shop}/dim_cells.parquet"
 RULES = "--rules {shop}/routing_rules.parquet"
 EDITS = "--rule-changes {shop}/rule_changes.parquet --config-table shop_app.table_process"
-LINES = "--columns 'member_id bigint, quantity bigint'"
-KEYED = f"{LINES} --keys member_id"
+LINES = "--columns 'member_id bigint, product_id bigint, quantity bigint'"
+KEYED = f"{LINES} --keys member_id product_id"
+MEMBERS = "--columns 'id bigint, tier string' --keys id"
 DATABASE = "--database shop_app"
 STATE = "--output {work}/state"
 RUN = "--checkpoint {work}/checkpoint --drain"
@@ -29,14 +40,16 @@ COMMANDS = {
     "capture": f"{LOG} {DATABASE} {RUN} --console --topic",
     "archive": f"{LOG} {RUN} --output",
     "replicate": f"{LOG} {DUMP} {DATABASE} {RUN} --output",
-    "follow-rules": f"{EDITS} {RUN} --output",
+    "follow-rules": f"{RULES} {EDITS} {RUN} --external --output",
     "route": f"{TOPIC} {RULES} {EDITS} {RUN} --group one --output",
     "sync": f"{TOPIC} {RULES} {EDITS} {CELLS} {RUN} --store",
-    "sync-log": f"{LOG} {DATABASE} {RULES} {RUN} {STATE} --topic {{work}}/raw --tables",
+    "serve": f"{TOPIC} {RULES} {RUN} --catalog-database by_command --store",
+    "read-events": f"{TOPIC} {RUN} --output",
+    "sync-log": f"{LOG} {DATABASE} {RULES} {EDITS} {RUN} {STATE} --topic {{work}}/raw --tables",
     "relay": f"{TOPIC} {RUN} --read-option maxFilesPerTrigger=1 --target",
     "sql": f"{TOPIC} {RUN} --query 'SELECT data.id FROM topic_db' --output",
     "read-table": f"{CARTS} {LINES} {RUN} --group one --output",
-    "publish-upserts": f"{TOPIC} {DATABASE} {RUN} --table purchase {KEYED} --target",
+    "publish-upserts": f"{TOPIC} {DATABASE} {RUN} --table member {MEMBERS} --target",
     "retractions": f"{CARTS} {KEYED} {RUN} --output",
     "dedup": f"{TOPIC} {RUN} --output",
     "change-feed": f"{TOPIC} {RULES} {RUN} --output",
@@ -47,7 +60,7 @@ COMMANDS = {
     "rebuild": f"{TOPIC} {RULES} --output",
     "merge": f"{TOPIC} {RULES} {CELLS} --store",
     "refresh": f"{DUMP} {RULES} --store",
-    "publish-store": f"{RULES} {CELLS} --store {{work}}/store --output",
+    "publish-store": f"{RULES} {EDITS} {CELLS} --store {{work}}/store --output",
     "history": f"{TOPIC} {RULES} --output",
     "snapshots": f"{TOPIC} {RULES} --first-day 2025-03-04 --last-day 2025-03-05 --output",
     "export": f"{TOPIC} {RULES} --output",
@@ -61,9 +74,123 @@ COMMANDS = {
     "publish-table": "--rows {shop}/product_snapshot.parquet --target",
     "materialize": f"{CARTS} {KEYED} --output",
     "compact": f"{CARTS} --output",
+    "rekey": f"{TOPIC} {RULES} --partitions 3 --target",
+    "erase-members": f"{TOPIC} {LOG} {CELLS} {DATABASE} --carts {{shop}}/cart_topic.parquet --output",
     "report": "--plan dim_ddl --data {shop} --output",
 }
 
+PLACES = "msg_partition bigint, msg_offset bigint"
+ROWS = "sink_table string, row_key string"
+PRODUCTS = "WHERE sink_table = 'dim_product'"
+
+# By command: a folder within its output, some columns there, and SQL for the rows they must hold.
+CONTENTS = {
+    "capture": (
+        "lane=live",
+        "msg_offset bigint",
+        f"SELECT event_no AS msg_offset FROM binlog_events SEMI JOIN ({capture_sql.LIVE_EVENTS}) "
+        "USING (event_no)",
+    ),
+    "archive": ("", "event_no bigint, envelope string", "SELECT DISTINCT * FROM binlog_events"),
+    "replicate": (
+        "set_aside/*/*/by_reason=malformed",
+        "event_no bigint",
+        f"WITH {terms_sql.LOG} FROM binlog_events JOIN log_rows USING (event_no) WHERE malformed",
+    ),
+    "follow-rules": ("statements", "source_table string, ddl string", rules_sql.EXTERNAL_STATEMENTS),
+    "route": (
+        "changes/*/*/by_outcome=routed",
+        f"{PLACES}, sink_table string",
+        routing_sql.ROUTED_BY_FINAL_RULES,
+    ),
+    "sync": ("cells/*/*-full-*", f"{ROWS}, cell_value string", "FROM dim_cells"),
+    "serve": (
+        "definitions",
+        "sink_table string",
+        f"WITH {terms_sql.FIRST_RULES} SELECT DISTINCT sink_table FROM rules "
+        "WHERE usable AND list_contains(listed, key_column)",
+    ),
+    "read-events": (
+        "events",
+        "event_no bigint",
+        "SELECT msg_partition << 48 | msg_offset AS event_no FROM dim_topic",
+    ),
+    "sync-log": (
+        "tables/*/*/*=dim_product",
+        "id string",
+        f"SELECT row_key AS id FROM ({capture_sql.DIMENSION_ROWS_FROM_LOG}) {PRODUCTS}",
+    ),
+    "relay": ("lane=live", PLACES, topics_sql.RELAYED_MESSAGES),
+    "sql": ("rows", "id string", f"WITH {terms_sql.TOPIC} SELECT row_id AS id FROM envelopes"),
+    "read-table": ("rows", f"{PLACES}, quantity bigint", topics_sql.CART_ROWS),
+    "publish-upserts": ("lane=live", f"{PLACES}, seq int", topics_sql.MEMBER_UPSERTS),
+    "retractions": ("rows", f"{PLACES}, kind string, quantity bigint", topics_sql.CART_RETRACTIONS),
+    "dedup": ("messages", f"{PLACES}, value string", topics_sql.FIRST_COPIES),
+    "change-feed": ("feed", f"{PLACES}, action string", dimensions_sql.EFFECTIVE_CHANGES),
+    "monitor": ("transactions/status", "xid bigint, complete boolean", monitoring_sql.TRANSACTION_STATUS),
+    "enrich-lines": ("{facts,waiting}/*/*", PLACES, dimensions_sql.LINES_WITH_LIVE_PRODUCT),
+    "join-purchases": (
+        "lane=live",
+        "msg_key binary",
+        f"SELECT encode(json_object('line_id', line_id)) AS msg_key FROM ({topics_sql.WIDE_PURCHASE_LINES})",
+    ),
+    "cart-totals": ("totals", "product_id bigint, amount decimal(38,2)", topics_sql.CART_TOTALS),
+    "rebuild": (
+        "tables/*/*/*=dim_product",
+        "id string",
+        f"SELECT row_key AS id FROM ({dimensions_sql.LATEST_ROWS}) {PRODUCTS}",
+    ),
+    "merge": ("cells", f"{ROWS}, cell_value string", dimensions_sql.MERGED_CELLS),
+    "refresh": (
+        "cells",
+        "row_key string, cell_value string",
+        f"SELECT row_key, unnest(data).value AS cell_value FROM ({dimensions_sql.REFRESH_ACTIONS})",
+    ),
+    "publish-store": (
+        "tables",
+        "_sink_table string",
+        f"SELECT sink_table AS _sink_table FROM ({dimensions_sql.MIGRATED_ROWS})",
+    ),
+    "history": ("", f"{ROWS}, valid_from bigint, valid_to bigint", dimensions_sql.ROW_VERSIONS),
+    "snapshots": (
+        "",
+        f"day date, {ROWS}",
+        f"FROM ({dimensions_sql.CLOSING_ROWS}) WHERE day BETWEEN '2025-03-04' AND '2025-03-05'",
+    ),
+    "export": ("index", f"{PLACES}, sink_table string", routing_sql.ROUTED_BY_FIRST_RULES),
+    "sync-external": ("", "statement string, arguments array<string>", dimensions_sql.UPSERT_STATEMENTS),
+    "audit": ("", "day date, outcome string, messages bigint", routing_sql.DAILY_OUTCOMES),
+    "quarantine": ("", f"{PLACES}, reason string", routing_sql.QUARANTINED_MESSAGES),
+    "recover": ("recovered", f"{PLACES}, sink_table string", routing_sql.RECOVERED_CHANGES),
+    "mirror": ("rows", "source_table string, row_id string", capture_sql.MIRRORED_ROWS),
+    "bridge": (
+        "lane=live",
+        "msg_offset bigint",
+        f"SELECT event_no AS msg_offset FROM ({capture_sql.BRIDGED_CHANGES})",
+    ),
+    "publish-dump": (
+        "",
+        "after struct<id:bigint>, op string",
+        "SELECT DISTINCT {'id': id} AS after, 'r' AS op FROM product_snapshot",
+    ),
+    "publish-table": (
+        "lane=live",
+        "msg_value binary",
+        f"SELECT encode(value) AS msg_value FROM ({topics_sql.PRODUCT_MESSAGES})",
+    ),
+    "materialize": ("rows", "member_id bigint, quantity bigint", topics_sql.LIVE_CART_LINES),
+    "compact": ("", PLACES, topics_sql.COMPACTED_CARTS),
+    "rekey": ("lane=live", PLACES, topics_sql.REKEYED_CHANGES),
+    "erase-members": (
+        "cells",
+        ROWS,
+        f"FROM dim_cells ANTI JOIN ({quality_sql.ERASED_MEMBERS}) "
+        "ON sink_table = 'dim_member' AND row_key = member_id",
+    ),
+    "report": ("", "source_table string, ddl string", rules_sql.CREATE_STATEMENTS),
+}
+WRITING_JSON = ("archive", "follow-rules", "publish-dump")
+
 
 @pytest.fixture(scope="module")
 def outputs(spark, sample_shop, tmp_path_factory):
@@ -80,8 +207,16 @@ def outputs(spark, sample_shop, tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", COMMANDS)
-def test_command_writes_its_output(outputs, name):
-    assert any(outputs[name].result().rglob("part-*"))
+def test_command_writes_the_expected_rows(spark, outputs, sample_shop, name):
+    folder, columns, sql = CONTENTS[name]
+    path = outputs[name].result() / folder
+    if any(path.glob("page=*")):
+        file_format = "json" if name in WRITING_JSON else "parquet"
+        rows = Dataset(spark, str(path), columns, file_format=file_format).read()
+    else:
+        rows = spark.read.schema(columns).parquet(str(path), recursiveFileLookup=True)
+    assert not rows.isEmpty()
+    assert_matches_sql(rows, f"SELECT {', '.join(rows.columns)} FROM ({sql})", sample_shop)
 
 
 def test_the_synced_store_can_be_read_by_another_program(spark, outputs, sample_shop):
@@ -93,7 +228,7 @@ def test_messages_set_aside_by_route_can_be_routed_later(outputs, tmp_path):
     added = deliver(tmp_path / "rules", rules(("purchase", "dim_purchase", "id")))
     routed, output = outputs["route"].result(), tmp_path / "output"
     main(["reroute", "--routed", str(routed), "--rules", added, "--output", str(output)])
-    assert any(output.glob("changes/*/by_sink_table=dim_purchase/part-*"))
+    assert any(output.glob("changes/*/*/by_sink_table=dim_purchase/part-*"))
 
 
 def test_route_also_takes_a_plain_table_of_rules(spark, tmp_path):
