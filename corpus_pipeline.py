@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on all
-that the stage before it kept. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables, and works on
+all that the stage before it kept. All but the last return the columns of ``documents``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from rowtide.llm.packing import pack_documents
 from rowtide.llm.plans import table, tokenizer_file
 from rowtide.llm.secret_scan import MASK, redact_secrets
 from rowtide.runtime.scratch import staged
+from rowtide.runtime.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep that with the least id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the least id."""
     return drop_near_duplicates(docs)
 
 
@@ -32,7 +35,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret that is not a widely copied example, and recount those texts' characters."""
+    """Mask every secret that is not a widely copied example, and recount ``n_chars`` there."""
     recounted = F.when(F.col("text").contains(MASK), F.length("text")).otherwise(F.col("n_chars"))
     return redact_secrets(docs).withColumn("n_chars", recounted)
 
@@ -57,3 +60,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline and store the packed pieces."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, metavar="PATH", help="folder of the tables")
+    parser.add_argument("--output", required=True, metavar="PATH", help="new folder to write")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
