@@ -143,7 +143,8 @@ def rekey(inputs: Inputs, args: Namespace) -> None:
 @command("topic source carts cells database output", READING_TOPIC)
 def erase_members(inputs: Inputs, args: Namespace) -> None:
     """Write copies of the topics, the log and the cells without the members that were deleted."""
-    carts, cells = inputs.topic(args.carts).read(inputs.spark), inputs.table(args.cells, CELL_SCHEMA)
+    carts = inputs.topic(args.carts).read(inputs.spark)
+    cells = inputs.table(args.cells, CELL_SCHEMA)
     where = erasure.MemberTables(args.database)
     erasure.erase_members(inputs.messages(), inputs.log(), carts, cells, where, args.output)
 

@@ -43,7 +43,7 @@ def replay_unmatched(set_aside: DataFrame, rules: DataFrame, path: str) -> DataF
 
 
 def write_quarantine(messages: DataFrame, rules: DataFrame, path: str) -> DataFrame:
-    """Add the topic's unusable messages to the quarantine, by reason, unless it has them already."""
+    """Add the topic's unusable messages to the quarantine, by reason, unless it has them."""
     unusable = quarantine.quarantined(messages, rules)
     stored = Dataset(messages.sparkSession, path, unusable.schema, by=["reason"])
     stored.append(unusable.join(stored.read(), list(POSITION), "left_anti"))

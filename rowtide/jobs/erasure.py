@@ -1,4 +1,4 @@
-"""Erase deleted members from stored topics, logs and dimensions, where they would otherwise stay."""
+"""Erase deleted members from stored topics, logs and dimensions, where they would else stay."""
 
 import logging
 from dataclasses import dataclass
@@ -63,7 +63,8 @@ def erase_members(
         summary.append((name, *totals))
         report = report.join(removed.toDF("member_id", name), "member_id", "left")
     columns = "copy string, kept bigint, removed bigint, unchecked bigint"
-    write_table(changes.sparkSession.createDataFrame(summary, columns).coalesce(1), f"{path}/summary")
+    figures = changes.sparkSession.createDataFrame(summary, columns)
+    write_table(figures.coalesce(1), f"{path}/summary")
     return report.fillna(0, list(inputs))
 
 
@@ -78,7 +79,7 @@ def _write_without(marked: DataFrame, ids: DataFrame, path: str) -> tuple[DataFr
         by_id = staged(about.groupBy("_member").count().join(ids, "_member", "left_semi"))
     (removed,) = by_id.select(F.zeroifnull(F.sum("count"))).first()
     if kept + removed != read:
-        raise ErasureError(f"{read} rows were read for {path}, but {kept} kept and {removed} removed")
+        raise ErasureError(f"{path}: {read} rows were read, but {kept} kept and {removed} removed")
     return by_id, kept, removed, unchecked
 
 

@@ -53,13 +53,16 @@ def republish_by_row(
 
 def numbered_by_key(placed: DataFrame) -> DataFrame:
     """A topic's stored records with ``key_seq``, which counts each key's from 1 by offset."""
-    counted = Timeline.of(placed, ["msg_key"], ["out_offset"]).scan(key_seq=count_before(F.lit(True)))
+    timeline = Timeline.of(placed, ["msg_key"], ["out_offset"])
+    counted = timeline.scan(key_seq=count_before(F.lit(True)))
     return counted.rows.withColumn("key_seq", F.col("key_seq") + 1)
 
 
 def _with_row_keys(messages: DataFrame, rules: DataFrame) -> DataFrame:
     key = F.col("data")[key_column()]
-    name = F.struct(F.expr("source_db AS database"), F.expr("source_table AS table"), key.alias("key"))
+    name = F.struct(
+        F.expr("source_db AS database"), F.expr("source_table AS table"), key.alias("key")
+    )
     is_keyed = is_change() & F.isnotnull("source_db") & key.isNotNull()
     return (
         decode_envelopes(messages)

@@ -115,9 +115,10 @@ def as_changes(events: DataFrame, data: Column | None = None) -> DataFrame:
 def to_change_envelopes(log: DataFrame, database: str) -> DataFrame:
     """Convert a log into envelopes of the change topic, keeping the values' JSON types.
 
-    A row event gets the envelope as ``value``; ``old`` holds what an update changed. Its ``msg_key``
-    names database, table and id, so that a broker keeps a row's changes in one partition. Any other
-    row keeps its text as ``value`` and gets the ``reason`` why it could not be converted.
+    A row event gets the envelope as ``value``; ``old`` holds what an update changed. Its
+    ``msg_key`` names database, table and id, so that a broker keeps a row's changes in one
+    partition. Any other row keeps its text as ``value`` and gets the ``reason`` why it could not be
+    converted.
     """
     reason = (
         F.when(F.col("malformed"), "malformed")
@@ -142,8 +143,8 @@ def to_change_envelopes(log: DataFrame, database: str) -> DataFrame:
         .when(F.isnotnull("original"), with_types)
         .otherwise(change_envelope(F.col("data"), F.col("old")))
     )
-    row = {"database": F.col("source_db"), "table": F.col("source_table"), "pk.id": F.col("data.id")}
-    key = F.when(F.isnull("reason"), F.to_json(_object(**row), {"ignoreNullFields": "true"}))
+    row = F.expr("struct(source_db AS database, source_table AS table, data.id AS `pk.id`)")
+    key = F.when(F.isnull("reason"), F.to_json(row, {"ignoreNullFields": "true"}))
     return events.select("event_no", key.alias("msg_key"), value.alias("value"), "reason")
 
 

@@ -131,7 +131,9 @@ def _timeline_of_originals(sent: DataFrame) -> Timeline:
     drop out within the timeline's own shuffle, the only one of the payloads.
     """
     position, place = F.struct(*POSITION), (*SOURCE_ROW, *CHANGE_ORDER)
-    firsts = aggregate(sent, ["digest"], F.min(position).alias("first"), F.expr("count(*) AS times"))
+    firsts = aggregate(
+        sent, ["digest"], F.min(position).alias("first"), F.expr("count(*) AS times")
+    )
     marks = staged(
         sent.select(*place, "digest")
         .join(firsts.where("times > 1"), "digest")

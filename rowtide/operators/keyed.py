@@ -51,7 +51,8 @@ def split_by_keys(
     if wanted.count() > MAX_BROADCAST_HASHES:
         return rows, rows.where("false")
     key_hash = F.xxhash64(*keys)
-    hashes, found = F.broadcast(wanted.select(key_hash.alias("_wanted"))), key_hash == F.col("_wanted")
+    hashes = F.broadcast(wanted.select(key_hash.alias("_wanted")))
+    found = key_hash == F.col("_wanted")
     return rows.join(hashes, found, "left_semi"), rows.join(hashes, found, "left_anti")
 
 

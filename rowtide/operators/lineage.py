@@ -63,7 +63,8 @@ def deleted_identities(messages: DataFrame, database: str, table: str) -> DataFr
     """Every id, as ``row_id``, that a since deleted row of a table ever had.
 
     Ids that updates link, in either direction and over any number of steps, are one row. It is
-    deleted if the last change under any of them is a delete, which gives ``last_id``, ``deleted_ts``.
+    deleted if the last change under any of them is a delete, which gives ``last_id``,
+    ``deleted_ts``.
     """
     changes = read_changes(messages, database=database, tables=[table], data=ID_ONLY, old=ID_ONLY)
     sent = of_source_rows(changes).select(
@@ -71,7 +72,9 @@ def deleted_identities(messages: DataFrame, database: str, table: str) -> DataFr
     )
     last = staged(latest(sent, ["row_id", "former_id"], CHANGE_ORDER))
     ids = last.selectExpr("stack(2, row_id, former_id) AS row_id").dropna().distinct()
-    nodes = staged(ids.sortWithinPartitions("row_id").withColumn("node", F.monotonically_increasing_id()))
+    nodes = staged(
+        ids.sortWithinPartitions("row_id").withColumn("node", F.monotonically_increasing_id())
+    )
     edges = (
         last.join(nodes.toDF("former_id", "former"), "former_id")
         .join(nodes, "row_id")

@@ -201,7 +201,8 @@ WITH RECURSIVE {TOPIC}, {LOG}, {CARTS},
 own AS (
     SELECT *, if(change_type = 'update', {field("old", "id")}, NULL) AS former_id
     FROM changes WHERE source_db = 'shop_app' AND source_table = 'member' AND row_id NOTNULL),
-links AS (SELECT DISTINCT unnest([row_id, former_id]) AS a, unnest([former_id, row_id]) AS b FROM own),
+links AS (
+    SELECT DISTINCT unnest([row_id, former_id]) AS a, unnest([former_id, row_id]) AS b FROM own),
 aliases(member_id, row_id) AS (
     SELECT a, a FROM links WHERE a NOTNULL
     UNION SELECT member_id, b FROM aliases JOIN links ON row_id = a),

@@ -15,7 +15,9 @@ from rowtide.sources.dimension_tables import (
 )
 from rowtide.sources.keyed_tables import KeyedTable
 
-_LATEST_TEXT = f"max_by(cell_value, if(column_name = {{}}, struct({', '.join(CHANGE_ORDER)}), NULL))"
+_LATEST_TEXT = (
+    f"max_by(cell_value, if(column_name = {{}}, struct({', '.join(CHANGE_ORDER)}), NULL))"
+)
 
 
 class CellStore:

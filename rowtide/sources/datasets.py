@@ -1,9 +1,9 @@
 """Job outputs as numbered folders, so that a failed or replayed write is never visible.
 
-Every write goes to a new folder ``page=<number / 64>/commit=<number>-<kind>-<token>`` and counts only
-once Spark has put ``_SUCCESS`` there. This takes the place of overwriting, which would destroy the
-previous output before the new one is safe. Appending looks at the last pages only, however long the
-history is. A dataset has one writer at a time and any number of readers. A writer frees only
+Every write goes to a new folder ``page=<number / 64>/commit=<number>-<kind>-<token>`` and counts
+only once Spark has put ``_SUCCESS`` there. This takes the place of overwriting, which would destroy
+the previous output before the new one is safe. Appending looks at the last pages only, however long
+the history is. A dataset has one writer at a time and any number of readers. A writer frees only
 superseded folders that it made itself.
 """
 
@@ -146,9 +146,9 @@ class Dataset:
     def compact(self, merge: Rewrite, after: int = 1, merge_newer: Rewrite | None = None) -> None:
         """Once ``after`` appends have piled up, rewrite through ``merge`` the parts they added to.
 
-        Other parts are not read. If the newer commits can be merged on their own, by ``merge_newer``,
-        older ones that are much larger stay as they are too. A row is then rewritten, and a part
-        holds commits, a logarithmic number of times.
+        Other parts are not read. If the newer commits can be merged on their own, by
+        ``merge_newer``, older ones that are much larger stay as they are too. A row is then
+        rewritten, and a part holds commits, a logarithmic number of times.
         """
         recent = list(islice(self._newest_first(), after + 1))
         if len(recent) <= after or any(commit.kind != ADD for commit in recent[:after]):

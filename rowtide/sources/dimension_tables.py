@@ -41,8 +41,8 @@ class TableRegistry:
     def create_missing(self, rules: DataFrame) -> None:
         """Create, empty, each table that a usable rule names and that does not exist yet.
 
-        The rule ``seen`` first defines a table, or without that column the first by source table. No
-        existing table is altered. A rule that does not list its key column is refused: it is
+        The rule ``seen`` first defines a table, or without that column the first by source table.
+        No existing table is altered. A rule that does not list its key column is refused: it is
         reported and creates nothing.
         """
         order = ["seen" if "seen" in rules.columns else "source_table"]
@@ -144,7 +144,9 @@ class DimensionTables(TableRegistry):
             return F.elt(place, *map(quoted, columns.values()))
 
         data = F.map_from_arrays(_MEMBERS, F.transform(_MEMBERS, text_of)).alias("data")
-        return files.read(parts=parts).select(F.col(_SINK).alias("sink_table"), f"{_FURTHER}.*", data)
+        return files.read(parts=parts).select(
+            F.col(_SINK).alias("sink_table"), f"{_FURTHER}.*", data
+        )
 
     def _create(self, layouts: Sequence[Row]) -> None:
         files = self._files()
@@ -176,9 +178,9 @@ class ServedTables(TableRegistry):
 
     The views are made once. They merge the rows of one partitioned table, ``<database>._upserts``,
     whose partitions are the folders of ``upserts``. So a batch shows as soon as ``refresh`` has
-    added its folders, and nothing is rewritten. ``latest_text`` gives, for a column's name as an SQL
-    literal, the aggregate of a row's upserts that is its text. The key column shows the row key, and
-    a filter on it reaches the files.
+    added its folders, and nothing is rewritten. ``latest_text`` gives, for a column's name as an
+    SQL literal, the aggregate of a row's upserts that is its text. The key column shows the row
+    key, and a filter on it reaches the files.
     """
 
     def __init__(
@@ -241,9 +243,9 @@ class ServedTables(TableRegistry):
                 "row_key" if column == layout.key_column else self._latest_text(literal(column))
                 for column in layout.listed
             )
+            columns = ", ".join(map(quoted, stored_column_names(layout.listed)))
             self._spark.sql(
-                f"CREATE VIEW {name} ({', '.join(map(quoted, stored_column_names(layout.listed)))}) "
-                f"{self._catalog.properties(layout)} "
+                f"CREATE VIEW {name} ({columns}) {self._catalog.properties(layout)} "
                 f"AS SELECT {', '.join(f'{text} AS _{at}' for at, text in enumerate(texts))} "
                 f"FROM {self._stored} WHERE stored_as = '{layout.stored_as}' GROUP BY row_key"
             )

@@ -1,8 +1,9 @@
 """Lay stored rows out by ranges of a key, so that Spark's own pruning finds a batch's keys.
 
-A key's *slot* is its value if that is a whole number, which keeps recent ids together, and otherwise
-a negative hash, which spreads them. Files are sorted by slot and lie in folders by *block*, a range
-of slots. A lookup opens the blocks of its keys, and Parquet's statistics skip most pages there.
+A key's *slot* is its value if that is a whole number, which keeps recent ids together, and
+otherwise a negative hash, which spreads them. Files are sorted by slot and lie in folders by
+*block*, a range of slots. A lookup opens the blocks of its keys, and Parquet's statistics skip most
+pages there.
 """
 
 from itertools import pairwise
@@ -31,7 +32,7 @@ def with_slots(rows: DataFrame, key: str) -> DataFrame:
 
 
 def near_slots_of(wanted: DataFrame) -> Column:
-    """A filter for the scan that holds for the slots of ``wanted`` and leaves out the widest gaps."""
+    """A scan filter that holds for the slots of ``wanted`` and leaves out the widest gaps."""
     for shift in range(0, 64, 8):
         cells = wanted.groupBy(F.shiftright(SLOT, shift)).agg(F.min(SLOT), F.max(SLOT))
         runs = sorted((low, high) for _, low, high in cells.limit(MAX_CELLS + 1).collect())

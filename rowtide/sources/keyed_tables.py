@@ -87,7 +87,9 @@ class KeyedTable:
 
         Where little has been added to a large table, only the added keys are shuffled and merged.
         """
-        held = {p: commits for p, commits in self.dataset.parts().items() if parts is None or p in parts}
+        held = {
+            p: commits for p, commits in self.dataset.parts().items() if parts is None or p in parts
+        }
         oldest = [commits[0].part(part) for part, commits in held.items()]
         newer = [commit.part(part) for part, commits in held.items() for commit in commits[1:]]
         if not newer:

@@ -70,11 +70,13 @@ class ExternalTables:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, store: SqlStore | None = None):
-        self._statements = Dataset(spark, f"{path}/statements", _STATEMENT_SCHEMA, file_format="json")
+        self._statements = Dataset(
+            spark, f"{path}/statements", _STATEMENT_SCHEMA, file_format="json"
+        )
         self._schema, self._store = schema, store
 
     def create(self, rules: DataFrame, token: str) -> None:
-        """Handle rules in the order ``seen``. Statements leave existing tables alone, so may repeat."""
+        """Handle rules in the order ``seen``. A repeated statement leaves its table alone."""
         ddl = F.when(is_creatable(), create_statement(self._schema)).alias("ddl")
         judged = describe_rules(rules).select("seen.*", "sink_table", ddl).distinct()
         if judged.isEmpty():
@@ -87,7 +89,7 @@ class ExternalTables:
             self._store.create_tables(written.dropna(subset="ddl").orderBy(*_STATEMENT_ORDER))
 
     def report(self) -> DataFrame:
-        """Each rule so far with its ``ddl`` and ``outcome``: refused, or its table's first or later."""
+        """Each rule so far with its ``ddl`` and ``outcome``: refused, first or later."""
         of_table = Window.partitionBy("sink_table").orderBy(*_STATEMENT_ORDER)
         outcome = (
             F.when(F.isnull("ddl"), "refused")
@@ -95,4 +97,6 @@ class ExternalTables:
             .otherwise("later")
         )
         seen = self._statements.read().distinct()
-        return seen.select("source_table", "event_no", "sink_table", outcome.alias("outcome"), "ddl")
+        return seen.select(
+            "source_table", "event_no", "sink_table", outcome.alias("outcome"), "ddl"
+        )

@@ -1,9 +1,9 @@
 """Topics: on Kafka, or in a folder of Parquet files that stands in for one.
 
 Both kinds read as ``MESSAGE_SCHEMA`` and take the records that ``records`` builds. A record carries
-its *origin*, the position and time of the input it came from, so that consumers can recognise copies
-and restore the order. Its *lane* is "live", or a reason that sends it to a dead-letter topic in the
-same write. Its *place* is the partition and offset at which it lies in this topic.
+its *origin*, the position and time of the input it came from, so that consumers can recognise
+copies and restore the order. Its *lane* is "live", or a reason that sends it to a dead-letter topic
+in the same write. Its *place* is the partition and offset at which it lies in this topic.
 
 Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
 """
@@ -141,8 +141,9 @@ class KafkaTopic:
 
     Tasks publish side by side, so only origins keep the input's order. Messages therefore get the
     position and time of their origin, unless ``by_origin`` is off, as it must be to match committed
-    offsets. ``options`` go to the connector as they are, security included. ``start`` is where a new
-    stream begins. Each stream joins a consumer group of its own whose name begins with ``group``.
+    offsets. ``options`` go to the connector as they are, security included. ``start`` is where a
+    new stream begins. Each stream joins a consumer group of its own whose name begins with
+    ``group``.
     """
 
     servers: str
@@ -157,7 +158,9 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession, lane: str = LIVE) -> DataFrame:
         """The messages so far."""
-        return self.decode(self._stored(spark, self.name if lane == LIVE else f"{self.name}.{lane}"))
+        return self.decode(
+            self._stored(spark, self.name if lane == LIVE else f"{self.name}.{lane}")
+        )
 
     def read_placed(self, spark: SparkSession) -> DataFrame:
         """The live messages so far with their ``PLACE``."""
@@ -175,8 +178,8 @@ class KafkaTopic:
     def keyed_writer(self, outgoing: DataFrame) -> DataStreamWriter:
         """Publish a keyed changelog so that each key ends on its newest value for any consumer.
 
-        A key's last record of a batch is sent only once all its others have been acknowledged. Those
-        may overtake one another, so no task has to send a hot key alone.
+        A key's last record of a batch is sent only once all its others have been acknowledged.
+        Those may overtake one another, so no task has to send a hot key alone.
         """
 
         def send_batch(batch: DataFrame, batch_id: int) -> None:

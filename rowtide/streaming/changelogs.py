@@ -133,7 +133,8 @@ class PurchaseJoin(MicroBatchJob):
 def _with_origins(messages: DataFrame, revision: int) -> DataFrame:
     """Positions for a batch that has one message per key, so that no partition can be hot."""
     number = F.row_number().over(Window.partitionBy("msg_partition").orderBy("msg_key"))
-    dealt = messages.withColumn("msg_partition", F.pmod(F.xxhash64("msg_key"), F.lit(ORIGIN_PARTITIONS)))
+    partition = F.pmod(F.xxhash64("msg_key"), F.lit(ORIGIN_PARTITIONS))
+    dealt = messages.withColumn("msg_partition", partition)
     return dealt.withColumn("msg_offset", F.lit(revision << BATCH_OFFSET_BITS) + number)
 
 

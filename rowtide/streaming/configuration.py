@@ -61,10 +61,10 @@ def creating_tables(
 class RuleKeeper(MicroBatchJob):
     """Keeps the current rules in a table and creates each sink table when a rule first names it.
 
-    A table is created, among ``tables`` and in the ``external`` store, before its rule is published,
-    so no routed row finds its table missing. If that fails, the rule stays unpublished; if the
-    external store could not take its table, it only ends the rule before it. ``current`` is a
-    ``RuleSource``, also for a job in another application.
+    A table is created, among ``tables`` and in the ``external`` store, before its rule is
+    published, so no routed row finds its table missing. If that fails, the rule stays unpublished;
+    if the external store could not take its table, it only ends the rule before it. ``current`` is
+    a ``RuleSource``, also for a job in another application.
     """
 
     name = "rules"

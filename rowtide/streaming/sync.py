@@ -76,7 +76,9 @@ class TableServer(MicroBatchJob):
 
     def process(self, batch: DataFrame, token: str) -> None:
         versions = rule_versions(self._steps())
-        keys = self.store.tables.definitions.read().selectExpr("sink_table", "key_column AS table_key")
+        keys = self.store.tables.definitions.read().selectExpr(
+            "sink_table", "key_column AS table_key"
+        )
         periods = "from_ms", "to_ms", "is_current"
         known = routes(versions.join(keys, "sink_table", "left"), *periods, "table_key").frame
         routed = is_change(WRITE_TYPES) & F.expr("source_table = rule_table") & applied_on_arrival()
@@ -192,7 +194,9 @@ def _write_cells(
     changes: DataFrame, reason: Column, store: CellStore, set_aside: Dataset, token: str
 ) -> None:
     """Upsert the routed changes that have no ``reason`` against them, and set the others aside."""
-    marked = changes.select(*DIMENSION_ROW, *CHANGE_ORDER, "data", rejection(reason, MESSAGE_COLUMNS))
+    marked = changes.select(
+        *DIMENSION_ROW, *CHANGE_ORDER, "data", rejection(reason, MESSAGE_COLUMNS)
+    )
     with cached(last_of_each_shape(marked, REJECTED)) as decisive:
         set_aside.append(rejected(decisive), token)
         store.upsert(written_cells(accepted(decisive)), token)

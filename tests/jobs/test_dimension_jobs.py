@@ -37,7 +37,9 @@ def test_a_rebuild_writes_each_row_once_and_all_tables_in_one_pass(spark, tmp_pa
     spark.sparkContext.setJobGroup(tmp_path.name, "")
     dimensions.rebuild_dimensions(sent, known, str(tmp_path))
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(tmp_path.name)) < len(names)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["definitions", "set_aside", "tables"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == [
+        "definitions", "set_aside", "tables"
+    ]
     (commit,) = tmp_path.glob("tables/*/commit=*")
     assert spark.read.parquet(str(commit)).count() == len(names)
 
@@ -101,7 +103,9 @@ def test_an_external_store_gets_its_tables_and_values_apart(spark, tmp_path):
 
 
 def test_a_shared_external_table_is_keyed_by_the_first_rule_that_can_key_it(spark, tmp_path):
-    sharing = rules(("a", "s", "name", "code"), ("aa", "s", "un safe", "un safe"), ("b", "s", "id,name"))
+    sharing = rules(
+        ("a", "s", "name", "code"), ("aa", "s", "un safe", "un safe"), ("b", "s", "id,name")
+    )
     given = map(spark.createDataFrame, (messages(change("b", id=1)), sharing))
     store = journalled_store(tmp_path / "journal")
     dimensions.sync_external(*given, "S", str(tmp_path / "upserts"), store)

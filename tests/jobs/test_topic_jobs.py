@@ -53,7 +53,8 @@ def test_rekeyed_changes_lie_in_order_in_their_keys_partition(request, spark, sl
 
 
 def test_rekeying_again_adds_only_what_is_new(spark, tmp_path):
-    known, target = spark.createDataFrame(rules(("coupon", None, None, "code"))), FolderTopic(str(tmp_path))
+    known = spark.createDataFrame(rules(("coupon", None, None, "code")))
+    target = FolderTopic(str(tmp_path))
     sent = [change("coupon", ts=2, code="a"), change("coupon", ts=1, code="a"), change(), "{"]
     for values in (sent, sent, [*sent, change("coupon", ts=3, code="a")]):
         rekeying.republish_by_row(as_batch(spark, messages(*values)), known, target)
@@ -76,7 +77,9 @@ def member_tables(spark):
     )
     events = log(event("member", "d", before={"id": 2}), event("brand", "d", before={"id": 2}))
     carts = messages(('{"member_id":1}', None), ('{"member_id":3}', "{}"), (None, "{}"))
-    cells = frame(spark, CELL_SCHEMA, ("dim_member", "1", "id", "1", 0), ("dim_brand", "1", "id", "1", 0))
+    cells = frame(
+        spark, CELL_SCHEMA, ("dim_member", "1", "id", "1", 0), ("dim_brand", "1", "id", "1", 0)
+    )
     return *(as_batch(spark, rows) for rows in (changes, events, carts)), cells
 
 

@@ -1,4 +1,7 @@
-"""Plans on a few rows each, against results worked out by hand. All rows are made up for the tests."""
+"""Plans on a few rows each, against results worked out by hand.
+
+All rows are made up for the tests.
+"""
 
 import json
 from datetime import datetime, timedelta
@@ -154,7 +157,9 @@ def test_a_dump_is_compared_with_the_topic_as_of_its_reading(result_of):
 
 def test_feeds_agree_on_a_changed_id_and_differ_on_the_rest(result_of):
     ts, ms = march(13), march(13) * 1000
-    sent = messages(brand("update", ts, 2, old={"id": 1}), brand("insert", ts, 3), brand("insert", 1, 9))
+    sent = messages(
+        brand("update", ts, 2, old={"id": 1}), brand("insert", ts, 3), brand("insert", 1, 9)
+    )
     logged = log(
         event("brand", "d", ms + 999, before={"id": 1}),
         event("brand", "c", ms, after={"id": 2}),
@@ -168,7 +173,9 @@ def test_feeds_agree_on_a_changed_id_and_differ_on_the_rest(result_of):
 
 def test_lineage_follows_moves_but_not_from_an_id_that_was_taken_back(result_of):
     moves = [(1, 2), (2, 3), (7, 8), (8, 7)]
-    sent = messages(*(brand("update", ts, new, old={"id": old}) for ts, (old, new) in enumerate(moves)))
+    sent = messages(
+        *(brand("update", ts, new, old={"id": old}) for ts, (old, new) in enumerate(moves))
+    )
     assert [found[2:] for found in result_of(quality.key_lineage, dim_topic=sent)] == [
         ("1", "3", 2),
         ("2", "3", 1),
@@ -188,14 +195,25 @@ def test_a_table_load_runs_from_its_start_to_the_next(result_of):
 
 def test_a_row_is_scattered_if_its_changes_lie_in_two_partitions(result_of):
     places = [(0, 1), (0, 1), (1, 1), (1, 2), (1, 2)]
-    sent = [(part, at, NOON, None, brand("update", at, id_)) for at, (part, id_) in enumerate(places)]
-    assert result_of(quality.cdc_scattered_rows, dim_topic=sent) == [("shop_app", "brand", "1", 2, 3)]
+    sent = [
+        (part, at, NOON, None, brand("update", at, id_)) for at, (part, id_) in enumerate(places)
+    ]
+    assert result_of(quality.cdc_scattered_rows, dim_topic=sent) == [
+        ("shop_app", "brand", "1", 2, 3)
+    ]
 
 
 def test_lag_counts_messages_from_the_latest_commit_not_offsets(result_of):
     later = NOON + timedelta(hours=1)
-    sent = [(0, 1, NOON, None, "ab"), (0, 10, later, None, "abc"), (0, 99, later), (1, 5, NOON, None, "a")]
-    commits = [("g", "DIM_TOPIC", 0, 100, NOON), ("g", "DIM_TOPIC", 0, 7, later), ("g", "X", 0, 0, NOON)]
+    sent = [
+        (0, 1, NOON, None, "ab"),
+        (0, 10, later, None, "abc"),
+        (0, 99, later),
+        (1, 5, NOON, None, "a"),
+    ]
+    commits = [
+        ("g", "DIM_TOPIC", 0, 100, NOON), ("g", "DIM_TOPIC", 0, 7, later), ("g", "X", 0, 0, NOON)
+    ]
     assert result_of(topics.consumer_lag, dim_topic=sent, group_offsets=commits) == [
         ("g", "DIM_TOPIC", 0, 7, 2, 3, later),
         ("g", "DIM_TOPIC", 1, None, 1, 1, NOON),

@@ -100,7 +100,9 @@ def test_an_append_lists_only_the_latest_commits(spark, tmp_path, monkeypatch):
 def test_small_files_of_a_stream_are_gathered_and_freed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(datasets, "FOLD_AFTER", 3)
     monkeypatch.setattr(datasets, "PAGE_COMMITS", 4)
-    AppendOnly(spark, str(tmp_path), COLUMNS, by=["name"]).append(frame(spark, COLUMNS, ("a", 0)), "r.0")
+    AppendOnly(spark, str(tmp_path), COLUMNS, by=["name"]).append(
+        frame(spark, COLUMNS, ("a", 0)), "r.0"
+    )
     output = AppendOnly(spark, str(tmp_path), COLUMNS, by=["name"])
     for number in (*range(1, 11), 10, 2):
         output.append(frame(spark, COLUMNS, ("a", number)), f"r.{number}")

@@ -39,7 +39,9 @@ def test_tables_written_together_keep_their_own_columns(spark, tmp_path, monkeyp
     monkeypatch.setattr(dimension_tables, "COLUMNS_PER_WRITE", width)
     listed = {"a": "id,name", "b": "id,Name,name", "B": "id,_sink_table,x.`y", "empty": "id"}
     layouts = sink_layouts(spark.createDataFrame(rules(*((t, t, c) for t, c in listed.items()))))
-    data = {"a": {"id": "1"}, "b": {"Name": "N", "name": None}, "B": {"_sink_table": "s", "x.`y": "z"}}
+    data = {
+        "a": {"id": "1"}, "b": {"Name": "N", "name": None}, "B": {"_sink_table": "s", "x.`y": "z"}
+    }
     columns = "sink_table string, n int, data map<string,string>"
     rows = frame(spark, columns, *((table, 7, texts) for table, texts in data.items()))
     tables = DimensionTables(spark, str(tmp_path))

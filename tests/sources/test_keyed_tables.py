@@ -80,8 +80,12 @@ def test_tombstones_go_only_once_nothing_older_lies_under_them(spark, tmp_path,
         if version % 5 == 0:
             options = {"order": ["version"], "ranged_by": "id", "expired": "text IS NULL"}
             table = KeyedTable(spark, str(tmp_path), columns, ["id"], **options)
-        batch = {n: chance.choice([None, str(chance.random())]) for n in chance.sample(range(3000), size)}
-        table.upsert(frame(spark, columns, *((n, version, t) for n, t in batch.items())), f"b.{version}")
+        batch = {
+            n: chance.choice([None, str(chance.random())]) for n in chance.sample(range(3000), size)
+        }
+        table.upsert(
+            frame(spark, columns, *((n, version, t) for n, t in batch.items())), f"b.{version}"
+        )
         expected = {n: text for n, text in (expected | batch).items() if text}
         assert dict(rows_of(table.read().dropna(), "id", "text")) == expected
     assert table.dataset.read().count() == len(expected)

@@ -55,12 +55,18 @@ def test_records_delivered_twice_by_kafka_are_read_once(spark):
 
 
 def test_a_changelog_ends_on_its_newest_value_in_whatever_order_it_lands(spark):
-    topic, changelog = topics.KafkaTopic("a.invalid:1", "OUT"), Changelog("id int, v string", ("id",))
+    topic = topics.KafkaTopic("a.invalid:1", "OUT")
+    changelog = Changelog("id int, v string", ("id",))
     sent = as_batch(spark, messages(*(('{"id":1}', f'{{"v":"{v}"}}') for v in ("old", "new"))))
     old, new = topic.encode(topics.records(sent, F.col("msg_value"))).collect()
-    landed = [(*record, 0, at, datetime(2025, 4, 1, at)) for at, record in enumerate([new, new, old, old])]
-    columns = "topic string, key binary, value binary, headers array<struct<key:string,value:binary>>"
-    received = spark.createDataFrame(landed, f"{columns}, partition int, offset long, timestamp timestamp")
+    landed = [
+        (*record, 0, at, datetime(2025, 4, 1, at)) for at, record in enumerate([new, new, old, old])
+    ]
+    headers = "array<struct<key:string,value:binary>>"
+    columns = f"topic string, key binary, value binary, headers {headers}"
+    received = spark.createDataFrame(
+        landed, f"{columns}, partition int, offset long, timestamp timestamp"
+    )
     once = topics.without_copies(topic.decode(received))
     assert rows_of(once, *sent.columns) == rows_of(sent)
     assert rows_of(live_rows(last_updates(once, changelog), changelog)) == [(1, "new")]
@@ -73,12 +79,14 @@ def test_placed_records_reach_their_kafka_partition_in_order_from_one_task(spark
         produced.extend(rows.select("partition", "value", F.spark_partition_id()).collect())
 
     monkeypatch.setattr(topics.KafkaTopic, "produce", produce)
-    columns = "0 AS msg_partition", "id AS msg_offset", "id % 3 AS out_partition", "99 - id AS out_offset"
-    rows = spark.range(30, numPartitions=4).selectExpr(*columns)
+    place = "id % 3 AS out_partition", "99 - id AS out_offset"
+    rows = spark.range(0, 30, 1, 4).selectExpr("0 AS msg_partition", "id AS msg_offset", *place)
     outgoing = topics.records(rows, F.col("out_offset").cast("string"), *topics.PLACE)
     topics.KafkaTopic("a.invalid:1", "OUT").send_placed(outgoing)
     for number in range(3):
-        offsets, tasks = zip(*((int(value), task) for place, value, task in produced if place == number))
+        offsets, tasks = zip(
+            *((int(value), task) for place, value, task in produced if place == number)
+        )
         assert offsets == tuple(range(72 - number, 100, 3)) and len(set(tasks)) == 1
 
 

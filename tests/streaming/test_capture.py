@@ -54,5 +54,14 @@ def test_a_log_on_kafka_is_captured_from_its_end_by_default(spark, tmp_path, mon
     monkeypatch.setattr(KafkaTopic, "stream", stream)
     folders = [f"--{name}={tmp_path / name}" for name in ("topic", "checkpoint")]
     for start in ([], ["--start=earliest"]):
-        main(["capture", "--source=kafka://a.invalid:1/LOG", "--database=d", "--drain", *folders, *start])
+        main(
+            [
+                "capture",
+                "--source=kafka://a.invalid:1/LOG",
+                "--database=d",
+                "--drain",
+                *folders,
+                *start,
+            ]
+        )
     assert starts == ["latest", "earliest"]

@@ -1,4 +1,7 @@
-"""Counts and order across batches. The corrupted texts and server names are made up for the tests."""
+"""Counts and order across batches.
+
+The corrupted texts and server names are made up for the tests.
+"""
 
 import json
 
@@ -21,7 +24,9 @@ def test_the_malformed_total_outlasts_the_progress_buffer_and_a_replay(spark, tm
     session, output = spark.newSession(), str(tmp_path / "output")
     session.conf.set("spark.sql.streaming.numRecentProgressUpdates", 2)
     for batch in range(5):
-        folder = deliver(tmp_path / "topic", messages(change(id=1), *"{" * batch, first_offset=9 * batch))
+        folder = deliver(
+            tmp_path / "topic", messages(change(id=1), *"{" * batch, first_offset=9 * batch)
+        )
     stream = FolderTopic(folder, options={"maxFilesPerTrigger": "1"}).stream(session)
     for _ in range(2):
         table = relays.ChangelogTable(session, output)
@@ -39,7 +44,9 @@ def test_kafka_gets_each_keys_newest_record_after_all_its_others(spark, tmp_path
     writes = []
     monkeypatch.setattr(KafkaTopic, "produce", lambda _, rows: writes.append(rows.collect()))
     for offset, key in ((3, 1), (1, 1), (2, 1), (0, 2)):
-        folder = deliver(tmp_path / "topic", messages(change(id=key, n=offset), first_offset=offset))
+        folder = deliver(
+            tmp_path / "topic", messages(change(id=key, n=offset), first_offset=offset)
+        )
     stream, target = FolderTopic(folder).stream(spark), KafkaTopic("a.invalid:1", "OUT")
     relays.run_upsert_publish(stream, "shop_app", "brand", COUNTERS, target, draining(tmp_path))
     assert [sorted(json.loads(row.value)["n"] for row in lot) for lot in writes] == [[1, 2], [0, 3]]

@@ -49,11 +49,17 @@ def test_a_synced_table_shows_each_live_batch_without_being_rewritten(spark, tmp
     job = CellSync(store, lambda: spark.createDataFrame(rules(BRAND)))
     with running(job, lambda topic: topic.stream(spark), tmp_path) as send:
         send(messages(change(id=1, name="first", origin="kept"), change(id=2)))
-        assert rows_of(spark.table("synced.dim_brand")) == [("1", "first", "kept"), ("2", None, None)]
+        assert rows_of(spark.table("synced.dim_brand")) == [
+            ("1", "first", "kept"), ("2", None, None)
+        ]
         files = set(store.cells.dataset.read().inputFiles())
         send(messages(change(ts=2, id=1, name=None), first_offset=2))
-        assert rows_of(spark.sql("SELECT * FROM synced.dim_brand WHERE id = '1'")) == [("1", None, "kept")]
-    assert spark.table("synced.dim_brand").dtypes == [(n, "string") for n in ("id", "name", "origin")]
+        assert rows_of(spark.sql("SELECT * FROM synced.dim_brand WHERE id = '1'")) == [
+            ("1", None, "kept")
+        ]
+    assert spark.table("synced.dim_brand").dtypes == [
+        (n, "string") for n in ("id", "name", "origin")
+    ]
     assert files < set(store.cells.dataset.read().inputFiles())
 
 

@@ -24,6 +24,7 @@ from tests.support.results import assert_matches_sql
 
 TOPIC = "--topic {shop}/dim_topic.parquet"
 CARTS = "--topic {shop}/cart_topic.parquet"
+ALSO_CARTS = "--carts {shop}/cart_topic.parquet"
 LOG = "--source {shop}/binlog_events.parquet"
 DUMP = "--dump {shop}/product_snapshot.parquet --table product"
 CELLS = "--cells {shop}/dim_cells.parquet"
@@ -75,7 +76,7 @@ COMMANDS = {
     "materialize": f"{CARTS} {KEYED} --output",
     "compact": f"{CARTS} --output",
     "rekey": f"{TOPIC} {RULES} --partitions 3 --target",
-    "erase-members": f"{TOPIC} {LOG} {CELLS} {DATABASE} --carts {{shop}}/cart_topic.parquet --output",
+    "erase-members": f"{TOPIC} {LOG} {CELLS} {DATABASE} {ALSO_CARTS} --output",
     "report": "--plan dim_ddl --data {shop} --output",
 }
 
@@ -97,7 +98,9 @@ CONTENTS = {
         "event_no bigint",
         f"WITH {terms_sql.LOG} FROM binlog_events JOIN log_rows USING (event_no) WHERE malformed",
     ),
-    "follow-rules": ("statements", "source_table string, ddl string", rules_sql.EXTERNAL_STATEMENTS),
+    "follow-rules": (
+        "statements", "source_table string, ddl string", rules_sql.EXTERNAL_STATEMENTS
+    ),
     "route": (
         "changes/*/*/by_outcome=routed",
         f"{PLACES}, sink_table string",
@@ -127,12 +130,15 @@ CONTENTS = {
     "retractions": ("rows", f"{PLACES}, kind string, quantity bigint", topics_sql.CART_RETRACTIONS),
     "dedup": ("messages", f"{PLACES}, value string", topics_sql.FIRST_COPIES),
     "change-feed": ("feed", f"{PLACES}, action string", dimensions_sql.EFFECTIVE_CHANGES),
-    "monitor": ("transactions/status", "xid bigint, complete boolean", monitoring_sql.TRANSACTION_STATUS),
+    "monitor": (
+        "transactions/status", "xid bigint, complete boolean", monitoring_sql.TRANSACTION_STATUS
+    ),
     "enrich-lines": ("{facts,waiting}/*/*", PLACES, dimensions_sql.LINES_WITH_LIVE_PRODUCT),
     "join-purchases": (
         "lane=live",
         "msg_key binary",
-        f"SELECT encode(json_object('line_id', line_id)) AS msg_key FROM ({topics_sql.WIDE_PURCHASE_LINES})",
+        "SELECT encode(json_object('line_id', line_id)) AS msg_key "
+        f"FROM ({topics_sql.WIDE_PURCHASE_LINES})",
     ),
     "cart-totals": ("totals", "product_id bigint, amount decimal(38,2)", topics_sql.CART_TOTALS),
     "rebuild": (
@@ -158,7 +164,9 @@ CONTENTS = {
         f"FROM ({dimensions_sql.CLOSING_ROWS}) WHERE day BETWEEN '2025-03-04' AND '2025-03-05'",
     ),
     "export": ("index", f"{PLACES}, sink_table string", routing_sql.ROUTED_BY_FIRST_RULES),
-    "sync-external": ("", "statement string, arguments array<string>", dimensions_sql.UPSERT_STATEMENTS),
+    "sync-external": (
+        "", "statement string, arguments array<string>", dimensions_sql.UPSERT_STATEMENTS
+    ),
     "audit": ("", "day date, outcome string, messages bigint", routing_sql.DAILY_OUTCOMES),
     "quarantine": ("", f"{PLACES}, reason string", routing_sql.QUARANTINED_MESSAGES),
     "recover": ("recovered", f"{PLACES}, sink_table string", routing_sql.RECOVERED_CHANGES),
