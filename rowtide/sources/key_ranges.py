@@ -17,8 +17,9 @@ SLOT, BLOCK = "key_slot", "key_block"
 # leading bits. So blocks never wrap, and stray ids cannot make more than some thousand folders.
 MIN_BLOCK_BITS, BLOCK_DIGITS = 16, 8
 HASH_BLOCK_BITS = 4
-# A batch's keys are condensed to at most MAX_CELLS runs by Spark, and those to MAX_RANGES.
-MAX_CELLS, MAX_RANGES = 4096, 128
+# A batch's keys are condensed to at most MAX_CELLS runs by Spark, and those to MAX_RANGES. With
+# many more, the filter's generated code would be too long for the JVM to compile.
+MAX_CELLS, MAX_RANGES = 4096, 64
 
 
 def with_slots(rows: DataFrame, key: str) -> DataFrame:
@@ -31,10 +32,10 @@ def with_slots(rows: DataFrame, key: str) -> DataFrame:
     return rows.withColumn(SLOT, slot).withColumn(BLOCK, F.expr(block))
 
 
-def near_slots_of(wanted: DataFrame) -> Column:
-    """A scan filter that holds for the slots of ``wanted`` and leaves out the widest gaps."""
+def near_values_of(wanted: DataFrame, name: str = SLOT) -> Column:
+    """A scan filter that holds for a long column's values in ``wanted``, but not in wide gaps."""
     for shift in range(0, 64, 8):
-        cells = wanted.groupBy(F.shiftright(SLOT, shift)).agg(F.min(SLOT), F.max(SLOT))
+        cells = wanted.groupBy(F.shiftright(name, shift)).agg(F.min(name), F.max(name))
         runs = sorted((low, high) for _, low, high in cells.limit(MAX_CELLS + 1).collect())
         if len(runs) <= MAX_CELLS:
             break
@@ -42,14 +43,15 @@ def near_slots_of(wanted: DataFrame) -> Column:
         return F.lit(False)
     gaps = [(high, low) for (_, high), (low, _) in pairwise(runs) if low - high > 1]
     widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_RANGES - 1])
-    return F.expr(f"{SLOT} >= {runs[0][0]}L AND {SLOT} <= {runs[-1][1]}L AND {_outside(widest)}")
+    overall = f"{name} >= {runs[0][0]}L AND {name} <= {runs[-1][1]}L"
+    return F.expr(f"{overall} AND {_outside(name, widest)}")
 
 
-def _outside(gaps: list[tuple[int, int]]) -> str:
+def _outside(name: str, gaps: list[tuple[int, int]]) -> str:
     """SQL for being in none of the sorted open intervals, nested so that a row takes few steps."""
     if not gaps:
         return "true"
     middle = len(gaps) // 2
-    below = f"{SLOT} <= {gaps[middle][0]}L AND {_outside(gaps[:middle])}"
-    above = f"{SLOT} >= {gaps[middle][1]}L AND {_outside(gaps[middle + 1 :])}"
+    below = f"{name} <= {gaps[middle][0]}L AND {_outside(name, gaps[:middle])}"
+    above = f"{name} >= {gaps[middle][1]}L AND {_outside(name, gaps[middle + 1 :])}"
     return f"({below} OR {above})"

@@ -15,7 +15,7 @@ from rowtide.functions.names import quoted
 from rowtide.operators.keyed import latest, matching, split_by_keys
 from rowtide.runtime.scratch import cached
 from rowtide.sources.datasets import REWRITE_RATIO, Dataset, Rewrite, no_rows, struct_type
-from rowtide.sources.key_ranges import BLOCK, SLOT, near_slots_of, with_slots
+from rowtide.sources.key_ranges import BLOCK, SLOT, near_values_of, with_slots
 
 COMPACT_AFTER = 24
 
@@ -112,7 +112,7 @@ class KeyedTable:
         placed = self._placed(wanted)
         stored = self.dataset.read(without=without, parts=self.dataset.parts_of(placed))
         if self._ranged_by:
-            stored = stored.where(near_slots_of(placed))
+            stored = stored.where(near_values_of(placed))
         return self._merged(matching(stored, wanted, on or self.keys))
 
     @contextmanager
