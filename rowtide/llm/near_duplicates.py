@@ -6,6 +6,8 @@
 3. A bucket is *open* if its other members are not all linked by that. For the members of open
    buckets, prefix filtering finds exactly the pairs that could still add a link: two similar sets
    must share one of their rarest shingles. Texts that merely share boilerplate drop out here.
+4. The holders of such a shingle are again first compared with one of them, the one with the least
+   rare material. Only those that are still apart after that are compared with the other holders.
 
 Every link is confirmed on the full sets, and groups are the connected components of the links. The
 work is quadratic only in a crowd of texts that all just fail to be similar to one another.
@@ -27,6 +29,8 @@ from rowtide.runtime.scratch import staged
 # The holders of one rare shingle are cut into slices of about so many, each for a task of its own.
 SLICE_MEMBERS = 256
 
+_HOLDER = ("id", "label", "size", "remaining")
+
 
 def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row of ``documents`` (``doc_id``, ``text``) the group that it belongs to.
@@ -124,24 +128,28 @@ def _links(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> Data
         members.groupBy("bucket", "size").agg(F.max(F.struct("centrality", "id")).alias("centre"))
     )
     spokes = staged(join_groups(members.drop("size"), centres, "bucket", "size"))
-    ids = staged(members.select("id", F.struct("centrality", "id").alias("centre")).distinct())
+    ids = staged(members.select("id", F.struct("centrality", "id").alias("label")).distinct())
     sets = staged(_shingle_sets(texts, ids, similarity))
 
-    to_centres = spokes.where("id != centre.id").selectExpr("centre.id AS a", "id AS b", "centre")
+    to_centres = spokes.selectExpr("centre.id AS a", "id AS b", "centre AS label").where("a != b")
     star_links = staged(_confirmed(to_centres, sets, similarity))
-    # Texts with the same label are known to be connected: through the text that it names.
-    labels = staged(
-        ids.unionByName(star_links.selectExpr("b AS id", "centre"))
-        .groupBy("id")
-        .agg(F.max("centre")["id"].alias("label"))
-    )
+    labels = staged(_relabelled(ids, star_links))
     open_sets = sets.join(_in_open_buckets(spokes, labels), "id")
-    further_links = _confirmed(_prefix_candidates(open_sets, similarity), sets, similarity)
-    return star_links.select("a", "b").unionByName(further_links)
+    prefixes = staged(_prefixes(open_sets, similarity).join(labels, "id"))
+    second_links = staged(_confirmed(_pairs_with_plainest(prefixes, similarity), sets, similarity))
+    prefixes = staged(prefixes.drop("label").join(_relabelled(labels, second_links), "id"))
+    last_links = _confirmed(_pairs_across_labels(prefixes, similarity), sets, similarity)
+    return star_links.unionByName(second_links).drop("label").unionByName(last_links)
+
+
+def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``b`` takes the greatest ``label`` of its links. Equal labels prove a connection."""
+    offered = links.selectExpr("b AS id", "label")
+    return labels.unionByName(offered).groupBy("id").agg(F.max("label").alias("label"))
 
 
 def _in_open_buckets(spokes: DataFrame, labels: DataFrame) -> DataFrame:
-    """``id`` and ``label`` of texts that share a bucket with one of another label, centres apart."""
+    """The ids of the texts that share a bucket with one of another label, centres apart."""
     others = spokes.where("id != centre.id AND size > 2").select("bucket", "id")
     others = staged(others.join(labels, "id"))
     open_buckets = staged(
@@ -149,17 +157,30 @@ def _in_open_buckets(spokes: DataFrame, labels: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("size"), F.expr("min(label) < max(label) AS mixed"))
         .where("mixed")
     )
-    return join_groups(others, open_buckets, "bucket", "size").select("id", "label").distinct()
+    return join_groups(others, open_buckets, "bucket", "size").select("id").distinct()
 
 
-def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _pairs_with_plainest(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each shingle's holders (``b``) with the one (``a``) of which most comes after it."""
+    holders = prefixes.select("shingle", F.struct(*_HOLDER).alias("b"))
+    plainness = F.expr("struct(b.remaining / b.size, b.label, b.id)")
+    plainest = staged(
+        holders.groupBy("shingle").agg(F.max_by("b", plainness).alias("a"), F.expr("count(*) AS n"))
+    )
+    return (
+        join_groups(holders, plainest, "shingle", "n")
+        .where(F.expr("a.label != b.label") & _may_be_similar(similarity))
+        .selectExpr("a.id AS a", "b.id AS b", "a.label")
+    )
+
+
+def _pairs_across_labels(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs (``a``, ``b``) of different labels that share a shingle early enough to be similar.
 
     A shingle's holders are never paired within its most common label, and are cut into slices.
     """
-    postings = staged(_prefixes(sets, similarity))
     contested = staged(
-        postings.groupBy("shingle", "label")
+        prefixes.groupBy("shingle", "label")
         .count()
         .groupBy("shingle")
         .agg(
@@ -170,8 +191,8 @@ def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         .where("labels > 1")
         .withColumn("slices", F.ceil(F.col("holders") / SLICE_MEMBERS))
     )
-    holders = join_groups(postings, contested, "shingle", "holders")
-    side = F.struct("id", "label", "size", "remaining")
+    holders = join_groups(prefixes, contested, "shingle", "holders")
+    side = F.struct(*_HOLDER)
     everyone = holders.select(
         "shingle", F.pmod(F.xxhash64("id"), "slices").alias("slice"), side.alias("a"), "main_label"
     )
@@ -179,30 +200,22 @@ def _prefix_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
         "shingle", F.expr("explode(sequence(0L, slices - 1)) AS slice"), side.alias("b")
     )
     once = F.expr("a.label = main_label OR a.label < b.label")
-    best_case = _similar(F.least("a.remaining", "b.remaining"), F.expr("a.size + b.size"), similarity)
-    pairs = everyone.join(outsiders, ["shingle", "slice"]).where(once & best_case)
+    pairs = everyone.join(outsiders, ["shingle", "slice"]).where(once & _may_be_similar(similarity))
     return pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set's rarest shared shingles, with the number ``remaining`` from each in that order.
-
-    If a shingle is the rarest that two sets share, they share at most what remains of either.
-    """
-    entries = sets.select(
-        "id",
-        "label",
-        F.hash("shingles").alias("version"),
-        F.size("shingles").cast("long").alias("size"),
-        "shingles",
-    ).select("id", "label", "version", "size", F.explode("shingles").alias("shingle"))
+    """Each set's rarest shared shingles, with the number ``remaining`` from each in that order."""
+    entries = sets.selectExpr(
+        "id", "hash(shingles) AS version", "bigint(size(shingles)) AS size", "shingles"
+    ).select("id", "version", "size", F.explode("shingles").alias("shingle"))
     shared = staged(entries.groupBy("shingle").count().where("count > 1"))
     commonest_first = Window.partitionBy("id", "version").orderBy(F.desc("count"), "shingle")
     return (
         join_groups(entries, shared, "shingle", "count")
         .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
         .where(f"100 * remaining >= {similarity.min_percent} * size")
-        .select("shingle", "id", "label", "size", "remaining")
+        .select("shingle", "id", "size", "remaining")
     )
 
 
@@ -213,17 +226,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     """
     shares = pairs.sparkSession.sparkContext.defaultParallelism * 16
     pairs = staged(pairs.distinct().withColumn("share", F.pmod(F.xxhash64("b"), F.lit(shares))))
-    firsts = pairs.select("a", "share").distinct().join(sets.toDF("a", "first"), "a")
+
+    def sets_of(end: str, name: str) -> DataFrame:
+        return sets.toDF(end, name).join(broadcast_if_few(pairs.select(end)), end, "left_semi")
+
+    firsts = pairs.select("a", "share").distinct().join(sets_of("a", "first"), "a")
     common = F.size(F.array_intersect("first", "second")).cast("long")
     sizes = F.size("first").cast("long") + F.size("second")
     return (
-        pairs.join(sets.toDF("b", "second"), "b")
+        pairs.join(sets_of("b", "second"), "b")
         .join(firsts, ["a", "share"])
         .where(_similar(common, sizes, similarity))
         .drop("share", "first", "second")
     )
 
 
+def _may_be_similar(similarity: Similarity) -> Column:
+    """If a shingle is the rarest that two holders share, they share at most what remains of both."""
+    return _similar(F.least("a.remaining", "b.remaining"), F.expr("a.size + b.size"), similarity)
+
+
 def _similar(common: Column, sizes: Column, similarity: Similarity) -> Column:
     """Whether two sets whose sizes sum to ``sizes`` and that share ``common`` are similar."""
     return (100 + similarity.min_percent) * common >= similarity.min_percent * sizes
