@@ -24,7 +24,7 @@ from rowtide.llm.components import connected_components
 from rowtide.llm.joins import broadcast_if_few, join_groups
 from rowtide.llm.minmax_hash import Similarity
 from rowtide.llm.workers import map_batches
-from rowtide.runtime.scratch import staged
+from rowtide.runtime.scratch import staged, staged_alone
 
 # The holders of one rare shingle are cut into slices of about so many, each for a task of its own.
 SLICE_MEMBERS = 256
@@ -73,10 +73,11 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
     If several rows have that id, the one whose text sorts first stays. Rows with a null id all stay.
     """
+    spark = documents.sparkSession
+    groups = staged_alone(spark, lambda: near_duplicate_groups(documents, similarity))
     # Ids of which not simply one row stays.
     special = staged(
-        near_duplicate_groups(documents, similarity)
-        .groupBy("doc_id", "kept")
+        groups.groupBy("doc_id", "kept")
         .count()
         .where("doc_id IS NOT NULL AND (count > 1 OR NOT kept)")
     )
