@@ -1,8 +1,9 @@
 """A two-level index from URLs to the byte ranges of their archive records.
 
-Captures are sorted by a key that begins with the reversed host, so that a site's pages are adjacent,
-and written as lines of text in gzip blocks. The *directory* holds only each block's first and last
-key and its byte range. A lookup finds the blocks by binary search there and reads just those.
+Captures are sorted by a key that begins with the reversed host, so that a site's pages are
+adjacent, and written as lines of text in gzip blocks. The *directory* holds only each block's first
+and last key and its byte range. A lookup finds the blocks by binary search there and reads just
+those.
 
 Blocks and directory are cut into shards by key range, each written by one task. The Parquet table
 ``shards`` has their key ranges and commits their files.
@@ -39,7 +40,8 @@ def url_key(url: Column) -> Column:
 
     Scheme, login, ``www.``, default port and fragment are dropped. Null is the empty URL.
     """
-    parts = r"^(?:[^:/?#]*://)?(?:[^/?#]*@)?(?i:www\.)?([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)/?([^#]*)"
+    before_host = r"^(?:[^:/?#]*://)?(?:[^/?#]*@)?(?i:www\.)?"
+    parts = rf"{before_host}([^/?#:]*)(?::(?:80|443)\b)?([^/?#]*)/?([^#]*)"
     host, port, rest = (F.regexp_extract(F.coalesce(url, F.lit("")), parts, n) for n in (1, 2, 3))
     labels = F.array_join(F.reverse(F.split(lower_ascii(host), r"\.")), ",")
     key = F.regexp_replace(F.concat(labels, port, F.lit(")/"), rest), r"[\x00-\x20]", "%20")
@@ -88,9 +90,9 @@ class CaptureIndex:
     def under_hosts(self, hosts: DataFrame) -> DataFrame:
         """Every capture, once, of some ``host`` or a subdomain of it."""
         labels = F.substring_index(url_key(F.col("host")), ")", 1)
-        prefixes = hosts.select(labels.alias("labels"), F.explode(F.lit([")", ",", ":"])))
-        low = F.concat("labels", "col")
-        ranges = prefixes.select(low.alias("low"), F.concat(low, F.lit(_LAST_CHARACTER)).alias("high"))
+        prefixes = F.array(*(F.concat(labels, F.lit(following)) for following in "),:"))
+        starts = hosts.select(F.explode(prefixes).alias("low"))
+        ranges = starts.withColumn("high", F.concat("low", F.lit(_LAST_CHARACTER)))
         return self._scan(ranges).distinct()
 
     def _scan(self, ranges: DataFrame) -> DataFrame:
@@ -121,7 +123,9 @@ class CaptureIndex:
         by_key = ranges.distinct().repartitionByRange("low").sortWithinPartitions("low")
         schema = "blocks string, offset long, length long, low string, high string"
         by_block = map_batches(by_key, find_blocks, schema).repartition("blocks", "offset")
-        return map_batches(by_block.sortWithinPartitions("blocks", "offset"), read_blocks, _CAPTURES)
+        return map_batches(
+            by_block.sortWithinPartitions("blocks", "offset"), read_blocks, _CAPTURES
+        )
 
 
 def _overlapping(entries: Sequence, low: str, high: str, last: int = 1) -> Sequence:
@@ -131,7 +135,8 @@ def _overlapping(entries: Sequence, low: str, high: str, last: int = 1) -> Seque
 
 
 def _compress(lines: list[tuple]) -> bytes:
-    return gzip.compress("".join(" ".join(map(str, line)) + "\n" for line in lines).encode(), mtime=0)
+    text = "".join(" ".join(map(str, line)) + "\n" for line in lines)
+    return gzip.compress(text.encode(), mtime=0)
 
 
 def _decompress(block: bytes) -> list[list[str]]:

@@ -32,9 +32,9 @@ def contamination(
 ) -> DataFrame:
     """Hold every indexed document against ``benchmark`` (``item_id``, ``text``).
 
-    Gives ``doc_id``, ``text_key``, ``n_words``, ``n_hit``, ``contaminated``, the hit ``spans`` (word
-    positions, end exclusive), and the sorted ids of the ``items`` with an exact occurrence and of
-    the ``near_items`` that occur only with inserted words.
+    Gives ``doc_id``, ``text_key``, ``n_words``, ``n_hit``, ``contaminated``, the hit ``spans``
+    (word positions, end exclusive), and the sorted ids of the ``items`` with an exact occurrence
+    and of the ``near_items`` that occur only with inserted words.
 
     Null and empty texts have no words, on either side. Every indexed row gets the result of its own
     text, also if it is repeated or its id is null or shared. Repeated items count once; one with a

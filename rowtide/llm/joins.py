@@ -36,4 +36,5 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     joined = left.join(right, equal, how)
     if how in ("left_semi", "left_anti"):
         return joined
-    return joined.select("left_side.*", *(f"right_side.{c}" for c in right.columns if c not in keys))
+    added = [f"right_side.{name}" for name in right.columns if name not in keys]
+    return joined.select("left_side.*", *added)

@@ -1,8 +1,9 @@
 """Identify the language of texts with one Kneser-Ney character model per language.
 
 A text gets the language under whose model it has the lowest cross-entropy per symbol. It is
-*rejected* if even that is far above what texts of this language have, as for gibberish or a language
-that was never learned. How far, and how sure a prediction is, are calibrated on held-out texts.
+*rejected* if even that is far above what texts of this language have, as for gibberish or a
+language that was never learned. How far, and how sure a prediction is, are calibrated on held-out
+texts.
 """
 
 from collections.abc import Iterator
@@ -100,7 +101,9 @@ def train_identifier(
     )
     counts = _most_frequent(staged(_count_grams(rows)), max_grams).toArrow()
     models, trial_models = _models(counts, "count"), _models(counts, "trial_count")
-    usual, excess, temperature = _calibrate(rows.where("calibrates"), trial_models, false_reject_rate)
+    usual, excess, temperature = _calibrate(
+        rows.where("calibrates"), trial_models, false_reject_rate
+    )
     fallback = max(usual.values(), default=float("inf"))
     usual_bits = {name: usual.get(name, fallback) for name in models}
     return LanguageIdentifier(models, usual_bits, max(excess, min_excess_bits), temperature)
@@ -141,7 +144,8 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
         .agg(F.min("level").alias("cutoff"))
     )
     # A language with a cutoff keeps a gram, so there are at most max_grams of them.
-    return ranked.join(F.broadcast(cutoffs), "lang").where("level >= cutoff").select(*counts.columns)
+    kept = ranked.join(F.broadcast(cutoffs), "lang").where("level >= cutoff")
+    return kept.select(*counts.columns)
 
 
 def _models(counts: pa.Table, column: str) -> dict[str, KneserNey]:
@@ -156,7 +160,7 @@ def _models(counts: pa.Table, column: str) -> dict[str, KneserNey]:
 def _calibrate(
     rows: DataFrame, models: dict[str, KneserNey], false_reject_rate: float
 ) -> tuple[dict[str, float], float, float]:
-    """Each language's median cross-entropy, the limit of the excess over it, and the temperature."""
+    """Each language's median cross-entropy, the limit of the excess, and the temperature."""
     if not models:
         return {}, 0.0, TEMPERATURES[0]
     own_bits = F.get("bits", F.array_position(F.lit(list(models)), F.col("lang")).cast("int") - 1)
@@ -178,7 +182,7 @@ def _calibrate(
 
 
 def _scorer(spark: SparkSession, models: dict[str, KneserNey]):
-    """A column function from a text to its ``_SCORES``, with ``bits`` in the order of ``models``."""
+    """A column function from a text to its ``_SCORES``, with ``bits`` for each of ``models``."""
     ship_package(spark)
     shared = spark.sparkContext.broadcast(list(models.values()))
 

@@ -1,4 +1,4 @@
-"""What the licence classifier learns from: standard notices, and sentences that only look like one."""
+"""What the licence classifier learns from: standard notices, and mere look-alikes."""
 
 # By family: the usual one-line statements, and sentences from the licences' own standard notices.
 TEMPLATES = {
@@ -53,7 +53,8 @@ TEMPLATES = {
         "SPDX-License-Identifier: GPL-3.0",
         "You can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation.",
-        "You should have received a copy of the GNU General Public License along with this program.",
+        "You should have received a copy of the GNU General Public License along with this "
+        "program.",
     ),
     "isc": (
         "Licensed under the ISC License.",
@@ -101,7 +102,7 @@ SYNONYMS = {
     "released": "licensed",
 }
 
-# Examples of the unknown class: ordinary uses of the notices' words, and licences of no family above.
+# Examples of the unknown class: ordinary uses of the notices' words, and other licences.
 LOOK_ALIKES = (
     "You need a valid license to drive a car.",
     "The restaurant is licensed to sell wine and beer.",

@@ -1,9 +1,10 @@
 """Find licence notices in documents with a trained paragraph classifier.
 
-Every paragraph is classified by a multinomial logistic regression over the presence of word unigrams
-and bigrams. Besides the licence families there is the class ``unknown``, learned from the corpus's
-own prose and from look-alikes. Its threshold and the softmax temperature are calibrated on held-out
-examples. A prediction is *confirmed* if the paragraph holds most of a template of that family.
+Every paragraph is classified by a multinomial logistic regression over the presence of word
+unigrams and bigrams. Besides the licence families there is the class ``unknown``, learned from the
+corpus's own prose and from look-alikes. Its threshold and the softmax temperature are calibrated on
+held-out examples. A prediction is *confirmed* if the paragraph holds most of a template of that
+family.
 
 A paragraph ends at a blank line, or at a line break after the end of a sentence.
 """
@@ -159,7 +160,9 @@ def train_classifier(
     examples = _examples([LOOK_ALIKES, *(templates[family] for family in known)], prose)
     held_out = examples[: len(examples) // HELD_OUT]
     fitted = _fit(documents.sparkSession, examples[len(held_out) :], grams)
-    return _calibrated(LicenseClassifier(grams, classes, known, *fitted), held_out, false_alarm_rate)
+    return _calibrated(
+        LicenseClassifier(grams, classes, known, *fitted), held_out, false_alarm_rate
+    )
 
 
 def _paragraph_spans(text: str) -> Iterator[tuple[int, int]]:
@@ -191,17 +194,20 @@ def _without_notices(
 ) -> list[str]:
     """Drop what has half of some template: unlabelled text must not teach that it is unknown."""
     every = [set(template.tolist()) for family in templates.values() for template in family]
+    feature_sets = (set(features.tolist()) for features in grams.feature_lists(paragraphs))
     return [
         paragraph
-        for paragraph, features in zip(paragraphs, grams.feature_lists(paragraphs))
-        if all(2 * len(template.intersection(features.tolist())) < len(template) for template in every)
+        for paragraph, features in zip(paragraphs, feature_sets)
+        if all(2 * len(template & features) < len(template) for template in every)
     ]
 
 
 def _examples(texts_by_class: Sequence[Sequence[str]], prose: list[str]) -> list[tuple[str, int]]:
-    """Shuffled (paragraph, class) pairs: the prose, and the texts with gaps and prose around them."""
+    """Shuffled (paragraph, class) pairs: the prose, and the texts with gaps and amid prose."""
     chance = random.Random(0)
-    fillers = [*prose, "This work is", "This software is", "Copyright 2020 the authors.", "See also"]
+    fillers = [
+        *prose, "This work is", "This software is", "Copyright 2020 the authors.", "See also"
+    ]
 
     def filler() -> list[str]:
         source = chance.choice(fillers if chance.random() < 0.7 else fillers[len(prose) :])
@@ -221,7 +227,9 @@ def _fit(
     spark: SparkSession, examples: list[tuple[str, int]], grams: WordGrams
 ) -> tuple[np.ndarray, np.ndarray]:
     texts, labels = zip(*examples)
-    vectors = [Vectors.sparse(grams.size, at, np.ones(len(at))) for at in grams.feature_lists(texts)]
+    vectors = [
+        Vectors.sparse(grams.size, at, np.ones(len(at))) for at in grams.feature_lists(texts)
+    ]
     rows = spark.createDataFrame(list(zip(vectors, labels)), ["features", "label"]).coalesce(1)
     regression = LogisticRegression(
         family="multinomial", regParam=1e-4, standardization=False, maxIter=60
@@ -236,7 +244,8 @@ def _calibrated(
     texts, labels = [text for text, _ in held_out], np.array([label for _, label in held_out])
 
     def log_loss(candidate: LicenseClassifier) -> float:
-        return -np.log(candidate.probabilities(texts)[np.arange(len(labels)), labels] + 1e-12).mean()
+        of_label = candidate.probabilities(texts)[np.arange(len(labels)), labels]
+        return -np.log(of_label + 1e-12).mean()
 
     best = min((replace(classifier, temperature=heat) for heat in TEMPERATURES), key=log_loss)
     alarms = best.probabilities(texts)[labels == 0, 1:].max(axis=1)

@@ -1,8 +1,9 @@
-"""Shingle sets and their min-max hash signatures (Ji et al., "Min-Max Hash for Jaccard Similarity").
+"""Shingle sets and their min-max hash signatures.
 
 Under a random permutation, two sets have the same minimum with a probability equal to their Jaccard
 similarity, and so do their maxima. Keeping both gives a signature from half as many permutations.
 The estimate stays unbiased and varies a little less, as the two agreements correlate negatively.
+See Ji et al., "Min-Max Hash for Jaccard Similarity", 2013.
 """
 
 from collections.abc import Iterator
@@ -24,8 +25,9 @@ class Similarity:
     """Texts are similar if they share ``min_percent`` of the union of their word shingles.
 
     Words are separated by ASCII white space, with A-Z in lower case. A text of fewer words than
-    ``shingle_words`` is one shingle. Signatures are cut into bands of ``band_values``, and there are
-    as many bands as it takes for a barely similar pair to share none with a chance of ``miss_rate``.
+    ``shingle_words`` is one shingle. Signatures are cut into bands of ``band_values``, and there
+    are as many bands as it takes for a barely similar pair to share none with a chance of
+    ``miss_rate``.
     """
 
     shingle_words: int = 5

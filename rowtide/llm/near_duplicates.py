@@ -71,7 +71,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns: that with the least ``doc_id``.
 
-    If several rows have that id, the one whose text sorts first stays. Rows with a null id all stay.
+    If several rows have that id, the one whose text sorts first stays. Rows with a null id all
+    stay.
     """
     spark = documents.sparkSession
     groups = staged_alone(spark, lambda: near_duplicate_groups(documents, similarity))
@@ -243,7 +244,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
 
 
 def _may_be_similar(similarity: Similarity) -> Column:
-    """If a shingle is the rarest that two holders share, they share at most what remains of both."""
+    """If this is the rarest shingle that two holders share, they share at most what remains."""
     return _similar(F.least("a.remaining", "b.remaining"), F.expr("a.size + b.size"), similarity)
 
 

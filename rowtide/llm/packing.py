@@ -72,7 +72,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, window: int = 2048) -> DataFrame:
-    """One row per sequence: ``ids`` padded to ``window``, and its pieces' ``doc_ids``, ``lengths``."""
+    """Per sequence: ``ids`` padded to ``window``, and its pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padding = F.lit(np.array([pad_id], ID_TYPE).tobytes())

@@ -43,7 +43,7 @@ class PhraseIndex:
         self._path = path
 
     def build(self, documents: DataFrame) -> "PhraseIndex":
-        """Store a posting for every word of ``documents`` (``doc_id``, ``text``) in a new folder."""
+        """Store a posting per word of ``documents`` (``doc_id``, ``text``) in a new folder."""
         words = F.concat(_words(F.col("text")), F.array(F.lit(_END_MARK)))
         (
             documents.select(F.col("doc_id").cast("long"), text_key(), "text")
@@ -75,17 +75,20 @@ class PhraseIndex:
         terms = staged(phrases.select(F.explode("terms").alias("term")).distinct())
         postings = self._postings().join(broadcast_if_few(terms), "term", "left_semi")
         rarest = staged(_rarest_terms(phrases, staged(postings.groupBy("term").count())))
-        return _complete(staged(_candidates(self._postings(), rarest, slop)), postings, phrases, slop)
+        candidates = staged(_candidates(self._postings(), rarest, slop))
+        return _complete(candidates, postings, phrases, slop)
 
     def _postings(self) -> DataFrame:
         return self._spark.read.schema(_POSTINGS).parquet(self._path)
 
 
 def _rarest_terms(phrases: DataFrame, counts: DataFrame) -> DataFrame:
-    """The two rarest terms, with their ``offset``, of each phrase whose terms are all in the corpus."""
+    """The two rarest terms, with their ``offset``, of each phrase whose terms all occur."""
     rarest_first = Window.partitionBy("phrase_key").orderBy(F.zeroifnull("count"), "offset")
     return (
-        phrases.selectExpr("phrase_key", "size(terms) AS length", "posexplode(terms) AS (offset, term)")
+        phrases.selectExpr(
+            "phrase_key", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
+        )
         .join(broadcast_if_few(counts), "term", "left")
         .withColumn("rarity", F.row_number().over(rarest_first))
         .withColumn("lowest_count", F.first("count").over(rarest_first))
@@ -111,7 +114,9 @@ def _candidates(postings: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
     )
 
 
-def _complete(candidates: DataFrame, postings: DataFrame, phrases: DataFrame, slop: int) -> DataFrame:
+def _complete(
+    candidates: DataFrame, postings: DataFrame, phrases: DataFrame, slop: int
+) -> DataFrame:
     """Intersect with the lists of all terms, cut down to the documents that are still open."""
     open_texts = broadcast_if_few(staged(candidates.select("text_key").distinct()))
     stretches = (

@@ -1,8 +1,8 @@
 """Each operator run over a folder of tables, with its result condensed into a checkable report.
 
 The folder holds ``<name>.parquet`` for the tables ``documents`` (doc_id, text, lang, source),
-``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url, html).
-Files that a plan writes go to the session's scratch space.
+``benchmark`` (item_id, text), ``embeddings`` (vec_id, embedding) and ``pages`` (page_id, url,
+html). Files that a plan writes go to the session's scratch space.
 """
 
 import os
@@ -75,8 +75,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.expr(f"bigint(size(filter(findings, f -> {condition})))").alias(f"n_{name}")
 
     def listed(condition: str) -> Column:
-        span = "concat_ws(':', f.kind, f.start, f.end)"
-        return F.expr(f"array_join(transform(filter(findings, f -> {condition}), f -> {span}), ',')")
+        return F.expr(_listed(f"filter(findings, f -> {condition})", "kind"))
 
     base_kinds = [detector.kind for detector in DETECTORS if detector.base]
     return secrets_by_document(table(spark, data_dir, "documents")).select(
@@ -99,7 +98,13 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
     pieces = pack_documents(table(spark, data_dir, "documents"), tokenizer_file(), end_id=1)
     return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
+        "doc_id",
+        "start",
+        "length",
+        "crc32(ids) AS ids_crc32",
+        "doc_tokens",
+        "sequence_id",
+        "offset",
     )
 
 
@@ -113,7 +118,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
         "bigint(size(sure)) AS n_confirmed",
         "bigint(size(notices) - size(sure)) AS n_unconfirmed",
         "array_max(notices.probability) AS top_probability",
-        "array_join(transform(notices, n -> concat_ws(':', n.family, n.start, n.end)), ',') AS spans",
+        f"{_listed('notices', 'family')} AS spans",
     )
 
 
@@ -150,3 +155,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "verdict",
         f"if(kind = '{PATTERN}', rule, NULL) AS pattern",
     )
+
+
+def _listed(spans: str, name: str) -> str:
+    """SQL for an array of spans as ``name:start:end``, joined by commas."""
+    return f"array_join(transform({spans}, s -> concat_ws(':', s.{name}, s.start, s.end)), ',')"

@@ -67,6 +67,7 @@ urls AS (
     FROM pages
 )
 SELECT page_id, host, path, site_host || site_path AS rule, verdict
-FROM urls LEFT JOIN sites ON ends_with('.' || host, '.' || site_host) AND starts_with(path, site_path)
+FROM urls LEFT JOIN sites
+    ON ends_with('.' || host, '.' || site_host) AND starts_with(path, site_path)
 QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
 """

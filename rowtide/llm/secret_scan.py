@@ -1,8 +1,9 @@
 """Find credentials in a corpus, and tell live-looking ones from widely copied examples.
 
 Patterns alone cannot: the key from a vendor's tutorial looks just like a leaked one. But a tutorial
-key turns up under many owners, and a leaked one under one. So the hash of every candidate is counted
-over the whole corpus by distinct repositories and owners, and those counts decide its ``verdict``:
+key turns up under many owners, and a leaked one under one. So the hash of every candidate is
+counted over the whole corpus by distinct repositories and owners, and those counts decide its
+``verdict``:
 
 - ``example``: widely copied;
 - ``shared``: under several owners, but too few to be sure;
@@ -41,7 +42,7 @@ class Detector:
 
 
 # The shapes of credentials: assignments, cloud access key ids and long hexadecimal numbers; then
-# tokens with a vendor's prefix, signed web tokens, passwords in URLs, and unlabelled random strings.
+# tokens with a vendor's prefix, signed web tokens, passwords in URLs, and bare random strings.
 DETECTORS = (
     Detector(
         "assign",
@@ -118,7 +119,7 @@ def find_secrets(documents: DataFrame, ownership: Ownership = Ownership()) -> Da
 
 
 def secrets_by_document(documents: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """``doc_id`` and ``findings`` for every row, by start and then in the order of ``DETECTORS``."""
+    """``doc_id`` and ``findings`` for every row, by start and then as in ``DETECTORS``."""
     order = F.array_position(F.lit([detector.kind for detector in DETECTORS]), F.col("kind"))
     finding = F.struct("start", order.alias("detector"), "end", "kind", "base", "verdict")
     found = (

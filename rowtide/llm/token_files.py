@@ -83,7 +83,8 @@ class TokenFiles:
         written.write.parquet(self._manifest)
 
     def manifest(self) -> DataFrame:
-        """Per ``shard``: ``uri``, ``n_sequences``, ``n_tokens`` and ``start``, the ids before it."""
+        """Per ``shard``: ``uri``, ``n_sequences``, ``n_tokens``, ``start`` (ids before it)."""
+        start = F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")
         return (
             self._spark.read.schema(_MANIFEST)
             .parquet(self._manifest)
@@ -92,7 +93,7 @@ class TokenFiles:
                 F.concat(F.lit(f"{self._shards}/"), "file").alias("uri"),
                 "n_sequences",
                 "n_tokens",
-                (F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")).alias("start"),
+                start.alias("start"),
             )
         )
 

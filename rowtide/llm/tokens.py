@@ -72,7 +72,8 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._by_word = _keeps_words_apart(self.tokenizer)
-        self._special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode() for token in added]
         # A byte-level vocabulary spells each byte with one character.
         spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
@@ -141,7 +142,7 @@ def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
 
 
 def _word_cuts(text: bytes, bounds: np.ndarray, special: list[bytes]) -> np.ndarray:
-    """The texts' ``bounds`` and the places, outside ``special`` tokens, where a token surely ends."""
+    """The texts' ``bounds`` and where, outside ``special`` tokens, a token surely ends."""
     data = np.frombuffer(text, np.uint8)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     places = np.flatnonzero(~is_letter[2:] & (data[2:] < 0x80)) + 2

@@ -109,9 +109,10 @@ class VerticalBlock:
 
 
 def search_tile(queries: pa.Table, vectors: pa.Table, k: int, exclude_own: bool) -> pa.Table:
-    """The best ``k`` of ``vectors`` for each of ``queries``: ``query_id``, ``vec_id``, ``score``."""
-    lengths = (pc.max(pc.list_value_length(rows["embedding"])).as_py() for rows in (queries, vectors))
-    dimensions = BLOCK_DIMENSIONS * ceil(max(length or 1 for length in lengths) / BLOCK_DIMENSIONS)
+    """The best ``k`` of ``vectors`` per query: ``query_id``, ``vec_id``, ``score``."""
+    lengths = (pc.list_value_length(rows["embedding"]) for rows in (queries, vectors))
+    longest = max(pc.max(some).as_py() or 1 for some in lengths)
+    dimensions = BLOCK_DIMENSIONS * ceil(longest / BLOCK_DIMENSIONS)
 
     def cut(rows: pa.Table, size: int) -> list[VerticalBlock]:
         return [VerticalBlock(rows[at : at + size], dimensions) for at in range(0, len(rows), size)]

@@ -106,7 +106,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
-    """Give each rule its ``regex`` and the ``token`` of its own that is rarest in ``url_tokens``."""
+    """Give each rule its ``regex`` and its ``token`` that is rarest in ``url_tokens``."""
     choices = _compile(rules).withColumn("token", F.explode("tokens")).drop("tokens")
     wanted = SmallSide(choices.select("token").distinct()).frame
     frequencies = url_tokens.select("token").join(wanted, "token").groupBy("token").count()

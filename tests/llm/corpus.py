@@ -22,13 +22,13 @@ ODD_ROWS = [
     (904, "and that other one too"),
     (None, "a text without an id"),
     (None, None),
-    (-5, "ÉTÉ İ \U0001d49c\U0001f600 中文    x\x00y"),
+    (-5, "ÉTÉ İ \U0001d49c\U0001f600 中文\u00a0 \u2003 x\x00y"),
 ]
 
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "start end row count term position word kind rule verdict score scores bits pool ids token host "
-    "text_key cuts component_id kept node id a b label content payload rank rejected carried lot"
+    "start end row count term position word kind rule verdict score scores bits pool ids token "
+    "host text_key cuts component_id kept node id a b label content payload rank rejected carried"
 ).split()
 
 

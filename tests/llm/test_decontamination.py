@@ -96,8 +96,12 @@ def test_phrases_are_found_wherever_their_words_are_close_enough(spark, tmp_path
                     end = reach.index(word, end) + 1 if word in reach[end:] else len(own) + 1
                 if end <= len(own):
                     expected.append((phrase, doc_id, start, end, end - start - len(wanted)))
-    terms = frame(spark, "phrase string", *zip(phrases)).withColumn("terms", phrase_terms(F.col("phrase")))
-    matches = PhraseIndex(spark, str(tmp_path / "i")).build(documents(spark, texts)).search(terms, slop)
+    terms = frame(spark, "phrase string", *zip(phrases)).withColumn(
+        "terms", phrase_terms(F.col("phrase"))
+    )
+    matches = PhraseIndex(spark, str(tmp_path / "i")).build(
+        documents(spark, texts)
+    ).search(terms, slop)
     named = matches.join(terms.select("phrase", phrase_key()), "phrase_key")
     assert rows_of(named, "phrase", "doc_id", "start", "end", "gaps") == in_order(expected)
 

@@ -41,7 +41,9 @@ def grams_of(text):
 @pytest.mark.parametrize("slice_bytes", [kneser_ney.SLICE_BYTES, 3])
 def test_cross_entropy_follows_the_definition(monkeypatch, slice_bytes):
     monkeypatch.setattr(kneser_ney, "SLICE_BYTES", slice_bytes)
-    symbols, bits = cross_entropies([model_of(LESSON)], pa.array(["1. The CAT, ate!", None, "zq ta"]))
+    symbols, bits = cross_entropies(
+        [model_of(LESSON)], pa.array(["1. The CAT, ate!", None, "zq ta"])
+    )
     counts = Counter(grams_of(LESSON))
     costs = [
         [-math.log2(textbook_probability(counts, gram)) for gram in grams_of(text)]
@@ -82,13 +84,17 @@ def test_gibberish_and_unlearned_languages_are_named_but_rejected(spark, identif
 
 
 def test_the_whole_of_a_long_text_counts(spark, identifier, sample_shop):
-    longest = dict(sorted(stored(sample_shop, "documents", "lang", "text"), key=lambda r: len(r[1])))
+    longest = dict(
+        sorted(stored(sample_shop, "documents", "lang", "text"), key=lambda r: len(r[1]))
+    )
     text = (longest["de"] * 1000)[:2_000_000] + (longest["fr"] * 1000)[:4_000_000]
     assert identifier.predict(documents(spark, [(1, text)]), "doc_id").first().lang_pred == "fr"
 
 
 def test_texts_without_letters_are_undetermined(spark, identifier):
-    given = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "12 \U0001f600 ́"), (2, LESSON)]))
+    given = with_clashing_columns(
+        documents(spark, [*ODD_ROWS, (1, "12 \U0001f600 \u0301"), (2, LESSON)])
+    )
     rows = identifier.predict(given, "text").collect()
     assert len(rows) == len(ODD_ROWS) + 2
     for row in rows:
@@ -104,7 +110,9 @@ def test_ties_go_to_the_first_name_and_odd_rows_teach_nothing(spark):
     labelled = documents(spark, [*ODD_ROWS, (1, LESSON, "b"), (2, LESSON, "a"), (3, "42", "c")])
     trained = train_identifier(with_clashing_columns(labelled))
     assert list(trained.models) == ["a", "b"]
-    assert rows_of(trained.predict(labelled.where("doc_id = 1"), "doc_id"), "lang_pred", "score") == [
+    assert rows_of(
+        trained.predict(labelled.where("doc_id = 1"), "doc_id"), "lang_pred", "score"
+    ) == [
         ("a", 0.5)
     ]
 

@@ -4,7 +4,15 @@ import pytest
 
 from rowtide.llm import plans
 from rowtide.llm.licenses import WordGrams, train_classifier
-from tests.llm.corpus import ODD_ROWS, documents, in_order, plan_of, prose, stored, with_clashing_columns
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    in_order,
+    plan_of,
+    prose,
+    stored,
+    with_clashing_columns,
+)
 from tests.support.results import rows_of
 
 HELD_OUT = {
@@ -16,10 +24,12 @@ HELD_OUT = {
     "Server released under the GNU Affero General Public License.": "agpl",
     "Photos are licensed under CC BY-SA 3.0.": "cc-by-sa",
     "The article is available under CC BY 4.0, with attribution.": "cc-by",
-    "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+    "Licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+    "International License": "cc-by-nc",
     "(c) 2021 Example Ltd. ALL RIGHTS RESERVED": "proprietary",
     "# SPDX-License-Identifier: BSD-3-Clause": "bsd",
-    "These notes are released into the public domain. This is free and unencumbered.": "public-domain",
+    "These notes are released into the public domain. "
+    "This is free and unencumbered.": "public-domain",
 }
 NO_NOTICE = [
     "He lost his fishing license last summer.",
@@ -68,7 +78,9 @@ def test_every_row_is_scanned_to_its_end(spark, classifier):
     long = f"\U0001f600 {prose(300_000, 1)}.\n{notice}"
     scanned = classifier.scan(with_clashing_columns(documents(spark, [*ODD_ROWS, (1, long)])))
     assert "Exchange" not in plan_of(scanned)
-    found = [(row.doc_id, [long[n.start : n.end] for n in row.notices]) for row in scanned.collect()]
+    found = [
+        (row.doc_id, [long[n.start : n.end] for n in row.notices]) for row in scanned.collect()
+    ]
     assert in_order(found) == in_order([(1, [notice]), *((doc_id, []) for doc_id, _ in ODD_ROWS)])
 
 
@@ -85,7 +97,9 @@ def test_the_plan_finds_the_corpus_notices_and_no_others(spark, busy_shop):
     expected = {}
     for doc_id, text in stored(busy_shop, "documents", "doc_id", "text"):
         plain = " ".join("".join(c for c in text.lower() if c.isalnum() or c in " \n-").split())
-        expected[doc_id] = ",".join(f for sign, f in CORPUS_FAMILIES.items() if sign.lower() in plain)
+        expected[doc_id] = ",".join(
+            f for sign, f in CORPUS_FAMILIES.items() if sign.lower() in plain
+        )
     noticed = [doc_id for doc_id, families in expected.items() if families]
     assert all(found[doc_id] in ("", families) for doc_id, families in expected.items())
     assert sum(bool(found[doc_id]) for doc_id in noticed) >= 0.95 * len(noticed) > 0

@@ -82,8 +82,12 @@ def test_the_plan_agrees_with_all_pairs(spark, sample_shop):
 
 def test_odd_rows_have_defined_groups(spark):
     long = prose(100_000, 1)
-    rows = [*ODD_ROWS, (1, long), (2, f"{long} more"), (3, "AND that\tother one too"), (4, "a b c d e")]
-    rows += [(5, "a b c d e f"), (6, "a b c d"), (7, "Word"), (8, "word"), (9, "a text without an id")]
+    rows = [
+        *ODD_ROWS, (1, long), (2, f"{long} more"), (3, "AND that\tother one too"), (4, "a b c d e")
+    ]
+    rows += [
+        (5, "a b c d e f"), (6, "a b c d"), (7, "Word"), (8, "word"), (9, "a text without an id")
+    ]
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, rows)), Similarity(2))
     linked = {2: 1, 904: 3, 5: 4, 8: 7}
     expected = [(n, linked.get(n, n), n not in linked) for n, _ in rows]

@@ -23,7 +23,9 @@ def expected_pieces(rows, token_ids, window):
 
 def sequence_lengths(pieces):
     filled = defaultdict(int)
-    for sequence_id, offset, length in sorted(pieces.select("sequence_id", "offset", "length").collect()):
+    for sequence_id, offset, length in sorted(
+        pieces.select("sequence_id", "offset", "length").collect()
+    ):
         assert offset == filled[sequence_id]
         filled[sequence_id] += length
     return list(filled.values())

@@ -1,4 +1,7 @@
-"""Secrets are found where a plain scan finds them. All credentials here are made up for the tests."""
+"""Secrets are found where a plain scan finds them.
+
+All credentials here are made up for the tests.
+"""
 
 import hashlib
 import random
@@ -55,7 +58,9 @@ def test_owners_and_repositories_decide_the_verdict(spark):
 
 
 def test_further_shapes_count_only_under_a_single_owner(spark, tmp_path):
-    rows = [(1, f"see {VENDOR_TOKEN}a {HEX}", None, "a"), (2, "db://me:made-up-4-test@host", None, "a")]
+    rows = [
+        (1, f"see {VENDOR_TOKEN}a {HEX}", None, "a"), (2, "db://me:made-up-4-test@host", None, "a")
+    ]
     rows += [(3, VENDOR_TOKEN, None, "a"), (4, VENDOR_TOKEN, None, "b")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(plans.document_secrets(spark, str(tmp_path)), "doc_id", "spans") == [
@@ -68,7 +73,10 @@ def test_further_shapes_count_only_under_a_single_owner(spark, tmp_path):
 
 def test_redaction_masks_secrets_but_neither_examples_nor_anything_else(spark):
     cases = [
-        (f'\U0001f600 token = "{HEX}00"﻿, {HEX}', f'\U0001f600 token = "{MASK}"﻿, {MASK}'),
+        (
+            f'\U0001f600 token = "{HEX}00"\ufeff, {HEX}',
+            f'\U0001f600 token = "{MASK}"\ufeff, {MASK}',
+        ),
         ("db://me:made-up-4-test@host", f"db://me:{MASK}@host"),
         (f"{HEX}11 é " * 20_000, f"{MASK} é " * 20_000),
     ]

@@ -32,7 +32,9 @@ def test_odd_rows_come_back_in_id_order_over_several_shards(spark, tmp_path, tok
     found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in read]
     assert files.manifest().count() == 4
     assert in_order(found) == in_order((n, [*token_ids(text), end_id]) for n, text in rows)
-    assert [row.doc_id for row in read] == [None, None, *sorted(n for n, _ in rows if n is not None)]
+    assert [row.doc_id for row in read] == [
+        None, None, *sorted(n for n, _ in rows if n is not None)
+    ]
     assert [row.start for row in read[1:]] == [row.start + row.n_tokens for row in read[:-1]]
 
 
@@ -45,7 +47,9 @@ def test_any_sequence_is_read_without_copying(spark, tmp_path, token_ids, tokens
         allocated = pa.total_allocated_bytes()
         sequences = [shard[number] for number in range(len(shard))]
         assert pa.total_allocated_bytes() <= allocated
-        assert {(len(ids), len(mask), ids.flags.owndata) for ids, mask in sequences} == {(4, 4, False)}
+        assert {(len(ids), len(mask), ids.flags.owndata) for ids, mask in sequences} == {
+            (4, 4, False)
+        }
         real = [id_ for ids, mask in sequences for id_ in ids[mask.to_pylist()].tolist()]
     assert real == [*token_ids(text), 2]
 

@@ -23,6 +23,8 @@ def test_ids_are_those_of_the_tokenizer(spark, monkeypatch, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
     encoded = tokens.Vocabulary(spark, path).encode([batch[:2], batch[2:]], end_id=7)
-    whole = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    whole = Tokenizer.from_file(path).encode_batch(
+        [t or "" for t in texts], add_special_tokens=False
+    )
     found = [np.frombuffer(ids, "<u4").tolist() for _, ids in encoded]
     assert found == [[*encoding.ids, 7] for encoding in whole]

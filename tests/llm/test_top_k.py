@@ -50,17 +50,23 @@ def test_odd_vectors_have_defined_results(spark):
 
 def test_fractions_are_scored_as_doubles_and_a_query_may_find_itself(spark):
     vectors = frame(spark, "vec_id bigint, embedding array<float>", (1, [0.5]), (2, [0.25]))
-    assert rows_of(top_k(vectors, vectors, 1, exclude_own=False)) == [(1, 1, 1, 0.25), (2, 1, 1, 0.125)]
+    assert rows_of(top_k(vectors, vectors, 1, exclude_own=False)) == [
+        (1, 1, 1, 0.25), (2, 1, 1, 0.125)
+    ]
 
 
 def test_either_side_may_be_empty(spark):
     some, none = frame(spark, INTEGERS, (1, [1])), frame(spark, INTEGERS)
-    assert [top_k(*sides, 5).count() for sides in ((some, none), (none, some), (some, some))] == [0] * 3
+    assert [
+        top_k(*sides, 5).count() for sides in ((some, none), (none, some), (some, some))
+    ] == [0] * 3
 
 
 def test_the_plan_agrees_with_its_statement(spark, sample_shop, tmp_path):
     unusable = [None, *([value] * 64 for value in (None, float("nan"), float("-inf")))]
-    odd = frame(spark, "vec_id bigint, embedding array<float>", *zip(range(1000, 1200, 50), unusable))
+    odd = frame(
+        spark, "vec_id bigint, embedding array<float>", *zip(range(1000, 1200, 50), unusable)
+    )
     given = plans.table(spark, sample_shop, "embeddings").unionByName(odd, allowMissingColumns=True)
     given.write.parquet(f"{tmp_path}/embeddings.parquet")
     expected = sql_rows(plans_sql.HIGHEST_INNER_PRODUCTS, tmp_path)

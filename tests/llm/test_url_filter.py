@@ -64,11 +64,15 @@ def test_verdicts_are_those_of_trying_every_rule(spark, monkeypatch, broadcast_l
     def verdicts(rules):
         return {rule: chance.choice(["allow", "block"]) for rule in rules}
 
-    sites = verdicts(some(".", 2).strip(".") + chance.choice(["", "/" + some("/", 1)]) for _ in range(30))
+    sites = verdicts(
+        some(".", 2).strip(".") + chance.choice(["", "/" + some("/", 1)]) for _ in range(30)
+    )
     patterns = verdicts(chance.choice("^/*.") + some("^*./?+", 2) for _ in range(80))
     urls = [f"http://{some('.', 3).strip('.')}/{some('/.?+', 3)}" for _ in range(400)]
     pages = [*enumerate([*urls, *ODD_URLS[:-1]]), (0, urls[0]), (0, urls[1]), (None, urls[2])]
-    judged = judge_urls(with_clashing_columns(frame(spark, PAGES, *pages)), rule_table(spark, sites, patterns))
+    judged = judge_urls(
+        with_clashing_columns(frame(spark, PAGES, *pages)), rule_table(spark, sites, patterns)
+    )
     expected = [(page_id, *brute_force(url, sites, patterns)) for page_id, url in pages]
     assert rows_of(judged, "page_id", "host", "path", "rule", "verdict") == in_order(expected)
     assert len({row[3] for row in expected}) > 40
@@ -76,7 +80,9 @@ def test_verdicts_are_those_of_trying_every_rule(spark, monkeypatch, broadcast_l
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = frame(spark, "token string", *zip(["example"] * 9 + ["net"] * 5 + ["en"] * 3))
-    rules = rule_table(spark, {"example.net/en/": "allow", "example.net/en": "allow"}, {"ad*": "block"})
+    rules = rule_table(
+        spark, {"example.net/en/": "allow", "example.net/en": "allow"}, {"ad*": "block"}
+    )
     assert rows_of(index_rules(rules, tokens), "rule", "token") == [
         ("ad*", ""),
         ("example.net/en", "net"),
@@ -85,9 +91,13 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
 
 
 def test_unusable_rules_are_ignored_and_tables_may_be_empty(spark):
-    unusable = [("site", None, "block"), (None, "net/", "block"), ("site", "net/"), ("pattern", "", "block")]
+    unusable = [
+        ("site", None, "block"), (None, "net/", "block"), ("site", "net/"), ("pattern", "", "block")
+    ]
     rules = frame(spark, "kind string, rule string, verdict string", *unusable)
-    assert rows_of(judge_urls(frame(spark, PAGES, (1, "http://net/")), rules), "verdict") == [("allow",)]
+    assert rows_of(
+        judge_urls(frame(spark, PAGES, (1, "http://net/")), rules), "verdict"
+    ) == [("allow",)]
     assert judge_urls(frame(spark, PAGES), rule_table(spark, {}, {})).isEmpty()
 
 
@@ -95,7 +105,9 @@ def test_the_plan_applies_site_rules_first_and_patterns_to_the_rest(spark, busy_
     urls = [*ODD_URLS, *(url for (url,) in stored(busy_shop, "pages", "url"))]
     frame(spark, PAGES, *enumerate(urls)).write.parquet(f"{tmp_path}/pages.parquet")
     judged = plans.url_verdicts(spark, str(tmp_path))
-    by_site = judged.selectExpr("page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict)")
+    by_site = judged.selectExpr(
+        "page_id", "host", "path", "rule", "if(rule IS NULL, NULL, verdict)"
+    )
     assert rows_of(by_site) == sql_rows(plans_sql.SITE_RULE_OF_EACH_URL, tmp_path)
     others = set(rows_of(judged.where("rule IS NULL"), "pattern", "verdict"))
     assert {(None, "allow"), ("^casino^", "block")} <= others

@@ -25,8 +25,8 @@ ODD_PAGES = [
     (2, "", ""),
     (3, "http://a.example/x y\r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\n\r\né\U0001f600"),
     (4, "http://a.example/" + "long" * 500, prose(200_000, 4)),
-    (5, "http://bü.example/ \U0001f600", "twice"),
-    (5, "http://bü.example/ \U0001f600", "twice"),
+    (5, "http://bü.example/\u2028\U0001f600", "twice"),
+    (5, "http://bü.example/\u2028\U0001f600", "twice"),
     (None, "no scheme", "twice"),
     (None, "://", "alone"),
     *((number, "http://hot.example/", "popular") for number in range(-100, 1)),
@@ -35,8 +35,9 @@ ODD_PAGES = [
 
 def expected_records(pages):
     largest = {}
-    for page_id, _, html in sorted((page for page in pages if page[0] is not None), key=lambda p: p[0]):
-        largest[html or ""] = page_id
+    for page_id, _, html in pages:
+        if page_id is not None:
+            largest[html or ""] = max(page_id, largest.get(html or "", page_id))
     for page_id, _, html in pages:
         payload, response = (html or "").encode(), largest.get(html or "")
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -52,7 +53,9 @@ def test_the_plan_fetches_a_record_for_every_page(spark, sample_shop, tmp_path):
 
 
 def test_files_are_plain_warc_and_small_payloads_are_not_revisits(spark, tmp_path):
-    pages = [(n, f"http://a.example/{n}", html) for n, html in enumerate(["hello"] * 2 + ["hi"] * 2)]
+    pages = [
+        (n, f"http://a.example/{n}", html) for n, html in enumerate(["hello"] * 2 + ["hi"] * 2)
+    ]
     archive = WebArchive(spark, str(tmp_path))
     moment = datetime(2025, 3, 5, 12, tzinfo=timezone.utc)
     archive.write(frame(spark, PAGES, *pages), min_revisit_bytes=3, captured_at=moment)
@@ -67,7 +70,9 @@ def test_files_are_plain_warc_and_small_payloads_are_not_revisits(spark, tmp_pat
     assert kinds == ["warcinfo", "revisit", "response", "response", "response"]
     assert heads[0]["WARC-Refers-To"] == heads[1]["WARC-Record-ID"]
     assert heads[0]["WARC-Date"] == "2025-03-05T12:00:00Z"
-    wanted = frame(spark, "url string", ("https://WWW.a.example:443/1#top",), ("http://a.example/9",))
+    wanted = frame(
+        spark, "url string", ("https://WWW.a.example:443/1#top",), ("http://a.example/9",)
+    )
     assert rows_of(archive.fetch(wanted), "page_id", "payload") == [(1, b"hello")]
     revisit = archive.fetch(frame(spark, "url string", ("http://a.example/0",)))
     assert rows_of(revisit, "payload", "refers_to_url") == [(None, "http://a.example/1")]
@@ -78,7 +83,9 @@ def test_a_damaged_payload_is_noticed(spark, tmp_path):
     archive.write(frame(spark, PAGES, (1, "http://a.example/", "hello")))
     (path,) = tmp_path.glob("archives/*")
     # The record is corrupted on purpose for this test.
-    size = path.write_bytes(gzip.compress(gzip.decompress(path.read_bytes()).replace(b"hello", b"jello")))
+    size = path.write_bytes(
+        gzip.compress(gzip.decompress(path.read_bytes()).replace(b"hello", b"jello"))
+    )
     with pytest.raises(PythonException, match="is damaged"):
         archive.read(archive.captures().withColumn("length", F.lit(size))).collect()
 
@@ -99,7 +106,9 @@ def test_lookups_cross_blocks_and_shards_and_read_no_other_block(spark, tmp_path
     assert found(index.lookup(frame(spark, "url string", *zip(wanted)))) == sorted(
         url for url in urls if url in wanted
     )
-    assert found(index.under_hosts(frame(spark, "host string", ("example.com",)))) == sorted(urls[:150])
+    assert found(
+        index.under_hosts(frame(spark, "host string", ("example.com",)))
+    ) == sorted(urls[:150])
     for path in tmp_path.glob("blocks/*.cdx.gz"):
         path.write_bytes(b"??" + path.read_bytes()[2:])
     assert found(index.lookup(frame(spark, "url string", ("example.org/7",)))) == [urls[207]]
