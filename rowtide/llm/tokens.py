@@ -8,11 +8,12 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,8 +24,7 @@ from rowtide.llm.workers import text_slices
 ID_TYPE = np.dtype("<u4")
 
 # A worker remembers the ids of the words it has met, up to about this much memory.
-CACHE_BYTES = 128 * 2**20
-_ENTRY_BYTES = 120
+CACHE_BYTES = 32 * 2**20
 _WORDS_PER_CALL = 512
 # The next-to-last bytes of all white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -77,8 +77,7 @@ class _Encoder:
         # A byte-level vocabulary spells each byte with one character.
         spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -89,37 +88,41 @@ class _Encoder:
             return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
         bounds = np.cumsum([0, *map(len, raw)])
         cuts = _word_cuts(data, bounds, self._special)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = pa.array(self._look_up(words.dictionary), pa.large_binary())
-        _, offsets, ids = distinct.take(words.indices).buffers()
+        words = _pieces(data, cuts).dictionary_encode()
+        _, offsets, ids = self._look_up(words.dictionary).take(words.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds)]
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(ends.tolist())]
 
-    def _look_up(self, distinct: pa.Array) -> list[bytes]:
-        if self._known_bytes > CACHE_BYTES:
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
             # Frequent words turn up early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), len(self._known) // 2))
-            self._known_bytes = sum(len(w) + len(i) + _ENTRY_BYTES for w, i in self._known.items())
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, ids in zip(places, self._tokenize([words[place] for place in places])):
-                found[place] = self._known[words[place]] = ids
-        return found
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        # The known words probe the wanted ones, which are far fewer and so cheaper to hash.
+        wanted_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        lots = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._tokenize, lots)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
+
+    def _tokenize(self, new: pa.Array) -> pa.Array:
         """Encode words in one call, and tell their ids apart by the bytes that they stand for."""
+        words = new.to_numpy(zero_copy_only=False)
         (encoding,) = self.tokenizer.encode_batch_fast(
             [list(map(bytes.decode, words))], is_pretokenized=True, add_special_tokens=False
         )
         ids, word_ends = np.array(encoding.ids, ID_TYPE), np.cumsum([0, *map(len, words)])
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, side="right")
-        self._known_bytes += word_ends[-1] + ids.nbytes + _ENTRY_BYTES * len(words)
-        packed = ids.tobytes()
-        return [packed[start:stop] for start, stop in pairwise((ends * ids.itemsize).tolist())]
+        return _pieces(ids.tobytes(), ends * ids.itemsize)
+
+
+def _pieces(data: bytes, cuts: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
 
 
 @lru_cache(maxsize=1)

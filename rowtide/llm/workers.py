@@ -53,6 +53,8 @@ def map_batches(rows: DataFrame, task, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_batches(task(batches)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=layout)
+        # The worker stays alive, idle, while later stages need the executor's memory for the JVM.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
