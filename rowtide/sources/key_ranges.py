@@ -11,6 +11,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.functions.values import integer
+
 SLOT, BLOCK = "key_slot", "key_block"
 
 # A block spans 2^MIN_BLOCK_BITS slots, or from larger ones on those with the same BLOCK_DIGITS
@@ -24,7 +26,7 @@ MAX_CELLS, MAX_RANGES = 4096, 64
 
 def with_slots(rows: DataFrame, key: str) -> DataFrame:
     """Add ``SLOT`` and ``BLOCK`` for a key column."""
-    number = F.col(key).try_cast("long")
+    number = integer(f"string({key})")
     slot = F.when(number >= 0, number).otherwise(F.xxhash64(key).bitwiseOR(F.lit(-(2**63))))
     shift = f"greatest({MIN_BLOCK_BITS}, length(bin({SLOT})) - {BLOCK_DIGITS})"
     first_of_range = f"shiftleft(shiftright({SLOT}, {shift}), {shift})"

@@ -35,5 +35,6 @@ def test_a_side_beyond_either_limit_stays_whole_and_unhinted(spark, monkeypatch,
     assert SmallSide(rows).values("key") == ["a"]
     monkeypatch.setattr(small_side, limit, 3)
     side = SmallSide(rows)
-    assert side.frame is rows
+    assert side.frame is side.rows
+    assert rows_of(side.frame) == rows_of(rows)
     assert side.values("key") is None
