@@ -7,7 +7,7 @@
    buckets, prefix filtering finds exactly the pairs that could still add a link: two similar sets
    must share one of their rarest shingles. Texts that merely share boilerplate drop out here.
 4. The holders of such a shingle are again first compared with one of them, the one with the least
-   rare material. Only those that are still apart after that are compared with the other holders.
+   rare material. Only those that are then still in different groups are compared.
 
 Every link is confirmed on the full sets, and groups are the connected components of the links. The
 work is quadratic only in a crowd of texts that all just fail to be similar to one another.
@@ -58,13 +58,19 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         "fingerprint",
         "copies",
     ).selectExpr("id AS a", "doc_id AS b")
-    groups = connected_components(copies.unionByName(_links(texts, classes, similarity)))
-    named = signed.where("doc_id IS NOT NULL").join(groups, F.expr("doc_id = node"), "left")
-    return named.unionByName(signed.where("doc_id IS NULL"), allowMissingColumns=True).selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(component, doc_id) AS component_id",
-        "coalesce(component = doc_id, true) AS kept",
+    members = staged(_bucket_members(classes))
+    sets = staged(_shingle_sets(texts, members, similarity))
+    star_links, prefixes = _star_links(members, sets, similarity)
+    groups = connected_components(copies.unionByName(star_links))
+    # Only pairs of different groups are left to try, and those that hold merge their groups.
+    crossing = _pairs_across_groups(staged(_in_groups(prefixes, "id", groups)), similarity)
+    bridges = _confirmed(crossing, sets, similarity).select("groups.*")
+    mergers = broadcast_if_few(connected_components(bridges))
+    named = _in_groups(signed.where("doc_id IS NOT NULL"), "doc_id", groups)
+    return (
+        _in_groups(named, "label", mergers)
+        .unionByName(signed.where("doc_id IS NULL"), allowMissingColumns=True)
+        .selectExpr("doc_id", "n_shingles", "label AS component_id", "label <=> doc_id AS kept")
     )
 
 
@@ -104,8 +110,17 @@ def _signatures(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, sign, schema)
 
 
-def _shingle_sets(texts: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full sets of some documents. They are larger than the texts, so others get none."""
+def _bucket_members(classes: DataFrame) -> DataFrame:
+    """``bucket``, its ``size``, ``id`` and that text's ``centrality``, for all shared buckets."""
+    entries = classes.select("id", F.explode("buckets").alias("bucket"))
+    shared = staged(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
+    # The text from which the others of a group deviate is in the fullest bucket of every band.
+    centrality = F.sum("size").over(Window.partitionBy("id"))
+    return join_groups(entries, shared, "bucket", "size").withColumn("centrality", centrality)
+
+
+def _shingle_sets(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The full sets of the ``members``. They are larger than the texts, so others get none."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
@@ -113,41 +128,33 @@ def _shingle_sets(texts: DataFrame, ids: DataFrame, similarity: Similarity) -> D
             for doc_id, shingles in zip(batch["doc_id"].to_pylist(), sets):
                 yield doc_id, shingles.view("int64")
 
-    wanted = texts.join(broadcast_if_few(ids.selectExpr("id AS doc_id")), "doc_id", "left_semi")
+    ids = staged(members.selectExpr("id AS doc_id").distinct())
+    wanted = texts.join(broadcast_if_few(ids), "doc_id", "left_semi")
     return map_batches(wanted.distinct(), shingle, "id long, shingles array<long>")
 
 
-def _links(texts: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Confirmed links (``a``, ``b``) that connect whatever all similar pairs of a bucket would."""
-    entries = classes.select("id", F.explode("buckets").alias("bucket"))
-    shared = staged(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    # The text from which the others of a group deviate is in the fullest bucket of every band.
-    centrality = F.sum("size").over(Window.partitionBy("id"))
-    members = staged(
-        join_groups(entries, shared, "bucket", "size").withColumn("centrality", centrality)
-    )
-    centres = staged(
-        members.groupBy("bucket", "size").agg(F.max(F.struct("centrality", "id")).alias("centre"))
-    )
+def _star_links(
+    members: DataFrame, sets: DataFrame, similarity: Similarity
+) -> tuple[DataFrame, DataFrame]:
+    """The links (``a``, ``b``) that linear work finds, and the prefixes of the texts still open."""
+    rank = F.struct("centrality", "id")
+    centres = staged(members.groupBy("bucket", "size").agg(F.max(rank).alias("centre")))
     spokes = staged(join_groups(members.drop("size"), centres, "bucket", "size"))
-    ids = staged(members.select("id", F.struct("centrality", "id").alias("label")).distinct())
-    sets = staged(_shingle_sets(texts, ids, similarity))
-
-    to_centres = spokes.selectExpr("centre.id AS a", "id AS b", "centre AS label").where("a != b")
-    star_links = staged(_confirmed(to_centres, sets, similarity))
-    labels = staged(_relabelled(ids, star_links))
+    to_centres = spokes.selectExpr("centre.id AS a", "id AS b", "centre").where("a != b")
+    first = staged(_confirmed(to_centres, sets, similarity))
+    # A text is labelled by its most central partner, or itself. Equal labels prove a connection.
+    offers = members.select("id", rank.alias("centre")).union(first.select("b", "centre"))
+    labels = staged(offers.groupBy("id").agg(F.max("centre").alias("label")))
     open_sets = sets.join(_in_open_buckets(spokes, labels), "id")
     prefixes = staged(_prefixes(open_sets, similarity).join(labels, "id"))
-    second_links = staged(_confirmed(_pairs_with_plainest(prefixes, similarity), sets, similarity))
-    prefixes = staged(prefixes.drop("label").join(_relabelled(labels, second_links), "id"))
-    last_links = _confirmed(_pairs_across_labels(prefixes, similarity), sets, similarity)
-    return star_links.unionByName(second_links).drop("label").unionByName(last_links)
+    second = _confirmed(_pairs_with_plainest(prefixes, similarity), sets, similarity)
+    return first.drop("centre").unionByName(second), prefixes.drop("label")
 
 
-def _relabelled(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Each ``b`` takes the greatest ``label`` of its links. Equal labels prove a connection."""
-    offered = links.selectExpr("b AS id", "label")
-    return labels.unionByName(offered).groupBy("id").agg(F.max("label").alias("label"))
+def _in_groups(rows: DataFrame, node: str, groups: DataFrame) -> DataFrame:
+    """Set ``label`` to the component of the column ``node``; without one it is its own."""
+    joined = rows.join(groups, F.col(node) == F.col("node"), "left")
+    return joined.withColumn("label", F.coalesce("component", node)).drop("node", "component")
 
 
 def _in_open_buckets(spokes: DataFrame, labels: DataFrame) -> DataFrame:
@@ -172,14 +179,14 @@ def _pairs_with_plainest(prefixes: DataFrame, similarity: Similarity) -> DataFra
     return (
         join_groups(holders, plainest, "shingle", "n")
         .where(F.expr("a.label != b.label") & _may_be_similar(similarity))
-        .selectExpr("a.id AS a", "b.id AS b", "a.label")
+        .selectExpr("a.id AS a", "b.id AS b")
     )
 
 
-def _pairs_across_labels(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs (``a``, ``b``) of different labels that share a shingle early enough to be similar.
+def _pairs_across_groups(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs (``a``, ``b``) of two ``groups`` that share a shingle early enough to be similar.
 
-    A shingle's holders are never paired within its most common label, and are cut into slices.
+    A shingle's holders are never paired within its largest group, and are cut into slices.
     """
     contested = staged(
         prefixes.groupBy("shingle", "label")
@@ -203,7 +210,8 @@ def _pairs_across_labels(prefixes: DataFrame, similarity: Similarity) -> DataFra
     )
     once = F.expr("a.label = main_label OR a.label < b.label")
     pairs = everyone.join(outsiders, ["shingle", "slice"]).where(once & _may_be_similar(similarity))
-    return pairs.selectExpr("least(a.id, b.id) AS a", "greatest(a.id, b.id) AS b")
+    # It is the outsider that may have many partners.
+    return pairs.selectExpr("b.id AS a", "a.id AS b", "struct(b.label a, a.label b) AS groups")
 
 
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:

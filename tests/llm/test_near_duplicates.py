@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from rowtide.llm import joins, near_duplicates, plans
 from rowtide.llm.components import connected_components
@@ -75,6 +76,42 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, width):
     assert rows_of(groups) == brute_force(rows, width)
 
 
+def test_a_link_is_found_even_if_no_centre_is_part_of_it(spark, monkeypatch):
+    confirm, calls = near_duplicates._confirmed, []
+
+    def failing_with_centres(pairs, *rest):
+        calls.append(pairs)
+        return confirm(pairs.where(F.lit(len(calls) == 3)), *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", failing_with_centres)
+    monkeypatch.setattr(near_duplicates, "_in_open_buckets", lambda _, labels: labels.select("id"))
+    monkeypatch.setattr(near_duplicates, "SLICE_MEMBERS", 16)
+    rows = difficult_corpus()
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(2))
+    assert rows_of(groups) == brute_force(rows, 2)
+
+
+def test_a_large_group_of_near_copies_takes_linear_work(spark, monkeypatch):
+    confirm, compared = near_duplicates._confirmed, []
+
+    def counting(pairs, *rest):
+        compared.append(pairs.select("a", "b").distinct().count())
+        return confirm(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    chance, rows = random.Random(6), []
+    for number in range(1000):
+        variant = words(150, "original")
+        for place in chance.sample(range(150), number % 12):
+            variant[place] = f"edit{number}"
+        rows.append((-number, " ".join(variant)))
+    groups = near_duplicate_groups(documents(spark, rows), Similarity(2))
+    assert groups.groupBy("component_id").count().agg(F.max("count")).first()[0] > 700
+    # A text meets one centre per band at most, and on average less than one further text.
+    assert compared[0] <= Similarity().bands * len(rows)
+    assert sum(compared[1:]) < len(rows)
+
+
 def test_the_plan_agrees_with_all_pairs(spark, sample_shop):
     expected = brute_force(stored(sample_shop, "documents", "doc_id", "text"), 2)
     assert rows_of(plans.duplicate_groups(spark, sample_shop)) == expected

@@ -83,11 +83,11 @@ def test_a_damaged_payload_is_noticed(spark, tmp_path):
     archive.write(frame(spark, PAGES, (1, "http://a.example/", "hello")))
     (path,) = tmp_path.glob("archives/*")
     # The record is corrupted on purpose for this test.
-    size = path.write_bytes(
-        gzip.compress(gzip.decompress(path.read_bytes()).replace(b"hello", b"jello"))
-    )
+    content, offset = path.read_bytes(), archive.captures().first().offset
+    damaged = gzip.compress(gzip.decompress(content[offset:]).replace(b"hello", b"jello"))
+    path.write_bytes(content[:offset] + damaged)
     with pytest.raises(PythonException, match="is damaged"):
-        archive.read(archive.captures().withColumn("length", F.lit(size))).collect()
+        archive.read(archive.captures().withColumn("length", F.lit(len(damaged)))).collect()
 
 
 def test_lookups_cross_blocks_and_shards_and_read_no_other_block(spark, tmp_path):
