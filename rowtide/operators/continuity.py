@@ -7,7 +7,7 @@ from rowtide.functions.json_text import UNREAD, WHOLE
 from rowtide.functions.payloads import computed_once, digest
 from rowtide.operators import prefilter
 from rowtide.operators.envelopes import ID_ONLY, decode_envelopes, of_source_rows, read_changes
-from rowtide.operators.keyed import aggregate
+from rowtide.operators.keyed import MAX_BROADCAST_HASHES, earliest
 from rowtide.operators.timeline import Timeline, last_before, max_before
 from rowtide.runtime.scratch import staged
 from rowtide.schemas import ARRIVAL_ORDER, CHANGE_ORDER, POSITION, SOURCE_ROW
@@ -28,7 +28,8 @@ def lost_changes(messages: DataFrame) -> DataFrame:
     columns = (*SOURCE_ROW, *CHANGE_ORDER, "change_type", "data", "old")
     sent = staged(changes.select(*columns, digest("msg_value").alias("digest")))
     state = F.expr("struct(if(change_type = 'delete', NULL, data) AS data)")
-    paired = _timeline_of_originals(sent).scan(previous=last_before(state)).rows
+    originals = sent.join(_resent(sent), list(POSITION), "left_anti").drop("digest")
+    paired = Timeline.of(originals, SOURCE_ROW, CHANGE_ORDER).scan(previous=last_before(state)).rows
 
     # A table load restates a row and a new id has another row's past, so neither is checked.
     renumbered = "change_type = 'update' AND old IS NOT NULL AND map_contains_key(old, 'id')"
@@ -124,25 +125,14 @@ def transaction_status(parts: DataFrame) -> DataFrame:
     return totals.selectExpr("xid", "changes", "source_tables", "first_ts", complete)
 
 
-def _timeline_of_originals(sent: DataFrame) -> Timeline:
-    """Each row's stored changes in change order, of those with one ``digest`` only the first.
+def _resent(sent: DataFrame) -> DataFrame:
+    """The positions of the stored changes whose ``digest`` an earlier one has, as a join side.
 
-    Copies are found on the narrow columns. Each gets a mark that sorts just ahead of it, so they
-    drop out within the timeline's own shuffle, the only one of the payloads.
+    They are found on the narrow columns. If they are few enough to broadcast, leaving them out
+    moves no payload.
     """
-    position, place = F.struct(*POSITION), (*SOURCE_ROW, *CHANGE_ORDER)
-    firsts = aggregate(
-        sent, ["digest"], F.min(position).alias("first"), F.expr("count(*) AS times")
-    )
-    marks = staged(
-        sent.select(*place, "digest")
-        .join(firsts.where("times > 1"), "digest")
-        .where(position > F.col("first"))
-        .select(*place, position.alias("copy_at"))
-    )
-    both = sent.drop("digest").unionByName(marks, allowMissingColumns=True)
-    return (
-        Timeline.of(both, SOURCE_ROW, [*CHANGE_ORDER, "change_type"])
-        .scan(marked=last_before(F.col("copy_at")))
-        .where(F.isnotnull("change_type") & ~F.equal_null("marked", position))
-    )
+    narrow = sent.select("digest", *POSITION, F.xxhash64("digest").alias("short"))
+    repeated = staged(narrow.groupBy("short").count().where("count > 1"))
+    suspects = staged(narrow.join(repeated, "short", "left_semi").drop("short"))
+    copies = staged(suspects.subtract(earliest(suspects, ["digest"], POSITION)).select(*POSITION))
+    return F.broadcast(copies) if len(POSITION) * copies.count() <= MAX_BROADCAST_HASHES else copies
