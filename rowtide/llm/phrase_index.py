@@ -15,6 +15,7 @@ from rowtide.llm.joins import broadcast_if_few, join_null_safe
 from rowtide.llm.text import ROW_KEY, lower_ascii, text_key
 from rowtide.operators.small_side import SmallSide
 from rowtide.runtime.scratch import staged
+from rowtide.sources.key_ranges import near_values_of
 
 _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 # No word is empty, so this one can close every document; its position is the document's length.
@@ -73,14 +74,19 @@ class PhraseIndex:
             raise ValueError("slop must not be negative")
         phrases = staged(phrases.select("terms").distinct().select(phrase_key(), "terms"))
         terms = staged(phrases.select(F.explode("terms").alias("term")).distinct())
-        postings = self._postings().join(broadcast_if_few(terms), "term", "left_semi")
+        postings = self._lists_of(terms)
         rarest = staged(_rarest_terms(phrases, staged(postings.groupBy("term").count())))
-        candidates = staged(_candidates(self._postings(), rarest, slop))
+        candidates = staged(_candidates(self._lists_of(rarest.select("term")), rarest, slop))
         return _complete(candidates, postings, phrases, slop)
 
     def _postings(self) -> DataFrame:
         return self._spark.read.schema(_POSTINGS).parquet(self._path)
 
+    def _lists_of(self, terms: DataFrame) -> DataFrame:
+        """The postings of some stored terms. Pages that lie far from all of them are not read."""
+        nearby = self._postings().where(near_values_of(terms, "term"))
+        return nearby.join(broadcast_if_few(terms), "term", "left_semi")
+
 
 def _rarest_terms(phrases: DataFrame, counts: DataFrame) -> DataFrame:
     """The two rarest terms, with their ``offset``, of each phrase whose terms all occur."""
@@ -101,9 +107,8 @@ def _candidates(postings: DataFrame, rarest: DataFrame, slop: int) -> DataFrame:
     """Intersect the lists of each phrase's rarest terms, shifted to where the phrase may start."""
     earliest = f"position - offset - if(offset = 0, 0, {slop})"
     return (
-        postings.join(broadcast_if_few(rarest.select("term")), "term", "left_semi")
         # A posting is shuffled once, and only then copied for all the phrases that want it.
-        .repartition(*ROW_KEY)
+        postings.repartition(*ROW_KEY)
         .join(broadcast_if_few(rarest), "term")
         .withColumn("start", F.expr(f"explode(sequence({earliest}, position - offset))"))
         .where("start >= 0")
