@@ -77,8 +77,7 @@ class CaptureIndex:
             yield directory[0][0], directory[-1][1], blocks_name, directory_name
 
         order = ("url_key", "archive", "offset", "length")
-        shards = min(MAX_SHARDS, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
-        ranges = captures.select(*order).repartitionByRange(shards, *order)
+        ranges = captures.select(*order).repartitionByRange(self._tasks(), *order)
         written = map_batches(ranges.sortWithinPartitions(*order), write_shard, _SHARDS)
         written.write.parquet(self._shards)
 
@@ -122,10 +121,12 @@ class CaptureIndex:
 
         by_key = ranges.distinct().repartitionByRange("low").sortWithinPartitions("low")
         schema = "blocks string, offset long, length long, low string, high string"
-        by_block = map_batches(by_key, find_blocks, schema).repartition("blocks", "offset")
-        return map_batches(
-            by_block.sortWithinPartitions("blocks", "offset"), read_blocks, _CAPTURES
-        )
+        wanted, block = map_batches(by_key, find_blocks, schema), ("blocks", "offset")
+        by_block = wanted.repartition(self._tasks(), *block).sortWithinPartitions(*block)
+        return map_batches(by_block, read_blocks, _CAPTURES)
+
+    def _tasks(self) -> int:
+        return min(MAX_SHARDS, int(self._spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _overlapping(entries: Sequence, low: str, high: str, last: int = 1) -> Sequence:

@@ -31,6 +31,8 @@ RESPONSE, REVISIT = "response", "revisit"
 # The size at which the standard recommends to begin a new file.
 MAX_ARCHIVE_BYTES = 10**9
 COMPRESSION_LEVEL = 4
+# A reading task gets about so many bytes of records, in stretches of 2^20 bytes of a file.
+READ_TASK_BYTES, _STRETCH_BITS = 128 * 2**20, 20
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -108,12 +110,12 @@ class WebArchive:
                     for _, offset, length in ranges:
                         yield _parse(gzip.decompress(archive.read_at(length, offset)))
 
-        in_file_order = (
-            captures.select("archive", "offset", "length")
-            .repartition("archive", F.shiftright("offset", 20))
-            .sortWithinPartitions("archive", "offset")
-        )
-        return map_batches(in_file_order, read_ranges, _RECORDS)
+        # Spark would size the tasks by these short rows, not by the records that they stand for.
+        places = staged(captures.select("archive", "offset", "length"))
+        (size,) = places.select(F.zeroifnull(F.sum("length"))).first()
+        tasks = max(self._spark.sparkContext.defaultParallelism, size // READ_TASK_BYTES)
+        dealt = places.repartition(tasks, "archive", F.shiftright("offset", _STRETCH_BITS))
+        return map_batches(dealt.sortWithinPartitions("archive", "offset"), read_ranges, _RECORDS)
 
 
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
