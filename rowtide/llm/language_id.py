@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.kneser_ney import KneserNey, cross_entropies, gram_slices
-from rowtide.llm.workers import ship_package
+from rowtide.llm.workers import prepare_workers
 from rowtide.runtime.scratch import staged
 
 UNDETERMINED = "und"
@@ -122,7 +122,7 @@ def _count_grams(rows: DataFrame) -> DataFrame:
                     keys = {name: pa.repeat(value, len(tally)) for name, value in group.items()}
                     yield pa.record_batch({**keys, "gram": tally.field(0), "count": tally.field(1)})
 
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return (
         rows.mapInArrow(count, "lang string, calibrates boolean, gram long, count long")
         .groupBy("lang", "gram")
@@ -183,7 +183,7 @@ def _calibrate(
 
 def _scorer(spark: SparkSession, models: dict[str, KneserNey]):
     """A column function from a text to its ``_SCORES``, with ``bits`` for each of ``models``."""
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(list(models.values()))
 
     @F.arrow_udf(_SCORES)

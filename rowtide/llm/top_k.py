@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from rowtide.llm.workers import ship_package
+from rowtide.llm.workers import prepare_workers
 from rowtide.runtime.scratch import staged
 
 BLOCK_DIMENSIONS = 8
@@ -52,7 +52,7 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     elements = [side.schema["embedding"].dataType.elementType for side in (queries, vectors)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
     queries, vectors = staged(_usable(queries, number)), staged(_usable(vectors, number))

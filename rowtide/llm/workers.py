@@ -1,6 +1,8 @@
 """What Python tasks need on the executors: this package, bounded slices of text, and files."""
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Iterable, Iterator
@@ -23,14 +25,21 @@ from rowtide.runtime.scratch import scratch_folder
 # Vectorised code needs some tens of bytes per byte of text, so it takes this much at a time.
 SLICE_BYTES = 2 * 2**20
 # Rows are turned into Python objects, and back, this many at a time, or fewer if they are large.
-BATCH_ROWS, BATCH_BYTES = 512, 32 * 2**20
+BATCH_ROWS, BATCH_BYTES = 512, 8 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: WeakSet = WeakSet()
 _supplying = Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors that do not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this package importable on the executors, and keep the batches sent to them small.
+
+    Each batch is held several times outside the JVM's heap, so Spark's default size costs an
+    executor hundreds of megabytes with long texts. A size that the session has set is left alone.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, BATCH_BYTES)
     package = Path(__file__).parents[1]
     context = spark.sparkContext
     with _supplying:
@@ -47,14 +56,13 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, task, schema: str) -> DataFrame:
     """``mapInArrow`` for a task that takes a partition's Arrow batches and yields plain tuples."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_batches(task(batches)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=layout)
-        # The worker stays alive, idle, while later stages need the executor's memory for the JVM.
-        pa.default_memory_pool().release_unused()
+        _release_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -105,3 +113,10 @@ def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
             batch, size = [], 0
     if batch:
         yield batch
+
+
+def _release_free_memory() -> None:
+    """A worker stays alive, idle, while later stages need the executor's memory for the JVM."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
