@@ -7,7 +7,7 @@ integers, which Spark moves without looking at each id.
 import os
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from rowtide.llm.word_cache import WordCache
 from rowtide.llm.workers import text_slices
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of the words it has met, up to about this much memory.
-CACHE_BYTES = 32 * 2**20
+# A worker remembers the ids of up to so many words that it has met.
+CACHE_WORDS = 750_000
 _WORDS_PER_CALL = 512
 # The next-to-last bytes of all white-space characters beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
@@ -77,7 +78,7 @@ class _Encoder:
         # A byte-level vocabulary spells each byte with one character.
         spellings = map(self.tokenizer.id_to_token, range(self.tokenizer.get_vocab_size()))
         self._token_bytes = np.array([len(spelling or "") for spelling in spellings])
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._cache = WordCache(CACHE_WORDS)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
@@ -94,19 +95,14 @@ class _Encoder:
         return [ids[start:stop].to_pybytes() for start, stop in pairwise(ends.tolist())]
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._ids.nbytes > CACHE_BYTES:
-            # Frequent words turn up early, so the older half is the one worth keeping.
-            half = len(self._words) // 2
-            self._words, self._ids = self._words[:half], self._ids[:half]
-        # The known words probe the wanted ones, which are far fewer and so cheaper to hash.
-        wanted_as = pc.index_in(self._words, distinct)
+        known, known_ids = self._cache.find(distinct)
         places = np.full(len(distinct), -1)
-        places[wanted_as.drop_null()] = pc.indices_nonzero(wanted_as.is_valid())
+        places[known] = np.arange(len(known))
         new = distinct.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
+        places[places < 0] = len(known) + np.arange(len(new))
         lots = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._tokenize, lots)])
-        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        ids = pa.concat_arrays([known_ids, *map(self._tokenize, lots)])
+        self._cache.add(new, ids[len(known) :])
         return ids.take(places)
 
     def _tokenize(self, new: pa.Array) -> pa.Array:
@@ -148,12 +144,13 @@ def _word_cuts(text: bytes, bounds: np.ndarray, special: list[bytes]) -> np.ndar
     """The texts' ``bounds`` and where, outside ``special`` tokens, a token surely ends."""
     data = np.frombuffer(text, np.uint8)
     is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    places = np.flatnonzero(~is_letter[2:] & (data[2:] < 0x80)) + 2
-    here, last = data[places], data[places - 1]
-    maybe_space = (last <= 0x20) | ((last >= 0x80) & np.isin(data[places - 2], _WIDE_SPACE_BYTES))
+    here, last, before = data[2:], data[1:-1], data[:-2]
+    maybe_wide = reduce(np.logical_or, (before == byte for byte in _WIDE_SPACE_BYTES))
+    maybe_space = (last <= 0x20) | ((last >= 0x80) & maybe_wide)
     begins_space = ((here == ord(" ")) | (here == ord("\n"))) & ~maybe_space
+    ends_letters = is_letter[1:-1] & ~is_letter[2:] & (here < 0x80)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[places] = begins_space | is_letter[places - 1]
+    is_cut[2:-1] = begins_space | ends_letters
     for token in filter(text.__contains__, special):
         for match in re.finditer(b"(?=%s)" % re.escape(token), text):
             is_cut[match.start() + 1 : match.start() + len(token)] = False

@@ -23,9 +23,9 @@ from rowtide.runtime.files import Folder
 from rowtide.runtime.scratch import scratch_folder
 
 # Vectorised code needs some tens of bytes per byte of text, so it takes this much at a time.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**19
 # Rows are turned into Python objects, and back, this many at a time, or fewer if they are large.
-BATCH_ROWS, BATCH_BYTES = 512, 8 * 2**20
+BATCH_ROWS, BATCH_BYTES = 512, 2 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _supplied_contexts: WeakSet = WeakSet()

@@ -14,7 +14,7 @@ from rowtide.llm import tokens, workers
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_are_those_of_the_tokenizer(spark, monkeypatch, name):
     monkeypatch.setattr(workers, "SLICE_BYTES", 500)
-    monkeypatch.setattr(tokens, "CACHE_BYTES", 20_000)
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 500)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     pieces = [*spaces, *" " * 30, "'s", "'", "the", "à", "12", "!", "\U0001f600", "<|endoftext|>"]
     pieces += [*"\n\n\n_@[`{Zz", "'ll", "'S", "<|end", "\u0301"]
