@@ -17,9 +17,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, weight: str) -> Da
     """Inner join of ``rows`` with one narrow row per ``key``, whose ``weight`` counts its rows.
 
     Rows of the ``HOT_KEYS`` heaviest keys stay where they are and meet their group by broadcast;
-    only the others are shuffled. Both inputs are read twice, so they should be stored tables.
+    only the others are shuffled. Both inputs are read repeatedly, so they should be stored tables.
+    Without any heavy key this is a plain join, which reads ``rows`` once.
     """
     heavy = groups.where(F.col(weight) >= MIN_HOT_ROWS)
+    if heavy.isEmpty():
+        return rows.join(groups, key)
     hot = F.broadcast(heavy.orderBy(F.desc(weight), key).limit(HOT_KEYS))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))
 

@@ -1,6 +1,7 @@
 """A hot key's rows are joined where they lie."""
 
 from rowtide.llm import joins
+from tests.llm.corpus import plan_of
 from tests.support.metrics import rows_shuffled
 from tests.support.results import rows_of
 
@@ -14,3 +15,13 @@ def test_the_rows_of_the_heaviest_keys_are_not_shuffled(spark, monkeypatch):
     joined = joins.join_groups(rows, groups, "key", "count")
     assert 1000 <= rows_shuffled(joined) < 1100
     assert rows_of(joined) == rows_of(rows.join(groups, "key"))
+
+
+def test_without_a_heavy_key_the_rows_are_read_once(spark):
+    rows = spark.range(100).selectExpr("id % 50 AS key", "id")
+    groups = spark.range(40).selectExpr("id AS key", "id % 3 AS weight")
+    joined = joins.join_groups(rows, groups, "key", "weight")
+    assert "Union" not in plan_of(joined)
+    assert sorted(map(tuple, joined.collect())) == [
+        (key, key + more, key % 3) for key in range(40) for more in (0, 50)
+    ]
