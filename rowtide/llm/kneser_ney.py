@@ -25,7 +25,7 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def gram_slices(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All grams of all ``texts``, some millions at a time: ascending row numbers, and grams."""
+    """All grams of all ``texts``, a bounded number at a time: ascending row numbers, and grams."""
     lead = " " * (ORDER - 1)
     for some in text_slices(texts):
         raw = texts[some].cast(pa.large_binary()).fill_null(b"").to_pylist()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.llm.kneser_ney import KneserNey, cross_entropies, gram_slices
-from rowtide.llm.workers import prepare_workers
+from rowtide.llm.workers import prepare_workers, release_free_memory
 from rowtide.runtime.scratch import staged
 
 UNDETERMINED = "und"
@@ -101,6 +101,8 @@ def train_identifier(
     )
     counts = _most_frequent(staged(_count_grams(rows)), max_grams).toArrow()
     models, trial_models = _models(counts, "count"), _models(counts, "trial_count")
+    del counts
+    release_free_memory()
     usual, excess, temperature = _calibrate(
         rows.where("calibrates"), trial_models, false_reject_rate
     )

@@ -62,7 +62,7 @@ def map_batches(rows: DataFrame, task, schema: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in _in_batches(task(batches)):
             yield pa.record_batch([list(column) for column in zip(*some)], schema=layout)
-        _release_free_memory()
+        release_free_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -103,6 +103,13 @@ def open_file(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def release_free_memory() -> None:
+    """Hand freed memory back: a Python process lives on while later stages need it for the JVM."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     batch, size = [], 0
     for row in rows:
@@ -113,10 +120,3 @@ def _in_batches(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
             batch, size = [], 0
     if batch:
         yield batch
-
-
-def _release_free_memory() -> None:
-    """A worker stays alive, idle, while later stages need the executor's memory for the JVM."""
-    pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
