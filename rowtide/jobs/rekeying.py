@@ -8,7 +8,7 @@ from rowtide.operators.envelopes import decode_envelopes, is_change
 from rowtide.operators.rules import key_column
 from rowtide.operators.small_side import SmallSide
 from rowtide.operators.timeline import Timeline, count_before
-from rowtide.runtime.scratch import cached
+from rowtide.runtime.scratch import staged_briefly
 from rowtide.schemas import CHANGE_ORDER, POSITION
 from rowtide.sources.topics import PLACE, Topic, records
 
@@ -33,7 +33,8 @@ def republish_by_row(
     published = target.read_placed(spark)
     (first_offset,) = published.select(F.zeroifnull(F.max("out_offset") + 1)).first()
     handled = published.select(*POSITION).union(target.read(spark, UNKEYED).select(*POSITION))
-    with cached(_with_row_keys(messages.join(handled, list(POSITION), "left_anti"), rules)) as new:
+    unhandled = messages.join(handled, list(POSITION), "left_anti")
+    with staged_briefly(_with_row_keys(unhandled, rules)) as new:
         placed = (
             new.where("row_key IS NOT NULL")
             .repartitionByRange(*CHANGE_ORDER)

@@ -1,5 +1,7 @@
 """Batch jobs that publish or clean topics. The corrupted texts are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -63,6 +65,37 @@ def test_rekeying_again_adds_only_what_is_new(spark, tmp_path):
     assert {value for (value,) in rows_of(set_aside)} == set(sent[2:]) and set_aside.count() == 2
 
 
+@pytest.fixture
+def bulky_topic(spark):
+    """2000 changes in one task, far more than a task should read. Every other one has no id."""
+    chance = random.Random(1)
+    sent = [
+        change(ts=-n, id=7 if n % 2 else None, name=chance.randbytes(250).hex())
+        for n in range(2000)
+    ]
+    sizes = ("spark.sql.files.maxPartitionBytes", "parquet.block.size")
+    for setting in sizes:
+        spark.conf.set(setting, 2**16)
+    yield as_batch(spark, messages(*sent)).coalesce(1)
+    for setting in sizes:
+        spark.conf.unset(setting)
+
+
+def rows_per_file(stored):
+    return [count for _, count in rows_of(stored.groupBy(F.input_file_name()).count())]
+
+
+def test_rekeying_splits_a_bulky_topic_among_tasks(spark, tmp_path, bulky_topic):
+    known = spark.createDataFrame(rules(("brand", "dim_brand", "id")))
+    target = FolderTopic(str(tmp_path))
+    rekeying.republish_by_row(bulky_topic, known, target)
+    # Unkeyed messages are not shuffled, so each file shows how many of them one task read.
+    shares = rows_per_file(target.read(spark, rekeying.UNKEYED))
+    assert sum(shares) == 1000 and max(shares) <= 250
+    published = target.read_placed(spark).sort(*PLACE)
+    assert [row.msg_offset for row in published.collect()] == list(range(1999, 0, -2))
+
+
 @pytest.fixture
 def member_tables(spark):
     changes = messages(

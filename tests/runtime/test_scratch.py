@@ -2,7 +2,15 @@
 
 from pathlib import Path
 
-from rowtide.runtime.scratch import SHARED_FOLDER_SETTING, scratch_folder, staged, staged_alone
+import pytest
+
+from rowtide.runtime.scratch import (
+    SHARED_FOLDER_SETTING,
+    scratch_folder,
+    staged,
+    staged_alone,
+    staged_briefly,
+)
 
 
 def test_staged_rows_are_read_from_the_shared_folder(spark):
@@ -20,3 +28,13 @@ def test_only_the_scratch_space_used_on_the_way_to_a_result_is_freed(spark):
 
     assert staged_alone(spark, compute).count() == 2
     assert [Path(folder).exists() for folder in folders] == [True, False, True]
+
+
+def test_briefly_staged_rows_are_freed_even_after_a_failure(spark):
+    shared = Path(scratch_folder(spark)).parent
+    before = set(shared.iterdir())
+    with staged_briefly(spark.range(5)) as rows:
+        assert rows.count() == 5 and set(shared.iterdir()) > before
+    with pytest.raises(OSError, match="target is full"), staged_briefly(spark.range(5)):
+        raise OSError("the target is full")
+    assert set(shared.iterdir()) == before
