@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rowtide.functions.json_text import WHOLE
 from rowtide.operators import outcomes, quarantine
 from rowtide.operators.routing import enriched
-from rowtide.runtime.scratch import cached, staged
+from rowtide.runtime.scratch import staged, staged_briefly
 from rowtide.schemas import MESSAGE_COLUMNS, POSITION
 from rowtide.sources.datasets import Dataset, write_table
 from rowtide.sources.set_aside import rejected_messages
@@ -34,9 +34,9 @@ def keep_unmatched(messages: DataFrame, rules: DataFrame, path: str) -> DataFram
 
 def replay_unmatched(set_aside: DataFrame, rules: DataFrame, path: str) -> DataFrame:
     """Route messages that were set aside for lack of a rule; those still unusable are kept."""
-    retried = outcomes.classify(set_aside.select(*MESSAGE_COLUMNS), rules, old=WHOLE)
+    classified = outcomes.classify(set_aside.select(*MESSAGE_COLUMNS), rules, old=WHOLE)
     is_routed = F.col("outcome") == outcomes.ROUTED
-    with cached(retried):
+    with staged_briefly(classified) as retried:
         left_over = retried.where(~is_routed).withColumnRenamed("outcome", "reason")
         rejected_messages(set_aside.sparkSession, path).replace(left_over)
         return write_table(enriched(retried.where(is_routed)), f"{path}/changes", ["sink_table"])

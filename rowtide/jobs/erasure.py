@@ -11,7 +11,7 @@ from rowtide.operators import binlog
 from rowtide.operators.envelopes import ID_ONLY, decode_envelopes, is_change
 from rowtide.operators.lineage import deleted_identities
 from rowtide.operators.small_side import SmallSide
-from rowtide.runtime.scratch import cached, staged
+from rowtide.runtime.scratch import staged, staged_briefly
 from rowtide.sources.datasets import write_table
 
 log = logging.getLogger(__name__)
@@ -68,9 +68,9 @@ def erase_members(
     return report.fillna(0, list(inputs))
 
 
-def _write_without(marked: DataFrame, ids: DataFrame, path: str) -> tuple[DataFrame, int, int, int]:
+def _write_without(rows: DataFrame, ids: DataFrame, path: str) -> tuple[DataFrame, int, int, int]:
     """The removed rows counted per id, and how many were kept, removed and kept unchecked."""
-    with cached(marked):
+    with staged_briefly(rows) as marked:
         read, unchecked = marked.select(F.count("*"), F.count_if("_unchecked")).first()
         # Most rows are about no member, and would all meet in one task of a join.
         about = marked.where("_member IS NOT NULL")

@@ -16,7 +16,7 @@ from rowtide.operators.facts import FactLookup, facts_and_versions, lookup_on_ar
 from rowtide.operators.keyed import earliest
 from rowtide.operators.routing import routed_changes
 from rowtide.operators.timeline import Timeline, max_before
-from rowtide.runtime.scratch import cached
+from rowtide.runtime.scratch import cached, staged_briefly
 from rowtide.schemas import (
     ARRIVAL_ORDER,
     ARRIVAL_SCHEMA,
@@ -86,7 +86,7 @@ class ChangeFeed(MicroBatchJob):
         )
 
     def process(self, batch: DataFrame, token: str) -> None:
-        changes = (
+        routed = (
             routed_changes(batch, self._rules())
             .where("row_key IS NOT NULL")
             .select(*DIMENSION_ROW, "msg_time", *CHANGE_ORDER, entries("data").alias("data"))
@@ -94,7 +94,10 @@ class ChangeFeed(MicroBatchJob):
         change = F.struct(*CHANGE_ORDER, "data")
         alters = (change > F.col("before")) & F.expr("data != before.data")
         action = F.when(F.isnull("before"), "insert").when(alters, "update")
-        with cached(changes), cached(self._held.lookup(changes, without=token)) as held:
+        with (
+            staged_briefly(routed) as changes,
+            cached(self._held.lookup(changes, without=token)) as held,
+        ):
             # A held row has no arrival time, which puts it before the batch's own changes.
             both = changes.unionByName(held, allowMissingColumns=True)
             timeline = Timeline.of(both, DIMENSION_ROW, ARRIVAL_ORDER)

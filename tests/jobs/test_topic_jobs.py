@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from rowtide.jobs import accounting, erasure, json_topics, raw_layer, rekeying
 from rowtide.plans import topics, topics_sql
 from rowtide.schemas import CELL_SCHEMA, POSITION
-from rowtide.sources.datasets import write_table
+from rowtide.sources.datasets import Dataset, write_table
 from rowtide.sources.topics import PLACE, FolderTopic
+from rowtide.streaming.feeds import ChangeFeed
 from tests.support.builders import change, event, frame, log, messages, rules
 from tests.support.results import assert_matches_sql, rows_of
 from tests.support.streams import as_batch
@@ -96,6 +97,22 @@ def test_rekeying_splits_a_bulky_topic_among_tasks(spark, tmp_path, bulky_topic)
     assert [row.msg_offset for row in published.collect()] == list(range(1999, 0, -2))
 
 
+def test_replays_and_feeds_do_not_cache_a_bulky_topic(
+    spark, tmp_path, bulky_topic, monkeypatch, capsys
+):
+    commit = Dataset._commit
+    monkeypatch.setattr(
+        Dataset, "_commit", lambda self, rows, *rest: rows.explain() or commit(self, rows, *rest)
+    )
+    known = spark.createDataFrame(rules(("brand", "dim_brand", "id,name")))
+    assert accounting.replay_unmatched(bulky_topic, known, f"{tmp_path}/replay").count() == 2000
+    job = ChangeFeed(spark, f"{tmp_path}/feed", lambda: known)
+    job.process(bulky_topic, "run.0")
+    assert rows_of(job.output.read(), "msg_offset", "action") == [(1, "insert")]
+    caches = [step for step in capsys.readouterr().out.splitlines() if "InMemoryRelation" in step]
+    assert not any("msg_time" in cache for cache in caches)
+
+
 @pytest.fixture
 def member_tables(spark):
     changes = messages(
@@ -131,6 +148,17 @@ def test_a_member_is_erased_under_every_id_and_nothing_else(spark, tmp_path, mem
     ]
 
 
+def test_an_erasure_splits_a_bulky_topic_among_tasks(spark, tmp_path, member_tables, bulky_topic):
+    _, *others = member_tables
+    leaving = as_batch(spark, messages(change("member", "delete", id=1), first_offset=2000))
+    where = erasure.MemberTables("shop_app")
+    report = erasure.erase_members(bulky_topic.union(leaving), *others, where, str(tmp_path))
+    assert rows_of(report) == [("1", "1", 1, 1, 0, 1, 1)]
+    kept = spark.read.parquet(f"{tmp_path}/changes")
+    assert rows_of(kept, *bulky_topic.columns) == rows_of(bulky_topic)
+    assert max(rows_per_file(kept)) <= 500
+
+
 def test_an_erasure_fails_if_a_copy_lacks_rows(tmp_path, member_tables, monkeypatch):
     monkeypatch.setattr(erasure, "write_table", lambda rows, path: write_table(rows.limit(1), path))
     with pytest.raises(erasure.ErasureError, match="8 rows were read"):
